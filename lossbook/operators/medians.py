@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.lookup import join_lookup
 
-# Bands per factor of e, which makes a band about a tenth of a percent wide.
-_BANDS_PER_LOG_UNIT = 1024
+# Bands per factor of e, which makes a band about 0.4% wide.
+_BANDS_PER_LOG_UNIT = 256
 
 
 def exact_medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
@@ -18,10 +18,12 @@ def exact_medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFram
     counted first, a histogram over narrow logarithmic bands finds the band in which the middle
     lies, and only the distinct values of that band are put in order. Null keys form groups.
     """
+    # Taking the value from an aggregate keeps the filters that Spark infers from the join above
+    # this shuffle, so that both of its readers share it and the input is scanned once.
     values = (
-        rows.groupBy(*keys, F.col(column).alias("value"))
-        .agg(F.count(column).alias("weight"))
-        .where(F.col("weight") > 0)
+        rows.groupBy(*keys, F.col(column).alias("_equal"))
+        .agg(F.max(column).alias("value"), F.count("*").alias("weight"))
+        .where(F.col("value").isNotNull())
         .select(F.struct(*keys).alias("group"), _band(F.col("value")), "value", "weight")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossbook.functions.draws import uniform, whole_number
 from lossbook.operators.dedupe import drop_copies
-from lossbook.plans.classifier import client
+from lossbook.plans.classifier import chat_client, client
 from lossbook.plans.classifier.client import CallPolicy, ClientFactory
 from lossbook.schemas import INPUT_SCHEMAS
 from lossbook.sources.scratch import materialize
@@ -19,6 +19,7 @@ from lossbook.taxonomy import CATEGORIES, SEVERITIES
 
 # The calling code travels with each task, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(client)
+cloudpickle.register_pickle_by_value(chat_client)
 
 REPLY_LOG = Table("model_reply_log", INPUT_SCHEMAS["model_replies"])
 

@@ -18,7 +18,8 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_silver(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(job.SILVER, layers.silver(_landed(warehouse.spark, data_dir)))
+    silver = layers.silver(_landed(warehouse.spark, data_dir))
+    return warehouse.replace(job.SILVER.unpartitioned(), silver)
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:

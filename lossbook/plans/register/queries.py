@@ -33,7 +33,8 @@ def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _published_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _warehouse_with_fact(spark, data_dir).read(FACT_INCIDENTS)
+    warehouse = Warehouse.temporary(spark)
+    return warehouse.replace(FACT_INCIDENTS.unpartitioned(), fact_rows(spark, data_dir))
 
 
 def register_etl(spark: SparkSession, data_dir: str) -> DataFrame:

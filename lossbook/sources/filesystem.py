@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,7 +38,17 @@ class SharedPath:
 
     def touch(self) -> None:
         """Create an empty marker file."""
-        self._fs.create(self._path).close()
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file with this content."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 class OwnedFolder(SharedPath):

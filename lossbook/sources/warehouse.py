@@ -1,5 +1,6 @@
 """Named catalog tables that jobs publish, merge into and read back."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 from lossbook.sources.filesystem import OwnedFolder, SharedPath
 from lossbook.sources.scratch import materialize, scratch_path
 
-# Marker files of a staged merge: all its rows are written; it needs no further work.
+# What a staged merge holds, and its markers: everything is written; no further work is needed.
+_STAGED_ROWS = "rows"
+_EMPTIED_PARTITIONS = "emptied_partitions.json"
 _READY = "_READY"
 _SETTLED = "_SETTLED"
 
@@ -30,6 +33,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     rebalance: bool = True
 
+    def unpartitioned(self) -> "Table":
+        """The same table for one-off use: quicker to write, but it cannot be merged into."""
+        return Table(self.name, self.schema)
+
 
 class Warehouse:
     """The tables of one catalog namespace, each in its own folder below ``location``.
@@ -129,47 +136,54 @@ class Warehouse:
 
         Only the partitions that gain or lose a row are rewritten. Their new content is staged in
         full before the table is touched, so a stop at any point loses nothing. The key must be
-        unique in the table and in ``upserts``; null is a key like any other.
+        unique in the table and in the changes, null being a key like any other. The changes are
+        read more than once, so they should come from stored rows.
         """
         if not table.partition_by:
             raise ValueError(f"Only a partitioned table can be merged into, not {table.name}")
         stored = self.read_for_update(table)
-        upserts = materialize(upserts.select(*stored.columns))
-        keys = upserts.select(F.col(key).alias("_changed_key"))
-        if deletes is not None:
-            keys = keys.union(materialize(deletes.select(key)))
-        is_changed = F.col(key).eqNullSafe(F.col("_changed_key"))
+        keys = upserts.select(key) if deletes is None else upserts.select(key).union(deletes)
+        changed = keys.select(F.col(key).alias("_key"), F.lit("gone").alias("_fate"))
+        old_and_new = (
+            stored.join(changed, F.equal_null(key, "_key"), "left")
+            .select(*stored.columns, F.coalesce("_fate", F.lit("kept")).alias("_fate"))
+            .union(upserts.select(*stored.columns, F.lit("new")))
+        )
+        touched = (
+            old_and_new.groupBy(F.struct(*table.partition_by).alias("partition"))
+            .agg(F.collect_set("_fate").alias("fates"))
+            .where("fates != array('kept')")
+            .collect()
+        )
+        if not touched:
+            return stored
 
-        old_and_new = stored.join(keys, is_changed, "semi").unionByName(upserts)
         staged = OwnedFolder(self.spark, f"{self._staging_area(table)}/{uuid4().hex}")
-        old_and_new.select(*table.partition_by).distinct().write.parquet(f"{staged}/partitions")
-        touched = self.spark.read.parquet(f"{staged}/partitions").collect()
-        kept = stored.where(_in_partitions(table, touched)).join(keys, is_changed, "anti")
-        new_content = OwnedFolder(self.spark, f"{staged}/rows")
-        kept.unionByName(upserts).write.mode("append").parquet(str(new_content))
+        staged_rows = OwnedFolder(self.spark, f"{staged}/{_STAGED_ROWS}")
+        is_touched = _in_partitions(table, [row.partition for row in touched])
+        new_content = old_and_new.where(is_touched & (F.col("_fate") != "gone")).drop("_fate")
+        new_content.to(table.schema).write.parquet(str(staged_rows), mode="append")
+        emptied = [row.partition.asDict() for row in touched if row.fates == ["gone"]]
+        (staged / _EMPTIED_PARTITIONS).write_text(json.dumps(emptied, default=str))
         (staged / _READY).touch()
 
         self._apply_staged(table, staged)
-        new_content.remove()
+        staged_rows.remove()
         return self.read(table)
 
     def _apply_staged(self, table: Table, staged: SharedPath) -> None:
         """Bring a staged merge into the table. Doing so twice is harmless."""
-        rows = self.spark.read.schema(table.schema).parquet(f"{staged}/rows")
+        rows = self.spark.read.schema(table.schema).parquet(f"{staged}/{_STAGED_ROWS}")
         self.replace_partitions(table, rows)
-        touched = self.spark.read.parquet(f"{staged}/partitions")
-        for partition in touched.subtract(rows.select(*table.partition_by).distinct()).collect():
-            self._empty_partition(table, partition, rows.drop(*table.partition_by).limit(0))
+        spec = ", ".join(f"{column} = :{column}" for column in table.partition_by)
+        for partition in json.loads((staged / _EMPTIED_PARTITIONS).read_text()):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({spec}) TABLE {{nothing}}",
+                partition,
+                nothing=rows.drop(*table.partition_by).limit(0),
+            )
         (staged / _SETTLED).touch()
 
-    def _empty_partition(self, table: Table, partition: Row, no_rows: DataFrame) -> None:
-        values = ", ".join(f"{column} = :{column}" for column in table.partition_by)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({values}) SELECT * FROM {{rows}}",
-            partition.asDict(),
-            rows=no_rows,
-        )
-
     def _staging_area(self, table: Table) -> SharedPath:
         return self.location / f"_merges/{table.name}"
 
@@ -203,9 +217,6 @@ class Warehouse:
 
 def _in_partitions(table: Table, partitions: list[Row]) -> Column:
     """A filter on partition columns alone, which Spark applies before it opens any file."""
-    fields = [table.schema[column] for column in table.partition_by]
-    wanted = [
-        F.struct(*[F.lit(row[field.name]).cast(field.dataType).alias(field.name) for field in fields])
-        for row in partitions
-    ]
+    partition_type = StructType([table.schema[column] for column in table.partition_by])
+    wanted = [F.struct(*map(F.lit, partition)).cast(partition_type) for partition in partitions]
     return F.struct(*table.partition_by).isin(wanted)

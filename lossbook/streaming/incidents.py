@@ -54,6 +54,11 @@ def ingest_bronze(landed: DataFrame, runner: StreamRunner) -> list[StreamingQuer
     return [runner.append_to_table(landed, STREAMED_BRONZE)]
 
 
+def read_bronze(warehouse: Warehouse) -> DataFrame:
+    """The rows that :func:`ingest_bronze` has committed so far."""
+    return warehouse.refresh(STREAMED_BRONZE)
+
+
 def keep_incidents(landed: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
     """Keep ``INCIDENTS`` at the cleaned first delivery of each id, even if that arrives last."""
     delivery = F.struct(

@@ -1,70 +1,52 @@
 """The streaming jobs, run over a folder of input tables until they have caught up with it."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from lossbook.plans.medallion.monitoring import daily_landings
 from lossbook.sources.warehouse import Warehouse
-from lossbook.streaming import follow_up, incidents, reports
-from lossbook.streaming.runner import StreamRunner, await_all, read_stream
+from lossbook.streaming.jobs import STREAM_JOBS
+from lossbook.streaming.runner import StreamRunner
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, job: Callable[..., list[StreamingQuery]], *inputs: str
-) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    streams = [read_stream(spark, data_dir, name) for name in inputs]
-    await_all(job(*streams, StreamRunner(warehouse)))
-    return warehouse
+def _catch_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return STREAM_JOBS[job].run(data_dir, StreamRunner(Warehouse.temporary(spark)))
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed records into bronze and describe the table by source and day."""
-    warehouse = _catch_up(spark, data_dir, incidents.ingest_bronze, "landed_incidents")
-    return daily_landings(warehouse.read(incidents.STREAMED_BRONZE))
+    return daily_landings(_catch_up(spark, data_dir, "bronze"))
 
 
 def stream_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one cleaned row per incident while repeated and late records stream in."""
-    warehouse = _catch_up(spark, data_dir, incidents.keep_incidents, "landed_incidents")
-    return incidents.INCIDENTS.read(warehouse)
+    return _catch_up(spark, data_dir, "incidents")
 
 
 def stream_monthly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly category summary current as incidents land."""
-    warehouse = _catch_up(spark, data_dir, incidents.keep_monthly_gold, "landed_incidents")
-    return incidents.MONTHLY_GOLD.read(warehouse).drop("severity_points")
+    return _catch_up(spark, data_dir, "monthly-gold").drop("severity_points")
 
 
 def stream_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each incident's status, severity and loss from an unordered change stream."""
-    warehouse = _catch_up(spark, data_dir, incidents.track_incident_states, "incident_updates")
-    return incidents.INCIDENT_STATES.read(warehouse)
+    return _catch_up(spark, data_dir, "incident-states")
 
 
 def stream_classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify reports as they arrive and write each record exactly once."""
-    warehouse = _catch_up(spark, data_dir, reports.classify_arrivals, "incident_reports")
-    return reports.read_records(warehouse)
+    return _catch_up(spark, data_dir, "classify")
 
 
 def stream_high_severity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rolling seven-day counts of urgent reports and exposure per category."""
-    warehouse = _catch_up(spark, data_dir, reports.keep_severity_windows, "incident_reports")
-    return reports.SEVERITY_WINDOWS.read(warehouse)
+    return _catch_up(spark, data_dir, "severity-windows")
 
 
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving reports with arriving model replies and mark those left unanswered."""
-    inputs = ("incident_reports", "model_replies")
-    warehouse = _catch_up(spark, data_dir, follow_up.match_replies, *inputs)
-    return follow_up.REPLY_MATCHES.read(warehouse).drop("replied_at")
+    return _catch_up(spark, data_dir, "reply-matches").drop("replied_at")
 
 
 def stream_overdue_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every urgent report that no analyst labelled within 24 hours."""
-    inputs = ("incident_reports", "analyst_labels")
-    warehouse = _catch_up(spark, data_dir, follow_up.raise_overdue_alerts, *inputs)
-    return follow_up.OVERDUE_ALERTS.read(warehouse).drop("stage")
+    return _catch_up(spark, data_dir, "overdue-alerts").drop("stage")
