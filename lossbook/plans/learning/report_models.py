@@ -1,12 +1,12 @@
 """Learning a report's category and severity from its text and the analysts' labels.
 
-Both models are multinomial naive Bayes over hashed words. Training is one pass
-that adds up whole numbers, so it scales like an aggregation and a rerun gives the same model.
+Both models are multinomial logistic regressions on hashed words. Hashing needs no vocabulary, so
+the size of a model is fixed however many texts it learns from.
 """
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,10 @@ from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Warehouse
 from lossbook.taxonomy import URGENT_SEVERITIES
 
-_HASHED_TERMS = 2**15
+_HASHED_TERMS = 2**14
+
+# Chances are rounded because the order in which tasks finish moves their last digits.
+_CHANCE_DIGITS = 4
 
 
 def learn_category(
@@ -36,7 +39,7 @@ def learn_category(
         "report_id",
         "is_held_out",
         F.col("predicted").alias("predicted_category"),
-        F.try_element_at("chances", "predicted").alias("confidence"),
+        F.round(F.try_element_at("chances", "predicted"), _CHANCE_DIGITS).alias("confidence"),
     )
     held_out = classify_by_rules(held_out_rows(scored))
     return LearningRun(
@@ -54,17 +57,13 @@ def learn_severity(
     experiment = Experiment(warehouse, "report_severity")
     examples = _examples(reports, report_labels(labels, "severity"), held_out_from)
     scored = _fit_and_score(examples, experiment)
-    urgent = sum(
-        F.coalesce(F.try_element_at("chances", F.lit(severity)), F.lit(0.0))
-        for severity in URGENT_SEVERITIES
-    )
+    urgent = F.map_filter("chances", lambda severity, _: severity.isin(*URGENT_SEVERITIES))
+    urgent_chance = F.aggregate(F.map_values(urgent), F.lit(0.0), lambda a, b: a + b)
     predictions = scored.select(
         "report_id",
         "is_held_out",
         F.col("predicted").alias("predicted_severity"),
-        F.when(F.col("predicted").isNotNull(), F.least(urgent, F.lit(1.0))).alias(
-            "urgent_probability"
-        ),
+        F.round(urgent_chance, _CHANCE_DIGITS).alias("urgent_probability"),
     )
     commonest = training_rows(examples).agg(F.mode("label", deterministic=True)).scalar()
     held_out = held_out_rows(scored).withColumn("commonest", commonest)
@@ -96,7 +95,9 @@ def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
     stages = [
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
-        NaiveBayes(labelCol="target"),
+        LogisticRegression(
+            labelCol="target", family="multinomial", regParam=0.002, standardization=False, maxIter=15
+        ),
     ]
     model = experiment.fit(stages, training_rows(with_terms))
     names = text_array(tuple(model.stages[0].labels))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ NO_THEME = 0
 _HASHED_WORDS = 2**13
 
 
-def unmatched_themes(reports: DataFrame, themes: int = 24, words_per_theme: int = 8) -> DataFrame:
+def unmatched_themes(reports: DataFrame, themes: int = 40, words_per_theme: int = 8) -> DataFrame:
     """Cluster the uncaught reports by their words and describe each cluster.
 
     Every uncaught report counts in exactly one row. ``typical_words`` are frequent in the theme
@@ -45,19 +45,21 @@ def unmatched_themes(reports: DataFrame, themes: int = 24, words_per_theme: int
 
 
 def _assign_themes(uncaught: DataFrame, themes: int) -> DataFrame:
-    """Add ``theme_id`` by k-means over TF-IDF vectors of unit length."""
+    """Add ``theme_id`` by k-means on the angles between TF-IDF vectors."""
     has_words = F.size("words") > 0
+    wordless = uncaught.where(~has_words).withColumn("theme_id", F.lit(NO_THEME))
     if uncaught.where(has_words).isEmpty():
-        return uncaught.withColumn("theme_id", F.lit(NO_THEME))
-    stages = [
-        HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS, binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, maxIter=10, seed=0),
-    ]
-    clustered = Pipeline(stages=stages).fit(uncaught.where(has_words)).transform(uncaught)
-    theme_id = F.when(has_words, F.col("prediction") + 1).otherwise(NO_THEME)
-    return clustered.select(*uncaught.columns, theme_id.alias("theme_id"))
+        return wordless
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS)
+    tf_idf = Pipeline(stages=[hashing, IDF(inputCol="present", outputCol="features")])
+    # An added blank report leaves some weight to words that all the others share.
+    blank = uncaught.sparkSession.range(1).select(F.array())
+    vectors = tf_idf.fit(uncaught.select("words").union(blank)).transform(uncaught)
+    # Unlike the block solver, the row solver copes with fewer distinct reports than themes.
+    k_means = KMeans(k=themes, distanceMeasure="cosine", solver="row", maxIter=10, seed=0)
+    clustered = k_means.fit(vectors.where(has_words)).transform(vectors.where(has_words))
+    theme_id = (F.col("prediction") + 1).alias("theme_id")
+    return clustered.select(*uncaught.columns, theme_id).union(wordless)
 
 
 def _typical_words(assigned: DataFrame, count: int) -> DataFrame:

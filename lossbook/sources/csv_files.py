@@ -17,15 +17,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# No field holds this, so only an unquoted empty field is read as null and "" stays the empty text.
+_NO_NULL_TOKEN = "\0"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV output at ``path``. The files of sorted rows are named in that order."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+    rows.write.options(**_DIALECT).csv(path, mode="overwrite", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. A header or value that does not fit is an error."""
-    reader = spark.read.options(**_DIALECT)
+    """Read back exactly what :func:`write_csv` wrote. A header or value that does not fit fails."""
+    reader = spark.read.options(**_DIALECT, lineSep="\n", nullValue=_NO_NULL_TOKEN)
     return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
@@ -40,7 +43,8 @@ def read_raw_csv(
 
     All files must have the same header and are taken in order of name. A file that may hold
     quoted line breaks is read by one task; pass ``multi_line=False`` to let large files split.
-    The text is parsed once and stored by column, because cleaning reads it several times.
+    Where a file's lines end in CRLF, Spark reads a quoted CRLF as a line feed. The text is parsed
+    once and stored by column, because cleaning reads it several times.
     """
     files = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
     absent = [name for name in EXPORT_COLUMNS if name not in files.columns]

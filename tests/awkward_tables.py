@@ -153,7 +153,7 @@ def _landed(rng: Random, landing_seq: int) -> dict:
     amount = round(rng.lognormvariate(6, 2), 2)
     return {
         "landing_seq": landing_seq,
-        "landed_at": datetime(2026, 8, 1) + timedelta(days=rng.randrange(-40, 10)),
+        "landed_at": datetime(2026, 8, 1) + timedelta(days=rng.randrange(-400, 100, 10)),
         "source_system": rng.choice(["forms", "upload"]),
         "incident_id": _any_incident_id(rng),
         "date_occurred": _day(rng),

@@ -12,7 +12,7 @@ from lossbook.session import build_session
 from lossbook.sources.tables import table_path
 from lossbook.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import Rows, write_input
+from tests.support import Rows, settings, write_input
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +45,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once with lookups small enough to broadcast and once without."""
-    if request.param == "salted":
-        spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1"} if request.param == "salted" else {}):
+        yield
 
 
 @pytest.fixture(scope="session")

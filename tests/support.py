@@ -1,19 +1,25 @@
-"""Building small inputs, running SQL definitions and comparing results."""
+"""Building small inputs, staging stops, running SQL definitions and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lossbook.schemas import INPUT_SCHEMAS
 from lossbook.sources.tables import table_path
+from lossbook.sources.warehouse import Table, Warehouse
 
 Rows = list[dict[str, Any]]
 
@@ -40,6 +46,46 @@ def _as_arrow(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
 
 
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_before(table: Table, writes_allowed: int = 0) -> Iterator[None]:
+    """Stop the job inside the block when it is about to write to ``table``."""
+    real_writer, writes = Warehouse._writer, count()
+
+    def writer(warehouse: Warehouse, target: Table, rows: DataFrame):
+        if target == table and next(writes) == writes_allowed:
+            raise Stop
+        return real_writer(warehouse, target, rows)
+
+    with patch.object(Warehouse, "_writer", writer), pytest.raises(Stop):
+        yield
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folders as a new session without a metastore would find them."""
+    namespace = f"reopened_{uuid4().hex}"
+    return Warehouse(warehouse.spark, str(warehouse.location), namespace, warehouse.table_format)
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def rows_of(result: DataFrame) -> Rows:
     """All rows of a small result, as dictionaries."""
     return result.toArrow().to_pylist()

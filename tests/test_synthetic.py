@@ -1,0 +1,49 @@
+"""Made-up incidents have the intended shape, and cleaning undoes the planted defects."""
+
+from statistics import median
+
+import pytest
+from pyspark.sql import functions as F
+
+from lossbook.plans.register.cleaning import clean_register
+from lossbook.schemas import IMPACT
+from lossbook.sources import synthetic
+from lossbook.taxonomy import EXTERNAL_FRAUD, INTERNAL_FRAUD
+from tests.support import assert_same_rows, rows_of, values_of
+
+
+def test_made_up_incidents_follow_their_profile(spark):
+    entries = rows_of(synthetic.synthesize(spark, 40_000, seed=1))
+
+    for severity, share in synthetic.SEVERITY_SHARES.items():
+        drawn = sum(entry["severity"] == severity for entry in entries)
+        assert drawn / len(entries) == pytest.approx(share, abs=0.01)
+    for category, typical in ((INTERNAL_FRAUD, 500), (EXTERNAL_FRAUD, 700)):
+        group = [e[IMPACT] for e in entries if (e["risk_category"], e["severity"]) == (category, "Low")]
+        assert median(group) == pytest.approx(typical, rel=0.05)
+    days = [entry["date_occurred"] for entry in entries]
+    assert (min(days), max(days)) == (synthetic.Profile.first_day, synthetic.Profile.last_day)
+    for entry in entries:
+        assert entry["sub_category"] in synthetic.SUB_CATEGORIES[entry["risk_category"]]
+        assert (entry["resolution_days"] is not None) == (entry["status"] == "Closed")
+
+
+def test_a_messy_export_is_the_same_under_any_partitioning(spark):
+    entries = synthetic.synthesize(spark, 900, seed=2)
+    export = rows_of(synthetic.as_export(entries, duplicates=15, seed=2))
+    assert sorted(row["ingest_seq"] for row in export) == list(range(1, 916))
+    assert len({row["incident_id"] for row in export}) == 900
+    assert_same_rows(rows_of(synthetic.as_export(entries.repartition(3), 15, seed=2)), export)
+
+
+def test_cleaning_restores_every_row_that_kept_its_date(spark):
+    entries = synthetic.synthesize(spark, 5000, seed=3)
+    export = synthetic.as_export(entries, duplicates=100, seed=3)
+    dated_ids = export.where(F.col("date_occurred") != synthetic.IMPOSSIBLE_DATE)
+    survivors = entries.join(dated_ids, "incident_id", "semi")
+    fact = clean_register(export)
+
+    assert fact.count() == pytest.approx(5000 * 0.97, rel=0.01)
+    assert None not in values_of(fact, IMPACT)
+    restored = ["incident_id", "date_occurred", "risk_category", "control_failure"]
+    assert_same_rows(rows_of(fact.select(restored)), rows_of(survivors.select(restored)))
