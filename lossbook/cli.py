@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from lossbook import commands
+from lossbook.catalog import all_queries
 from lossbook.functions.parsing import ISO_DATE
 from lossbook.plans.classifier.client import CallPolicy
 from lossbook.session import build_session
@@ -121,7 +122,7 @@ def _add_data_folder_jobs(add: Callable[[str, Command], argparse.ArgumentParser]
     job.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
     job = add("query", commands.query)
-    job.add_argument("name", help="such as losses.loss_concentration")
+    job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--data", required=True, help="the folder of input tables")
 
 

@@ -1,10 +1,10 @@
 """What each subcommand does. Each returns the tables worth printing, by title."""
 
-import pkgutil
 from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
+from lossbook.catalog import all_queries
 from lossbook.operators.dedupe import drop_copies
 from lossbook.plans.classifier import job as classifier_job
 from lossbook.plans.classifier.chat_client import ChatClient
@@ -165,12 +165,8 @@ def stream(options: Namespace, warehouse: Warehouse) -> Results:
 
 def query(options: Namespace, warehouse: Warehouse) -> Results:
     """Run any report or analysis on a folder of input tables and store its result."""
-    area, _, name = options.name.partition(".")
-    try:
-        compute = pkgutil.resolve_name(f"lossbook.plans.{area}.queries:{name}")
-    except (ImportError, AttributeError, ValueError) as error:
-        raise SystemExit(f"There is no query {options.name}") from error
-    return {name: warehouse.replace(Table(name), compute(warehouse.spark, options.data))}
+    result = all_queries()[options.name](warehouse.spark, options.data)
+    return {options.name: warehouse.replace(Table(f"{options.name}_result"), result)}
 
 
 def _client_factory(options: Namespace) -> ClientFactory | None:

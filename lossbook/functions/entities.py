@@ -8,8 +8,8 @@ from lossbook.functions.text import WORD_END, WORD_START, or_empty
 ENTITIES_PER_REPORT = 5
 
 # A whole word of three or more ASCII letters that starts with a capital, and an amount that
-# follows its currency.
-_CAPITALIZED_TERM = WORD_START + "[A-Z][a-zA-Z]{2,}" + WORD_END
+# follows its currency. Peeking at the capital first spares most positions the costlier look back.
+_CAPITALIZED_TERM = "(?=[A-Z])" + WORD_START + "[A-Z][a-zA-Z]{2,}" + WORD_END
 _EURO_MENTION = r"(?U)(?:EUR|€)\s?[\d,.]+"
 
 # A double holds any number of up to this many digits faithfully.

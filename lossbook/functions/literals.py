@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 
 @cache
+def text_literals(values: tuple[str, ...]) -> tuple[Column, ...]:
+    """Constant strings, built once because each takes several calls into the JVM."""
+    return tuple(map(F.lit, values))
+
+
 def text_array(values: tuple[str, ...]) -> Column:
-    """A constant array of strings, built once because each element is a call into the JVM."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant array of strings."""
+    return F.array(*text_literals(values))
 
 
 def translate(text: Column, table: Mapping[str, Any]) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossbook.functions.literals import text_array, translate
+from lossbook.functions.literals import text_literals, translate
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -46,7 +46,7 @@ WORD_END = f"(?!{WORD_CHARACTER})"
 
 def null_if_missing(text: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """Null where the whole field is a missing-value marker, otherwise the text unchanged."""
-    return F.when(~F.array_contains(text_array(markers), text), text)
+    return F.when(~text.isin(*text_literals(markers)), text)
 
 
 def or_empty(text: Column) -> Column:

@@ -98,13 +98,14 @@ def scan_in_order(
     )
     sliced = _assign_slices(placed)
 
+    slice_id = F.struct(_GROUP, *keys, _SLICE)
     slices = Window.partitionBy(_GROUP, *keys).orderBy(_SLICE)
     carries = (
         sliced.where(F.col(_CUTS).isNotNull())
         .groupBy(_GROUP, *keys, _SLICE)
         .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
         .select(
-            F.struct(_GROUP, *keys, _SLICE).alias("_carried_into"),
+            slice_id.alias("_carried_into"),
             *[scan.carry(F.col(name), slices).alias(f"_{name}") for name, scan in scans.items()],
         )
     )
@@ -112,7 +113,7 @@ def scan_in_order(
     slice_rows = Window.partitionBy(_GROUP, *keys, _SLICE).orderBy(_POSITION)
     return (
         sliced.withColumns({name: scan.within(slice_rows) for name, scan in scans.items()})
-        .join(F.broadcast(carries), F.struct(_GROUP, *keys, _SLICE) == F.col("_carried_into"), "left")
+        .join(F.broadcast(carries), slice_id == F.col("_carried_into"), "left")
         .select(
             *rows.columns,
             *[scan.combine(F.col(n), F.col(f"_{n}")).alias(n) for n, scan in scans.items()],

@@ -64,7 +64,8 @@ def _ask(
             time.sleep(policy.pause_seconds * 2 ** (attempt - 1))
         started = time.monotonic()
         try:
-            result = {"reply_text": client.complete(instructions, report["incident_text"] or "")}
+            reply = client.complete(instructions, report["incident_text"] or "")
+            result = {"reply_text": reply.encode(errors="replace")}
             break
         except Exception as error:
             result = {"call_error": f"{type(error).__name__}: {error}"}

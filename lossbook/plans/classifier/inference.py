@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossbook.functions.draws import uniform, whole_number
-from lossbook.operators.dedupe import drop_copies
+from lossbook.operators.dedupe import drop_copies, without_counterpart
 from lossbook.plans.classifier import chat_client, client
 from lossbook.plans.classifier.client import CallPolicy, ClientFactory
 from lossbook.schemas import INPUT_SCHEMAS
@@ -63,12 +63,14 @@ def log_replies(
     Replies are stored instalment by instalment, so a stop or a lost executor repeats only calls
     of the instalment that was under way.
     """
-    pending = drop_copies(reports.select("report_id", "incident_text"), "report_id")
+    texts = reports.select("report_id", "incident_text")
     if warehouse.has(REPLY_LOG):
-        pending = pending.join(warehouse.read(REPLY_LOG), "report_id", "anti")
+        pending = without_counterpart(texts, warehouse.read(REPLY_LOG), "report_id")
+    else:
+        pending = drop_copies(texts, "report_id")
     instalments = max(1, math.ceil(pending.count() / policy.instalment_size))
     numbered = pending.withColumn("instalment", whole_number(uniform("report_id"), 1, instalments))
-    queued = materialize(numbered, partition_by=["instalment"])
+    queued = materialize(numbered.hint("rebalance", "instalment"), partition_by=["instalment"])
     for instalment in range(1, instalments + 1):
         due = queued.where(F.col("instalment") == instalment)
         warehouse.append(REPLY_LOG, ask_model(due, client_factory, policy))

@@ -89,14 +89,13 @@ def classify_reports(
     about reports that have no reply yet, whether recorded or from an earlier run.
     """
     reports = reports.select("report_id", "incident_text")
-    if client_factory and recorded_replies is not None:
-        unasked = without_counterpart(reports, recorded_replies, "report_id")
-        replies = recorded_replies.unionByName(log_replies(unasked, client_factory, warehouse, policy))
-    elif client_factory:
+    replies = recorded_replies
+    if client_factory and replies is None:
         replies = log_replies(reports, client_factory, warehouse, policy)
-    elif recorded_replies is not None:
-        replies = recorded_replies
-    else:
+    elif client_factory:
+        unasked = without_counterpart(reports, replies, "report_id")
+        replies = replies.unionByName(log_replies(unasked, client_factory, warehouse, policy))
+    elif replies is None:
         raise ValueError("Classifying by model needs recorded replies, a client or both")
     classified = records.classify_with_fallback(reports, replies)
     stored = write_json(classified, warehouse.path(REPORT_RECORDS))

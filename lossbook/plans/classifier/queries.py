@@ -39,8 +39,8 @@ def batch_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize all reports of the incident form, as the model and its fallback classify them."""
-    classified = records.classify_with_fallback(_reports(spark, data_dir), _replies(spark, data_dir))
-    return summary.summarize(classified, "report_id")
+    reports, recorded = _reports(spark, data_dir), _replies(spark, data_dir)
+    return summary.summarize(records.classify_with_fallback(reports, recorded), "report_id")
 
 
 def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def _estimate() -> Column:
 
 
 def model_answers(replies: DataFrame) -> DataFrame:
-    """Per report, the ``outcome`` of its first reply and the fields of it as the struct ``answer``."""
+    """Per report, the ``outcome`` of its first reply and that reply's fields as ``answer``."""
     parsed = parse_replies(replies).select(
         "report_id", "reply_id", "outcome", F.struct(*RECORD_FIELDS).alias("answer")
     )

@@ -6,8 +6,8 @@ from lossbook.functions.dates import months_from_to
 from lossbook.plans.dashboard import breakdowns, timeline
 from lossbook.plans.dashboard.job import refresh_dashboard
 from lossbook.plans.dashboard.measures import Slicers
+from lossbook.plans.inputs import fact_rows, fact_rows_without_losses
 from lossbook.plans.register.job import CLEAN_CSV
-from lossbook.plans.register.queries import fact_rows, fact_rows_without_losses
 from lossbook.sources.csv_files import write_csv
 from lossbook.sources.warehouse import Warehouse
 

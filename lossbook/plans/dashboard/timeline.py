@@ -90,7 +90,7 @@ def month_end_backlog(fact: DataFrame, first_month: str, last_month: str) -> Dat
     days = F.least(F.greatest("resolution_days", F.lit(0)), F.lit(_LONGEST_RESOLUTION_DAYS))
     closed_on = F.when(is_closed(), F.date_add("date_occurred", F.ceil(days).cast("int")))
     events = (
-        fact.select("business_unit", F.col("date_occurred").alias("opened"), closed_on.alias("closed"))
+        fact.withColumns({"opened": F.col("date_occurred"), "closed": closed_on})
         .unpivot("business_unit", ["opened", "closed"], "event", "day")
         .where(F.col("day").isNotNull())
     )

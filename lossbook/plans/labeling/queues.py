@@ -69,4 +69,4 @@ def labeling_sample(reports: DataFrame, labels: DataFrame, per_stratum: int = 50
 
 
 def _unlabelled(reports: DataFrame, labels: DataFrame) -> DataFrame:
-    return without_counterpart(classify_by_rules(reports), labels, "report_id")
+    return classify_by_rules(without_counterpart(reports, labels, "report_id"))

@@ -16,7 +16,9 @@ pairs AS (
     JOIN votes AS b ON a.report_id = b.report_id AND a.analyst_id < b.analyst_id
     GROUP BY ALL
 )
-SELECT * EXCLUDE (by_a, by_b, by_chance), (agreement - by_chance) / nullif(1 - by_chance, 0) AS kappa
+SELECT
+    * EXCLUDE (by_a, by_b, by_chance),
+    (agreement - by_chance) / nullif(1 - by_chance, 0) AS kappa
 FROM (
     SELECT *, list_sum([by_a[vote] * coalesce(by_b[vote], 0) FOR vote IN map_keys(by_a)])
         / (shared_reports * shared_reports) AS by_chance

@@ -1,4 +1,6 @@
-SELECT *, row_number() OVER (PARTITION BY control_owner ORDER BY due_at, report_id) AS queue_position
+SELECT
+    *,
+    row_number() OVER (PARTITION BY control_owner ORDER BY due_at, report_id) AS queue_position
 FROM (
     SELECT
         report_id,

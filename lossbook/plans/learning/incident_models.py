@@ -2,7 +2,8 @@
 
 Both models are linear in the ``column=value`` traits of an incident. Null is a value, a value not
 seen in training simply adds nothing, and only the commonest traits get a weight, which bounds the
-size of the model whatever the columns hold.
+size of the model whatever the columns hold. Incidents with equal traits are folded into one
+weighted example first, so fitting takes about as long for a billion incidents as for a million.
 """
 
 from collections.abc import Mapping
@@ -52,12 +53,15 @@ def learn_impact(incidents: DataFrame, held_out_from: date, warehouse: Warehouse
         )
     ).withColumn("traits", _traits({name: F.col(name) for name in _LABEL_COLUMNS}))
     training = training_rows(examples)
+    folded = materialize(
+        training.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    )
 
-    if training.isEmpty():
+    if folded.isEmpty():
         scored = examples.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        regression = LinearRegression(regParam=1e-3, solver="normal")
-        scored = experiment.fit([_trait_encoder(), regression], training).transform(examples)
+        regression = LinearRegression(weightCol="count", regParam=1e-3, solver="normal")
+        scored = experiment.fit([_trait_encoder(), regression], folded).transform(examples)
     prediction = F.col("prediction")
     bounded = F.signum(prediction) * F.least(F.abs(prediction), F.lit(_LOG_LIMIT))
     predictions = scored.select(
@@ -98,13 +102,15 @@ def learn_slow_resolution(
             _traits(fields).alias("traits"),
         )
     ).withColumn("label", F.col("is_slow").cast("double"))
-    training = training_rows(examples)
+    folded = materialize(training_rows(examples).groupBy("traits", "label").count())
 
-    if training.isEmpty():
+    if folded.isEmpty():
         scored, chance = examples, F.lit(None).cast("double")
     else:
-        regression = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4, family="binomial")
-        scored = experiment.fit([_trait_encoder(), regression], training).transform(examples)
+        regression = LogisticRegression(
+            weightCol="count", family="binomial", regParam=1e-3, maxIter=20, tol=1e-4
+        )
+        scored = experiment.fit([_trait_encoder(), regression], folded).transform(examples)
         chance = vector_to_array(F.col("probability"))[1]
     predictions = experiment.store_predictions(
         scored.select("incident_id", "is_held_out", "is_slow", chance.alias("slow_probability"))

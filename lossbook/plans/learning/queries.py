@@ -5,10 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.plans.inputs import EXPORT_DATE, booked_rows, fact_rows, fact_rows_without_losses
 from lossbook.plans.learning import forecast, incident_models, report_models, themes
 from lossbook.plans.learning.training import LearningRun
-from lossbook.plans.medallion.layers import booked_incidents
-from lossbook.plans.register.queries import EXPORT_DATE, fact_rows, fact_rows_without_losses
 from lossbook.sources.tables import read_table, read_tables
 from lossbook.sources.warehouse import Warehouse
 
@@ -43,7 +42,7 @@ def learn_report_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_missing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to estimate an incident's loss from its other fields."""
-    incidents = booked_incidents(read_table(spark, data_dir, "landed_incidents"))
+    incidents = booked_rows(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     return _reported(incident_models.learn_impact(incidents, HELD_OUT_FROM, warehouse))
 

@@ -86,7 +86,7 @@ def _accuracy(prediction: Column) -> Column:
 
 
 def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
-    """Add the ``predicted`` label and a map of all labels' ``chances``; null without training data."""
+    """Add the ``predicted`` label and all labels' ``chances``; null without training data."""
     if training_rows(examples).isEmpty():
         return examples.selectExpr(
             "*", "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS MAP<STRING, DOUBLE>) AS chances"
@@ -96,7 +96,11 @@ def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
         LogisticRegression(
-            labelCol="target", family="multinomial", regParam=0.002, standardization=False, maxIter=15
+            labelCol="target",
+            family="multinomial",
+            regParam=0.002,
+            standardization=False,
+            maxIter=15,
         ),
     ]
     model = experiment.fit(stages, training_rows(with_terms))

@@ -51,7 +51,7 @@ def double_bookings(incidents: DataFrame, max_days_apart: int = 3) -> DataFrame:
 
 
 def loss_events(incidents: DataFrame, updates: DataFrame) -> DataFrame:
-    """Group the ids tied together by merges or double bookings; an event is named by its least id."""
+    """Group ids tied together by merges or double bookings; the least id names the event."""
     incidents = materialize(incidents.select(*_BOOKING, *_ALIKE))
     merged = _merges(updates).select("incident_id", "merged_into")
     booked_twice = double_bookings(incidents).select("incident_id", "earlier_incident_id")

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.plans.inputs import booked_rows, fact_rows, fact_rows_without_losses
 from lossbook.plans.lifecycle import changes, durations, events, job
-from lossbook.plans.medallion.layers import booked_incidents
-from lossbook.plans.register.queries import fact_rows, fact_rows_without_losses
 from lossbook.sources.tables import read_table
 from lossbook.sources.warehouse import Warehouse
 
@@ -13,10 +12,6 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_updates")
 
 
-def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return booked_incidents(read_table(spark, data_dir, "landed_incidents"))
-
-
 def apply_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge amendments, withdrawals and merges into the stored incident table."""
     warehouse = Warehouse.temporary(spark)
@@ -44,12 +39,12 @@ def resolve_merged_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspected_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find one event registered under several ids within a few days."""
-    return events.double_bookings(_incidents(spark, data_dir))
+    return events.double_bookings(booked_rows(spark, data_dir))
 
 
 def grouped_loss_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group incidents tied together by merges or double bookings into loss events."""
-    return events.loss_events(_incidents(spark, data_dir), _updates(spark, data_dir))
+    return events.loss_events(booked_rows(spark, data_dir), _updates(spark, data_dir))
 
 
 def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.plans.inputs import booked_rows, fact_rows
 from lossbook.plans.losses import anomalies, distribution, reporting
-from lossbook.plans.medallion.layers import booked_incidents
-from lossbook.plans.register.queries import fact_rows
-from lossbook.sources.tables import read_table
 
 # Records begin with 2024, so this is the first day that has four full weeks before it.
 FIRST_DAY_WITH_BASELINE = date(2024, 1, 29)
 
 
-def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return booked_incidents(read_table(spark, data_dir, "landed_incidents"))
-
-
 def quarterly_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report losses per quarter, business unit and category, with a trailing-year total."""
     return reporting.quarterly_losses(fact_rows(spark, data_dir))
@@ -24,29 +18,29 @@ def quarterly_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_losses_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten largest losses of each business unit in each year."""
-    return reporting.largest_losses_per_unit(_incidents(spark, data_dir))
+    return reporting.largest_losses_per_unit(booked_rows(spark, data_dir))
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of losses per business unit and category."""
-    return distribution.loss_quantiles(_incidents(spark, data_dir))
+    return distribution.loss_quantiles(booked_rows(spark, data_dir))
 
 
 def loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how few incidents make up most of the loss in each category."""
-    return distribution.loss_concentration(_incidents(spark, data_dir))
+    return distribution.loss_concentration(booked_rows(spark, data_dir))
 
 
 def fit_loss_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a log-normal loss distribution per category and severity and check its tail."""
-    return distribution.log_normal_fits(_incidents(spark, data_dir))
+    return distribution.log_normal_fits(booked_rows(spark, data_dir))
 
 
 def daily_incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find days on which a category had far more incidents than in the four weeks before."""
-    return anomalies.daily_spikes(_incidents(spark, data_dir), FIRST_DAY_WITH_BASELINE)
+    return anomalies.daily_spikes(booked_rows(spark, data_dir), FIRST_DAY_WITH_BASELINE)
 
 
 def iterative_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the two-sigma test, so that giant losses do not hide other unusual ones."""
-    return anomalies.hidden_outliers(_incidents(spark, data_dir))
+    return anomalies.hidden_outliers(booked_rows(spark, data_dir))

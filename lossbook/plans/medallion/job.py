@@ -9,6 +9,7 @@ from lossbook import schemas
 from lossbook.operators.figures import row_counts
 from lossbook.plans.medallion import layers
 from lossbook.schemas import IMPACT
+from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Table, Warehouse
 
 BRONZE = Table("bronze_incidents", schemas.BRONZE, partition_by=("load_id",), rebalance=False)
@@ -82,7 +83,7 @@ def add_load(landed: DataFrame, load_id: str, warehouse: Warehouse) -> bool:
         return False
     bronze = warehouse.replace_partitions(BRONZE, landed.withColumn("load_id", F.lit(load_id)))
     changes = _silver_changes(warehouse.read_for_update(SILVER), bronze.where(is_this_load), bronze)
-    warehouse.merge(SILVER, "incident_id", changes)
+    warehouse.merge(SILVER, "incident_id", materialize(changes))
     build_gold(warehouse)
     warehouse.append(LOADS, _load_entry(warehouse, load_id))
     return True

@@ -74,7 +74,7 @@ def business_unit_summary(incidents: DataFrame) -> DataFrame:
 
 
 def outlier_flags(incidents: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """Whether each loss lies more than ``deviations`` standard deviations off its category's mean."""
+    """Whether each loss is over ``deviations`` standard deviations off its category's mean."""
     losses = incidents.select("incident_id", "risk_category", "severity", IMPACT)
     return flag_outliers(losses, IMPACT, ["risk_category"], deviations).withColumnsRenamed(
         {"mean": "cat_mean", "std": "cat_std", "is_outlier": "is_outlier_impact"}

@@ -7,8 +7,8 @@ FROM (
     SELECT
         * REPLACE (
             upper(trim(region, ' ')) AS region,
-            CASE WHEN regexp_full_match(date_occurred, '\d{4}-\d\d-\d\d') AND date_occurred >= '0001'
-                THEN TRY_CAST(date_occurred AS DATE)
+            CASE WHEN regexp_full_match(date_occurred, '\d{4}-\d\d-\d\d')
+                AND date_occurred >= '0001' THEN TRY_CAST(date_occurred AS DATE)
             END AS date_occurred
         ),
         count(*) OVER (PARTITION BY incident_id) AS deliveries

@@ -79,7 +79,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def recover_dates(raw: DataFrame, formats: Sequence[str] = KNOWN_DATE_FORMATS) -> DataFrame:
-    """Each date that is present but not in ISO form, with the first of ``formats`` that reads it."""
+    """Each date that is present but not in ISO form, with the first format that reads it."""
     value = F.col("raw_value")
     unreadable = raw.unpivot("ingest_seq", _DATE_COLUMNS, "column_name", "raw_value").where(
         parse_date(value).isNull() & null_if_missing(value).isNotNull()

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.text import null_if_missing
-from lossbook.plans.medallion.layers import booked_incidents
+from lossbook.plans.inputs import booked_rows, fact_rows_without_losses
 from lossbook.plans.quality import export_checks, register_checks
-from lossbook.plans.register.queries import fact_rows_without_losses
 from lossbook.sources.tables import read_table
 from lossbook.sources.warehouse import Warehouse
 
@@ -47,5 +46,5 @@ def taxonomy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_register_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find incidents on which the register and the silver layer disagree."""
-    silver = booked_incidents(read_table(spark, data_dir, "landed_incidents"))
+    silver = booked_rows(spark, data_dir)
     return register_checks.reconcile(fact_rows_without_losses(spark, data_dir), silver)

@@ -3,7 +3,9 @@ SELECT
     value AS raw_value,
     format.name AS matched_format,
     TRY_CAST(regexp_replace(stripped, format.shape, format.as_iso) AS DATE) AS recovered_date
-FROM (SELECT * FROM export_cells WHERE column_name LIKE 'date%' AND NOT is_date AND value IS NOT NULL)
+FROM (
+    SELECT * FROM export_cells WHERE column_name LIKE 'date%' AND NOT is_date AND value IS NOT NULL
+)
 LEFT JOIN (
     VALUES
         ('yyyy-MM-dd', '(\d{4})-(\d\d)-(\d\d)', '\1-\2-\3'),

@@ -9,13 +9,13 @@ from lossbook.functions.parsing import parse_date
 from lossbook.functions.text import title_case
 from lossbook.plans.register.cleaning import clean_register, enrich, tidy_label
 from lossbook.plans.register.job import FACT_INCIDENTS, publish_monthly_summary
-from lossbook.schemas import IMPACT
+from lossbook.schemas import EXPORT_RECORD, IMPACT
 from lossbook.sources.deliveries import export_records
 from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Table, Warehouse
 from lossbook.taxonomy import OPEN
 
-EXPORT_QUARANTINE = Table("quarantine_export_records")
+EXPORT_QUARANTINE = Table("quarantine_export_records", EXPORT_RECORD)
 
 REPORT_ID_PREFIX = "RPT-"
 

@@ -1,30 +1,15 @@
 """The register's jobs and reports, run on a folder of input tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.plans.classifier.records import classify_with_fallback
+from lossbook.plans.inputs import EXPORT_DATE, fact_rows, fact_rows_without_losses
 from lossbook.plans.register import merge, reports
-from lossbook.plans.register.cleaning import clean_register, clean_without_losses
 from lossbook.plans.register.job import FACT_INCIDENTS, MONTHLY_SUMMARY, run_register
 from lossbook.schemas import IMPACT
 from lossbook.sources.tables import read_table
 from lossbook.sources.warehouse import Warehouse
 
-# The day of the export in raw_incidents, to which these queries age open incidents.
-EXPORT_DATE = date(2026, 9, 1)
-
-
-def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean register, computed but not stored."""
-    return clean_register(read_table(spark, data_dir, "raw_incidents"), EXPORT_DATE)
-
-
-def fact_rows_without_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean register for reports that do not look at amounts."""
-    return clean_without_losses(read_table(spark, data_dir, "raw_incidents"), EXPORT_DATE)
-
 
 def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)

@@ -39,6 +39,15 @@ REGISTER_ENTRY = _schema(
 # An export carries the columns of a register entry, all of them as text.
 EXPORT_COLUMNS = tuple(REGISTER_ENTRY.names)
 
+EXPORT_RECORD = _schema(
+    file_id=LONG,
+    file_name=TEXT,
+    delivered_at=MOMENT,
+    record_no=INT,
+    problem=TEXT,
+    **dict.fromkeys(EXPORT_COLUMNS, TEXT),
+)
+
 FACT = _schema(
     *REGISTER_ENTRY,
     severity_score=INT,

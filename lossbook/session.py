@@ -25,3 +25,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -78,17 +78,18 @@ def export_records(files: DataFrame) -> DataFrame:
     problem = F.when(is_cut_off, UNCLOSED_QUOTE).when(
         F.size("fields") > F.col("width"), EXTRA_FIELDS
     )
-    is_sound = F.col("problem").isNull()
-    picked = records.withColumn("problem", problem).select(
-        *about_file,
-        (F.col("index") + 1).alias("record_no"),
-        "problem",
-        *[
-            F.when(is_sound, _unquote(F.get("fields", F.get("places", place) - 1))).alias(name)
-            for place, name in enumerate(EXPORT_COLUMNS)
-        ],
+    in_export_order = F.transform("places", lambda place: _unquote(F.get("fields", place - 1)))
+    values = F.transform(in_export_order, lambda value: null_if_missing(value))
+    return (
+        records.withColumn("problem", problem)
+        .withColumn("values", F.when(F.col("problem").isNull(), values))
+        .select(
+            *about_file,
+            (F.col("index") + 1).alias("record_no"),
+            "problem",
+            *[F.get("values", place).alias(name) for place, name in enumerate(EXPORT_COLUMNS)],
+        )
     )
-    return picked.withColumns({name: null_if_missing(F.col(name)) for name in EXPORT_COLUMNS})
 
 
 def _fields(line: Column) -> Column:
@@ -97,4 +98,5 @@ def _fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -1,6 +1,8 @@
 """Named catalog tables that jobs publish, merge into and read back."""
 
+import atexit
 import json
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,6 +20,11 @@ _EMPTIED_PARTITIONS = "emptied_partitions.json"
 _READY = "_READY"
 _SETTLED = "_SETTLED"
 
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+
+# Formats that are plain files, whose partitions the catalog must be told about.
+_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,7 +69,14 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"lossbook_{uuid4().hex}")
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), f"lossbook_{uuid4().hex}")
+
+        @atexit.register
+        def leave_the_catalog() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP NAMESPACE IF EXISTS {warehouse.namespace} CASCADE")
+
+        return warehouse
 
     def full_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
@@ -87,7 +101,7 @@ class Warehouse:
         """Scan the table, including what was just written straight into its folder."""
         name = self.full_name(table)
         if self.spark.catalog.tableExists(name):
-            if table.partition_by:
+            if table.partition_by and self.table_format in _FILE_FORMATS:
                 self.spark.catalog.recoverPartitions(name)
             self.spark.catalog.refreshTable(name)
         return self.read(table)
@@ -106,7 +120,9 @@ class Warehouse:
         """Add ``rows`` to the table, creating it if need be."""
         if not self.has(table):
             return self.replace(table, rows)
-        self._writer(table, rows).mode("append").save(self.path(table.name))
+        # Under the usual attempt id, this write would also commit the leftovers of a killed one.
+        writer = self._writer(table, rows).option(_ATTEMPT_ID, secrets.randbits(31))
+        writer.save(self.path(table.name), mode="append")
         return self.refresh(table)
 
     def insert_missing(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,16 +175,16 @@ class Warehouse:
             return stored
 
         staged = OwnedFolder(self.spark, f"{self._staging_area(table)}/{uuid4().hex}")
-        staged_rows = OwnedFolder(self.spark, f"{staged}/{_STAGED_ROWS}")
         is_touched = _in_partitions(table, [row.partition for row in touched])
         new_content = old_and_new.where(is_touched & (F.col("_fate") != "gone")).drop("_fate")
-        new_content.to(table.schema).write.parquet(str(staged_rows), mode="append")
+        new_content.to(table.schema).write.parquet(f"{staged}/{_STAGED_ROWS}")
         emptied = [row.partition.asDict() for row in touched if row.fates == ["gone"]]
         (staged / _EMPTIED_PARTITIONS).write_text(json.dumps(emptied, default=str))
-        (staged / _READY).touch()
+        ready = OwnedFolder(self.spark, f"{staged}/{_READY}")
 
         self._apply_staged(table, staged)
-        staged_rows.remove()
+        ready.remove()
+        staged.remove()
         return self.read(table)
 
     def _apply_staged(self, table: Table, staged: SharedPath) -> None:

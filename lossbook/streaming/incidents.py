@@ -61,9 +61,8 @@ def read_bronze(warehouse: Warehouse) -> DataFrame:
 
 def keep_incidents(landed: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
     """Keep ``INCIDENTS`` at the cleaned first delivery of each id, even if that arrives last."""
-    delivery = F.struct(
-        "landing_seq", "date_occurred", "business_unit", "region", "risk_category", "severity", IMPACT
-    )
+    labels = ("business_unit", "region", "risk_category", "severity")
+    delivery = F.struct("landing_seq", "date_occurred", *labels, IMPACT)
     firsts = landed.groupBy("incident_id").agg(F.min_by(delivery, "landing_seq").alias("first"))
     incidents = standardize(firsts.select("incident_id", "first.*"))
     return [runner.update_table(incidents, INCIDENTS)]

@@ -15,7 +15,7 @@ _COMPLETE = "_COMPLETE"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each batch stores its changed rows in a folder of its own, and reading picks each key's winner.
+    """Each batch stores its changed rows in its own folder; reading picks each key's winner.
 
     The winner is the row that sorts first by the ``prefer`` columns, then the newest. A winner that
     fails the SQL condition ``live_if`` deletes its key. Every ``snapshot_every``-th batch stores

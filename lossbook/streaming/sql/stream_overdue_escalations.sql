@@ -2,7 +2,8 @@ SELECT report_id, risk_category, received_at, received_at + INTERVAL 24 HOUR AS
 FROM rule_records AS report
 WHERE severity IN ('High', 'Critical')
     AND due_at < greatest(
-        (SELECT max(received_at) FROM incident_reports), (SELECT max(labeled_at) FROM analyst_labels)
+        (SELECT max(received_at) FROM incident_reports),
+        (SELECT max(labeled_at) FROM analyst_labels)
     )
     AND NOT EXISTS (
         FROM analyst_labels

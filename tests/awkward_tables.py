@@ -49,8 +49,9 @@ _SENTENCES = [
 ]
 _ODD_REPLIES = [
     *["{}", "[1]", "no idea", "", "} {", '{"severity": "Low"} {"severity": "High"}', None],
-    *['{"a": 1}] {"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}'],
-    *['{"a": "two\nlines"}', '{"Severity": "High"}', '{"nested": {"severity": "High"}}'],
+    *['{"a": 1}] {"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}'],
+    *['{"a": 01}', '{"a": "two\nlines"}', '{"Severity": "High"}'],
+    '{"nested": {"severity": "High"}}',
 ]
 _ESTIMATES = [0, 950, 950, 12.5, -3, 1e9, "12", " 1.5e4", "lots", "true", "", True, False, None]
 
@@ -137,7 +138,8 @@ def _file(rng: Random, id_column: str, number: int, content: str | None) -> dict
 def _csv_content(rng: Random) -> str | None:
     if rng.random() < 0.15:
         return rng.choice([None, "", "\n\n", "\N{BYTE ORDER MARK}", "incident_id", '"incident_id'])
-    header = rng.sample(EXPORT_COLUMNS, rng.choice([14, 14, 11])) + rng.choice([[], ["x", "status"]])
+    header = rng.sample(EXPORT_COLUMNS, rng.choice([14, 14, 11]))
+    header += rng.choice([[], ["x", "status"]])
     text = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))

@@ -29,7 +29,8 @@ def lossbook(spark, namespace, tmp_path, capsys) -> Callable[..., str]:
 def test_from_a_generated_export_to_the_dashboard(spark, lossbook, namespace, tmp_path):
     lossbook("generate", "--incidents", 300, "--duplicates", 5)
     export = tmp_path / "out/generated_export_csv"
-    assert "|305 " in lossbook("register", "--input", export, "--as-of", "2026-09-01", "--quarantine")
+    audit = lossbook("register", "--input", export, "--as-of", "2026-09-01", "--quarantine")
+    assert "|305 " in audit
     kept = spark.table(f"{namespace}.fact_incidents").count()
     assert kept + spark.table(f"{namespace}.quarantine_register_rows").count() == 305
     assert f"|{kept} " in lossbook("dashboard")
@@ -78,8 +79,8 @@ def test_classified_reports_reach_the_register(spark, lossbook, namespace, awkwa
 
 def test_jobs_over_a_data_folder(lossbook, awkward_dir):
     data = ("--data", awkward_dir)
-    assert "|8 " in lossbook("query", "classifier.rule_coverage", *data)
+    assert "|8 " in lossbook("query", "rule_coverage", *data)
     assert "is_removed" in lossbook("stream", "incident-states", *data)
     assert "accuracy" in lossbook("learn", "category", "--held-out-from", "2026-01-01", *data)
-    with pytest.raises(SystemExit, match="no query"):
-        lossbook("query", "losses.unknown", *data)
+    with pytest.raises(SystemExit):
+        lossbook("query", "unknown", *data)

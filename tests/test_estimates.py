@@ -62,7 +62,8 @@ def test_loss_quantiles_are_close_and_in_order(spark, data_dir):
 def test_distinct_incidents_are_estimated_within_five_percent(spark, data_dir):
     cells = run_sql(
         data_dir,
-        """SELECT (source_system, month) AS key, count(*) AS rows, count(DISTINCT incident_id) AS ids
+        """SELECT (source_system, month) AS key,
+            count(*) AS rows, count(DISTINCT incident_id) AS ids
         FROM (SELECT *, strftime(landed_at, '%Y-%m') AS month FROM landed_incidents)
         GROUP BY CUBE (source_system, month) HAVING count(*) > 0""",
     )

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from lossbook.plans.register.queries import fact_rows
+from lossbook.plans.inputs import fact_rows
 from lossbook.schemas import EXPORT_COLUMNS, FACT
 from lossbook.sources.csv_files import read_csv, read_raw_csv, write_csv
 from lossbook.sources.deliveries import export_records, read_delivered_files

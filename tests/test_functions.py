@@ -1,7 +1,9 @@
 """Column expressions, value by value."""
 
+import re
 from collections.abc import Callable
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import Column
@@ -134,6 +136,31 @@ def test_the_first_matching_rule_wins_and_stems_match_nothing(check):
     check(BUILT_IN_RULES.first_match, cases)
 
 
+def test_a_text_full_of_near_misses_is_searched_in_linear_time(check):
+    near_misses = "fraud access without " * 20_000
+    late_match = near_misses + "x " * 50_000 + "permission"
+    check(BUILT_IN_RULES.first_match, {near_misses: 0, late_match: 2})
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    [
+        *[rule.pattern for rule in BUILT_IN_RULES.rules],
+        r"(big|small)? ?fire",
+        r"(big|small) fire|leak",
+        r"fire{1,2}|[a-z]+leak",
+        r"big\b.*\bbig|leaks?\w*",
+    ],
+)
+def test_the_shortcuts_in_matching_find_exactly_what_the_pattern_does(check, pattern):
+    rng = Random(pattern)
+    pieces = [*re.findall(r"(?<!\\)[a-z][a-z ]+", pattern), "é", "\n", "-", *[" "] * 9]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(2000)]
+    cases = {lowered: bool(re.search(rf"(?<!\w)({pattern})(?!\w)", lowered)) for lowered in texts}
+    assert set(cases.values()) == {True, False}
+    check(Rule(pattern, "any", "any").is_found_in, cases)
+
+
 def test_a_rule_book_can_be_replaced(check):
     book = RuleBook((Rule(r"model\w* drift", "Model Risk", "Critical"),), default_category="Other")
     cases = {"models drift": "Model Risk", "fire": "Other"}

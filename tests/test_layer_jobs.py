@@ -56,7 +56,8 @@ def test_applying_the_feed_twice_equals_applying_it_once(spark, awkward_dir, war
     assert len(once) == len(run_sql(awkward_dir, sql_for("apply_incident_updates")))
     assert_same_rows(rows_of(lifecycle.apply_updates(updates, warehouse)), once)
     unusable = """
-        SELECT DISTINCT update_id, if(change_type = 'Amend', 'unknown_type', 'unknown_incident') reason
+        SELECT DISTINCT
+            update_id, if(change_type = 'Amend', 'unknown_type', 'unknown_incident') AS reason
         FROM incident_updates AS changed
         WHERE change_type = 'Amend'
             OR NOT EXISTS (FROM landed_incidents WHERE incident_id = changed.incident_id)

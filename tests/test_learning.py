@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.plans.classifier.queries import classify_by_rules
+from lossbook.plans.inputs import EXPORT_DATE, fact_rows, fact_rows_without_losses
 from lossbook.plans.learning import forecast, incident_models, queries, report_models, themes
 from lossbook.plans.learning.queries import FORECAST_HISTORY, HELD_OUT_FROM
 from lossbook.plans.medallion.layers import booked_incidents
-from lossbook.plans.register.queries import EXPORT_DATE, fact_rows, fact_rows_without_losses
 from lossbook.sources.tables import read_table, read_tables
 from lossbook.taxonomy import CATEGORIES
 from tests.support import assert_same_rows, input_frame, rows_of, values_of
@@ -94,7 +94,8 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, large_samp
 
     assert len(rows) == 6 * len(CATEGORIES)
     error = sum(abs(row["forecast_count"] - row["actual_count"]) for row in rows)
-    error_of_mean = sum(abs(totals[row["risk_category"]] / 26 - row["actual_count"]) for row in rows)
+    means = {category: total / 26 for category, total in totals.items()}
+    error_of_mean = sum(abs(means[row["risk_category"]] - row["actual_count"]) for row in rows)
     assert error <= 0.8 * error_of_mean
     blind = forecast.forecast_counts(history, *FORECAST_HISTORY)
     assert_same_rows(rows_of(blind.drop("actual_count")), rows_of(result.drop("actual_count")))

@@ -29,7 +29,9 @@ def test_rows_without_a_counterpart_come_once(spark):
 
 
 @pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize(("how", "match_nulls"), [("left", False), ("inner", True), ("anti", False)])
+@pytest.mark.parametrize(
+    ("how", "match_nulls"), [("left", False), ("inner", True), ("anti", False)]
+)
 def test_a_lookup_join_equals_a_plain_join(spark, how, match_nulls):
     rows = spark.range(30_000).selectExpr(
         "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"

@@ -13,9 +13,9 @@ from lossbook.operators.ordered import row_number, scan_in_order
 from lossbook.plans.classifier import queries as classifier
 from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard.measures import Slicers
+from lossbook.plans.inputs import fact_rows
 from lossbook.plans.medallion import layers
 from lossbook.plans.register.job import FACT_INCIDENTS
-from lossbook.plans.register.queries import fact_rows
 from lossbook.schemas import IMPACT
 from lossbook.sources.deliveries import export_records
 from lossbook.sources.tables import read_table, read_tables

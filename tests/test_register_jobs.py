@@ -10,10 +10,10 @@ from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard import job as dashboard
 from lossbook.plans.dashboard.measures import Slicers
 from lossbook.plans.dashboard.timeline import monthly_trend
+from lossbook.plans.inputs import EXPORT_DATE, fact_rows
 from lossbook.plans.register import merge, reports
 from lossbook.plans.register.cleaning import clean_register
 from lossbook.plans.register.job import FACT_INCIDENTS, MONTHLY_SUMMARY, run_register
-from lossbook.plans.register.queries import EXPORT_DATE, fact_rows
 from lossbook.schemas import IMPACT
 from lossbook.sources.csv_files import write_csv
 from lossbook.sources.tables import read_table, read_tables

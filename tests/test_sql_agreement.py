@@ -1,30 +1,15 @@
 """Every query that has a SQL definition returns what the definition says, on any kind of input."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import lossbook
 from lossbook import sql_definitions
+from lossbook.catalog import all_queries
 from tests.support import Rows, assert_same_rows, rows_of, run_sql
 
-
-def _defined_queries() -> dict[str, Callable]:
-    modules = pkgutil.walk_packages(lossbook.__path__, "lossbook.")
-    return {
-        name: query
-        for module in modules
-        if module.name.endswith(".queries")
-        for name, query in inspect.getmembers(importlib.import_module(module.name))
-        if sql_definitions.has(name) and query.__module__ == module.name
-    }
-
-
-QUERIES = _defined_queries()
+QUERIES = {name: query for name, query in all_queries().items() if sql_definitions.has(name)}
 
 
 @pytest.fixture(scope="module")

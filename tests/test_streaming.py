@@ -28,7 +28,7 @@ def in_time_order(name: str, rows: list) -> list:
 
 
 def deliver_in_parts(job: StreamJob, data_dir: str, landing: Path, warehouse: Warehouse, arrange):
-    """Restart the job for each delivery, as if it had died just before committing its last batch."""
+    """Restart the job for each delivery, once as if it had died before committing a batch."""
     for part in range(DELIVERIES):
         for name in job.inputs:
             rows = arrange(name, pq.read_table(table_path(data_dir, name)).to_pylist())

@@ -18,8 +18,9 @@ def test_made_up_incidents_follow_their_profile(spark):
     for severity, share in synthetic.SEVERITY_SHARES.items():
         drawn = sum(entry["severity"] == severity for entry in entries)
         assert drawn / len(entries) == pytest.approx(share, abs=0.01)
+    minor = [entry for entry in entries if entry["severity"] == "Low"]
     for category, typical in ((INTERNAL_FRAUD, 500), (EXTERNAL_FRAUD, 700)):
-        group = [e[IMPACT] for e in entries if (e["risk_category"], e["severity"]) == (category, "Low")]
+        group = [entry[IMPACT] for entry in minor if entry["risk_category"] == category]
         assert median(group) == pytest.approx(typical, rel=0.05)
     days = [entry["date_occurred"] for entry in entries]
     assert (min(days), max(days)) == (synthetic.Profile.first_day, synthetic.Profile.last_day)

@@ -41,6 +41,14 @@ def test_inserting_twice_adds_nothing(spark, warehouse):
     assert stored(warehouse) == ROWS[:3]
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
+    warehouse.replace(TABLE, frame(spark, SCHEMA, ROWS[:1]))
+    finished_task = warehouse.path(f"{TABLE.name}/_temporary/0/task_1_0001_m_000000")
+    frame(spark, SCHEMA, ROWS[1:2]).write.partitionBy("month").parquet(finished_task)
+    warehouse.insert_missing(TABLE, frame(spark, SCHEMA, ROWS[1:2]), ["id"])
+    assert stored(warehouse) == ROWS[:2]
+
+
 def test_a_merge_moves_deletes_and_inserts_but_leaves_other_partitions_alone(spark, warehouse):
     warehouse.replace(TABLE, frame(spark, SCHEMA, ROWS))
     upserts = [("a", "2025-04", 5), (None, "2025-03", 6), ("d", "2025-03", 7)]
@@ -58,14 +66,14 @@ def _files(warehouse: Warehouse):
 
 
 def _stop_while_swapping(spark, warehouse: Warehouse, upserts: list[tuple]) -> None:
-    """Merge, but stop at the worst moment: the old partition is gone and the new one is not there."""
+    """Merge, but stop at the worst moment: between the old partition and the new one."""
 
-    def lose_partition_and_stop(*_):
+    def stop_halfway(*_):
         partition = f"{warehouse.full_name(TABLE)} PARTITION (month = '2025-01')"
         spark.sql(f"INSERT OVERWRITE {partition} SELECT '', 0 WHERE false")
         raise Stop
 
-    with patch.object(Warehouse, "replace_partitions", lose_partition_and_stop), pytest.raises(Stop):
+    with patch.object(Warehouse, "replace_partitions", stop_halfway), pytest.raises(Stop):
         warehouse.merge(TABLE, "id", frame(spark, SCHEMA, upserts))
 
 
