@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simple_edges(links)
     contractions = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
+        leaders = materialize(_choose_leaders(edges, pass_no=len(contractions)))
         contractions.append(leaders)
         edges = _simple_edges(_relabel(_relabel(edges, "node", leaders), "target", leaders))
     if not contractions:
@@ -71,20 +71,22 @@ def _simple_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that draws the lowest number."""
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the one among itself and its neighbours that draws the lowest number.
 
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
+    In every second pass a node with a single neighbour joins it regardless, which collapses a star
+    at once. Were that done in all passes, the two ends of a lone link would swap for ever.
+    """
 
-    return (
-        edges.select(
-            F.explode(F.array("node", "target")).alias("end"),
-            F.least(ticket("node"), ticket("target")).alias("ticket"),
-        )
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min("ticket")["holder"].alias("leader"))
-    )
+    def ticket(holder: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_no), holder)
+        return F.struct(draw.alias("draw"), F.col(holder).alias("holder"))
+
+    leader = F.least(ticket("node"), F.min(ticket("neighbour")))
+    if pass_no % 2:
+        leader = F.when(F.count("*") == 1, F.min(ticket("neighbour"))).otherwise(leader)
+    both_ways = edges.selectExpr("stack(2, node, target, target, node) AS (node, neighbour)")
+    return both_ways.groupBy("node").agg(leader["holder"].alias("leader"))
 
 
 def _relabel(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:

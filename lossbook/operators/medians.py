@@ -40,10 +40,10 @@ def exact_medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFram
         .where(_holds_middle(F.col("below"), F.col("band_weight")))
     )
 
-    in_band = Window.partitionBy("group", "band").orderBy("value")
+    reached = F.min("below").over(group) + F.sum("weight").over(group.orderBy("value"))
     return (
         values.join(middle_bands, ["group", "band"])
-        .withColumn("below", F.col("below") + F.sum("weight").over(in_band) - F.col("weight"))
+        .withColumn("below", reached - F.col("weight"))
         .where(_holds_middle(F.col("below"), F.col("weight")))
         .groupBy("group")
         .agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
