@@ -75,6 +75,9 @@ def _add_register_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -
 
     add("reports", commands.reports)
 
+    job = add("sql", commands.sql)
+    job.add_argument("statements", nargs="+", metavar="QUERY")
+
     job = add("dashboard", commands.dashboard)
     job.add_argument("--input", help="the clean CSV; by default the register job's")
     job.add_argument("--regions", nargs="+", default=())

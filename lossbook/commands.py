@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lossbook.catalog import all_queries
 from lossbook.operators.dedupe import drop_copies
@@ -26,7 +27,7 @@ from lossbook.sources.csv_files import read_raw_csv, write_csv
 from lossbook.sources.deliveries import read_delivered_files
 from lossbook.sources.tables import read_parquet, read_table, read_tables
 from lossbook.sources.warehouse import Table, Warehouse
-from lossbook.streaming.jobs import STREAM_JOBS
+from lossbook.streaming.jobs import KEYED_TABLES, STREAM_JOBS
 from lossbook.streaming.runner import StreamRunner
 
 Results = dict[str, DataFrame]
@@ -34,6 +35,17 @@ Results = dict[str, DataFrame]
 GENERATED_EXPORT = "generated_export_csv"
 GENERATED_LANDINGS = Table("generated_landings")
 
+_SQL_TABLES = (
+    register_job.FACT_INCIDENTS,
+    register_job.MONTHLY_SUMMARY,
+    medallion_job.BRONZE,
+    medallion_job.SILVER,
+    medallion_job.GOLD_MONTHLY,
+    medallion_job.GOLD_BUSINESS_UNITS,
+    lifecycle_job.CURRENT_INCIDENTS,
+    lifecycle_job.STATUS_HISTORY,
+)
+
 
 def generate(options: Namespace, warehouse: Warehouse) -> Results:
     """Make up a messy register export and matching landed records."""
@@ -81,6 +93,16 @@ def reports(_options: Namespace, warehouse: Warehouse) -> Results:
     }
 
 
+def sql(options: Namespace, warehouse: Warehouse) -> Results:
+    """Run SQL queries over the fact table, the layers and the tables that streams keep."""
+    for table in filter(warehouse.has, _SQL_TABLES):
+        warehouse.read(table)
+    for keyed_table in KEYED_TABLES:
+        keyed_table.read(warehouse).createOrReplaceTempView(keyed_table.name)
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.namespace)
+    return {statement: warehouse.spark.sql(statement) for statement in options.statements}
+
+
 def dashboard(options: Namespace, warehouse: Warehouse) -> Results:
     """Rebuild the tables behind the dashboard from the clean CSV."""
     clean_csv = options.input or warehouse.path(register_job.CLEAN_CSV)
@@ -123,7 +145,8 @@ def classify_files(options: Namespace, warehouse: Warehouse) -> Results:
         raise SystemExit("--mode live and one of --client and --chat need each other")
     batches = read_delivered_files(warehouse.spark, options.input, "batch_id")
     run = classifier_job.classify_files(batches, warehouse, client_factory, _call_policy(options))
-    return {"Summaries": run.summaries.drop("summary"), "Rejected files": run.rejected_files}
+    lines = run.summaries.select("batch_id", F.explode(F.split("summary", "\n")).alias("summary"))
+    return {"Executive summaries": lines, "Rejected files": run.rejected_files}
 
 
 def classify_reports(options: Namespace, warehouse: Warehouse) -> Results:

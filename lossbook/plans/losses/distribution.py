@@ -32,6 +32,7 @@ def loss_concentration(incidents: DataFrame) -> DataFrame:
     """How few of its largest losses make up half and four fifths of each category's total.
 
     Equal amounts are folded into one step, and all arithmetic is in whole cents, so it is exact.
+    That holds for losses below 10**22 euros; a larger one does not fit the decimal type.
     """
     cents = (F.col(IMPACT).cast("decimal(24, 2)") * 100).cast("decimal(24, 0)")
     steps = materialize(

@@ -5,7 +5,6 @@ application creates for itself and that is removed when it ends.
 """
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,8 @@ from lossbook.sources.filesystem import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, OwnedFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -26,16 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = OwnedFolder(spark, f"{parent}/lossbook-{uuid4().hex}")
-    folder.remove_on_exit()
-    return str(folder)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path that lasts until the application ends or :func:`release_scratch` is called."""
+    parent = shared_folder(spark)
+    if parent not in _own_folders:
+        folder = OwnedFolder(spark, f"{parent}/lossbook-{uuid4().hex}")
+        folder.remove_on_exit()
+        _own_folders[parent] = folder
+    return f"{_own_folders[parent]}/{purpose}-{uuid4().hex}"
+
+
+def release_scratch() -> None:
+    """Free the space between jobs of a long-lived session. Earlier results become unreadable."""
+    while _own_folders:
+        _own_folders.popitem()[1].remove()
 
 
 def materialize(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:

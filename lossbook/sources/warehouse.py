@@ -65,17 +65,15 @@ class Warehouse:
             f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION :location",
             {"location": str(self.location)},
         )
+        home = spark.catalog.getDatabase(namespace).locationUri
+        if home not in (self.location.uri, str(self.location)):
+            raise ValueError(f"The namespace {namespace} belongs to {home}; choose another one")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts as long as the application."""
         warehouse = cls(spark, scratch_path(spark, "warehouse"), f"lossbook_{uuid4().hex}")
-
-        @atexit.register
-        def leave_the_catalog() -> None:
-            if SparkSession.getActiveSession():
-                spark.sql(f"DROP NAMESPACE IF EXISTS {warehouse.namespace} CASCADE")
-
+        atexit.register(warehouse._leave_the_catalog)
         return warehouse
 
     def full_name(self, table: Table) -> str:
@@ -218,6 +216,11 @@ class Warehouse:
         writer = rows.write.format(self.table_format)
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
+    def _leave_the_catalog(self) -> None:
+        """Keep a metastore free of temporary warehouses, unless the session has been stopped."""
+        if SparkSession.getActiveSession() is self.spark:
+            self.spark.sql(f"DROP NAMESPACE IF EXISTS `{self.namespace}` CASCADE")
+
     def _register(self, table: Table) -> None:
         if not self.has(table):
             raise FileNotFoundError(f"There is no table {table.name} in {self.location}")

@@ -81,6 +81,7 @@ def keep_monthly_gold(landed: DataFrame, runner: StreamRunner) -> list[Streaming
 
     A streaming aggregate cannot take back what it has counted, which a late first delivery calls
     for. Each batch therefore subtracts what its ids added so far and adds what they add now.
+    Looking that up scans a narrow table of the counted incidents; only the batch's are rewritten.
     """
     store = partial(_restate_monthly_gold, runner.warehouse)
     return [runner.for_each_batch(landed, MONTHLY_GOLD.name, "append", store)]

@@ -50,3 +50,12 @@ STREAM_JOBS = {
         follow_up.OVERDUE_ALERTS.read,
     ),
 }
+
+KEYED_TABLES = (
+    incidents.INCIDENTS,
+    incidents.MONTHLY_GOLD,
+    incidents.INCIDENT_STATES,
+    reports.SEVERITY_WINDOWS,
+    follow_up.REPLY_MATCHES,
+    follow_up.OVERDUE_ALERTS,
+)

@@ -54,9 +54,11 @@ def keep_severity_windows(reports: DataFrame, runner: StreamRunner) -> list[Stre
     """
     earliest_submission = F.col("received_at") - LONGEST_DELAY
     is_timely = F.coalesce(F.col("submitted_at") >= earliest_submission, F.lit(False))
-    timely = reports.where(is_timely).select("report_id", "submitted_at", "incident_text")
+    labelled = classify_by_rules(reports.where(is_timely)).select(
+        "report_id", "submitted_at", "risk_category", "severity"
+    )
     windows = (
-        classify_by_rules(first_arrivals(timely, "report_id"))
+        first_arrivals(labelled, "report_id")
         .groupBy(F.window("submitted_at", "7 days", "1 day"), "risk_category")
         .agg(
             F.count("*").alias("report_count"),

@@ -42,6 +42,7 @@ def test_from_a_generated_export_to_the_dashboard(spark, lossbook, namespace, tm
     printed = lossbook("merge-files", "--input", tmp_path / "desk")
     assert "inserted" in printed and "undated" in printed
     assert "OLDEST" in lossbook("reports")
+    assert "2020-01" in lossbook("sql", "SELECT min(month) FROM gold_monthly_summary")
 
 
 def test_layers_loads_and_updates(spark, lossbook, namespace, awkward_dir, empty_dir):
@@ -81,6 +82,7 @@ def test_jobs_over_a_data_folder(lossbook, awkward_dir):
     data = ("--data", awkward_dir)
     assert "|8 " in lossbook("query", "rule_coverage", *data)
     assert "is_removed" in lossbook("stream", "incident-states", *data)
+    assert "HOT" in lossbook("sql", "SELECT min(incident_id) FROM streamed_incident_states")
     assert "accuracy" in lossbook("learn", "category", "--held-out-from", "2026-01-01", *data)
     with pytest.raises(SystemExit):
         lossbook("query", "unknown", *data)

@@ -23,12 +23,12 @@ from tests.support import settings, values_of
 
 
 @pytest.fixture
-def plan_of(capsys) -> Callable[[DataFrame], str]:
+def plan_of(capsys) -> Callable[..., str]:
     """Run a query and return the plan that Spark ended up with."""
 
-    def run(rows: DataFrame) -> str:
+    def run(rows: DataFrame, mode: str = "simple") -> str:
         rows.toArrow()
-        rows.explain()
+        rows.explain(mode)
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
     return run
@@ -86,6 +86,20 @@ def test_parsing_and_rules_need_no_python(spark, sample_dir, plan_of):
         assert not re.search("Python|InArrow|InPandas", plan_of(rows))
 
 
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample_dir, plan_of):
+    reports, replies, files = read_tables(
+        spark, sample_dir, "incident_reports", "model_replies", "export_files"
+    )
+    wide_projections = (
+        fact_rows(spark, sample_dir),
+        classify_with_fallback(reports, replies),
+        export_records(files),
+    )
+    for rows in wide_projections:
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_phrase_rules_meet_reports_in_an_equi_join(spark, sample_dir, plan_of):
     plan = plan_of(classifier.classify_by_custom_rules(spark, sample_dir))
     assert not re.search("NestedLoop|Cartesian", plan)

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from unittest.mock import MagicMock, patch
+from uuid import uuid4
 
 import pytest
 from pyspark.sql.types import StructType
 
 from lossbook.sources.filesystem import OwnedFolder
-from lossbook.sources.scratch import materialize, shared_folder
+from lossbook.sources.scratch import materialize, release_scratch, shared_folder
 from lossbook.sources.warehouse import Table, Warehouse
 from tests.support import Stop, frame, reopened, values_of
 
@@ -27,10 +28,11 @@ def stored(warehouse: Warehouse) -> list[tuple]:
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 @pytest.mark.parametrize("rows", [ROWS[:2], []])
 def test_a_replaced_table_is_found_again_without_a_catalog(spark, tmp_path, table_format, rows):
-    warehouse = Warehouse(spark, str(tmp_path / "with space"), "replaced", table_format)
+    namespace = f"replaced_{uuid4().hex}"
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), namespace, table_format)
     warehouse.replace(TABLE, frame(spark, SCHEMA, ROWS))
     warehouse.replace(TABLE, frame(spark, SCHEMA, rows))
-    assert spark.sql("SELECT * FROM replaced.ledger").count() == len(rows)
+    assert spark.sql(f"SELECT * FROM {namespace}.ledger").count() == len(rows)
     assert stored(reopened(warehouse)) == rows
 
 
@@ -95,6 +97,11 @@ def test_a_rebuild_supersedes_a_stopped_merge(spark, warehouse):
     assert stored(warehouse) == ROWS[1:]
 
 
+def test_the_namespace_of_another_warehouse_is_refused(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path), warehouse.namespace)
+
+
 def test_a_missing_table_is_named_in_the_error(warehouse):
     with pytest.raises(FileNotFoundError, match="ledger"):
         warehouse.read(TABLE)
@@ -105,10 +112,16 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
         OwnedFolder(spark, str(tmp_path))
 
 
-def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
-    checkpoint_folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(file.startswith(checkpoint_folder) for file in files)
+def test_scratch_lies_in_the_checkpoint_folder_and_only_it_is_released(spark):
+    checkpoint_folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    foreign_file = checkpoint_folder / "of another application"
+    foreign_file.touch()
+    materialize(spark.range(3))
+    assert list(checkpoint_folder.rglob("*.parquet"))
+
+    release_scratch()
+    assert not list(checkpoint_folder.rglob("*.parquet"))
+    assert foreign_file.exists()
 
 
 def test_a_cluster_must_name_a_checkpoint_folder():
