@@ -125,7 +125,10 @@ def _add_data_folder_jobs(add: Callable[[str, Command], argparse.ArgumentParser]
     job.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
     job = add("query", commands.query)
-    job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    queries = all_queries()
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    job.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     job.add_argument("--data", required=True, help="the folder of input tables")
 
 

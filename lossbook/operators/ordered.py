@@ -20,6 +20,9 @@ _GROUP, _POSITION, _CUTS, _SLICE = "_group", "_position", "_cuts", "_slice"
 # Slices vary in size, so each task gets several to even them out.
 _SLICES_PER_TASK = 8
 
+# A group that draws fewer cuts is well within one task's share and stays whole.
+_FEWEST_CUTS = 3
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -136,6 +139,7 @@ def _assign_slices(placed: DataFrame) -> DataFrame:
         .limit(most_cuts)
         .groupBy(_GROUP)
         .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
+        .where(F.size(_CUTS) >= _FEWEST_CUTS)
     )
 
     def advance(passed: Column, step: Column) -> Column:

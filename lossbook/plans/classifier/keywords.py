@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.rules import BUILT_IN_RULES, NO_RULE, RuleBook
 from lossbook.functions.text import WORD_CHARACTER, WORD_END, WORD_START, or_empty
 from lossbook.operators.dedupe import drop_copies
-from lossbook.operators.lookup import join_lookup
+from lossbook.operators.lookup import join_lookup, join_stored
 
 
 def classify_by_rules(
@@ -62,7 +62,7 @@ def classify_by_phrases(reports: DataFrame, phrase_rules: DataFrame) -> DataFram
 
     A phrase can only occur as whole words where its longest token does, so reports meet rules in
     an equi-join on that token, and only those candidates are searched. The cost hardly depends
-    on the number of rules.
+    on the number of rules, which should be a stored table.
     """
     phrase = F.lower("phrase")
     by_length = F.transform(
@@ -72,26 +72,25 @@ def classify_by_phrases(reports: DataFrame, phrase_rules: DataFrame) -> DataFram
         F.array_max(by_length)["token"].alias("token"),
         # Lower-cased text cannot contain the \E that would end the quotation early.
         F.concat(F.lit(rf"{WORD_START}\Q"), phrase, F.lit(rf"\E{WORD_END}")).alias("pattern"),
-        F.struct("rule_id", "risk_category", "severity").alias("rule"),
+        "rule_id",
     )
     tokens = (
         drop_copies(reports, "report_id")
         .select("report_id", _lowered("incident_text").alias("lowered"))
         .withColumn("token", F.explode_outer(F.array_distinct(_tokens(F.col("lowered")))))
     )
-    found = F.when(F.regexp_like("lowered", "pattern"), F.col("rule"))
-    return (
+    found = F.when(F.regexp_like("lowered", "pattern"), F.col("rule_id"))
+    winners = (
         join_lookup(tokens, anchored, ["token"])
-        .select("report_id", found.alias("rule"))
         .groupBy("report_id")
-        .agg(F.min("rule").alias("rule"), F.count("rule").cast("int").alias("matching_rules"))
-        .select("report_id", "rule.*", "matching_rules")
-        .fillna(
-            {
-                "risk_category": BUILT_IN_RULES.default_category,
-                "severity": BUILT_IN_RULES.default_severity,
-            }
-        )
+        .agg(F.min(found).alias("rule_id"), F.count(found).cast("int").alias("matching_rules"))
+    )
+    return join_stored(winners, phrase_rules, ["rule_id"]).select(
+        "report_id",
+        "rule_id",
+        F.coalesce("risk_category", F.lit(BUILT_IN_RULES.default_category)).alias("risk_category"),
+        F.coalesce("severity", F.lit(BUILT_IN_RULES.default_severity)).alias("severity"),
+        "matching_rules",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.lookup import join_stored
+from lossbook.plans.labeling.confusion import confusion_margins
 from lossbook.plans.labeling.labels import category_votes
 from lossbook.sources.scratch import materialize
 
@@ -28,22 +29,12 @@ def pairwise_agreement(labels: DataFrame) -> DataFrame:
             F.col("a.risk_category").alias("vote_a"),
             F.col("b.risk_category").alias("vote_b"),
         )
-        .agg(F.sum("reports").alias("reports"))
-        .withColumn("is_equal", F.col("vote_a") == F.col("vote_b"))
+        .agg(F.sum("reports").alias("count"))
     )
-    is_a, reports = F.col("side") == "vote_a", F.col("reports")
-    margins = (
-        confusion.unpivot([*pair, "reports", "is_equal"], ["vote_a", "vote_b"], "side", "category")
-        .groupBy(*pair, "category")
-        .agg(
-            F.sum(F.when(is_a, reports).otherwise(0)).alias("by_a"),
-            F.sum(F.when(~is_a, reports).otherwise(0)).alias("by_b"),
-            F.sum(F.when(is_a & F.col("is_equal"), reports).otherwise(0)).alias("by_both"),
-        )
-    )
-    shared = F.sum("by_a")
+    margins = confusion_margins(confusion, pair, "vote_a", "vote_b")
+    shared = F.sum("by_first")
     agreement = F.sum("by_both") / shared
-    by_chance = F.sum(F.col("by_a").cast("double") * F.col("by_b")) / F.pow(shared, 2)
+    by_chance = F.sum(F.col("by_first").cast("double") * F.col("by_second")) / F.pow(shared, 2)
     return margins.groupBy(*pair).agg(
         shared.alias("shared_reports"),
         agreement.alias("agreement"),

@@ -8,6 +8,7 @@ from lossbook.functions.text import words
 from lossbook.operators.dedupe import first_per_key, top_per_group
 from lossbook.plans.classifier.keywords import label_reports
 from lossbook.plans.classifier.replies import ESTIMATE, OK, model_answers
+from lossbook.plans.labeling.confusion import confusion_margins
 from lossbook.plans.labeling.labels import report_labels
 from lossbook.schemas import IMPACT
 from lossbook.taxonomy import UNKNOWN_LABEL
@@ -29,19 +30,10 @@ def classifier_accuracy(reports: DataFrame, replies: DataFrame, labels: DataFram
         .where(F.col("prediction").isNotNull())
         .groupBy("classifier", "label", "prediction")
         .count()
-        .withColumn("is_right", F.col("label") == F.col("prediction"))
     )
-    is_label, count = F.col("role") == "label", F.col("count")
     return (
-        confusion.unpivot(
-            ["classifier", "count", "is_right"], ["label", "prediction"], "role", "risk_category"
-        )
-        .groupBy("classifier", "risk_category")
-        .agg(
-            F.sum(F.when(is_label, count).otherwise(0)).alias("labeled"),
-            F.sum(F.when(~is_label, count).otherwise(0)).alias("predicted"),
-            F.sum(F.when(is_label & F.col("is_right"), count).otherwise(0)).alias("correct"),
-        )
+        confusion_margins(confusion, ["classifier"], "label", "prediction")
+        .withColumnsRenamed({"by_first": "labeled", "by_second": "predicted", "by_both": "correct"})
         .withColumn("precision_rate", F.try_divide("correct", "predicted"))
         .withColumn("recall_rate", F.try_divide("correct", "labeled"))
     )

@@ -25,11 +25,6 @@ class SharedPath:
         """The last component of the path."""
         return self._path.getName()
 
-    @property
-    def uri(self) -> str:
-        """The path with special characters escaped, as the catalog shows it."""
-        return self._path.toUri().toString()
-
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)

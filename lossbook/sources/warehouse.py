@@ -5,6 +5,7 @@ import json
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
@@ -65,8 +66,8 @@ class Warehouse:
             f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION :location",
             {"location": str(self.location)},
         )
-        home = spark.catalog.getDatabase(namespace).locationUri
-        if home not in (self.location.uri, str(self.location)):
+        home = SharedPath(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+        if str(home) != str(self.location):
             raise ValueError(f"The namespace {namespace} belongs to {home}; choose another one")
 
     @classmethod

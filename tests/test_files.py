@@ -91,6 +91,12 @@ def test_delivered_records_follow_their_own_header(spark):
     ]
 
 
+def test_a_large_delivered_file_is_read_whole(spark):
+    content = "incident_id,description\n" + 'A,"x,\ny"\n' * 100_000
+    records = export_records(input_frame(spark, "export_files", [{"content": content}]))
+    assert records.where("incident_id = 'A' AND length(description) = 4").count() == 100_000
+
+
 def test_a_large_batch_of_long_reports_is_read_whole(spark):
     content = "[" + '"a",' * 20_000 + '"' + "\\u00e9\\n" * 50_000 + '"]'
     reports = batch_reports(input_frame(spark, "report_batches", [{"content": content}]))

@@ -13,8 +13,9 @@ from lossbook.plans.learning import forecast, incident_models, queries, report_m
 from lossbook.plans.learning.queries import FORECAST_HISTORY, HELD_OUT_FROM
 from lossbook.plans.medallion.layers import booked_incidents
 from lossbook.sources.tables import read_table, read_tables
+from lossbook.sql_definitions import sql_for
 from lossbook.taxonomy import CATEGORIES
-from tests.support import assert_same_rows, input_frame, rows_of, values_of
+from tests.support import assert_same_rows, input_frame, rows_of, run_sql, values_of
 
 
 def test_categories_are_learned_better_than_the_rules_give_them(spark, sample_dir, warehouse):
@@ -25,6 +26,11 @@ def test_categories_are_learned_better_than_the_rules_give_them(spark, sample_di
     assert card["model_score"] >= card["baseline_score"] + 0.10
 
     predictions = rows_of(run.predictions)
+    truth = dict(row.values() for row in run_sql(sample_dir, sql_for("category_labels")))
+    judged = [row for row in predictions if row["is_held_out"] and row["report_id"] in truth]
+    accuracy = mean(row["predicted_category"] == truth[row["report_id"]] for row in judged)
+    assert card["model_score"] == pytest.approx(accuracy)
+
     held_out = run.predictions.where("is_held_out")
     training_labels = labels.join(held_out, "report_id", "anti")
     blind = report_models.learn_category(reports, training_labels, HELD_OUT_FROM, warehouse)

@@ -2,6 +2,7 @@
 
 import statistics
 from collections import defaultdict
+from collections.abc import Iterator
 from random import Random
 
 import pytest
@@ -14,7 +15,10 @@ from lossbook.operators.graph import connected_components, follow_links
 from lossbook.operators.lookup import join_lookup
 from lossbook.operators.medians import approximate_medians, exact_medians, fill_with_medians
 from lossbook.operators.outliers import flag_outliers, peel_outliers
-from tests.support import assert_same_rows, frame, rows_of, values_of
+from lossbook.plans.losses.queries import iterative_outlier_flags
+from lossbook.schemas import IMPACT
+from lossbook.sql_definitions import sql_for
+from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
 
 
 def test_null_is_a_key_when_keeping_the_first_row(spark):
@@ -120,6 +124,17 @@ def test_constant_and_single_value_groups_have_no_outliers(spark):
     assert flags == {0.1: False, 5.0: None, 1.0: None, 9.0: None, 0.0: False, -50.0: True}
 
 
+def peel_by_hand(amounts: list[float]) -> Iterator[tuple[float, int, float, float]]:
+    """Each flagged amount with the number, mean and deviation of the pass that flags it."""
+    for pass_no in range(1, 6):
+        if len(amounts) < 2:
+            return
+        mean, std = statistics.mean(amounts), statistics.stdev(amounts)
+        outliers = [amount for amount in amounts if abs(amount - mean) > 2 * std]
+        yield from ((amount, pass_no, mean, std) for amount in outliers)
+        amounts = [amount for amount in amounts if amount not in outliers]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_peeling_equals_repeating_the_test_by_hand(spark):
     rng = Random(8)
@@ -129,20 +144,23 @@ def test_peeling_equals_repeating_the_test_by_hand(spark):
         "constant after one pass": [0.1] * 30 + [99.0],
         "single": [1.0],
     }
-    expected = []
-    for key, left in groups.items():
-        for pass_no in range(1, 6 if len(left) > 1 else 1):
-            mean, std = statistics.mean(left), statistics.stdev(left)
-            outliers = [amount for amount in left if abs(amount - mean) > 2 * std]
-            expected += [
-                {"key": key, "amount": amount, "pass_no": pass_no, "mean": mean, "std": std}
-                for amount in outliers
-            ]
-            left = [amount for amount in left if amount not in outliers]
-
     rows = [(key, amount) for key, amounts in groups.items() for amount in [*amounts, None]]
     table = frame(spark, "key string, amount double", [*rows, (None, 1e9)])
-    assert_same_rows(rows_of(peel_outliers(table, "amount", ["key"])), expected)
+    peeled = peel_outliers(table, "amount", ["key"])
+    expected = [(key, *flag) for key, amounts in groups.items() for flag in peel_by_hand(amounts)]
+    assert_same_rows(rows_of(peeled), [dict(zip(peeled.columns, row)) for row in expected])
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_hidden_outliers_are_peeled_from_first_deliveries(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    losses = defaultdict(list)
+    for incident in run_sql(data_dir, sql_for("booked_incidents")):
+        if None not in (incident["risk_category"], incident[IMPACT]):
+            losses[incident["risk_category"]].append(incident[IMPACT])
+    flagged = iterative_outlier_flags(spark, data_dir).drop("incident_id")
+    expected = [(key, *flag) for key, amounts in losses.items() for flag in peel_by_hand(amounts)]
+    assert_same_rows(rows_of(flagged), [dict(zip(flagged.columns, row)) for row in expected])
 
 
 @pytest.mark.usefixtures("either_join")
