@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lossbook.functions.literals import text_literals, translate
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
+ASCII_WHITE_SPACE = " \t\n\v\f\r"
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
@@ -55,8 +56,12 @@ def or_empty(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of every kind; ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of every kind; ``trim`` removes only spaces.
+
+    Trimming takes longer the more characters it looks for, so ASCII text gets the short list.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def canonicalize(text: Column, vocabulary: Iterable[str]) -> Column:

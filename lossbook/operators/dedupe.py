@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.schemas import TEXT
+
 
 def top_per_group(
     rows: DataFrame,
@@ -18,7 +20,9 @@ def top_per_group(
     Spark applies a rank limit of up to 1000 inside every task before it shuffles, so even a
     group that holds most of the table sends only ``count`` rows per task to its reducer.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    # Spark sorts fastest when the first eight bytes decide, and ids tend to begin alike.
+    lead = [F.xxhash64(*keys)] if rows.schema[keys[0]].dataType == TEXT else []
+    rank = F.row_number().over(Window.partitionBy(*lead, *keys).orderBy(*order_by))
     return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= count)
 
 

@@ -32,27 +32,28 @@ def peel_outliers(
     are stored once and never rewritten: all that a pass leaves behind is one test per group.
     """
     rows = materialize(rows.dropna(subset=[column, *keys]))
-
-    def fails(value: Column, test: Column) -> Column:
-        return _is_outside(value, test["mean"], test["std"], deviations)
-
-    first_failed = F.get(F.filter("tests", lambda test: fails(F.col(column), test)), 0)
-    newest_test = F.element_at("tests", -1)
-    no_tests = F.array().cast("array<struct<pass_no int, mean double, std double>>")
-    tested = rows.withColumn("tests", no_tests)
+    tested, tests, verdicts = rows, [], []
     for pass_no in range(1, max_passes + 1):
-        test = F.struct(F.lit(pass_no).alias("pass_no"), *_mean_and_std(column))
+        names = {"mean": f"_mean_{pass_no}", "std": f"_std_{pass_no}"}
+        unflagged = tested.where(F.coalesce(*verdicts).isNull()) if verdicts else tested
         groups = materialize(
-            tested.where(first_failed.isNull())
-            .groupBy(*keys, "tests")
-            .agg(test.alias("test"), F.array(F.min(column), F.max(column)).alias("extremes"))
-            .select(*keys, F.array_append("tests", F.col("test")).alias("tests"), "extremes")
+            unflagged.groupBy(*keys, *tests)
+            .agg(*_mean_and_std(column), F.min(column).alias("_min"), F.max(column).alias("_max"))
+            .withColumnsRenamed(names)
+        )
+        tests += names.values()
+        tested = join_stored(rows, groups.select(*keys, *tests), keys, "inner")
+
+        mean, std = map(F.col, names.values())
+        fails, min_fails, max_fails = (
+            _is_outside(F.col(name), mean, std, deviations) for name in (column, "_min", "_max")
         )
-        tested = join_stored(rows, groups.drop("extremes"), keys, "inner")
-        if groups.where(F.exists("extremes", lambda value: fails(value, newest_test))).isEmpty():
+        test = F.struct(F.lit(pass_no).alias("pass_no"), mean.alias("mean"), std.alias("std"))
+        verdicts.append(F.when(fails, test))
+        if groups.where(min_fails | max_fails).isEmpty():
             break
-    flagged = tested.withColumn("failed", first_failed).where(F.col("failed").isNotNull())
-    return flagged.select(*rows.columns, "failed.*")
+    flagged = tested.withColumn("_failed", F.coalesce(*verdicts)).where("_failed IS NOT NULL")
+    return flagged.select(*rows.columns, "_failed.*")
 
 
 def _mean_and_std(column: str) -> tuple[Column, Column]:

@@ -60,30 +60,30 @@ def rule_coverage(reports: DataFrame, rules: RuleBook = BUILT_IN_RULES) -> DataF
 def classify_by_phrases(reports: DataFrame, phrase_rules: DataFrame) -> DataFrame:
     """Label each report by the literal phrase with the lowest ``rule_id`` that occurs in it.
 
-    A phrase can only occur as whole words where its longest token does, so reports meet rules in
-    an equi-join on that token, and only those candidates are searched. The cost hardly depends
+    A phrase can only occur as whole words where its longest word does, so reports meet rules in
+    an equi-join on that word, and only those candidates are searched. The cost hardly depends
     on the number of rules, which should be a stored table.
     """
     phrase = F.lower("phrase")
     by_length = F.transform(
-        _tokens(phrase), lambda token: F.struct(F.length(token), token.alias("token"))
+        _anchors(phrase), lambda word: F.struct(F.length(word), word.alias("word"))
     )
-    anchored = phrase_rules.select(
-        F.array_max(by_length)["token"].alias("token"),
-        # Lower-cased text cannot contain the \E that would end the quotation early.
-        F.concat(F.lit(rf"{WORD_START}\Q"), phrase, F.lit(rf"\E{WORD_END}")).alias("pattern"),
-        "rule_id",
+    anchored = phrase_rules.where(phrase != "").select(
+        F.array_max(by_length)["word"].alias("anchor"), phrase.alias("phrase"), "rule_id"
     )
-    tokens = (
+    anchors = (
         drop_copies(reports, "report_id")
         .select("report_id", _lowered("incident_text").alias("lowered"))
-        .withColumn("token", F.explode_outer(F.array_distinct(_tokens(F.col("lowered")))))
+        .withColumn("anchor", F.explode(_anchors(F.col("lowered"))))
     )
-    found = F.when(F.regexp_like("lowered", "pattern"), F.col("rule_id"))
+    # Lower-cased text cannot contain the \E that would end the quotation early.
+    pattern = F.concat(F.lit(rf"{WORD_START}\Q"), "phrase", F.lit(rf"\E{WORD_END}"))
+    occurs = F.contains("lowered", "phrase") & F.regexp_like("lowered", pattern)
     winners = (
-        join_lookup(tokens, anchored, ["token"])
+        join_lookup(anchors, anchored, ["anchor"])
+        .select("report_id", F.when(occurs, F.col("rule_id")).alias("found"))
         .groupBy("report_id")
-        .agg(F.min(found).alias("rule_id"), F.count(found).cast("int").alias("matching_rules"))
+        .agg(F.min("found").alias("rule_id"), F.count("found").cast("int").alias("matching_rules"))
     )
     return join_stored(winners, phrase_rules, ["rule_id"]).select(
         "report_id",
@@ -98,6 +98,7 @@ def _lowered(text: str) -> Column:
     return F.lower(or_empty(F.col(text)))
 
 
-def _tokens(text: Column) -> Column:
-    """The words of a text and each character between them."""
-    return F.regexp_extract_all(text, F.lit(f"(?s){WORD_CHARACTER}++|."), 0)
+def _anchors(text: Column) -> Column:
+    """The distinct words of a text, and the empty word for the sake of phrases that have none."""
+    found = F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+    return F.array_union(found, F.array(F.lit("")))

@@ -38,7 +38,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     # inside an array that ends in its own hash, which is reached only if nothing else came first.
     span = F.regexp_extract("reply_text", r"(?s)\A[^{]*+(\{.*\})", 1)
     seal = F.xxhash64("reply_text")
-    sealed = F.try_parse_json(F.format_string("[%s,%d]", span, seal))
+    sealed = F.try_parse_json(F.concat(F.lit("["), span, F.lit(","), seal, F.lit("]")))
     is_one_object = F.equal_null(F.try_variant_get("_sealed", "$[1]", "bigint"), seal)
 
     outcome = (
@@ -58,7 +58,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     is_ok = F.col("outcome") == OK
     return (
         replies.withColumn("_sealed", sealed)
-        .withColumn(ESTIMATE, _estimate())
+        .withColumn(ESTIMATE, F.to_json(_value(ESTIMATE, "variant")))
+        .withColumn(ESTIMATE, _estimate(F.col(ESTIMATE)))
         .withColumn("outcome", outcome)
         .select(
             *replies.columns,
@@ -73,15 +74,17 @@ def _value(key: str, data_type: str) -> Column:
 
 
 def _value_or(key: str, data_type: str, if_absent: Column) -> Column:
-    return F.when(_value(key, "variant").isNull(), if_absent).otherwise(_value(key, data_type))
+    return F.coalesce(_value(key, data_type), F.when(_value(key, "variant").isNull(), if_absent))
 
 
-def _estimate() -> Column:
-    """The estimate as a number, or null if it cannot be read as one."""
-    as_json = F.to_json(_value(ESTIMATE, "variant"))
-    number = parse_number(_value(ESTIMATE, "string"))
-    stand_in = F.when(as_json.isNull() | as_json.isin(*_NO_LOSS), 0.0).when(as_json == "true", 1.0)
-    return F.coalesce(number, stand_in)
+def _estimate(as_json: Column) -> Column:
+    """The estimate as a number, given its JSON text, or null if it cannot be read as one."""
+    return (
+        F.when(as_json.isNull() | as_json.isin(*_NO_LOSS), 0.0)
+        .when(as_json == "true", 1.0)
+        .when(as_json.startswith('"'), parse_number(_value(ESTIMATE, "string")))
+        .otherwise(parse_number(as_json))
+    )
 
 
 def model_answers(replies: DataFrame) -> DataFrame:

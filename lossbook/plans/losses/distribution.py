@@ -48,33 +48,38 @@ def loss_concentration(incidents: DataFrame) -> DataFrame:
         incidents_reached=running_total(F.col("incidents")),
         loss_reached=running_total(F.col("loss")),
     )
-    totals = steps.groupBy("risk_category").agg(
-        F.sum("incidents").alias("incident_count"), F.sum("loss").alias("total")
+    total = F.sum("loss")
+    targets = steps.groupBy("risk_category").agg(
+        F.sum("incidents").alias("incident_count"),
+        total.cast("double").alias("total"),
+        _whole_quotient(total + 1, F.lit(2)).alias("half"),
+        _whole_quotient(total * 4 + 4, F.lit(5)).alias("four_fifths"),
     )
 
-    def incidents_for(percent: int) -> Column:
-        surplus = F.col("loss_reached") * 100 - F.col("total") * percent
-        unneeded = F.call_function("div", surplus, F.col("cents") * 100)
-        place = F.when(surplus >= 0, F.col("incidents_reached"))
-        return F.min_by(place - unneeded, place)
+    def incidents_for(target: str) -> Column:
+        surplus = F.col("loss_reached") - F.col(target)
+        needed = F.col("incidents_reached") - _whole_quotient(surplus, F.col("cents"))
+        return F.min(F.when((surplus >= 0) & (surplus < F.col("loss")), needed))
 
     top_count = F.ceil(F.col("incident_count") / 100)
-    beyond_top = F.greatest(F.col("incidents_reached") - top_count, F.lit(0))
-    within_top = F.greatest(F.col("incidents") - beyond_top, F.lit(0))
-    top_loss = F.sum(F.col("cents") * within_top).cast("double")
-    total = F.max("total").cast("double")
+    within_top = F.col("incidents") - F.greatest(F.col("incidents_reached") - top_count, F.lit(0))
+    top_loss = F.sum(F.when(within_top > 0, F.col("cents") * within_top)).cast("double")
     return (
-        join_lookup(largest_first, totals, ["risk_category"], match_nulls=True)
+        join_lookup(largest_first, targets, ["risk_category"], match_nulls=True)
         .groupBy("risk_category", "incident_count")
         .agg(
-            (total / 100).alias("total_impact_eur"),
-            incidents_for(50).alias("incidents_for_half"),
-            incidents_for(80).alias("incidents_for_80_pct"),
-            (top_loss / total).alias("top_1_pct_share"),
+            (F.max("total") / 100).alias("total_impact_eur"),
+            incidents_for("half").alias("incidents_for_half"),
+            incidents_for("four_fifths").alias("incidents_for_80_pct"),
+            (top_loss / F.max("total")).alias("top_1_pct_share"),
         )
     )
 
 
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
 def log_normal_fits(incidents: DataFrame) -> DataFrame:
     """The maximum-likelihood log-normal per category and severity, with a check of its tail.
 
