@@ -149,3 +149,4 @@ def _add_model_options(job: argparse.ArgumentParser) -> None:
     model.add_argument("--key-variable", help="the environment variable that holds its key")
     model.add_argument("--tasks", type=int, default=CallPolicy.tasks, help="tasks that call it")
     model.add_argument("--threads", type=int, default=CallPolicy.threads, help="calls per task")
+    model.add_argument("--retry-failed", action="store_true", help="repeat earlier failed calls")

@@ -199,4 +199,4 @@ def _client_factory(options: Namespace) -> ClientFactory | None:
 
 
 def _call_policy(options: Namespace) -> CallPolicy:
-    return CallPolicy(tasks=options.tasks, threads=options.threads)
+    return CallPolicy(options.tasks, options.threads, retry_failed=options.retry_failed)

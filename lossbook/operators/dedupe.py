@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from lossbook.schemas import TEXT
+from pyspark.sql.types import StringType
 
 
 def top_per_group(
@@ -21,7 +20,7 @@ def top_per_group(
     group that holds most of the table sends only ``count`` rows per task to its reducer.
     """
     # Spark sorts fastest when the first eight bytes decide, and ids tend to begin alike.
-    lead = [F.xxhash64(*keys)] if rows.schema[keys[0]].dataType == TEXT else []
+    lead = [F.xxhash64(*keys)] if rows.schema[keys[0]].dataType == StringType() else []
     rank = F.row_number().over(Window.partitionBy(*lead, *keys).orderBy(*order_by))
     return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= count)
 

@@ -29,7 +29,8 @@ class CallPolicy:
 
     At most ``tasks * threads`` calls are under way at once. A failed call is tried ``attempts``
     times in all, with pauses that double from ``pause_seconds``. Replies are stored after about
-    every ``instalment_size`` reports.
+    every ``instalment_size`` reports. With ``retry_failed``, a report whose call failed in an
+    earlier run is asked about again, as is due after an outage.
     """
 
     tasks: int = 8
@@ -37,6 +38,7 @@ class CallPolicy:
     attempts: int = 3
     pause_seconds: float = 1.0
     instalment_size: int = 100_000
+    retry_failed: bool = False
 
 
 def call_model(

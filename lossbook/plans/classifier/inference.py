@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossbook.functions.draws import uniform, whole_number
-from lossbook.operators.dedupe import drop_copies, without_counterpart
+from lossbook.operators.dedupe import first_per_key, without_counterpart
 from lossbook.plans.classifier import chat_client, client
 from lossbook.plans.classifier.client import CallPolicy, ClientFactory
 from lossbook.schemas import INPUT_SCHEMAS
@@ -58,20 +58,26 @@ def log_replies(
     warehouse: Warehouse,
     policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Ask about each report that is not in the reply log yet, and return the whole log.
+    """Ask about each report that is not in the reply log yet, and return one entry per report.
 
     Replies are stored instalment by instalment, so a stop or a lost executor repeats only calls
     of the instalment that was under way.
     """
-    texts = reports.select("report_id", "incident_text")
-    if warehouse.has(REPLY_LOG):
-        pending = without_counterpart(texts, warehouse.read(REPLY_LOG), "report_id")
-    else:
-        pending = drop_copies(texts, "report_id")
-    instalments = max(1, math.ceil(pending.count() / policy.instalment_size))
-    numbered = pending.withColumn("instalment", whole_number(uniform("report_id"), 1, instalments))
+    if not warehouse.has(REPLY_LOG):
+        warehouse.clear(REPLY_LOG)
+    has_failed = F.col("call_error").isNotNull()
+    logged = warehouse.read(REPLY_LOG)
+    done = logged.where(~has_failed) if policy.retry_failed else logged
+    pending = without_counterpart(reports.select("report_id", "incident_text"), done, "report_id")
+
+    for instalment in _instalments(pending, policy.instalment_size):
+        warehouse.append(REPLY_LOG, ask_model(instalment, client_factory, policy))
+    return first_per_key(warehouse.read(REPLY_LOG), ["report_id"], [has_failed, "replied_at"])
+
+
+def _instalments(pending: DataFrame, size: int) -> list[DataFrame]:
+    """Store the reports in parts of about ``size``, each of which can be read on its own."""
+    count = math.ceil(pending.count() / size)
+    numbered = pending.withColumn("instalment", whole_number(uniform("report_id"), 1, count))
     queued = materialize(numbered.hint("rebalance", "instalment"), partition_by=["instalment"])
-    for instalment in range(1, instalments + 1):
-        due = queued.where(F.col("instalment") == instalment)
-        warehouse.append(REPLY_LOG, ask_model(due, client_factory, policy))
-    return warehouse.read(REPLY_LOG)
+    return [queued.where(F.col("instalment") == number) for number in range(1, count + 1)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.dedupe import without_counterpart
+from lossbook.operators.lookup import join_lookup
 from lossbook.plans.classifier import records, summary
 from lossbook.plans.classifier.client import CallPolicy, ClientFactory
 from lossbook.plans.classifier.inference import DEFAULT_POLICY, log_replies
@@ -50,11 +51,7 @@ def classify_files(
     """
     reports = batch_reports(batches)
     if client_factory:
-        # The id covers the text, so a file that changes between runs is asked about again.
-        identity = F.xxhash64("batch_id", "report_no", "incident_text")
-        reports = materialize(reports.withColumn("report_id", identity))
-        replies = log_replies(reports, client_factory, warehouse, policy)
-        classified = records.classify_with_fallback(reports, replies).drop("report_id")
+        classified = _classify_by_model(reports, warehouse, client_factory, policy)
     else:
         classified = records.rule_records(reports)
     stored = write_json(classified, warehouse.path(FILE_RECORDS))
@@ -65,6 +62,17 @@ def classify_files(
     )
 
 
+def _classify_by_model(
+    reports: DataFrame, warehouse: Warehouse, client_factory: ClientFactory, policy: CallPolicy
+) -> DataFrame:
+    """Ask under the hash of each text, so that no text is paid for twice, in any file or run."""
+    reports = materialize(reports.withColumn("report_id", F.xxhash64("incident_text")))
+    texts = reports.select("report_id", "incident_text")
+    replies = log_replies(texts, client_factory, warehouse, policy)
+    answers = records.classify_with_fallback(texts, replies).drop("incident_text")
+    return join_lookup(reports, answers, ["report_id"]).drop("report_id")
+
+
 def summarize_files(classified: DataFrame, batches: DataFrame) -> DataFrame:
     """The executive summary of each accepted file."""
     return summary.summarize_batches(classified, batches.where(is_report_batch(F.col("content"))))

@@ -54,7 +54,7 @@ def incident_calendar(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFra
 def measures_by_month(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The headline measures and the month-over-month change for each month, empty ones included.
 
-    The months are those selected, or else all from the first incident to the last. A selected
+    The months are those selected, or else all that the whole register spans. A selected
     month is compared with the month before it even if that one is not selected.
     """
     month_no = month_number(F.col("date_occurred")).alias("month_no")
@@ -63,6 +63,8 @@ def measures_by_month(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFra
     if slicers.months:
         selected = F.lit(sorted({number_of_month(month) for month in slicers.months}))
         months = fact.sparkSession.range(1).select(F.explode(selected).alias("month_no"))
+    elif slicers.regions or slicers.statuses:
+        months = _whole_span(fact.select(month_no), "month_no")
     else:
         months = _whole_span(parts, "month_no")
     previous = parts.selectExpr("month_no + 1 AS month_no", "incidents AS previous")

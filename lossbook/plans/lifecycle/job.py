@@ -28,7 +28,7 @@ def load_incidents(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
             "month": month_of(parse_date(F.col("date_occurred"))),
         }
     )
-    warehouse.replace(REMOVED_INCIDENTS, landed.select("incident_id").limit(0))
+    warehouse.clear(REMOVED_INCIDENTS)
     return warehouse.replace(CURRENT_INCIDENTS, incidents)
 
 

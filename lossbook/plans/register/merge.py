@@ -86,5 +86,4 @@ def register_reports(
 
 def _quarantine(records: DataFrame, warehouse: Warehouse) -> None:
     faulty = records.where(F.col("problem").isNotNull())
-    identity = ["file_id", "file_name", "delivered_at", "record_no"]
-    warehouse.insert_missing(EXPORT_QUARANTINE, faulty, identity)
+    warehouse.insert_missing(EXPORT_QUARANTINE, faulty, ["file_name", "delivered_at", "record_no"])

@@ -115,6 +115,11 @@ class Warehouse:
         )
         return self.read(table)
 
+    def clear(self, table: Table) -> DataFrame:
+        """Create or replace a table that has a declared schema, with no rows in it."""
+        nulls = [F.lit(None).alias(name) for name in table.schema.names]
+        return self.replace(table, self.spark.range(0).select(*nulls))
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be."""
         if not self.has(table):

@@ -103,7 +103,8 @@ def test_a_restart_asks_only_about_the_remaining_reports(spark, warehouse, tmp_p
     model = ScriptedModel(tmp_path)
     texts = [f"report {number}" for number in range(30)]
     reports = reports_of(spark, texts)
-    with stopping_before(REPLY_LOG, writes_allowed=1):
+    # The first write creates the empty log and the second stores one instalment.
+    with stopping_before(REPLY_LOG, writes_allowed=2):
         job.classify_reports(reports, warehouse, client_factory=lambda: model, policy=POLICY)
     assert 0 < model.calls().total() < len(texts)
 
@@ -113,11 +114,20 @@ def test_a_restart_asks_only_about_the_remaining_reports(spark, warehouse, tmp_p
     assert model.calls() == Counter(texts)
 
 
+def test_failed_calls_are_repeated_only_on_request(spark, warehouse, tmp_path):
+    model, reports = ScriptedModel(tmp_path), reports_of(spark, ["down once"])
+    for retry_failed, mode in ((False, "mock"), (False, "mock"), (True, "live")):
+        policy = CallPolicy(tasks=1, attempts=1, retry_failed=retry_failed)
+        run = job.classify_reports(reports, warehouse, None, lambda: model, policy)
+        assert values_of(run.records, "mode") == [mode]
+
+
 def test_files_can_be_classified_by_the_model(spark, warehouse, tmp_path):
     batches = batches_of(spark, '["fine", "garbled", "fine"]')
     run = job.classify_files(batches, warehouse, lambda: ScriptedModel(tmp_path), POLICY)
     assert values_of(run.records.orderBy("report_no"), "mode") == ["live", "mock", "live"]
     assert values_of(run.summaries, "top_category", "high_critical_count") == [("Unknown", 2)]
+    assert ScriptedModel(tmp_path).calls() == {"fine": 1, "garbled": 1}
 
 
 def test_the_prompt_fixes_the_categories_and_the_reply_keys():

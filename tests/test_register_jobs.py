@@ -132,6 +132,8 @@ def test_the_trend_shows_empty_months_and_looks_behind_the_month_slicer(spark):
     assert values_of(trend, "mom_change_pct") == [None, 50.0, -100.0, None]
     sliced = monthly_trend(fact, Slicers(months=["2025-02"]))
     assert values_of(sliced, "month", "mom_change_pct") == [("2025-02", 50.0)]
+    elsewhere = monthly_trend(fact, Slicers(regions=["elsewhere"]))
+    assert values_of(elsewhere, "incident_count") == [0] * 4
 
 
 def test_a_sliced_refresh_replaces_every_visual(spark, awkward_dir, warehouse, tmp_path):

@@ -9,10 +9,11 @@ import pytest
 from lossbook.sources.tables import table_path
 from lossbook.sources.warehouse import Warehouse
 from lossbook.sql_definitions import sql_for
+from lossbook.streaming.incidents import MONTHLY_GOLD, keep_monthly_gold
 from lossbook.streaming.jobs import STREAM_JOBS, StreamJob
 from lossbook.streaming.keyed_table import KeyedTable
 from lossbook.streaming.reports import REPORTS_SET_ASIDE
-from lossbook.streaming.runner import StreamRunner
+from lossbook.streaming.runner import StreamRunner, read_stream
 from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of, write_input
 
 DELIVERIES = 3
@@ -63,6 +64,27 @@ def test_a_restarted_stream_ends_at_the_batch_result(
     assert_same_rows(rows_of(stored.select(*expected[0])), expected)
 
 
+def test_a_running_stream_restates_a_month_as_soon_as_an_earlier_delivery_lands(
+    spark, warehouse, tmp_path
+):
+    folder = Path(table_path(str(tmp_path), "landed_incidents"))
+    folder.mkdir()
+    landed = read_stream(spark, str(tmp_path), "landed_incidents")
+    (query,) = keep_monthly_gold(landed, StreamRunner(warehouse, interval="100 milliseconds"))
+    try:
+        for landing_seq, month in ((2, "2025-02"), (1, "2025-01")):
+            row = {"landing_seq": landing_seq, "incident_id": "A", "date_occurred": f"{month}-15"}
+            write_input(folder / "_arriving", "landed_incidents", [row])
+            (folder / "_arriving").rename(folder / f"{landing_seq}.parquet")
+            # The first wait may end with a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            counts = values_of(MONTHLY_GOLD.read(warehouse), "month", "incident_count")
+            assert counts == [(month, 1)]
+    finally:
+        query.stop()
+
+
 def test_very_late_reports_are_set_aside_once(awkward_dir, warehouse):
     STREAM_JOBS["severity-windows"].run(awkward_dir, StreamRunner(warehouse))
     late = """SELECT DISTINCT * FROM incident_reports
