@@ -1,36 +1,16 @@
 """Ordered keyword rules that give a free-text report a risk category and a severity."""
 
-import re
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lossbook import taxonomy
 from lossbook.functions.literals import text_array
-from lossbook.functions.text import WORD_CHARACTER, WORD_END, WORD_START
+from lossbook.functions.patterns import has_whole_word_match
 
 NO_RULE = 0
 
-# Java's own word class also takes in marks such as the selector that follows an emoji.
-_WORD_ESCAPES = {
-    r"\w": WORD_CHARACTER,
-    r"\b": f"(?:{WORD_START}(?={WORD_CHARACTER})|(?<={WORD_CHARACTER}){WORD_END})",
-}
-
-# In "a word, then later another", the word's last occurrence serves as well as any. Ending the gap
-# where the word recurs finds the same texts in linear instead of up to cubic time.
-_WORD_BEFORE_GAP = re.compile(r"(?:^|(?<=\.\*\\b\())(\([a-z|]+\)|[a-z]+)\\b\.\*(?=\\b)")
-_GAP_UP_TO_REPEAT = r"\1\\b(?:(?!(?=\1)\\b\1\\b).)*?"
-
-# Parts of a rule's own pattern, for finding the plain text that it requires.
-_ADVANCED_SYNTAX = re.compile(r"[\[{]|\(\?|\\[^bwsd]")
-_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
-_OPENING_CHOICE = re.compile(r"\(([a-z |]+)\)(?![?*])")
-_NOT_LITERAL = re.compile(r"\\.|.[?*]|[^a-z ]")
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,24 +21,8 @@ class Rule:
     severity: str
 
     def is_found_in(self, lowered: Column) -> Column:
-        """Whether the pattern occurs. A dot in it matches anything but a line feed."""
-        body = _WORD_BEFORE_GAP.sub(_GAP_UP_TO_REPEAT, self.pattern)
-        body = re.sub(r"\\.", lambda escape: _WORD_ESCAPES.get(escape[0], escape[0]), body)
-        # A plain substring search is many times faster and rules out most texts.
-        has_cue = reduce(or_, map(lowered.contains, self.cues()))
-        return has_cue & lowered.rlike(f"(?Ud){WORD_START}(?:{body}){WORD_END}")
-
-    def cues(self) -> list[str]:
-        """Plain strings of which every match contains one. In doubt, that is the empty string."""
-        if _ADVANCED_SYNTAX.search(self.pattern):
-            return [""]
-        outline = self.pattern
-        while _INNERMOST_GROUP.search(outline):
-            outline = _INNERMOST_GROUP.sub(".", outline)
-        opening = _OPENING_CHOICE.match(self.pattern)
-        if opening and "|" not in outline:
-            return opening[1].split("|")
-        return [max(_NOT_LITERAL.split(choice), key=len) for choice in outline.split("|")]
+        """Whether the pattern occurs in the text."""
+        return has_whole_word_match(lowered, self.pattern)
 
 
 @dataclass(frozen=True)

@@ -40,8 +40,9 @@ def join_stored(
     """Join ``rows`` to a stored table that has at most a few rows per key.
 
     A lookup within the broadcast limit is broadcast, and ``rows`` is not shuffled at all. A larger
-    one is joined by shuffle, with the rows of hot keys salted over many tasks. ``how`` is
-    ``left``, ``inner``, ``semi`` or ``anti``; ``match_nulls`` lets null keys find each other.
+    one is joined by shuffle, with the rows of hot keys salted over many tasks; finding those keys
+    takes an extra pass over ``rows``. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``, and
+    ``match_nulls`` lets null keys find each other.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if stored_size(lookup) <= limit:

@@ -6,6 +6,7 @@ the size of a model is fixed however many texts it learns from.
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -75,6 +76,22 @@ def learn_severity(
     )
 
 
+def predict_labels(model: PipelineModel, reports: DataFrame) -> DataFrame:
+    """Add a saved model's ``predicted`` label and a map of all labels' ``chances`` to reports."""
+    names = text_array(tuple(model.stages[0].labels))
+    # Without a label column the model's indexer stands aside.
+    texts = reports.select(F.struct(*reports.columns).alias("report"), _terms())
+    return model.transform(texts).select(
+        "report.*",
+        F.get(names, F.col("prediction").cast("int")).alias("predicted"),
+        F.map_from_arrays(names, vector_to_array(F.col("probability"))).alias("chances"),
+    )
+
+
+def _terms() -> Column:
+    return words(F.col("incident_text")).alias("terms")
+
+
 def _examples(reports: DataFrame, labels: DataFrame, held_out_from: date) -> DataFrame:
     is_held_out = F.col("received_at").cast("date") >= held_out_from
     texts = reports.select("report_id", is_held_out.alias("is_held_out"), "incident_text")
@@ -86,12 +103,11 @@ def _accuracy(prediction: Column) -> Column:
 
 
 def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
-    """Add the ``predicted`` label and all labels' ``chances``; null without training data."""
+    """Train on the examples and score them all; with nothing to learn from, scores are null."""
     if training_rows(examples).isEmpty():
         return examples.selectExpr(
             "*", "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS MAP<STRING, DOUBLE>) AS chances"
         )
-    with_terms = examples.withColumn("terms", words(F.col("incident_text")))
     stages = [
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
@@ -103,12 +119,5 @@ def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
             maxIter=15,
         ),
     ]
-    model = experiment.fit(stages, training_rows(with_terms))
-    names = text_array(tuple(model.stages[0].labels))
-    # Without its input column the indexer stands aside, so unlabelled reports are scored too.
-    return model.transform(with_terms.withColumnRenamed("label", "truth")).select(
-        *examples.drop("label").columns,
-        F.col("truth").alias("label"),
-        F.get(names, F.col("prediction").cast("int")).alias("predicted"),
-        F.map_from_arrays(names, vector_to_array(F.col("probability"))).alias("chances"),
-    )
+    model = experiment.fit(stages, training_rows(examples).select("label", _terms()))
+    return predict_labels(model, examples)

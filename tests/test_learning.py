@@ -5,6 +5,7 @@ from datetime import datetime
 from statistics import mean
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lossbook.plans.classifier.queries import classify_by_rules
@@ -12,6 +13,8 @@ from lossbook.plans.inputs import EXPORT_DATE, fact_rows, fact_rows_without_loss
 from lossbook.plans.learning import forecast, incident_models, queries, report_models, themes
 from lossbook.plans.learning.queries import FORECAST_HISTORY, HELD_OUT_FROM
 from lossbook.plans.medallion.layers import booked_incidents
+from lossbook.plans.register.cleaning import clean_register
+from lossbook.schemas import IMPACT
 from lossbook.sources.tables import read_table, read_tables
 from lossbook.sql_definitions import sql_for
 from lossbook.taxonomy import CATEGORIES
@@ -44,6 +47,10 @@ def test_severities_are_learned_better_than_guessing_the_commonest(spark, sample
     assert card["model_score"] >= card["baseline_score"] + 0.05
     assert "Critical" in values_of(run.predictions, "predicted_severity")
 
+    saved = PipelineModel.load(warehouse.path("report_severity_model"))
+    rescored = values_of(report_models.predict_labels(saved, reports), "report_id", "predicted")
+    assert set(rescored) == set(values_of(run.predictions, "report_id", "predicted_severity"))
+
 
 def test_a_single_training_label_is_always_predicted(spark, warehouse):
     rows = [
@@ -57,6 +64,22 @@ def test_a_single_training_label_is_always_predicted(spark, warehouse):
     assert predicted == [("High", 1.0)] * 2
 
 
+@pytest.mark.parametrize("days_to_close", ["3", "300"])
+def test_a_single_training_outcome_is_always_predicted(spark, warehouse, days_to_close):
+    exported = {"date_occurred": "2025-01-01", "status": "Closed", "resolution_days": days_to_close}
+    fact = clean_register(input_frame(spark, "raw_incidents", [exported]), EXPORT_DATE)
+    run = incident_models.learn_slow_resolution(fact, HELD_OUT_FROM, EXPORT_DATE, warehouse)
+    assert values_of(run.predictions, "slow_probability") == [float(days_to_close == "300")]
+
+
+@pytest.mark.parametrize("loss", [1.0, 50.0])
+def test_a_single_training_loss_is_always_predicted(spark, warehouse, loss):
+    landed = [{"incident_id": "A", "landed_at": datetime(2025, 1, 1), IMPACT: loss}]
+    incidents = booked_incidents(input_frame(spark, "landed_incidents", landed))
+    run = incident_models.learn_impact(incidents, HELD_OUT_FROM, warehouse)
+    assert values_of(run.predictions, "predicted_impact_eur") == [pytest.approx(loss)]
+
+
 def test_losses_are_estimated_better_than_by_the_group_median(spark, sample_dir, warehouse):
     incidents = booked_incidents(read_table(spark, sample_dir, "landed_incidents"))
     (card,) = rows_of(incident_models.learn_impact(incidents, HELD_OUT_FROM, warehouse).score_card)
