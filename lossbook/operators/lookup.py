@@ -10,6 +10,8 @@ from lossbook.sources.scratch import materialize, stored_size
 
 BROADCAST_LIMIT_SETTING = "spark.lossbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+MAX_BROADCAST_ROWS = 1_000_000
+_SURELY_FEW_ROWS_BYTES = 256 * 2**10
 
 # Only the commonest keys are salted. Any other key holds less than one in so many rows.
 _MAX_HOT_KEYS = 10_000
@@ -44,13 +46,21 @@ def join_stored(
     takes an extra pass over ``rows``. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``, and
     ``match_nulls`` lets null keys find each other.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if stored_size(lookup) <= limit:
+    if _fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
     salted_rows, salted_lookup = _salt_hot_keys(rows, lookup, keys)
     return _join(salted_rows, salted_lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Check the bytes and, since files may be highly compressed, also the number of rows."""
+    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    size = stored_size(lookup)
+    if size > int(limit):
+        return False
+    return size <= _SURELY_FEW_ROWS_BYTES or lookup.count() <= MAX_BROADCAST_ROWS
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:

@@ -10,15 +10,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lossbook.functions.draws import uniform
 from lossbook.session import shuffle_partitions
+from lossbook.sources.json_files import JSON_OPTIONS
 from lossbook.sources.scratch import materialize
 
-_GROUP, _POSITION, _CUTS, _SLICE = "_group", "_position", "_cuts", "_slice"
+_GROUP, _POSITION, _IS_CUT, _SLICE = "_group", "_position", "_is_cut", "_slice"
 
 # Slices vary in size, so each task gets several to even them out.
 _SLICES_PER_TASK = 8
+_MOST_SLICES = 50_000
 
 # A group that draws fewer cuts is well within one task's share and stays whole.
 _FEWEST_CUTS = 3
@@ -94,17 +97,17 @@ def scan_in_order(
     """Add one new column per named scan, evaluated over each group in ascending order.
 
     ``order_by`` must tell the rows of a group apart. Without ``keys`` the table is one group.
-    The two broadcast tables grow with the number of shuffle partitions, not with the data.
+    What is collected and broadcast is bounded by the number of slices, not by the data.
     """
     placed = materialize(
         rows.withColumns({_GROUP: F.xxhash64(F.lit(0), *keys), _POSITION: F.struct(*order_by)})
     )
-    sliced = _assign_slices(placed)
+    sliced = _assign_slices(placed, _choose_cuts(placed))
 
     slice_id = F.struct(_GROUP, *keys, _SLICE)
     slices = Window.partitionBy(_GROUP, *keys).orderBy(_SLICE)
     carries = (
-        sliced.where(F.col(_CUTS).isNotNull())
+        sliced.where(_IS_CUT)
         .groupBy(_GROUP, *keys, _SLICE)
         .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
         .select(
@@ -124,30 +127,37 @@ def scan_in_order(
     )
 
 
-def _assign_slices(placed: DataFrame) -> DataFrame:
-    """Cut the groups at pseudo-randomly chosen rows, so larger groups get more slices.
+def _choose_cuts(placed: DataFrame) -> DataFrame:
+    """A bounded, pseudo-random choice of rows to cut at, so larger groups get more slices.
 
     Any choice of cuts gives the same final result; they only decide how evenly work is shared.
     """
-    wanted = _SLICES_PER_TASK * shuffle_partitions(placed.sparkSession)
-    most_cuts = 2 * wanted
-    draw = uniform(_GROUP, _POSITION)
-    cuts = (
+    wanted = min(_SLICES_PER_TASK * shuffle_partitions(placed.sparkSession), _MOST_SLICES)
+    return (
         placed.select(_GROUP, _POSITION)
-        .where(draw < wanted / max(placed.count(), 1))
-        .orderBy(draw, _GROUP, _POSITION)
-        .limit(most_cuts)
-        .groupBy(_GROUP)
-        .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
-        .where(F.size(_CUTS) >= _FEWEST_CUTS)
+        .where(uniform(_GROUP, _POSITION) < wanted / max(placed.count(), 1))
+        .limit(2 * wanted)
+        .withColumn("cuts_in_group", F.count("*").over(Window.partitionBy(_GROUP)))
+        .where(F.col("cuts_in_group") >= _FEWEST_CUTS)
+        .drop("cuts_in_group")
     )
 
+
+def _assign_slices(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Mark the rows of groups that are cut, and find their slice by binary search.
+
+    The cuts become a constant of the plan, because a joined array would be copied into every row.
+    """
+    place = F.struct(_GROUP, _POSITION)
+    as_json = F.to_json(F.sort_array(F.collect_list(place)), JSON_OPTIONS)
+    count, places_json, groups = cuts.agg(F.count("*"), as_json, F.collect_set(_GROUP)).first()
+    places = F.from_json(F.lit(places_json), ArrayType(cuts.schema), JSON_OPTIONS)
+
     def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.get(_CUTS, passed + step - 1) <= F.col(_POSITION)
-        return F.when(is_passed, passed + step).otherwise(passed)
+        return F.when(F.get(places, passed + step - 1) <= place, passed + step).otherwise(passed)
 
-    halving_steps = F.lit([2**bit for bit in reversed(range(most_cuts.bit_length()))])
-    cuts_passed = F.aggregate(halving_steps, F.lit(0), advance)
-    return placed.join(F.broadcast(cuts), _GROUP, "left").withColumn(
-        _SLICE, F.when(F.col(_CUTS).isNull(), 0).otherwise(cuts_passed)
+    halving_steps = F.lit([2**bit for bit in range(count.bit_length(), -1, -1)])
+    is_cut = F.col(_GROUP).isin(groups)
+    return placed.withColumns(
+        {_IS_CUT: is_cut, _SLICE: F.when(is_cut, F.aggregate(halving_steps, F.lit(0), advance))}
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.operators.lookup import BROADCAST_LIMIT_SETTING, join_lookup
+from lossbook.operators.lookup import BROADCAST_LIMIT_SETTING, MAX_BROADCAST_ROWS, join_lookup
 from lossbook.operators.medians import exact_medians
 from lossbook.operators.ordered import row_number, scan_in_order
 from lossbook.plans.classifier import queries as classifier
@@ -105,6 +105,11 @@ def test_phrase_rules_meet_reports_in_an_equi_join(spark, sample_dir, plan_of):
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_a_lookup_of_very_many_rows_is_not_broadcast_however_well_it_compresses(spark, plan_of):
+    joined = join_lookup(spark.range(10), spark.range(MAX_BROADCAST_ROWS + 1), ["id"])
+    assert "_salt" in plan_of(joined)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = spark.range(400_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
@@ -113,7 +118,11 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_group_is_ordered_by_many_tasks(spark):
+@pytest.mark.parametrize(
+    "position",
+    ["id", "CAST(id AS STRING)", "-id / 7", "CAST(timestamp_micros(id) AS TIMESTAMP_NTZ)"],
+)
+def test_a_hot_group_is_ordered_by_many_tasks(spark, position):
     rows = spark.range(100_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
-    numbered = scan_in_order(rows, ["key"], ["id"], place=row_number())
+    numbered = scan_in_order(rows, ["key"], [F.expr(position)], place=row_number())
     assert largest_task_share(numbered, "place") < 0.15
