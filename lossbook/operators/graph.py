@@ -51,7 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, pass_no=len(contractions)))
         contractions.append(leaders)
-        edges = _simple_edges(_relabel(_relabel(edges, "node", leaders), "target", leaders))
+        half_done = materialize(_relabel(edges, "node", leaders).distinct())
+        edges = _simple_edges(_relabel(half_done, "target", leaders))
     if not contractions:
         return edges.toDF("node", "component")
 

@@ -16,7 +16,8 @@ _SURELY_FEW_ROWS_BYTES = 256 * 2**10
 # Only the commonest keys are salted. Any other key holds less than one in so many rows.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.01
-_ROWS_PER_SALT = 2_000
+_FEWEST_HOT_ROWS = 1_000
+_SALTS_PER_TASK = 16
 
 
 def join_lookup(
@@ -48,7 +49,10 @@ def join_stored(
     """
     if _fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
-    salted_rows, salted_lookup = _salt_hot_keys(rows, lookup, keys)
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys.isEmpty():
+        return _join(rows, lookup, keys, how, match_nulls)
+    salted_rows, salted_lookup = _salt(rows, lookup, keys, hot_keys)
     return _join(salted_rows, salted_lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
@@ -72,33 +76,46 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one of several salts, and its lookup row all of them.
-
-    The salt is a hash of the row, so a retried task sends every row where it went before.
-    """
-    key_hash = F.xxhash64(*keys)
-    salts_needed = F.ceil(F.col("count") / _SAMPLED_SHARE / _ROWS_PER_SALT)
-    most_salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    hot_keys = materialize(
-        rows.select(key_hash.alias("_hot_key"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the commonest keys, each with the number of salts that it is to get."""
+    most_salts = F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return materialize(
+        rows.select(F.xxhash64(*keys).alias("_hot_key"))
         .sample(_SAMPLED_SHARE, seed=0)
         .groupBy("_hot_key")
         .count()
-        .where(salts_needed > 1)
+        .where(F.col("count") >= _FEWEST_HOT_ROWS * _SAMPLED_SHARE)
         .orderBy(F.desc("count"))
         .limit(_MAX_HOT_KEYS)
-        .select("_hot_key", F.least(salts_needed, most_salts).alias("_salts"))
+        .select("_hot_key", F.least("count", most_salts).alias("_salts"))
     )
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the salts of a hot key to its rows in turn, and give its lookup row all of them.
+
+    Dealing spreads rows that are equal, which no hash of a row can. Each task first puts its hot
+    rows in a fixed order, so that a retried task sends every row where it went before.
+    """
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted_rows, salted_lookup = (
-        side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left").select(
-            *side.columns, salt.alias("_salt")
-        )
-        for side, salt in ((rows, one_salt), (lookup, every_salt))
+    content = F.when(salts > 1, F.xxhash64(F.struct("*").cast("string")))
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    salted_rows = (
+        with_salt_count(rows)
+        .withColumn("_content", content)
+        .sortWithinPartitions("_hot_key", "_content")
+        .withColumn("_salt", F.pmod(turn, salts))
+        .drop("_hot_key", "_salts", "_content")
+    )
+    salted_lookup = (
+        with_salt_count(lookup)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_hot_key", "_salts")
     )
     return salted_rows, salted_lookup

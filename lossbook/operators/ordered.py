@@ -152,12 +152,17 @@ def _assign_slices(placed: DataFrame, cuts: DataFrame) -> DataFrame:
     as_json = F.to_json(F.sort_array(F.collect_list(place)), JSON_OPTIONS)
     count, places_json, groups = cuts.agg(F.count("*"), as_json, F.collect_set(_GROUP)).first()
     places = F.from_json(F.lit(places_json), ArrayType(cuts.schema), JSON_OPTIONS)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(places, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([2**bit for bit in range(count.bit_length(), -1, -1)])
     is_cut = F.col(_GROUP).isin(groups)
     return placed.withColumns(
-        {_IS_CUT: is_cut, _SLICE: F.when(is_cut, F.aggregate(halving_steps, F.lit(0), advance))}
+        {_IS_CUT: is_cut, _SLICE: F.when(is_cut, count_up_to(place, places, count))}
     )
+
+
+def count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many of the ``length`` elements of a sorted array are at most ``value``."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    halving_steps = F.lit([2**bit for bit in range(length.bit_length(), -1, -1)])
+    return F.aggregate(halving_steps, F.lit(0), advance)
