@@ -7,17 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import lossbook
+from lossbook import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module, by name."""
-    modules = pkgutil.walk_packages(lossbook.__path__, f"{lossbook.__name__}.")
+    """The public functions of every ``queries`` module about incidents, by name."""
     return {
         name: query
-        for module in modules
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
         for name, query in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(query) and query.__module__ == module.name and name[0] != "_"

@@ -29,4 +29,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -36,6 +36,11 @@ class SharedPath:
         names = sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return [self / name for name in names]
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a path that is not taken yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self.write_text("")
