@@ -9,7 +9,8 @@ from lossbook.llm.words import offsets_of
 # A word is considered if a likelihood-ratio test ties it to the label at about p < 0.001.
 _LEAST_EVIDENCE = 11.0
 _MOST_WORDS = 2_000
-_L1, _L2 = 1.0, 0.01
+_L1, _L2 = 0.5, 0.01
+_PULL_TO_ODDS = 1.0
 _SWEEPS, _SWEEPS_PER_FULL_SWEEP = 40, 8
 
 
@@ -42,41 +43,57 @@ class LinearModel:
 
 
 def fit(texts: WordSets, dense: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Fit by coordinate descent, with an L1 penalty on words. Texts labelled NaN take no part.
+    """Fit in two steps; texts labelled NaN take no part.
 
-    The penalty leaves most words without weight, so long texts do not gather noise.
+    An L1 penalty first leaves most words without weight, so that long texts gather no noise. It
+    also starves words that come in company, so the remaining ones are fitted again, this time drawn
+    towards the odds that each would give on its own.
     """
-    labelled = np.flatnonzero(~np.isnan(labels))
     codes, holders = _telling_words(texts, labels)
-    word_weights, dense_weights = np.zeros(len(codes)), np.zeros(dense.shape[1])
+    weights, _ = _descend(holders, dense, labels, np.zeros(len(codes)), _L1, _L2)
+    chosen = sorted(np.flatnonzero(weights), key=lambda word: texts.vocabulary[codes[word]])
+    holders = [holders[word] for word in chosen]
+    odds = np.array([_log_odds(labels[rows]) - _log_odds(labels) for rows in holders])
+    weights, dense_weights = _descend(holders, dense, labels, odds, 0.0, _PULL_TO_ODDS)
+    return LinearModel(texts.vocabulary[codes[chosen]], weights, dense_weights)
+
+
+def _descend(
+    holders: list[np.ndarray],
+    dense: np.ndarray,
+    labels: np.ndarray,
+    prior: np.ndarray,
+    l1: float,
+    l2: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Word and dense weights by coordinate descent, in Newton steps of at most 1."""
+    labelled = np.flatnonzero(~np.isnan(labels))
+    weights, dense_weights = np.zeros(len(prior)), np.zeros(dense.shape[1])
     margins = np.zeros(len(labels))
     for sweep in range(_SWEEPS):
         predicted, inputs = _sigmoid(margins[labelled]), dense[labelled]
         slope = inputs.T @ (labels[labelled] - predicted) - _L2 * dense_weights
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + np.eye(len(slope))
-        change = np.linalg.solve(curvature, slope)
+        hessian = (inputs.T * predicted * (1 - predicted)) @ inputs + np.eye(len(slope))
+        change = np.linalg.solve(hessian, slope)
         change /= max(1.0, np.abs(change).max())
         dense_weights += change
         margins += dense @ change
 
         is_full = sweep % _SWEEPS_PER_FULL_SWEEP == 0
-        for word in range(len(codes)) if is_full else np.flatnonzero(word_weights):
+        for word in range(len(weights)) if is_full else np.flatnonzero(weights):
             rows = holders[word]
-            step = _penalized_step(word_weights[word], _sigmoid(margins[rows]), labels[rows])
-            word_weights[word] += step
+            predicted = _sigmoid(margins[rows])
+            curvature = predicted @ (1 - predicted)
+            pull = weights[word] * curvature + (labels[rows] - predicted).sum() + l2 * prior[word]
+            target = np.sign(pull) * max(abs(pull) - l1, 0.0) / (curvature + l2)
+            step = min(max(target - weights[word], -1.0), 1.0)
+            weights[word] += step
             margins[rows] += step
-
-    words, weights = texts.vocabulary[codes[word_weights != 0]], word_weights[word_weights != 0]
-    order = np.argsort(words)
-    return LinearModel(words[order], weights[order], dense_weights)
+    return weights, dense_weights
 
 
-def _penalized_step(weight: float, predicted: np.ndarray, labels: np.ndarray) -> float:
-    """A Newton step of at most 1, shrunk towards a weight of zero."""
-    curvature = predicted @ (1 - predicted) + _L2
-    pull = weight * (curvature - _L2) + (labels - predicted).sum()
-    target = np.sign(pull) * max(abs(pull) - _L1, 0.0) / curvature
-    return min(max(target - weight, -1.0), 1.0)
+def _log_odds(labels: np.ndarray) -> float:
+    return np.log(((labels == 1).sum() + 0.5) / ((labels == 0).sum() + 0.5))
 
 
 def _telling_words(texts: WordSets, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
