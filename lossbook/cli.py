@@ -56,11 +56,6 @@ def _add_common_options(job: argparse.ArgumentParser) -> None:
 
 
 def _add_register_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
-    job = add("generate", commands.generate)
-    job.add_argument("--incidents", type=int, default=900)
-    job.add_argument("--duplicates", type=int, default=15)
-    job.add_argument("--seed", type=int, default=42)
-
     job = add("register", commands.register)
     job.add_argument("--input", required=True, help="the export's path or table name")
     job.add_argument("--input-format", choices=["csv", "parquet", "table"], default="csv")

@@ -22,8 +22,7 @@ from lossbook.plans.register import job as register_job
 from lossbook.plans.register import merge
 from lossbook.plans.register import reports as register_reports
 from lossbook.plans.register.cleaning import clean_register
-from lossbook.sources import synthetic
-from lossbook.sources.csv_files import read_raw_csv, write_csv
+from lossbook.sources.csv_files import read_raw_csv
 from lossbook.sources.deliveries import read_delivered_files
 from lossbook.sources.tables import read_parquet, read_table, read_tables
 from lossbook.sources.warehouse import Table, Warehouse
@@ -32,9 +31,6 @@ from lossbook.streaming.runner import StreamRunner
 
 Results = dict[str, DataFrame]
 
-GENERATED_EXPORT = "generated_export_csv"
-GENERATED_LANDINGS = Table("generated_landings")
-
 _SQL_TABLES = (
     register_job.FACT_INCIDENTS,
     register_job.MONTHLY_SUMMARY,
@@ -47,15 +43,6 @@ _SQL_TABLES = (
 )
 
 
-def generate(options: Namespace, warehouse: Warehouse) -> Results:
-    """Make up a messy register export and matching landed records."""
-    entries = synthetic.synthesize(warehouse.spark, options.incidents, options.seed)
-    export = synthetic.as_export(entries, options.duplicates, options.seed)
-    write_csv(export.orderBy("ingest_seq").drop("ingest_seq"), warehouse.path(GENERATED_EXPORT))
-    landings = synthetic.as_landings(entries, options.duplicates, options.seed)
-    return {"Landed records": warehouse.replace(GENERATED_LANDINGS, landings)}
-
-
 def register(options: Namespace, warehouse: Warehouse) -> Results:
     """Clean a register export and publish the fact table, its summary and a clean CSV."""
     if options.input_format == "csv":

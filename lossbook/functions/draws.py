@@ -4,9 +4,6 @@ A draw is a hash of the columns that identify it, so it is the same under any pa
 after any task retry, which ``rand`` does not promise.
 """
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,28 +16,6 @@ def uniform(*identity: Column | str) -> Column:
     return bits / float(2**_MANTISSA_BITS)
 
 
-def standard_normal(*identity: Column | str) -> Column:
-    """A normally distributed number, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(1 - uniform(*identity, F.lit("radius"))))
-    return radius * F.cos(2 * math.pi * uniform(*identity, F.lit("angle")))
-
-
 def whole_number(draw: Column, lowest: int, highest: int) -> Column:
     """Turn a uniform draw into an integer from ``lowest`` to ``highest``, both included."""
     return (F.floor(draw * (highest - lowest + 1)) + lowest).cast("int")
-
-
-def element_of(draw: Column, options: Column) -> Column:
-    """Turn a uniform draw into an element of an array, all being equally likely."""
-    return F.get(options, F.floor(draw * F.size(options)).cast("int"))
-
-
-def weighted_choice(draw: Column, weights: Mapping[str, float]) -> Column:
-    """Turn a uniform draw into a key of ``weights``, each as likely as its weight says."""
-    total = sum(weights.values())
-    reached = 0.0
-    choices = []
-    for option, weight in weights.items():
-        choices.append(F.when(draw >= reached / total, option))
-        reached += weight
-    return F.coalesce(*reversed(choices))

@@ -6,7 +6,8 @@ from uuid import uuid4
 import pytest
 
 from lossbook.cli import main
-from lossbook.sources.tables import table_path
+from lossbook.sources.csv_files import write_csv
+from lossbook.sources.tables import read_table, table_path
 from tests.support import values_of
 
 
@@ -26,23 +27,23 @@ def lossbook(spark, namespace, tmp_path, capsys) -> Callable[..., str]:
     return run
 
 
-def test_from_a_generated_export_to_the_dashboard(spark, lossbook, namespace, tmp_path):
-    lossbook("generate", "--incidents", 300, "--duplicates", 5)
-    export = tmp_path / "out/generated_export_csv"
+def test_from_a_csv_export_to_the_dashboard(spark, lossbook, namespace, awkward_dir, tmp_path):
+    raw, export = read_table(spark, awkward_dir, "raw_incidents"), tmp_path / "export"
+    write_csv(raw.drop("ingest_seq"), str(export))
     audit = lossbook("register", "--input", export, "--as-of", "2026-09-01", "--quarantine")
-    assert "|305 " in audit
+    assert f"|{raw.count()} " in audit
     kept = spark.table(f"{namespace}.fact_incidents").count()
-    assert kept + spark.table(f"{namespace}.quarantine_register_rows").count() == 305
+    assert kept + spark.table(f"{namespace}.quarantine_register_rows").count() == raw.count()
     assert f"|{kept} " in lossbook("dashboard")
 
     (tmp_path / "desk").mkdir()
     (tmp_path / "desk/new.csv").write_text(
-        "incident_id,date_occurred,control_failure\nOLDEST,2020-01-01,True\nUNDATED,,True\n"
+        "incident_id,date_occurred,control_failure\nOLDEST,1950-01-01,True\nUNDATED,,True\n"
     )
     printed = lossbook("merge-files", "--input", tmp_path / "desk")
     assert "inserted" in printed and "undated" in printed
     assert "OLDEST" in lossbook("reports")
-    assert "2020-01" in lossbook("sql", "SELECT min(month) FROM gold_monthly_summary")
+    assert "1950-01" in lossbook("sql", "SELECT month FROM gold_monthly_summary ORDER BY month")
 
 
 def test_layers_loads_and_updates(spark, lossbook, namespace, awkward_dir, empty_dir):
