@@ -1,17 +1,16 @@
 """Learning an incident's loss and its chance of a slow resolution from its other fields.
 
-Both models are linear in the ``column=value`` traits of an incident. Null is a value, a value not
-seen in training simply adds nothing, and only the commonest traits get a weight, which bounds the
-size of the model whatever the columns hold. Incidents with equal traits are folded into one
-weighted example first, so fitting takes about as long for a billion incidents as for a million.
+Both models are linear in the effects of an incident's values; see :mod:`.effects`. A saved model
+is the table of all values' statistics together with one coefficient per field.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.lookup import join_lookup
 from lossbook.operators.medians import approximate_medians
+from lossbook.plans.learning.effects import effect_columns, value_statistics, with_effects
 from lossbook.plans.learning.training import Experiment, LearningRun, held_out_rows, training_rows
 from lossbook.schemas import IMPACT
 from lossbook.sources.scratch import materialize
@@ -28,9 +28,6 @@ SLOW_AFTER_DAYS = 30
 
 _LABEL_COLUMNS = ("risk_category", "sub_category", "severity", "business_unit", "region")
 
-# Below Spark's limit of 4096 features for solving a regression in a single pass.
-_MAX_TRAITS = 2048
-
 # Keeps the exponential of a predicted logarithm positive and finite.
 _LOG_LIMIT = 700.0
 
@@ -51,17 +48,13 @@ def learn_impact(incidents: DataFrame, held_out_from: date, warehouse: Warehouse
             F.when(F.col(IMPACT) > 0, F.log(IMPACT)).alias("label"),
             *_LABEL_COLUMNS,
         )
-    ).withColumn("traits", _traits({name: F.col(name) for name in _LABEL_COLUMNS}))
-    training = training_rows(examples)
-    folded = materialize(
-        training.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
     )
-
-    if folded.isEmpty():
+    training = training_rows(examples)
+    if training.isEmpty():
         scored = examples.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        regression = LinearRegression(weightCol="count", regParam=1e-3, solver="normal")
-        scored = experiment.fit([_trait_encoder(), regression], folded).transform(examples)
+        regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
+        scored = _fit_and_score(examples, _LABEL_COLUMNS, regression, experiment)
     prediction = F.col("prediction")
     bounded = F.signum(prediction) * F.least(F.abs(prediction), F.lit(_LOG_LIMIT))
     predictions = scored.select(
@@ -82,7 +75,7 @@ def learn_impact(incidents: DataFrame, held_out_from: date, warehouse: Warehouse
 
 
 def learn_slow_resolution(
-    fact: DataFrame, held_out_from: date, as_of: date, warehouse: Warehouse
+    fact: DataFrame, held_out_from: date, as_of: date, warehouse: Warehouse, iterations: int = 20
 ) -> LearningRun:
     """Predict by logistic regression whether an incident stays open for more than 30 days.
 
@@ -99,18 +92,17 @@ def learn_slow_resolution(
             "incident_id",
             (F.col("date_occurred") >= held_out_from).alias("is_held_out"),
             F.when(is_old_enough, F.col("age_days") > SLOW_AFTER_DAYS).alias("is_slow"),
-            _traits(fields).alias("traits"),
+            *[value.alias(name) for name, value in fields.items()],
         )
     ).withColumn("label", F.col("is_slow").cast("double"))
-    folded = materialize(training_rows(examples).groupBy("traits", "label").count())
 
-    if folded.isEmpty():
+    if training_rows(examples).isEmpty():
         scored, chance = examples, F.lit(None).cast("double")
     else:
         regression = LogisticRegression(
-            weightCol="count", family="binomial", regParam=1e-3, maxIter=20, tol=1e-4
+            family="binomial", regParam=1e-5, standardization=False, maxIter=iterations, tol=1e-4
         )
-        scored = experiment.fit([_trait_encoder(), regression], folded).transform(examples)
+        scored = _fit_and_score(examples, list(fields), regression, experiment)
         chance = vector_to_array(F.col("probability"))[1]
     predictions = experiment.store_predictions(
         scored.select("incident_id", "is_held_out", "is_slow", chance.alias("slow_probability"))
@@ -120,14 +112,15 @@ def learn_slow_resolution(
     return LearningRun(predictions, experiment.store_score_card(held_out, "roc_auc", *scores))
 
 
-def _traits(fields: Mapping[str, Column]) -> Column:
-    return F.array(
-        *[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in fields.items()]
-    )
-
-
-def _trait_encoder() -> CountVectorizer:
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+def _fit_and_score(
+    examples: DataFrame, fields: Sequence[str], regression: Estimator, experiment: Experiment
+) -> DataFrame:
+    training = training_rows(examples)
+    statistics = experiment.store_statistics(value_statistics(training, fields))
+    assembler = VectorAssembler(inputCols=effect_columns(fields), outputCol="features")
+    encoded = with_effects(training, statistics, fields, are_training=True)
+    model = experiment.fit([assembler, regression], encoded)
+    return model.transform(with_effects(examples, statistics, fields))
 
 
 def _magnitude(number: Column) -> Column:

@@ -1,7 +1,7 @@
 """Learning a report's category and severity from its text and the analysts' labels.
 
 Both models are multinomial logistic regressions on hashed words. Hashing needs no vocabulary, so
-the size of a model is fixed however many texts it learns from.
+``hashed_terms`` fixes the size of a model however many texts it learns from, and every word counts.
 """
 
 from datetime import date
@@ -23,19 +23,25 @@ from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Warehouse
 from lossbook.taxonomy import URGENT_SEVERITIES
 
-_HASHED_TERMS = 2**14
+HASHED_TERMS = 2**14
+ITERATIONS = 15
 
 # Chances are rounded because the order in which tasks finish moves their last digits.
 _CHANCE_DIGITS = 4
 
 
 def learn_category(
-    reports: DataFrame, labels: DataFrame, held_out_from: date, warehouse: Warehouse
+    reports: DataFrame,
+    labels: DataFrame,
+    held_out_from: date,
+    warehouse: Warehouse,
+    hashed_terms: int = HASHED_TERMS,
+    iterations: int = ITERATIONS,
 ) -> LearningRun:
     """Predict each report's category. The baseline is the built-in keyword rules."""
     experiment = Experiment(warehouse, "report_category")
     examples = _examples(reports, report_labels(labels, "risk_category"), held_out_from)
-    scored = _fit_and_score(examples, experiment)
+    scored = _fit_and_score(examples, experiment, hashed_terms, iterations)
     predictions = scored.select(
         "report_id",
         "is_held_out",
@@ -52,12 +58,17 @@ def learn_category(
 
 
 def learn_severity(
-    reports: DataFrame, labels: DataFrame, held_out_from: date, warehouse: Warehouse
+    reports: DataFrame,
+    labels: DataFrame,
+    held_out_from: date,
+    warehouse: Warehouse,
+    hashed_terms: int = HASHED_TERMS,
+    iterations: int = ITERATIONS,
 ) -> LearningRun:
     """Predict each report's severity. The baseline always names the commonest training label."""
     experiment = Experiment(warehouse, "report_severity")
     examples = _examples(reports, report_labels(labels, "severity"), held_out_from)
-    scored = _fit_and_score(examples, experiment)
+    scored = _fit_and_score(examples, experiment, hashed_terms, iterations)
     urgent = F.map_filter("chances", lambda severity, _: severity.isin(*URGENT_SEVERITIES))
     urgent_chance = F.aggregate(F.map_values(urgent), F.lit(0.0), lambda a, b: a + b)
     predictions = scored.select(
@@ -102,7 +113,9 @@ def _accuracy(prediction: Column) -> Column:
     return F.avg((prediction == F.col("label")).cast("int"))
 
 
-def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
+def _fit_and_score(
+    examples: DataFrame, experiment: Experiment, hashed_terms: int, iterations: int
+) -> DataFrame:
     """Train on the examples and score them all; with nothing to learn from, scores are null."""
     if training_rows(examples).isEmpty():
         return examples.selectExpr(
@@ -110,13 +123,13 @@ def _fit_and_score(examples: DataFrame, experiment: Experiment) -> DataFrame:
         )
     stages = [
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True),
         LogisticRegression(
             labelCol="target",
             family="multinomial",
             regParam=0.002,
             standardization=False,
-            maxIter=15,
+            maxIter=iterations,
         ),
     ]
     model = experiment.fit(stages, training_rows(examples).select("label", _terms()))

@@ -15,10 +15,14 @@ from lossbook.sources.scratch import materialize
 # The theme of reports that have no word to go by.
 NO_THEME = 0
 
-_HASHED_WORDS = 2**13
 
-
-def unmatched_themes(reports: DataFrame, themes: int = 40, words_per_theme: int = 8) -> DataFrame:
+def unmatched_themes(
+    reports: DataFrame,
+    themes: int = 40,
+    words_per_theme: int = 8,
+    hashed_words: int = 2**13,
+    iterations: int = 10,
+) -> DataFrame:
     """Cluster the uncaught reports by their words and describe each cluster.
 
     Every uncaught report counts in exactly one row. ``typical_words`` are frequent in the theme
@@ -33,7 +37,7 @@ def unmatched_themes(reports: DataFrame, themes: int = 40, words_per_theme: int
             F.array_distinct(words(F.col("incident_text"), min_letters=4)).alias("words"),
         )
     )
-    assigned = materialize(_assign_themes(uncaught, themes))
+    assigned = materialize(_assign_themes(uncaught, themes, hashed_words, iterations))
     overview = assigned.groupBy("theme_id").agg(
         F.count("*").alias("report_count"),
         F.min("received_at").alias("first_received_at"),
@@ -44,19 +48,21 @@ def unmatched_themes(reports: DataFrame, themes: int = 40, words_per_theme: int
     return described.withColumn("typical_words", F.coalesce("typical_words", F.array()))
 
 
-def _assign_themes(uncaught: DataFrame, themes: int) -> DataFrame:
+def _assign_themes(
+    uncaught: DataFrame, themes: int, hashed_words: int, iterations: int
+) -> DataFrame:
     """Add ``theme_id`` by k-means on the angles between TF-IDF vectors."""
     has_words = F.size("words") > 0
     wordless = uncaught.where(~has_words).withColumn("theme_id", F.lit(NO_THEME))
     if uncaught.where(has_words).isEmpty():
         return wordless
-    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS)
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=hashed_words)
     tf_idf = Pipeline(stages=[hashing, IDF(inputCol="present", outputCol="features")])
     # An added blank report leaves some weight to words that all the others share.
     blank = uncaught.sparkSession.range(1).select(F.array())
     vectors = tf_idf.fit(uncaught.select("words").union(blank)).transform(uncaught)
     # Unlike the block solver, the row solver copes with fewer distinct reports than themes.
-    k_means = KMeans(k=themes, distanceMeasure="cosine", solver="row", maxIter=10, seed=0)
+    k_means = KMeans(k=themes, distanceMeasure="cosine", solver="row", maxIter=iterations, seed=0)
     clustered = k_means.fit(vectors.where(has_words)).transform(vectors.where(has_words))
     theme_id = (F.col("prediction") + 1).alias("theme_id")
     return clustered.select(*uncaught.columns, theme_id).union(wordless)

@@ -34,6 +34,10 @@ class Experiment:
         Pipeline(stages=stages).fit(training).write().overwrite().save(self.model_path)
         return PipelineModel.load(self.model_path)
 
+    def store_statistics(self, statistics: DataFrame) -> DataFrame:
+        """Replace the part of the model that is a table, and return the saved copy."""
+        return self.warehouse.replace(Table(f"{self.name}_statistics"), statistics)
+
     def store_predictions(self, predictions: DataFrame) -> DataFrame:
         """Replace the table of predictions."""
         return self.warehouse.replace(Table(f"{self.name}_predictions"), predictions)

@@ -80,6 +80,24 @@ def test_a_single_training_loss_is_always_predicted(spark, warehouse, loss):
     assert values_of(run.predictions, "predicted_impact_eur") == [pytest.approx(loss)]
 
 
+def test_every_one_of_thousands_of_values_is_learned(spark, warehouse):
+    landed = [
+        {
+            "incident_id": f"{kind}-{year}",
+            "landed_at": datetime(year, 6, 1),
+            "sub_category": f"kind {kind}",
+            IMPACT: 10.0 ** (1 + kind % 6),
+        }
+        for kind in range(4_000)
+        for year in range(2023, 2027)
+    ]
+    incidents = booked_incidents(input_frame(spark, "landed_incidents", landed))
+    run = incident_models.learn_impact(incidents, HELD_OUT_FROM, warehouse)
+    held_out = values_of(run.predictions.where("is_held_out"), "predicted_impact_eur", IMPACT)
+    assert len(held_out) == 4_000
+    assert all(predicted == pytest.approx(loss, rel=0.05) for predicted, loss in held_out)
+
+
 def test_losses_are_estimated_better_than_by_the_group_median(spark, sample_dir, warehouse):
     incidents = booked_incidents(read_table(spark, sample_dir, "landed_incidents"))
     (card,) = rows_of(incident_models.learn_impact(incidents, HELD_OUT_FROM, warehouse).score_card)
