@@ -32,52 +32,61 @@ def loss_concentration(incidents: DataFrame) -> DataFrame:
     """How few of its largest losses make up half and four fifths of each category's total.
 
     Equal amounts are folded into one step, and all arithmetic is in whole cents, so it is exact.
-    That holds for losses below 10**22 euros; a larger one does not fit the decimal type.
+    In a category with a loss of 10**21 euros or more, the unit grows by powers of ten as needed.
     """
-    cents = (F.col(IMPACT).cast("decimal(24, 2)") * 100).cast("decimal(24, 0)")
-    steps = materialize(
-        incidents.where(F.col(IMPACT) >= 0.005)
-        .groupBy("risk_category", cents.alias("cents"))
-        .agg(F.count("*").alias("incidents"))
-        .withColumn("loss", F.col("cents") * F.col("incidents"))
-    )
+    steps = materialize(_steps_in_whole_units(incidents))
     largest_first = scan_in_order(
         steps,
         ["risk_category"],
-        [-F.col("cents")],
+        [-F.col(IMPACT)],
         incidents_reached=running_total(F.col("incidents")),
         loss_reached=running_total(F.col("loss")),
     )
-    total = F.sum("loss")
-    targets = steps.groupBy("risk_category").agg(
+    totals = steps.groupBy("risk_category").agg(
         F.sum("incidents").alias("incident_count"),
-        total.cast("double").alias("total"),
-        _whole_quotient(total + 1, F.lit(2)).alias("half"),
-        _whole_quotient(total * 4 + 4, F.lit(5)).alias("four_fifths"),
+        F.sum("loss").cast("decimal(36, 0)").alias("total"),
     )
 
-    def incidents_for(target: str) -> Column:
-        surplus = F.col("loss_reached") - F.col(target)
-        needed = F.col("incidents_reached") - _whole_quotient(surplus, F.col("cents"))
-        return F.min(F.when((surplus >= 0) & (surplus < F.col("loss")), needed))
+    def incidents_for(parts: int, out_of: int) -> Column:
+        surplus = F.col("loss_reached") * out_of - F.col("total") * parts
+        spare = F.call_function("div", surplus, F.col("units") * out_of)
+        is_decisive = (surplus >= 0) & (surplus < F.col("loss") * out_of)
+        return F.min(F.when(is_decisive, F.col("incidents_reached") - spare))
 
     top_count = F.ceil(F.col("incident_count") / 100)
     within_top = F.col("incidents") - F.greatest(F.col("incidents_reached") - top_count, F.lit(0))
-    top_loss = F.sum(F.when(within_top > 0, F.col("cents") * within_top)).cast("double")
+    top_loss = F.sum(F.when(within_top > 0, F.col("units") * within_top)).cast("double")
+    total = F.max("total").cast("double")
     return (
-        join_lookup(largest_first, targets, ["risk_category"], match_nulls=True)
+        join_lookup(largest_first, totals, ["risk_category"], match_nulls=True)
         .groupBy("risk_category", "incident_count")
         .agg(
-            (F.max("total") / 100).alias("total_impact_eur"),
-            incidents_for("half").alias("incidents_for_half"),
-            incidents_for("four_fifths").alias("incidents_for_80_pct"),
-            (top_loss / F.max("total")).alias("top_1_pct_share"),
+            (total / 100 * F.pow(10, F.max("shift"))).alias("total_impact_eur"),
+            incidents_for(1, out_of=2).alias("incidents_for_half"),
+            incidents_for(4, out_of=5).alias("incidents_for_80_pct"),
+            (top_loss / total).alias("top_1_pct_share"),
         )
     )
 
 
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _steps_in_whole_units(incidents: DataFrame) -> DataFrame:
+    """Each category's distinct losses in ``units`` of ``10 ** shift`` cents, at least one each."""
+    amounts = materialize(
+        incidents.where(F.col(IMPACT) >= 0.005)
+        .groupBy("risk_category", IMPACT)
+        .agg(F.count("*").alias("incidents"))
+    )
+    shift = F.greatest(F.floor(F.log10(F.max(IMPACT))) - 20, F.lit(0)).alias("shift")
+    # Moving the exponent of the written number, unlike dividing the double, changes no digit.
+    written = F.split(F.col(IMPACT).cast("string"), "E")
+    exponent = F.coalesce(F.get(written, 1).cast("int"), F.lit(0)) - F.col("shift")
+    scaled = F.concat_ws("E", written[0], exponent).cast("decimal(24, 2)")
+    shifts = amounts.groupBy("risk_category").agg(shift)
+    return (
+        join_lookup(amounts, shifts, ["risk_category"], match_nulls=True)
+        .withColumn("units", F.greatest(scaled * 100, F.lit(1)).cast("decimal(24, 0)"))
+        .withColumn("loss", F.col("units") * F.col("incidents"))
+    )
 
 
 def log_normal_fits(incidents: DataFrame) -> DataFrame:
