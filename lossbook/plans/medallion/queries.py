@@ -19,7 +19,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_silver(data_dir: str, warehouse: Warehouse) -> DataFrame:
     silver = layers.silver(_landed(warehouse.spark, data_dir))
-    return warehouse.replace(job.SILVER.unpartitioned(), silver)
+    return warehouse.replace(job.SILVER, silver)
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.schemas import INPUT_SCHEMAS
-from lossbook.sources.scratch import stored_size
-
-# Tables whose rows cost far more to parse than to move.
-TEXT_TABLES = frozenset({"export_files", "incident_reports", "model_replies", "report_batches"})
-
-_MIN_BYTES_PER_CORE = 8 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,8 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan Parquet data with the declared schema of the input table ``name``."""
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    return use_all_cores(rows) if name in TEXT_TABLES else rows
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,9 +23,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several input tables of a data folder."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to split by itself. Larger scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if stored_size(scan) < cores * _MIN_BYTES_PER_CORE else scan

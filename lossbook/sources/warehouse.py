@@ -41,10 +41,6 @@ class Table:
     partition_by: tuple[str, ...] = ()
     rebalance: bool = True
 
-    def unpartitioned(self) -> "Table":
-        """The same table for one-off use: quicker to write, but it cannot be merged into."""
-        return Table(self.name, self.schema)
-
 
 class Warehouse:
     """The tables of one catalog namespace, each in its own folder below ``location``.

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lossbook.schemas import INPUT_SCHEMAS
-from lossbook.session import is_local
 from lossbook.sources.json_files import JSON_OPTIONS
 from lossbook.sources.warehouse import Table, Warehouse
 from lossbook.streaming.keyed_table import KeyedTable
@@ -17,6 +16,12 @@ from lossbook.streaming.keyed_table import KeyedTable
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# State grows with the number of keys, so it is kept on disk and checkpointed as changes.
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": _ROCKS_DB,
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
@@ -63,8 +68,7 @@ class StreamRunner:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.warehouse.path(f"_checkpoints/{name}")
-        spark = self.warehouse.spark
-        with _unless_configured(spark, _state_defaults(spark)):
+        with _unless_configured(self.warehouse.spark, _STATE_DEFAULTS):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -89,17 +93,6 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """State grows with the number of keys, so it is kept on disk and checkpointed as changes."""
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ROCKS_DB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return defaults
-
-
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open, just long enough for a query to copy them."""
