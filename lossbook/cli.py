@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -142,6 +143,20 @@ def _add_model_options(job: argparse.ArgumentParser) -> None:
     model.add_argument("--client", type=pkgutil.resolve_name, metavar="MODULE:FACTORY")
     model.add_argument("--chat", nargs=2, metavar=("URL", "MODEL"), help="a chat-completions host")
     model.add_argument("--key-variable", help="the environment variable that holds its key")
+    model.add_argument(
+        "--request-options",
+        type=json.loads,
+        default={},
+        metavar="JSON",
+        help="further fields of each chat request, such as a bound on the reply's length",
+    )
+    model.add_argument(
+        "--flush-every",
+        type=int,
+        default=CallPolicy.flush_every,
+        metavar="REPLIES",
+        help="how many replies a task stores at a time, and so may lose in a stop",
+    )
     model.add_argument("--tasks", type=int, default=CallPolicy.tasks, help="tasks that call it")
     model.add_argument("--threads", type=int, default=CallPolicy.threads, help="calls per task")
     model.add_argument("--retry-failed", action="store_true", help="repeat earlier failed calls")

@@ -181,9 +181,16 @@ def query(options: Namespace, warehouse: Warehouse) -> Results:
 
 def _client_factory(options: Namespace) -> ClientFactory | None:
     if options.chat:
-        return ChatClient(*options.chat, key_variable=options.key_variable).connect
+        return ChatClient(
+            *options.chat, options.key_variable, request_options=options.request_options
+        ).connect
     return options.client
 
 
 def _call_policy(options: Namespace) -> CallPolicy:
-    return CallPolicy(options.tasks, options.threads, retry_failed=options.retry_failed)
+    return CallPolicy(
+        tasks=options.tasks,
+        threads=options.threads,
+        flush_every=options.flush_every,
+        retry_failed=options.retry_failed,
+    )

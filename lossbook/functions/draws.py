@@ -14,8 +14,3 @@ def uniform(*identity: Column | str) -> Column:
     """A number from 0 up to but not including 1."""
     bits = F.shiftrightunsigned(F.xxhash64(*identity), 64 - _MANTISSA_BITS)
     return bits / float(2**_MANTISSA_BITS)
-
-
-def whole_number(draw: Column, lowest: int, highest: int) -> Column:
-    """Turn a uniform draw into an integer from ``lowest`` to ``highest``, both included."""
-    return (F.floor(draw * (highest - lowest + 1)) + lowest).cast("int")

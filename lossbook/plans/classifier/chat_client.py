@@ -2,7 +2,8 @@
 
 import json
 import os
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
@@ -12,13 +13,15 @@ class ChatClient:
     """Posts each report to ``url``.
 
     The key is read on the executor from the environment variable named ``key_variable``, so it
-    appears in no plan, task or log.
+    appears in no plan, task or log. ``request_options`` go into every request as they are, such as
+    ``{"max_tokens": 500}`` to bound the length and cost of a reply.
     """
 
     url: str
     model: str
     key_variable: str | None = None
     timeout_seconds: float = 60.0
+    request_options: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def provider(self) -> str:
@@ -35,8 +38,8 @@ class ChatClient:
         """Return the model's raw reply to ``text``."""
         turns = {"system": instructions, "user": text}
         messages = [{"role": role, "content": content} for role, content in turns.items()]
-        body = json.dumps({"model": self.model, "messages": messages}).encode()
-        request = Request(self.url, body, {"Content-Type": "application/json"})
+        body = json.dumps({**self.request_options, "model": self.model, "messages": messages})
+        request = Request(self.url, body.encode(), {"Content-Type": "application/json"})
         if self.key_variable:
             request.add_unredirected_header(
                 "Authorization", f"Bearer {os.environ[self.key_variable]}"

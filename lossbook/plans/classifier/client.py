@@ -1,14 +1,21 @@
 """The interface to a language model, and the part of calling it that runs inside a task."""
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import count, islice
 from typing import Any, Protocol
+from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 
 
 class ModelClient(Protocol):
@@ -28,16 +35,17 @@ class CallPolicy:
     """How hard to press the model's host, and how much a stop may cost.
 
     At most ``tasks * threads`` calls are under way at once. A failed call is tried ``attempts``
-    times in all, with pauses that double from ``pause_seconds``. Replies are stored after about
-    every ``instalment_size`` reports. With ``retry_failed``, a report whose call failed in an
-    earlier run is asked about again, as is due after an outage.
+    times in all, with pauses that double from ``pause_seconds``. Each task stores its replies
+    after every ``flush_every`` reports, so a stop repeats at most that many per task. With
+    ``retry_failed``, a report whose call failed in an earlier run is asked about again, as is due
+    after an outage.
     """
 
     tasks: int = 8
     threads: int = 4
     attempts: int = 3
     pause_seconds: float = 1.0
-    instalment_size: int = 100_000
+    flush_every: int = 32
     retry_failed: bool = False
 
 
@@ -47,14 +55,36 @@ def call_model(
     client_factory: ClientFactory,
     instructions: str,
     policy: CallPolicy,
+    log_prefix: str,
     log_schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn one task's batches of reports into batches of log entries."""
+    """Ask about one task's reports, store the replies group by group, and yield how many it asked.
+
+    Spark would publish a task's output only at its end, so each group becomes a file of its own,
+    whose name starts with ``log_prefix``. Reports must come in a fixed order: a retried task then
+    forms the same groups and skips those whose file exists.
+    """
+    file_system, prefix = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", log_prefix), ":/@"))
     ask = partial(_ask, client_factory(), instructions, policy)
+    reports = (report for batch in batches for report in batch.to_pylist())
+    asked = 0
     with ThreadPoolExecutor(policy.threads) as pool:
-        for reports in batches:
-            entries = list(pool.map(ask, reports.to_pylist()))
-            yield pa.RecordBatch.from_pylist(entries, log_schema)
+        for group_no in count():
+            if not (group := list(islice(reports, policy.flush_every))):
+                break
+            path = f"{prefix}-{TaskContext.get().partitionId()}-{group_no}.parquet"
+            if not file_system.get_file_info(path).is_file:
+                entries = pa.Table.from_pylist(list(pool.map(ask, group)), log_schema)
+                _publish(entries, file_system, path)
+                asked += len(group)
+    yield pa.record_batch({"asked": [asked]})
+
+
+def _publish(entries: pa.Table, file_system: FileSystem, path: str) -> None:
+    """Write under a name that readers skip, so that they never meet half a file."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    pq.write_table(entries, draft, filesystem=file_system)
+    file_system.move(draft, path)
 
 
 def _ask(
@@ -72,7 +102,7 @@ def _ask(
         except Exception as error:
             result = {"call_error": f"{type(error).__name__}: {error}"}
     return {
-        "reply_id": report["report_id"],
+        "reply_id": report["reply_id"],
         "report_id": report["report_id"],
         "replied_at": datetime.now(UTC).replace(tzinfo=None),
         "provider": client.provider,

@@ -1,19 +1,18 @@
 """Asking a language model about many reports, once each, with every raw reply kept."""
 
-import math
+import logging
 from functools import partial
+from uuid import uuid4
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lossbook.functions.draws import uniform, whole_number
 from lossbook.operators.dedupe import first_per_key, without_counterpart
 from lossbook.plans.classifier import chat_client, client
 from lossbook.plans.classifier.client import CallPolicy, ClientFactory
-from lossbook.schemas import INPUT_SCHEMAS
-from lossbook.sources.scratch import materialize
+from lossbook.schemas import INPUT_SCHEMAS, TEXT_REPLY
 from lossbook.sources.warehouse import Table, Warehouse
 from lossbook.taxonomy import CATEGORIES, SEVERITIES
 
@@ -21,7 +20,10 @@ from lossbook.taxonomy import CATEGORIES, SEVERITIES
 cloudpickle.register_pickle_by_value(client)
 cloudpickle.register_pickle_by_value(chat_client)
 
-REPLY_LOG = Table("model_reply_log", INPUT_SCHEMAS["model_replies"])
+logger = logging.getLogger(__name__)
+
+REPLY_LOG = Table("model_reply_log", INPUT_SCHEMAS["model_replies"], fixed_format="parquet")
+TEXT_REPLY_LOG = Table("model_reply_log_by_text", TEXT_REPLY, fixed_format="parquet")
 
 DEFAULT_POLICY = CallPolicy()
 
@@ -37,47 +39,37 @@ Answer with a single JSON object and nothing else. It must have these six keys:
 - "rationale": why you chose the category, in one sentence"""
 
 
-def ask_model(
-    reports: DataFrame, client_factory: ClientFactory, policy: CallPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """One log entry per row of ``reports``. Every action on it calls the model, so store it."""
-    call = partial(
-        client.call_model,
-        client_factory=client_factory,
-        instructions=INSTRUCTIONS,
-        policy=policy,
-        log_schema=to_arrow_schema(REPLY_LOG.schema),
-    )
-    texts = reports.select("report_id", "incident_text").repartition(policy.tasks, "report_id")
-    return texts.mapInArrow(call, REPLY_LOG.schema)
-
-
 def log_replies(
     reports: DataFrame,
     client_factory: ClientFactory,
     warehouse: Warehouse,
     policy: CallPolicy = DEFAULT_POLICY,
+    log: Table = REPLY_LOG,
 ) -> DataFrame:
-    """Ask about each report that is not in the reply log yet, and return one entry per report.
+    """Ask about each report that is not in the ``log`` yet, and return one entry per report.
 
-    Replies are stored instalment by instalment, so a stop or a lost executor repeats only calls
-    of the instalment that was under way.
+    One job makes all calls, and its tasks store replies as they go, so a stop or a lost executor
+    repeats at most ``policy.flush_every`` calls per task. Every entry has its own ``reply_id``,
+    above those of earlier runs. Executors write the log through PyArrow's file systems.
     """
-    if not warehouse.has(REPLY_LOG):
-        warehouse.clear(REPLY_LOG)
+    logged = warehouse.refresh(log) if warehouse.has(log) else warehouse.clear(log)
     has_failed = F.col("call_error").isNotNull()
-    logged = warehouse.read(REPLY_LOG)
     done = logged.where(~has_failed) if policy.retry_failed else logged
+    first_id = (logged.agg(F.max("reply_id")).first()[0] or 0) + 1
     pending = without_counterpart(reports.select("report_id", "incident_text"), done, "report_id")
-
-    for instalment in _instalments(pending, policy.instalment_size):
-        warehouse.append(REPLY_LOG, ask_model(instalment, client_factory, policy))
-    return first_per_key(warehouse.read(REPLY_LOG), ["report_id"], [has_failed, "replied_at"])
-
-
-def _instalments(pending: DataFrame, size: int) -> list[DataFrame]:
-    """Store the reports in parts of about ``size``, each of which can be read on its own."""
-    count = math.ceil(pending.count() / size)
-    numbered = pending.withColumn("instalment", whole_number(uniform("report_id"), 1, count))
-    queued = materialize(numbered.hint("rebalance", "instalment"), partition_by=["instalment"])
-    return [queued.where(F.col("instalment") == number) for number in range(1, count + 1)]
+    call = partial(
+        client.call_model,
+        client_factory=client_factory,
+        instructions=INSTRUCTIONS,
+        policy=policy,
+        log_prefix=warehouse.path(f"{log.name}/replies-{uuid4().hex}"),
+        log_schema=to_arrow_schema(log.schema),
+    )
+    tallies = (
+        pending.repartition(policy.tasks, "report_id")
+        .sortWithinPartitions("report_id")
+        .withColumn("reply_id", first_id + F.monotonically_increasing_id())
+        .mapInArrow(call, "asked long")
+    )
+    logger.info("Asked the model about %s reports", tallies.agg(F.sum("asked")).first()[0] or 0)
+    return first_per_key(warehouse.refresh(log), ["report_id"], [has_failed, "reply_id"])

@@ -9,7 +9,7 @@ from lossbook.operators.dedupe import without_counterpart
 from lossbook.operators.lookup import join_lookup
 from lossbook.plans.classifier import records, summary
 from lossbook.plans.classifier.client import CallPolicy, ClientFactory
-from lossbook.plans.classifier.inference import DEFAULT_POLICY, log_replies
+from lossbook.plans.classifier.inference import DEFAULT_POLICY, TEXT_REPLY_LOG, log_replies
 from lossbook.sources.json_files import batch_reports, is_report_batch, write_json
 from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Table, Warehouse
@@ -66,9 +66,9 @@ def _classify_by_model(
     reports: DataFrame, warehouse: Warehouse, client_factory: ClientFactory, policy: CallPolicy
 ) -> DataFrame:
     """Ask under the hash of each text, so that no text is paid for twice, in any file or run."""
-    reports = materialize(reports.withColumn("report_id", F.xxhash64("incident_text")))
+    reports = materialize(reports.withColumn("report_id", F.sha2("incident_text", 256)))
     texts = reports.select("report_id", "incident_text")
-    replies = log_replies(texts, client_factory, warehouse, policy)
+    replies = log_replies(texts, client_factory, warehouse, policy, TEXT_REPLY_LOG)
     answers = records.classify_with_fallback(texts, replies).drop("incident_text")
     return join_lookup(reports, answers, ["report_id"]).drop("report_id")
 

@@ -142,3 +142,9 @@ INPUT_SCHEMAS = {
     "risk_taxonomy": _schema(sub_category=TEXT, risk_category=TEXT),
     "triage_rules": _schema(rule_id=LONG, phrase=TEXT, risk_category=TEXT, severity=TEXT),
 }
+
+# A text that is no report of the incident form is known by its SHA-256.
+TEXT_REPLY = _schema(
+    *[field for field in INPUT_SCHEMAS["model_replies"] if field.name != "report_id"],
+    report_id=TEXT,
+)

@@ -33,13 +33,15 @@ class Table:
 
     A partitioned table needs a declared schema, since it has no files while it is empty.
     ``rebalance`` gathers each partition's rows into evenly sized files before they are written;
-    that is wasted on a table whose writes fill one partition at a time.
+    that is wasted on a table whose writes fill one partition at a time. A table that other writers
+    than Spark add files to has a ``fixed_format``, whatever the warehouse's is.
     """
 
     name: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
     rebalance: bool = True
+    fixed_format: str | None = None
 
 
 class Warehouse:
@@ -96,7 +98,7 @@ class Warehouse:
         """Scan the table, including what was just written straight into its folder."""
         name = self.full_name(table)
         if self.spark.catalog.tableExists(name):
-            if table.partition_by and self.table_format in _FILE_FORMATS:
+            if table.partition_by and self._format(table) in _FILE_FORMATS:
                 self.spark.catalog.recoverPartitions(name)
             self.spark.catalog.refreshTable(name)
         return self.read(table)
@@ -210,12 +212,15 @@ class Warehouse:
             if not (staged / _SETTLED).exists() and (staged / _READY).exists()
         ]
 
+    def _format(self, table: Table) -> str:
+        return table.fixed_format or self.table_format
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         if table.schema:
             rows = rows.selectExpr(*table.schema.names).to(table.schema)
         if table.partition_by and table.rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.format(self.table_format)
+        writer = rows.write.format(self._format(table))
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
     def _leave_the_catalog(self) -> None:
@@ -229,7 +234,7 @@ class Warehouse:
         columns = f"({table.schema.toDDL()})" if table.schema else ""
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.full_name(table)} {columns} USING {self.table_format} {layout}"
+            f"CREATE TABLE {self.full_name(table)} {columns} USING {self._format(table)} {layout}"
             " LOCATION :location",
             {"location": self.path(table.name)},
         )

@@ -2,26 +2,30 @@
 
 import io
 import json
+import os
 import sys
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossbook import taxonomy
-from lossbook.plans.classifier import chat_client, job
+from lossbook.plans.classifier import chat_client, client, job
 from lossbook.plans.classifier.client import CallPolicy
 from lossbook.plans.classifier.inference import INSTRUCTIONS, REPLY_LOG
-from lossbook.plans.classifier.replies import RECORD_FIELDS
-from tests.support import input_frame, reopened, stopping_before, values_of
+from lossbook.plans.classifier.replies import RECORD_FIELDS, call_health
+from tests.support import input_frame, reopened, values_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POLICY = CallPolicy(tasks=2, attempts=2, pause_seconds=0, instalment_size=10)
+POLICY = CallPolicy(tasks=2, attempts=2, pause_seconds=0, flush_every=10)
 
 
 @dataclass
@@ -29,9 +33,12 @@ class ScriptedModel:
     """Answers as the report's text tells it to, and notes every call in a folder."""
 
     call_folder: Path
+    dies_after_calls: int | None = None
     provider: str = "scripted"
 
     def complete(self, instructions: str, text: str) -> str:
+        if self.dies_after_calls and len(os.listdir(self.call_folder)) >= self.dies_after_calls:
+            os._exit(1)
         (self.call_folder / uuid4().hex).write_text(text)
         if text == "always down: fire" or (text == "down once" and self.calls()[text] == 1):
             raise TimeoutError("no answer")
@@ -99,19 +106,35 @@ def test_only_the_failing_reports_fall_back_to_the_rules(spark, warehouse, tmp_p
     assert model.calls() == {"fine": 1, "down once": 2, "always down: fire": 2, "garbled": 1}
 
 
-def test_a_restart_asks_only_about_the_remaining_reports(spark, warehouse, tmp_path):
-    model = ScriptedModel(tmp_path)
-    texts = [f"report {number}" for number in range(30)]
-    reports = reports_of(spark, texts)
-    # The first write creates the empty log and the second stores one instalment.
-    with stopping_before(REPLY_LOG, writes_allowed=2):
-        job.classify_reports(reports, warehouse, client_factory=lambda: model, policy=POLICY)
-    assert 0 < model.calls().total() < len(texts)
+def test_a_task_killed_in_mid_run_repeats_only_a_few_calls(spark, warehouse, tmp_path):
+    texts = [f"report {number}" for number in range(1_000)]
+    reports, policy = reports_of(spark, texts), CallPolicy()
+    with pytest.raises(Exception, match="worker exited"):
+        job.classify_reports(reports, warehouse, None, lambda: ScriptedModel(tmp_path, 900))
 
+    model = ScriptedModel(tmp_path)
     for _ in range(2):
-        run = job.classify_reports(reports, reopened(warehouse), None, lambda: model, POLICY)
+        run = job.classify_reports(reports, reopened(warehouse), None, lambda: model)
         assert values_of(run.records, "mode") == ["live"] * len(texts)
-    assert model.calls() == Counter(texts)
+    assert model.calls().keys() == set(texts)
+    assert model.calls().total() <= len(texts) + policy.tasks * policy.flush_every
+
+
+def test_a_retried_task_skips_the_groups_that_it_has_stored(tmp_path_factory):
+    model, log = ScriptedModel(tmp_path_factory.mktemp("calls")), tmp_path_factory.mktemp("a log")
+    reports = [{"reply_id": n, "report_id": n, "incident_text": str(n)} for n in range(25)]
+    with patch.object(client.TaskContext, "get", lambda: Mock(partitionId=lambda: 0)):
+        for reached, asked in ((20, 20), (25, 5)):
+            (tally,) = client.call_model(
+                [pa.RecordBatch.from_pylist(reports[:reached])],
+                client_factory=lambda: model,
+                instructions="",
+                policy=POLICY,
+                log_prefix=f"file:{log}/run",
+                log_schema=to_arrow_schema(REPLY_LOG.schema),
+            )
+            assert tally.to_pylist() == [{"asked": asked}]
+    assert model.calls().total() == pq.read_table(log).num_rows == 25
 
 
 def test_failed_calls_are_repeated_only_on_request(spark, warehouse, tmp_path):
@@ -120,6 +143,8 @@ def test_failed_calls_are_repeated_only_on_request(spark, warehouse, tmp_path):
         policy = CallPolicy(tasks=1, attempts=1, retry_failed=retry_failed)
         run = job.classify_reports(reports, warehouse, None, lambda: model, policy)
         assert values_of(run.records, "mode") == [mode]
+    health = call_health(warehouse.read(REPLY_LOG)).groupBy().sum("calls", "failed_calls")
+    assert tuple(health.first()) == (2, 1)
 
 
 def test_files_can_be_classified_by_the_model(spark, warehouse, tmp_path):
@@ -128,6 +153,7 @@ def test_files_can_be_classified_by_the_model(spark, warehouse, tmp_path):
     assert values_of(run.records.orderBy("report_no"), "mode") == ["live", "mock", "live"]
     assert values_of(run.summaries, "top_category", "high_critical_count") == [("Unknown", 2)]
     assert ScriptedModel(tmp_path).calls() == {"fine": 1, "garbled": 1}
+    assert not warehouse.has(REPLY_LOG)
 
 
 def test_the_prompt_fixes_the_categories_and_the_reply_keys():
@@ -135,16 +161,19 @@ def test_the_prompt_fixes_the_categories_and_the_reply_keys():
 
 
 def test_the_chat_client_posts_both_turns_with_its_key(monkeypatch):
-    client = chat_client.ChatClient("https://models.invalid/chat", "small", "TEST_MODEL_KEY")
+    chat = chat_client.ChatClient(
+        "https://models.invalid/chat", "small", "TEST_MODEL_KEY", request_options={"max_tokens": 9}
+    )
     with pytest.raises(RuntimeError, match="TEST_MODEL_KEY"):
-        client.connect()
+        chat.connect()
 
     monkeypatch.setenv("TEST_MODEL_KEY", "made-up-key")
     response = io.BytesIO(b'{"choices": [{"message": {"content": "the reply"}}]}')
     with patch.object(chat_client, "urlopen", return_value=response) as urlopen:
-        assert client.connect().complete("the rules", "the report") == "the reply"
+        assert chat.connect().complete("the rules", "the report") == "the reply"
     request = urlopen.call_args.args[0]
     assert request.get_header("Authorization") == "Bearer made-up-key"
+    assert json.loads(request.data)["max_tokens"] == 9
     assert json.loads(request.data)["messages"] == [
         {"role": "system", "content": "the rules"},
         {"role": "user", "content": "the report"},
