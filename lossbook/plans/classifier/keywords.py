@@ -61,8 +61,8 @@ def classify_by_phrases(reports: DataFrame, phrase_rules: DataFrame) -> DataFram
     """Label each report by the literal phrase with the lowest ``rule_id`` that occurs in it.
 
     A phrase can only occur as whole words where its longest word does, so reports meet rules in
-    an equi-join on that word, and only those candidates are searched. The cost hardly depends
-    on the number of rules, which should be a stored table.
+    an equi-join on that word, without their texts, and only those candidates are searched for.
+    The cost hardly depends on the number of rules, which should be a stored table.
     """
     phrase = F.lower("phrase")
     by_length = F.transform(
@@ -71,19 +71,24 @@ def classify_by_phrases(reports: DataFrame, phrase_rules: DataFrame) -> DataFram
     anchored = phrase_rules.where(phrase != "").select(
         F.array_max(by_length)["word"].alias("anchor"), phrase.alias("phrase"), "rule_id"
     )
-    anchors = (
-        drop_copies(reports, "report_id")
-        .select("report_id", _lowered("incident_text").alias("lowered"))
-        .withColumn("anchor", F.explode(_anchors(F.col("lowered"))))
+    lowered = reports.select("report_id", _lowered("incident_text").alias("text"))
+    texts = drop_copies(lowered, "report_id")
+    anchors = texts.select("report_id", F.explode(_anchors(F.col("text"))).alias("anchor"))
+    candidates = (
+        join_lookup(anchors, anchored, ["anchor"], "inner")
+        .groupBy("report_id")
+        .agg(F.collect_list(F.struct("rule_id", "phrase")).alias("candidates"))
     )
-    # Lower-cased text cannot contain the \E that would end the quotation early.
-    pattern = F.concat(F.lit(rf"{WORD_START}\Q"), "phrase", F.lit(rf"\E{WORD_END}"))
-    occurs = F.contains("lowered", "phrase") & F.regexp_like("lowered", pattern)
+
+    def occurs(rule: Column) -> Column:
+        # Lower-cased text cannot contain the \E that would end the quotation early.
+        pattern = F.concat(F.lit(rf"{WORD_START}\Q"), rule["phrase"], F.lit(rf"\E{WORD_END}"))
+        return F.contains("text", rule["phrase"]) & F.regexp_like("text", pattern)
+
     winners = (
-        join_lookup(anchors, anchored, ["anchor"])
-        .select("report_id", F.when(occurs, F.col("rule_id")).alias("found"))
-        .groupBy("report_id")
-        .agg(F.min("found").alias("rule_id"), F.count("found").cast("int").alias("matching_rules"))
+        texts.join(candidates, "report_id", "left")
+        .withColumn("found", F.filter(F.coalesce("candidates", F.array()), occurs)["rule_id"])
+        .selectExpr("report_id", "array_min(found) AS rule_id", "size(found) AS matching_rules")
     )
     return join_stored(winners, phrase_rules, ["rule_id"]).select(
         "report_id",

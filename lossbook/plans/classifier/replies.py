@@ -24,6 +24,11 @@ RECORD_FIELDS = (
     "rationale",
 )
 
+_TEXT_FIELDS = (
+    "risk_category string, severity string, recommended_action string,"
+    " key_entities array<string>, rationale string"
+)
+
 # The JSON values by which a model says that it sees no loss.
 _NO_LOSS = ("null", "false", '""', "[]", "{}")
 
@@ -47,6 +52,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .when(F.col(ESTIMATE).isNull(), BAD_IMPACT)
         .otherwise(OK)
     )
+    # A variant holds an integer of over 38 digits as a double, whereas this keeps its text.
+    as_written = F.when(F.col("reply_text").rlike("[0-9]{39}"), F.from_json(span, _TEXT_FIELDS))
     fields = {
         "risk_category": _value_or("risk_category", "string", F.lit(UNKNOWN_LABEL)),
         "severity": _value_or("severity", "string", F.lit(UNKNOWN_LABEL)),
@@ -57,7 +64,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     }
     is_ok = F.col("outcome") == OK
     return (
-        replies.withColumn("_sealed", sealed)
+        replies.withColumns({"_sealed": sealed, "_as_written": as_written})
         .withColumn(ESTIMATE, F.to_json(_value(ESTIMATE, "variant")))
         .withColumn(ESTIMATE, _estimate(F.col(ESTIMATE)))
         .withColumn("outcome", outcome)
@@ -74,7 +81,8 @@ def _value(key: str, data_type: str) -> Column:
 
 
 def _value_or(key: str, data_type: str, if_absent: Column) -> Column:
-    return F.coalesce(_value(key, data_type), F.when(_value(key, "variant").isNull(), if_absent))
+    default = F.when(_value(key, "variant").isNull(), if_absent)
+    return F.coalesce(f"_as_written.{key}", _value(key, data_type), default)
 
 
 def _estimate(as_json: Column) -> Column:
