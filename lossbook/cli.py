@@ -60,9 +60,12 @@ def _add_register_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -
     job = add("register", commands.register)
     job.add_argument("--input", required=True, help="the export's path or table name")
     job.add_argument("--input-format", choices=["csv", "parquet", "table"], default="csv")
-    job.add_argument("--single-line", action="store_true", help="no CSV field holds a line break")
     job.add_argument("--date-formats", nargs="+", default=[ISO_DATE], metavar="FORMAT")
-    job.add_argument("--quarantine", action="store_true", help="also store the dropped rows")
+    job.add_argument(
+        "--quarantine",
+        action="store_true",
+        help="store the dropped rows, and set broken CSV records aside instead of failing",
+    )
     _add_as_of(job)
 
     job = add("merge-files", commands.merge_files)

@@ -22,7 +22,7 @@ from lossbook.plans.register import job as register_job
 from lossbook.plans.register import merge
 from lossbook.plans.register import reports as register_reports
 from lossbook.plans.register.cleaning import clean_register
-from lossbook.sources.csv_files import read_raw_csv
+from lossbook.sources.csv_files import read_export, read_raw_csv
 from lossbook.sources.deliveries import read_delivered_files
 from lossbook.sources.tables import read_parquet, read_table, read_tables
 from lossbook.sources.warehouse import Table, Warehouse
@@ -45,8 +45,11 @@ _SQL_TABLES = (
 
 def register(options: Namespace, warehouse: Warehouse) -> Results:
     """Clean a register export and publish the fact table, its summary and a clean CSV."""
-    if options.input_format == "csv":
-        raw = read_raw_csv(warehouse.spark, options.input, multi_line=not options.single_line)
+    if options.input_format == "csv" and options.quarantine:
+        raw, broken = read_export(warehouse.spark, options.input)
+        warehouse.replace(register_job.BROKEN_RECORDS, broken)
+    elif options.input_format == "csv":
+        raw = read_raw_csv(warehouse.spark, options.input)
     elif options.input_format == "parquet":
         raw = read_parquet(warehouse.spark, options.input, "raw_incidents")
     else:
@@ -65,6 +68,7 @@ def merge_files(options: Namespace, warehouse: Warehouse) -> Results:
     return {
         "Merged": actions.groupBy("merge_action").count(),
         "In quarantine": warehouse.read(merge.EXPORT_QUARANTINE).groupBy("problem").count(),
+        "Not read, to be renamed": files.where("content IS NULL").select("file_name"),
     }
 
 

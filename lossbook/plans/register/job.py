@@ -16,6 +16,7 @@ from lossbook.sources.warehouse import Table, Warehouse
 FACT_INCIDENTS = Table("fact_incidents", schemas.FACT, partition_by=("month",))
 MONTHLY_SUMMARY = Table("gold_monthly_summary")
 RUN_AUDIT = Table("register_run_audit")
+BROKEN_RECORDS = Table("quarantine_broken_records")
 CLEAN_CSV = "clean_incidents_csv"
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.functions.text import MISSING_MARKERS, null_if_missing
-from lossbook.operators.lookup import join_lookup
-from lossbook.operators.ordered import running_total, scan_in_order
+from lossbook.functions.text import MISSING_MARKERS
+from lossbook.operators.lookup import join_lookup, join_stored
 from lossbook.schemas import EXPORT_COLUMNS
+from lossbook.sources import csv_syntax
+from lossbook.sources.csv_records import read_records
 from lossbook.sources.scratch import materialize
 
 _DIALECT = {
@@ -33,35 +34,42 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    *,
-    missing_markers: tuple[str, ...] = MISSING_MARKERS,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, *, missing_markers: tuple[str, ...] = MISSING_MARKERS
 ) -> DataFrame:
-    """Read a register export as text, with ``ingest_seq`` counting its rows in file order.
+    """The rows of :func:`read_export`. An export with a broken record is refused as a whole."""
+    rows, broken = read_export(spark, path, missing_markers=missing_markers)
+    if first := broken.orderBy("ingest_seq").first():
+        raise ValueError(f"{first.problem} in {first.file}, in the record {first.record[:200]!r}")
+    return rows
 
-    All files must have the same header and are taken in order of name. A file that may hold
-    quoted line breaks is read by one task; pass ``multi_line=False`` to let large files split.
-    Where a file's lines end in CRLF, Spark reads a quoted CRLF as a line feed. The text is parsed
-    once and stored by column, because cleaning reads it several times.
+
+def read_export(
+    spark: SparkSession, path: str, *, missing_markers: tuple[str, ...] = MISSING_MARKERS
+) -> tuple[DataFrame, DataFrame]:
+    """The sound rows of a register export as text, and its broken records with their ``problem``.
+
+    Many tasks share a large file. Each file has its own header, with the columns in any order.
+    ``ingest_seq`` is the line on which a record starts, counted through the files in order of
+    name. The text is parsed once and stored by column, because cleaning reads it several times.
     """
-    files = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    absent = [name for name in EXPORT_COLUMNS if name not in files.columns]
-    if absent:
-        raise ValueError(f"The export at {path} lacks the columns {', '.join(absent)}")
-    split = ["_file", "_offset"]
-    rows = materialize(
-        files.select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_row"),
-            *[null_if_missing(F.col(name), missing_markers).alias(name) for name in EXPORT_COLUMNS],
-        )
+    records = read_records(spark, path).withColumnRenamed("line_no", "ingest_seq")
+    header_lines = records.groupBy("file").agg(F.min("ingest_seq").alias("ingest_seq"))
+    layouts = materialize(
+        join_lookup(records, header_lines, ["file", "ingest_seq"], "semi")
+        .withColumn("names", csv_syntax.header_names(F.col("record")))
+        .withColumns(csv_syntax.header_layout(F.col("names")))
+        .selectExpr("file", "ingest_seq AS header_seq", "places", "width")
+    )
+    if lacking := layouts.where(F.array_contains("places", 0)).first():
+        absent = [name for name, at in zip(EXPORT_COLUMNS, lacking.places, strict=True) if not at]
+        raise ValueError(f"{lacking.file} lacks the columns {', '.join(absent)}")
+
+    body = join_stored(records, layouts, ["file"], "inner").where("ingest_seq > header_seq")
+    if_broken = F.when(F.col("problem").isNotNull(), F.col("record")).alias("record")
+    parsed = materialize(
+        csv_syntax.export_values(body, ["file", "ingest_seq", if_broken], missing_markers)
     )
-    splits = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    shifts = scan_in_order(splits, [], split, last_seq=running_total(F.col("size"))).select(
-        *split, (F.col("last_seq") - F.col("last_row")).alias("_shift")
+    return (
+        parsed.where("problem IS NULL").select("ingest_seq", *EXPORT_COLUMNS),
+        parsed.where("problem IS NOT NULL").drop(*EXPORT_COLUMNS),
     )
-    ingest_seq = (F.col("_row") + F.col("_shift")).alias("ingest_seq")
-    return join_lookup(rows, shifts, split).select(ingest_seq, *EXPORT_COLUMNS)

@@ -1,54 +1,50 @@
-"""Small files that desks send in, held as one row per file, and the CSV records inside them.
+"""Small files that desks send in, held as one row per file, and the CSV records inside them."""
 
-Each file has a header of its own and may be cut off anywhere, which Spark's CSV reader can
-neither follow nor report. The records are therefore split out with column expressions.
-"""
-
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import start_of_epoch
-from lossbook.functions.text import null_if_missing, or_empty
-from lossbook.schemas import EXPORT_COLUMNS
+from lossbook.operators.lookup import join_stored
+from lossbook.operators.ordered import row_number, scan_in_order
+from lossbook.sources import csv_syntax
+from lossbook.sources.filesystem import SharedPath
+from lossbook.sources.scratch import materialize
 
-UNCLOSED_QUOTE = "unclosed_quote"
-EXTRA_FIELDS = "extra_fields"
+# Spark's readers pass over names that start like this.
+_HIDDEN = r"\A[_.]"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# What Hadoop's writers leave beside their output.
+_BOOKKEEPING = r"\A(_SUCCESS|\..*\.crc)\z"
 
 
 def read_delivered_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """One row per file of a folder, empty ones included, numbered in order of name.
 
     The other columns are ``file_name``, ``delivered_at`` (its last change, in UTC) and ``content``.
+    Spark cannot open a file whose name starts with ``_`` or ``.``; its content is null, so that
+    jobs can list it as not read.
     """
-    files = spark.read.text(folder, wholetext=True)
-    uris = sorted(files.inputFiles())
-    names = [unquote(uri.rpartition("/")[2]) for uri in uris]
-    listing = pa.table(
-        {
-            "uri": pa.array(uris, pa.string()),
-            id_column: pa.array(range(1, len(uris) + 1), pa.int64()),
-            "file_name": pa.array(names, pa.string()),
-        }
+    names = SharedPath(spark, folder).listing().select(_name(F.col("path")))
+    listed = names.where(~F.col("file_name").rlike(_BOOKKEEPING))
+    numbered = materialize(scan_in_order(listed, [], ["file_name"], **{id_column: row_number()}))
+
+    changed_micros = F.unix_micros("modificationTime")
+    contents = (
+        spark.read.format("binaryFile")
+        .load(folder)
+        .select(
+            _name(F.col("path")),
+            F.timestamp_add("MICROSECOND", changed_micros, start_of_epoch()).alias("delivered_at"),
+            F.col("content").cast("string"),
+        )
     )
-    changed_micros = F.unix_micros("_metadata.file_modification_time")
-    contents = files.select(
-        F.input_file_name().alias("uri"),
-        F.timestamp_add("MICROSECOND", changed_micros, start_of_epoch()).alias("delivered_at"),
-        F.col("value").alias("content"),
+    unread = numbered.join(contents.select("file_name"), "file_name", "anti").withColumn(
+        "content", F.when(~F.col("file_name").rlike(_HIDDEN), "")
     )
     return (
-        spark.createDataFrame(listing)
-        .join(contents, "uri", "left")
-        .withColumn("content", or_empty(F.col("content")))
-        .drop("uri")
+        join_stored(contents, numbered, ["file_name"], "inner")
+        .unionByName(unread, allowMissingColumns=True)
+        .select(id_column, "file_name", "delivered_at", "content")
     )
 
 
@@ -59,44 +55,19 @@ def export_records(files: DataFrame) -> DataFrame:
     with a ``problem`` (cut off inside quotes, or longer than the header) has no values.
     """
     about_file = [name for name in files.columns if name != "content"]
-    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    places = F.array(*[F.array_position("header", name).cast("int") for name in EXPORT_COLUMNS])
     records = (
-        files.select(*about_file, lines.alias("lines"))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
-        .withColumns({"places": places, "width": F.size("header")})
+        files.select(*about_file, csv_syntax.split_records(F.col("content")).alias("records"))
+        .withColumn("names", csv_syntax.header_names(F.get("records", 0)))
+        .withColumns(csv_syntax.header_layout(F.col("names")))
         .select(
             *about_file,
             "places",
             "width",
-            F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "line"),
+            F.posexplode(F.slice("records", 2, F.size("records"))).alias("index", "record"),
         )
-        .withColumn("fields", _fields(F.col("line")))
     )
-
-    is_cut_off = F.element_at("fields", -1).rlike(rf'\A"{_INSIDE_QUOTES}\z')
-    problem = F.when(is_cut_off, UNCLOSED_QUOTE).when(
-        F.size("fields") > F.col("width"), EXTRA_FIELDS
-    )
-    in_export_order = F.transform("places", lambda place: _unquote(F.get("fields", place - 1)))
-    values = F.transform(in_export_order, lambda value: null_if_missing(value))
-    return (
-        records.withColumn("problem", problem)
-        .withColumn("values", F.when(F.col("problem").isNull(), values))
-        .select(
-            *about_file,
-            (F.col("index") + 1).alias("record_no"),
-            "problem",
-            *[F.get("values", place).alias(name) for place, name in enumerate(EXPORT_COLUMNS)],
-        )
-    )
-
-
-def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return csv_syntax.export_values(records, [*about_file, (F.col("index") + 1).alias("record_no")])
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+def _name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1).alias("file_name")

@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -36,6 +36,16 @@ class SharedPath:
         names = sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return [self / name for name in names]
 
+    def listing(self) -> DataFrame:
+        """The ``path`` of every entry, hidden and empty ones too. No name leaves the JVM."""
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)
+        rows = self._spark._jsparkSession.createDataset(
+            jvm.java.util.Arrays.asList(texts), jvm.org.apache.spark.sql.Encoders.STRING()
+        )
+        return DataFrame(rows.toDF(), self._spark).toDF("path")
+
     def move_to(self, target: "SharedPath") -> None:
         """Give this file or folder a path that is not taken yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -58,11 +58,12 @@ def test_layers_loads_and_updates(spark, lossbook, namespace, awkward_dir, empty
 
 def test_classifying_a_folder_lists_rejected_files(spark, lossbook, namespace, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, content in {"good.json": '["A fire."]', "cut.json": '["A', "empty.json": ""}.items():
+    files = {"good.json": '["A fire."]', "cut.json": '["A', "empty.json": "", "_desk.json": "[]"}
+    for name, content in files.items():
         (tmp_path / "in" / name).write_text(content)
     assert "Damage to Physical Assets" in lossbook("classify-files", "--input", tmp_path / "in")
     rejected = spark.table(f"{namespace}.rejected_report_files")
-    assert sorted(values_of(rejected, "file_name")) == ["cut.json", "empty.json"]
+    assert sorted(values_of(rejected, "file_name")) == ["_desk.json", "cut.json", "empty.json"]
     with pytest.raises(SystemExit, match="--mode live"):
         lossbook("classify-files", "--input", tmp_path / "in", "--mode", "live")
 

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 
 from lossbook.plans.inputs import fact_rows
 from lossbook.schemas import EXPORT_COLUMNS, FACT
-from lossbook.sources.csv_files import read_csv, read_raw_csv, write_csv
+from lossbook.sources.csv_files import read_csv, read_export, read_raw_csv, write_csv
 from lossbook.sources.deliveries import export_records, read_delivered_files
 from lossbook.sources.json_files import batch_reports, write_json
 from tests.support import assert_same_rows, frame, input_frame, rows_of, settings, values_of
@@ -36,19 +37,49 @@ def test_an_export_keeps_quotes_padding_and_line_breaks(spark, tmp_path):
     assert values_of(raw, "description") == [*texts[:-2], None, None]
 
 
-def test_an_export_with_crlf_line_ends_has_line_feeds_in_its_texts(spark, tmp_path):
-    record = {"description": "two\r\nlines", "control_failure": "True"}
-    write_export(tmp_path / "export.csv", [record], line_end="\r\n")
-    assert values_of(read_raw_csv(spark, str(tmp_path)), *record) == [("two\nlines", "True")]
+def test_both_line_ends_end_a_record_but_stay_as_they_are_inside_quotes(spark, tmp_path):
+    records = [
+        ',,,,,,,"two\r\nlines",,,,,,True\r\n',
+        ',,,,,,,a 5" disk,,,,,,True\n\r\n',
+        ',,,,,,,"\n\n",,,,,,"True"\r\n',
+    ]
+    content = f"\N{BYTE ORDER MARK}\n{','.join(EXPORT_COLUMNS)}\r\n{''.join(records)}"
+    (tmp_path / "export.csv").write_bytes(content.encode())
+    raw = read_raw_csv(spark, str(tmp_path)).orderBy("ingest_seq")
+    assert values_of(raw, "ingest_seq", "description", "control_failure") == [
+        (3, "two\r\nlines", "True"),
+        (5, 'a 5" disk', "True"),
+        (7, "\n\n", "True"),
+    ]
 
 
-def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
-    for name, numbers in {"a.csv": range(1, 101), "b.csv": range(101, 2001)}.items():
-        write_export(tmp_path / name, [{"incident_id": number} for number in numbers])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        raw = read_raw_csv(spark, str(tmp_path), multi_line=False)
-    numbered = sorted(values_of(raw, "ingest_seq", "incident_id"))
-    assert numbered == [(number, str(number)) for number in range(1, 2001)]
+@pytest.mark.usefixtures("either_join")
+def test_many_tasks_read_one_file_wherever_its_quotes_fall(spark, tmp_path):
+    rng = random.Random(0)
+    pieces = ["\n", "\r\n", '"', '""', ",", '","', "word", "\nA,B,C\n"]
+    texts = ["x" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(2_000)]
+    texts[700] = "longer than a split\n" * 500
+    write_export(tmp_path / "a.csv", [{"description": text} for text in texts[:100]])
+    text_first = sorted(EXPORT_COLUMNS, key=lambda name: name != "description")
+    write_export(tmp_path / "b.csv", [{"description": t} for t in texts[100:]], text_first, "\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
+        raw = read_raw_csv(spark, str(tmp_path))
+    assert values_of(raw.orderBy("ingest_seq"), "description") == texts
+
+
+def test_broken_records_are_set_aside_or_else_refuse_the_export(spark, tmp_path):
+    lines = [",".join(EXPORT_COLUMNS), "A", "B,,,,,,,x,y,High,,,,,True", 'C,"cut', "off", "D"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    write_export(tmp_path / "b.csv", [{"incident_id": "E"}])
+    rows, broken = read_export(spark, str(tmp_path))
+    assert sorted(values_of(rows, "ingest_seq", "incident_id")) == [(2, "A"), (8, "E")]
+    assert sorted(values_of(broken, "ingest_seq", "problem", "record")) == [
+        (3, "extra_fields", lines[2]),
+        (4, "unclosed_quote", lines[3]),
+    ]
+    with pytest.raises(ValueError, match="extra_fields in .*a.csv"):
+        read_raw_csv(spark, str(tmp_path))
 
 
 def test_an_export_without_a_column_is_refused(spark, tmp_path):
@@ -57,7 +88,9 @@ def test_an_export_without_a_column_is_refused(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path))
 
 
-def test_a_folder_gives_one_row_per_file_even_an_empty_one(spark, tmp_path):
+def test_a_folder_gives_one_row_per_file_even_an_empty_or_hidden_one(spark, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "_desk.csv").write_text("unseen")
     (tmp_path / "a empty.csv").touch()
     sent = tmp_path / "b 100% é.csv"
     sent.write_bytes("é\r\n".encode())
@@ -65,8 +98,9 @@ def test_a_folder_gives_one_row_per_file_even_an_empty_one(spark, tmp_path):
     os.utime(sent, (moment.timestamp(),) * 2)
     files = read_delivered_files(spark, str(tmp_path), "file_id").orderBy("file_id")
     assert values_of(files, "file_id", "file_name", "content", "delivered_at") == [
-        (1, "a empty.csv", "", None),
-        (2, sent.name, "é\r\n", moment.replace(tzinfo=None)),
+        (1, "_desk.csv", None, None),
+        (2, "a empty.csv", "", None),
+        (3, sent.name, "é\r\n", moment.replace(tzinfo=None)),
     ]
 
 
