@@ -93,7 +93,7 @@ def _add_layer_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -> N
     job.add_argument("--load-id", required=True, help="a name that no other load has")
 
     job = add("apply-updates", commands.apply_updates)
-    job.add_argument("--input", required=True, help="the whole change feed as Parquet")
+    job.add_argument("--input", required=True, help="any part of the change feed as Parquet")
     job.add_argument("--landed", help="landed incidents from which to load the table first")
 
 

@@ -122,7 +122,7 @@ def apply_updates(options: Namespace, warehouse: Warehouse) -> Results:
         lifecycle_job.load_incidents(landed, warehouse)
     updates = read_parquet(warehouse.spark, options.input, "incident_updates")
     incidents = lifecycle_job.apply_updates(updates, warehouse)
-    lifecycle_job.publish_status_history(updates, warehouse)
+    lifecycle_job.publish_status_history(warehouse.read(lifecycle_job.UPDATE_LOG), warehouse)
     return {
         "Incidents by status": incidents.groupBy("status").count(),
         "In quarantine": warehouse.read(lifecycle_job.UPDATE_QUARANTINE).groupBy("reason").count(),

@@ -10,6 +10,9 @@ from lossbook.operators.lookup import join_lookup
 # Bands per factor of e, which makes a band about 0.4% wide.
 _BANDS_PER_LOG_UNIT = 256
 
+# A sketch is exact up to this many values, and never holds more than three times as many.
+_SKETCH_SIZE = 16_000
+
 
 def exact_medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """The ``median`` of each group that has a value; of an even count, the mean of the middle two.
@@ -68,6 +71,19 @@ def approximate_medians(
     return rows.groupBy(*keys).agg(F.percentile_approx(column, 0.5, accuracy).alias("median"))
 
 
+def median_sketches(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """A ``sketch`` of each group that has a value, which can be stored and merged with others."""
+    sketch = F.kll_sketch_agg_double(column, _SKETCH_SIZE).alias("sketch")
+    return rows.where(F.col(column).isNotNull()).groupBy(*keys).agg(sketch)
+
+
+def sketched_medians(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``median`` over all its sketches: a value about n/5000 places off at most."""
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    median = F.kll_sketch_get_quantile_double(merged, F.lit(0.5))
+    return sketches.groupBy(*keys).agg(median.alias("median"))
+
+
 def fill_with_medians(
     rows: DataFrame, column: str, medians: DataFrame, *, match_nulls: bool
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossbook import schemas
 from lossbook.functions.dates import month_of
 from lossbook.functions.parsing import parse_date
-from lossbook.operators.dedupe import drop_copies
+from lossbook.operators.dedupe import without_counterpart
 from lossbook.operators.lookup import join_lookup
 from lossbook.plans.lifecycle import changes
 from lossbook.plans.medallion.layers import first_landings
@@ -15,12 +15,13 @@ from lossbook.sources.warehouse import Table, Warehouse
 
 CURRENT_INCIDENTS = Table("current_incidents", schemas.CURRENT_INCIDENT, partition_by=("month",))
 REMOVED_INCIDENTS = Table("removed_incidents", schemas.REMOVED_INCIDENT)
-UPDATE_QUARANTINE = Table("quarantine_updates")
+UPDATE_LOG = Table("applied_updates", schemas.INPUT_SCHEMAS["incident_updates"])
+UPDATE_QUARANTINE = Table("quarantine_updates", schemas.QUARANTINED_UPDATE)
 STATUS_HISTORY = Table("incident_status_history")
 
 
 def load_incidents(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the incident table with the first delivery of each id, as it landed."""
+    """Replace the incident table with the first delivery of each id, and forget all updates."""
     incidents = first_landings(landed.where("incident_id IS NOT NULL")).withColumns(
         {
             "amendments": F.lit(0),
@@ -28,19 +29,24 @@ def load_incidents(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
             "month": month_of(parse_date(F.col("date_occurred"))),
         }
     )
-    warehouse.clear(REMOVED_INCIDENTS)
+    for table in (UPDATE_LOG, UPDATE_QUARANTINE, REMOVED_INCIDENTS):
+        warehouse.clear(table)
     return warehouse.replace(CURRENT_INCIDENTS, incidents)
 
 
 def apply_updates(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Amend and delete stored incidents as the whole feed so far says, and return the table.
+    """Amend and delete stored incidents as the updates say, and return the table.
 
-    Updates of unknown incidents or of unknown type are quarantined. The feed is folded into one
-    row per incident before it meets the table, so applying it twice equals applying it once.
+    The feed may come in parts, in any order and repeatedly. Updates are kept in a log, and each
+    incident that has a new one is folded again from all of its own. Updates of unknown incidents
+    or of unknown type are quarantined.
     """
-    updates = materialize(drop_copies(updates, "update_id"))
+    logged = warehouse.read(UPDATE_LOG)
+    new = materialize(without_counterpart(updates, logged, "update_id"))
+    touched = new.select("incident_id").distinct()
+    history = join_lookup(logged, touched, ["incident_id"], "semi").unionByName(new)
     amended_at = F.when(changes.is_amendment(), F.col("changed_at"))
-    effects = updates.groupBy("incident_id").agg(
+    effects = history.groupBy("incident_id").agg(
         F.struct(
             *changes.net_effect(),
             F.count(amended_at).alias("amendments"),
@@ -56,15 +62,16 @@ def apply_updates(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.insert_missing(REMOVED_INCIDENTS, deletes, ["incident_id"])
     removed = warehouse.read(REMOVED_INCIDENTS)
     unknown_ids = matched.where(~is_stored).join(removed, "incident_id", "anti")
-    warehouse.replace(UPDATE_QUARANTINE, _unusable_updates(updates, unknown_ids))
+    warehouse.insert_missing(UPDATE_QUARANTINE, _unusable_updates(new, unknown_ids), ["update_id"])
 
     tracked = (*changes.AMENDABLE_COLUMNS, "amendments", "last_changed_at")
     new_values = {name: F.coalesce(f"effect.{name}", name).alias(name) for name in tracked}
     is_changed = F.struct(*new_values.values()) != F.struct(*tracked)
     amended = matched.where(is_stored & ~F.col("effect.is_removed") & is_changed)
-    return warehouse.merge(
-        CURRENT_INCIDENTS, "incident_id", amended.withColumns(new_values), deletes
-    )
+    warehouse.merge(CURRENT_INCIDENTS, "incident_id", amended.withColumns(new_values), deletes)
+    # Updates are logged last, so that a stopped run takes them up again.
+    warehouse.append(UPDATE_LOG, new)
+    return warehouse.read(CURRENT_INCIDENTS)
 
 
 def publish_status_history(updates: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,11 +10,14 @@ from lossbook.operators.figures import row_counts
 from lossbook.plans.medallion import layers
 from lossbook.schemas import IMPACT
 from lossbook.sources.scratch import materialize
+from lossbook.sources.summaries import refresh_summary
 from lossbook.sources.warehouse import Table, Warehouse
 
 BRONZE = Table("bronze_incidents", schemas.BRONZE, partition_by=("load_id",), rebalance=False)
 # Filled losses move with every load, so they are kept apart from the stated ones, which do not.
 SILVER = Table("silver_incidents", schemas.SILVER, partition_by=("impact_stated", "month"))
+LOSS_SKETCHES = Table("bronze_loss_sketches", schemas.LOSS_SKETCH, ("load_id",), rebalance=False)
+GOLD_PARTS = Table("gold_parts")
 GOLD_MONTHLY = Table("gold_monthly_risk_summary")
 GOLD_BUSINESS_UNITS = Table("gold_business_unit_summary")
 TOP_OUTLIERS = Table("top_impact_outliers")
@@ -55,47 +58,63 @@ def build_layers(landed: DataFrame, warehouse: Warehouse) -> None:
 
 def build_bronze(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace bronze with the rows exactly as they landed."""
-    return warehouse.replace(BRONZE, landed.withColumn("load_id", F.lit(FIRST_LOAD)))
+    return warehouse.replace(BRONZE, _of_load(landed, FIRST_LOAD))
 
 
 def build_silver(warehouse: Warehouse) -> DataFrame:
-    """Replace silver from stored bronze."""
-    return warehouse.replace(SILVER, layers.silver(warehouse.read(BRONZE)))
+    """Replace silver from freshly built bronze, and keep the sketches that later loads add to."""
+    bronze = warehouse.read(BRONZE)
+    sketches = warehouse.replace(LOSS_SKETCHES, _of_load(layers.loss_sketches(bronze), FIRST_LOAD))
+    return warehouse.replace(SILVER, layers.fill_losses(layers.unfilled_silver(bronze), sketches))
 
 
 def build_gold(warehouse: Warehouse) -> None:
-    """Replace both gold tables from stored silver."""
-    silver = warehouse.read(SILVER)
-    warehouse.replace(GOLD_MONTHLY, layers.monthly_risk_summary(silver))
-    warehouse.replace(GOLD_BUSINESS_UNITS, layers.business_unit_summary(silver))
+    """Replace both gold tables, reading only the partitions of silver that have changed."""
+    parts = refresh_summary(warehouse, GOLD_PARTS, SILVER, layers.gold_parts)
+    warehouse.replace(GOLD_MONTHLY, layers.monthly_risk_summary(parts))
+    warehouse.replace(GOLD_BUSINESS_UNITS, layers.business_unit_summary(parts))
 
 
 def add_load(landed: DataFrame, load_id: str, warehouse: Warehouse) -> bool:
     """Bring the layers up to date with a further load, and say whether there was work to do.
 
-    The layers end up as a full build over all loads would leave them. Every step can be repeated,
-    and the load is recorded as done only after the last, so a stopped load is simply run again.
+    The layers end up as a full build over all loads would leave them, though earlier loads are not
+    read again. Every step can be repeated, and the load is recorded as done only after the last,
+    so a stopped load is simply run again.
     """
     if not load_id:
         raise ValueError("A load needs an id")
     is_this_load = F.col("load_id") == load_id
     if not warehouse.read(LOADS).where(is_this_load).isEmpty():
         return False
-    bronze = warehouse.replace_partitions(BRONZE, landed.withColumn("load_id", F.lit(load_id)))
-    changes = _silver_changes(warehouse.read_for_update(SILVER), bronze.where(is_this_load), bronze)
+    load = warehouse.replace_partitions(BRONZE, _of_load(landed, load_id)).where(is_this_load)
+    sketches = warehouse.replace_partitions(
+        LOSS_SKETCHES, _of_load(layers.loss_sketches(load), load_id)
+    )
+    changes = _silver_changes(warehouse.read_for_update(SILVER), load, sketches)
     warehouse.merge(SILVER, "incident_id", materialize(changes))
     build_gold(warehouse)
     warehouse.append(LOADS, _load_entry(warehouse, load_id))
     return True
 
 
-def _silver_changes(silver: DataFrame, load: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The load's new incidents, its earlier deliveries of known ones, and all filled rows anew."""
+def _silver_changes(silver: DataFrame, load: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The load's new incidents, its earlier deliveries of known ones, and the fills that move."""
     held = silver.selectExpr("incident_id AS held_id", "landing_seq AS held_seq")
     is_outranked = F.equal_null("incident_id", "held_id") & F.expr("held_seq <= landing_seq")
     winners = layers.unfilled_silver(load).join(held, is_outranked, "anti")
-    to_refill = silver.where(~F.col("impact_stated")).withColumn(IMPACT, F.lit(None))
-    return layers.fill_losses(layers.first_landings(winners.unionByName(to_refill)), bronze)
+    to_refill = (
+        silver.where(~F.col("impact_stated"))
+        .withColumn("stored", F.struct(IMPACT))
+        .withColumn(IMPACT, F.lit(None))
+    )
+    candidates = layers.first_landings(winners.unionByName(to_refill, allowMissingColumns=True))
+    filled = layers.fill_losses(candidates, sketches)
+    return filled.where(~F.equal_null("stored", F.struct(IMPACT))).drop("stored")
+
+
+def _of_load(rows: DataFrame, load_id: str) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(load_id))
 
 
 def _load_entry(warehouse: Warehouse, load_id: str) -> DataFrame:

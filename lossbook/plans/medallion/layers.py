@@ -8,13 +8,15 @@ from lossbook.functions.incidents import is_urgent, severity_score
 from lossbook.functions.parsing import parse_date
 from lossbook.functions.text import normalize_code
 from lossbook.operators.dedupe import first_per_key
-from lossbook.operators.medians import approximate_medians, fill_with_medians
+from lossbook.operators.medians import fill_with_medians, median_sketches, sketched_medians
 from lossbook.operators.outliers import flag_outliers
 from lossbook.schemas import IMPACT, SILVER
 
 # Unlike the register, silver errs on the safe side and scores an unknown severity as Critical.
 UNKNOWN_SEVERITY_SCORE = 4
 
+_PEERS = ("risk_category", "severity")
+
 
 def first_landings(landed: DataFrame) -> DataFrame:
     """The delivery with the lowest ``landing_seq`` of each id; all null ids count as one."""
@@ -44,32 +46,47 @@ def unfilled_silver(landed: DataFrame) -> DataFrame:
     return stated.selectExpr(*SILVER.names)
 
 
-def fill_losses(incidents: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Fill missing losses with the approximate median of their category and severity in bronze."""
-    medians = approximate_medians(bronze, IMPACT, ["risk_category", "severity"])
+def loss_sketches(landed: DataFrame) -> DataFrame:
+    """What filling needs to know of some deliveries: a sketch of each peer group's losses."""
+    return median_sketches(landed, IMPACT, _PEERS)
+
+
+def fill_losses(incidents: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Fill missing losses with the approximate median of their category and severity."""
+    medians = sketched_medians(sketches, _PEERS)
     return fill_with_medians(incidents, IMPACT, medians, match_nulls=False)
 
 
 def silver(bronze: DataFrame) -> DataFrame:
     """One standardized row per incident, with missing losses filled."""
-    return fill_losses(unfilled_silver(bronze), bronze)
+    return fill_losses(unfilled_silver(bronze), loss_sketches(bronze))
+
+
+def gold_parts(incidents: DataFrame) -> DataFrame:
+    """The counts and sums from which both gold tables add up, kept apart by silver partition."""
+    return incidents.groupBy("impact_stated", "month", "risk_category", "business_unit").agg(
+        F.count("*").alias("incidents"),
+        F.sum(IMPACT).alias("impact"),
+        F.sum("severity_score").alias("severity_points"),
+        F.count_if(is_urgent()).alias("urgent"),
+    )
 
 
-def monthly_risk_summary(incidents: DataFrame) -> DataFrame:
-    """Incidents, loss and mean severity score by month and risk category."""
-    return incidents.groupBy("month", "risk_category").agg(
-        F.count("*").alias("incident_count"),
-        F.round(F.sum(IMPACT), 2).alias("total_impact_eur"),
-        F.round(F.avg("severity_score"), 2).alias("avg_severity_score"),
+def monthly_risk_summary(parts: DataFrame) -> DataFrame:
+    """Incidents, loss and mean severity score by month and category, from :func:`gold_parts`."""
+    return parts.groupBy("month", "risk_category").agg(
+        F.sum("incidents").alias("incident_count"),
+        F.round(F.sum("impact"), 2).alias("total_impact_eur"),
+        F.round(F.sum("severity_points") / F.sum("incidents"), 2).alias("avg_severity_score"),
     )
 
 
-def business_unit_summary(incidents: DataFrame) -> DataFrame:
-    """Incidents, loss and the percentage rated High or Critical per business unit."""
-    return incidents.groupBy("business_unit").agg(
-        F.count("*").alias("incident_count"),
-        F.round(F.sum(IMPACT), 2).alias("total_impact_eur"),
-        F.round(100 * F.count_if(is_urgent()) / F.count("*"), 1).alias("pct_high_or_critical"),
+def business_unit_summary(parts: DataFrame) -> DataFrame:
+    """Incidents, loss and percentage rated High or Critical by unit, from :func:`gold_parts`."""
+    return parts.groupBy("business_unit").agg(
+        F.sum("incidents").alias("incident_count"),
+        F.round(F.sum("impact"), 2).alias("total_impact_eur"),
+        F.round(100 * F.sum("urgent") / F.sum("incidents"), 1).alias("pct_high_or_critical"),
     )
 
 

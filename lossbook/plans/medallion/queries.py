@@ -17,9 +17,9 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_incidents")
 
 
-def _stored_silver(data_dir: str, warehouse: Warehouse) -> DataFrame:
+def _parts_of_stored_silver(data_dir: str, warehouse: Warehouse) -> DataFrame:
     silver = layers.silver(_landed(warehouse.spark, data_dir))
-    return warehouse.replace(job.SILVER, silver)
+    return layers.gold_parts(warehouse.replace(job.SILVER, silver))
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,14 @@ def medallion_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_monthly_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table of incidents, loss and mean severity by month and category."""
     warehouse = Warehouse.temporary(spark)
-    summary = layers.monthly_risk_summary(_stored_silver(data_dir, warehouse))
+    summary = layers.monthly_risk_summary(_parts_of_stored_silver(data_dir, warehouse))
     return warehouse.replace(job.GOLD_MONTHLY, summary).orderBy("month", "risk_category")
 
 
 def gold_business_unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table of incidents, loss and urgent share per business unit."""
     warehouse = Warehouse.temporary(spark)
-    summary = layers.business_unit_summary(_stored_silver(data_dir, warehouse))
+    summary = layers.business_unit_summary(_parts_of_stored_silver(data_dir, warehouse))
     stored = warehouse.replace(job.GOLD_BUSINESS_UNITS, summary)
     return stored.orderBy(F.desc("total_impact_eur"), "business_unit")
 

@@ -11,6 +11,7 @@ from lossbook.functions.parsing import ISO_DATE
 from lossbook.plans.register import reports
 from lossbook.plans.register.cleaning import clean_register
 from lossbook.sources.csv_files import write_csv
+from lossbook.sources.summaries import refresh_summary
 from lossbook.sources.warehouse import Table, Warehouse
 
 FACT_INCIDENTS = Table("fact_incidents", schemas.FACT, partition_by=("month",))
@@ -52,6 +53,5 @@ def run_register(
 
 
 def publish_monthly_summary(warehouse: Warehouse) -> DataFrame:
-    """Bring the monthly summary in line with the stored fact table."""
-    summary = reports.monthly_summary(warehouse.read(FACT_INCIDENTS))
-    return warehouse.replace(MONTHLY_SUMMARY, summary)
+    """Bring the monthly summary in line with the months of the fact table that have changed."""
+    return refresh_summary(warehouse, MONTHLY_SUMMARY, FACT_INCIDENTS, reports.monthly_summary)

@@ -46,13 +46,13 @@ def merge_export_files(
     latest_first = [F.desc("delivered_at"), F.desc("file_id"), F.desc("record_no")]
     usable = records.where(F.col("problem").isNull())
     changes = materialize(clean_register(usable, as_of, keep_order=latest_first))
-    known = warehouse.read_for_update(FACT_INCIDENTS).selectExpr(
-        "incident_id", "'replaced' AS merge_action"
-    )
-    actions = materialize(changes.select("incident_id").join(known, "incident_id", "left"))
-    warehouse.merge(FACT_INCIDENTS, "incident_id", changes)
+    replaced = warehouse.merge(FACT_INCIDENTS, "incident_id", changes)
     publish_monthly_summary(warehouse)
-    return actions.fillna({"merge_action": "inserted"})
+    return (
+        changes.select("incident_id")
+        .join(replaced.withColumn("merge_action", F.lit("replaced")), "incident_id", "left")
+        .fillna({"merge_action": "inserted"})
+    )
 
 
 def register_reports(

@@ -75,6 +75,8 @@ LANDED = _schema(
 
 BRONZE = _schema(*LANDED, load_id=TEXT)
 
+LOSS_SKETCH = _schema(risk_category=TEXT, severity=TEXT, sketch=T.BinaryType(), load_id=TEXT)
+
 SILVER_INCIDENT = _schema(
     incident_id=TEXT,
     date_occurred=DATE,
@@ -148,3 +150,5 @@ TEXT_REPLY = _schema(
     *[field for field in INPUT_SCHEMAS["model_replies"] if field.name != "report_id"],
     report_id=TEXT,
 )
+
+QUARANTINED_UPDATE = _schema(*INPUT_SCHEMAS["incident_updates"], reason=TEXT)

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,7 +19,13 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._at(self._path.suffix(f"/{name}"))
+
+    def _at(self, path: JavaObject) -> "SharedPath":
+        """Another path on the same file system, which saves looking that up again."""
+        other = SharedPath.__new__(SharedPath)
+        other._spark, other._fs, other._path = self._spark, self._fs, path
+        return other
 
     @property
     def name(self) -> str:
@@ -36,6 +43,15 @@ class SharedPath:
         names = sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return [self / name for name in names]
 
+    def glob(self, pattern: str) -> list["SharedPath"]:
+        """The paths below this folder that match a pattern."""
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        return [self._at(entry.getPath()) for entry in matches]
+
+    def changed_at(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def listing(self) -> DataFrame:
         """The ``path`` of every entry, hidden and empty ones too. No name leaves the JVM."""
         jvm = self._spark._jvm
@@ -48,6 +64,7 @@ class SharedPath:
 
     def move_to(self, target: "SharedPath") -> None:
         """Give this file or folder a path that is not taken yet."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 

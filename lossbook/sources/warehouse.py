@@ -15,10 +15,15 @@ from pyspark.sql.types import StructType
 from lossbook.sources.filesystem import OwnedFolder, SharedPath
 from lossbook.sources.scratch import materialize, scratch_path
 
-# What a staged merge holds, and its markers: everything is written; no further work is needed.
-_STAGED_ROWS = "rows"
-_EMPTIED_PARTITIONS = "emptied_partitions.json"
+# What a staged merge holds: the changed rows, the other rows of their partitions, and a list of
+# the partitions that only lose rows.
+_UPSERTS = "upserts"
+_SURVIVORS = "survivors"
+_SHRINKING = "shrinking_partitions.json"
+
+# Its markers: everything is staged; the table's old files are gone; no further work is needed.
 _READY = "_READY"
+_OVERWRITTEN = "_OVERWRITTEN"
 _SETTLED = "_SETTLED"
 
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
@@ -87,6 +92,11 @@ class Warehouse:
         """Whether the table has been written, in this session or an earlier one."""
         return (self.location / table.name).exists()
 
+    def written_at(self, table: Table) -> int | None:
+        """When the last complete write ended, in milliseconds by the storage's clock."""
+        marker = self.location / f"{table.name}/_SUCCESS"
+        return marker.changed_at() if marker.exists() else None
+
     def read(self, table: Table) -> DataFrame:
         """Scan the table by name, with its columns in their declared order."""
         if not self.spark.catalog.tableExists(self.full_name(table)):
@@ -152,55 +162,59 @@ class Warehouse:
     ) -> DataFrame:
         """Insert or replace ``upserts`` by ``key`` and remove the keys in ``deletes``.
 
-        Only the partitions that gain or lose a row are rewritten. Their new content is staged in
-        full before the table is touched, so a stop at any point loses nothing. The key must be
-        unique in the table and in the changes, null being a key like any other. The changes are
-        read more than once, so they should come from stored rows.
+        Returns the keys that the table held before. Only the partitions that gain or lose a row
+        are rewritten. Their other rows are written once, aside, before the table is touched, and
+        then moved in, so a stop at any point loses nothing. The key must be unique in the table
+        and in the changes, null being a key like any other. The changes are read more than once,
+        so they should come from stored rows.
         """
-        if not table.partition_by:
-            raise ValueError(f"Only a partitioned table can be merged into, not {table.name}")
+        if not table.partition_by or self._format(table) not in _FILE_FORMATS:
+            raise ValueError(f"Only partitioned plain files can be merged into, not {table.name}")
         stored = self.read_for_update(table)
         keys = upserts.select(key) if deletes is None else upserts.select(key).union(deletes)
-        changed = keys.select(F.col(key).alias("_key"), F.lit("gone").alias("_fate"))
-        old_and_new = (
-            stored.join(changed, F.equal_null(key, "_key"), "left")
-            .select(*stored.columns, F.coalesce("_fate", F.lit("kept")).alias("_fate"))
-            .union(upserts.select(*stored.columns, F.lit("new")))
-        )
+        changed, has_key = keys.toDF("_key"), F.equal_null(key, "_key")
+        found = materialize(stored.select(key, *table.partition_by).join(changed, has_key, "semi"))
+        partition = F.struct(*table.partition_by).alias("partition")
         touched = (
-            old_and_new.groupBy(F.struct(*table.partition_by).alias("partition"))
-            .agg(F.collect_set("_fate").alias("fates"))
-            .where("fates != array('kept')")
+            found.select(partition, F.lit(False).alias("gains"))
+            .union(upserts.select(partition, F.lit(True)))
+            .groupBy("partition")
+            .agg(F.bool_or("gains").alias("gains"))
             .collect()
         )
-        if not touched:
-            return stored
-
-        staged = OwnedFolder(self.spark, f"{self._staging_area(table)}/{uuid4().hex}")
-        is_touched = _in_partitions(table, [row.partition for row in touched])
-        new_content = old_and_new.where(is_touched & (F.col("_fate") != "gone")).drop("_fate")
-        new_content.to(table.schema).write.parquet(f"{staged}/{_STAGED_ROWS}")
-        emptied = [row.partition.asDict() for row in touched if row.fates == ["gone"]]
-        (staged / _EMPTIED_PARTITIONS).write_text(json.dumps(emptied, default=str))
-        ready = OwnedFolder(self.spark, f"{staged}/{_READY}")
-
-        self._apply_staged(table, staged)
-        ready.remove()
-        staged.remove()
-        return self.read(table)
+        if touched:
+            staged = OwnedFolder(self.spark, f"{self._staging_area(table)}/{uuid4().hex}")
+            rewritten = stored.where(in_partitions(table, [row.partition for row in touched]))
+            survivors = rewritten.join(changed, has_key, "anti")
+            self._writer(table, survivors).save(f"{staged}/{_SURVIVORS}")
+            upserts.select(*stored.columns).to(table.schema).write.parquet(f"{staged}/{_UPSERTS}")
+            shrinking = [row.partition.asDict() for row in touched if not row.gains]
+            (staged / _SHRINKING).write_text(json.dumps(shrinking, default=str))
+            ready = OwnedFolder(self.spark, f"{staged}/{_READY}")
+
+            self._apply_staged(table, staged)
+            ready.remove()
+            staged.remove()
+        return found.select(key)
 
     def _apply_staged(self, table: Table, staged: SharedPath) -> None:
-        """Bring a staged merge into the table. Doing so twice is harmless."""
-        rows = self.spark.read.schema(table.schema).parquet(f"{staged}/{_STAGED_ROWS}")
-        self.replace_partitions(table, rows)
-        spec = ", ".join(f"{column} = :{column}" for column in table.partition_by)
-        for partition in json.loads((staged / _EMPTIED_PARTITIONS).read_text()):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({spec}) TABLE {{nothing}}",
-                partition,
-                nothing=rows.drop(*table.partition_by).limit(0),
-            )
+        """Overwrite the partitions with the upserts, then add the survivors, or resume that."""
+        if not (staged / _OVERWRITTEN).exists():
+            upserts = self.spark.read.schema(table.schema).parquet(f"{staged}/{_UPSERTS}")
+            self.replace_partitions(table, upserts)
+            spec = ", ".join(f"{column} = :{column}" for column in table.partition_by)
+            for partition in json.loads((staged / _SHRINKING).read_text()):
+                self.spark.sql(
+                    f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({spec}) TABLE {{none}}",
+                    partition,
+                    none=upserts.drop(*table.partition_by).limit(0),
+                )
+            (staged / _OVERWRITTEN).touch()
+        survivors = staged / _SURVIVORS
+        for file in survivors.glob("*=*/" * len(table.partition_by) + "part-*"):
+            file.move_to(self.location / (table.name + str(file).removeprefix(str(survivors))))
         (staged / _SETTLED).touch()
+        self.refresh(table)
 
     def _staging_area(self, table: Table) -> SharedPath:
         return self.location / f"_merges/{table.name}"
@@ -241,7 +255,7 @@ class Warehouse:
         self.refresh(table)
 
 
-def _in_partitions(table: Table, partitions: list[Row]) -> Column:
+def in_partitions(table: Table, partitions: list[Row]) -> Column:
     """A filter on partition columns alone, which Spark applies before it opens any file."""
     partition_type = StructType([table.schema[column] for column in table.partition_by])
     wanted = [F.struct(*map(F.lit, partition)).cast(partition_type) for partition in partitions]

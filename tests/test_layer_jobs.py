@@ -4,10 +4,12 @@ from pyspark.sql import functions as F
 
 from lossbook.plans.lifecycle import job as lifecycle
 from lossbook.plans.medallion import job, layers
+from lossbook.schemas import IMPACT
 from lossbook.sources.tables import read_table, read_tables
 from lossbook.sql_definitions import sql_for
 from tests.support import (
     assert_same_rows,
+    input_frame,
     reopened,
     rows_of,
     run_sql,
@@ -46,6 +48,39 @@ def test_loads_in_any_order_end_in_the_layers_of_a_full_build(spark, awkward_dir
         assert_same_rows(rows_of(restarted.read(gold)), run_sql(awkward_dir, sql_for(gold.name)))
 
 
+def test_a_load_leaves_the_files_of_unchanged_months_and_fills_alone(spark, warehouse):
+    def landed(*deliveries: tuple):
+        columns = ("landing_seq", "incident_id", "date_occurred", "risk_category", IMPACT)
+        rows = [{"severity": "Low", **dict(zip(columns, row, strict=True))} for row in deliveries]
+        return input_frame(spark, "landed_incidents", rows)
+
+    def files() -> dict[str, str]:
+        located = warehouse.read(job.SILVER).withColumn("file", F.input_file_name())
+        return dict(values_of(located, "incident_id", "file"))
+
+    first = landed(
+        (1, "stated", "2025-01-01", "steady", 10.0),
+        (2, "same fill", "2025-02-01", "steady", None),
+        (3, "new fill", "2025-03-01", "moving", None),
+    )
+    job.build_layers(first, warehouse)
+    before = files()
+    job.add_load(landed((4, "late", "2025-04-01", "moving", 7.0)), "second", warehouse)
+
+    assert {name for name, _ in before.items() & files().items()} == {"stated", "same fill"}
+    gold = warehouse.read(job.GOLD_MONTHLY).orderBy("month")
+    assert values_of(gold, "total_impact_eur") == [10.0, 10.0, 7.0, 7.0]
+
+
+def test_a_feed_applied_in_parts_in_any_order_equals_the_whole(spark, awkward_dir, warehouse):
+    landed, updates = read_tables(spark, awkward_dir, "landed_incidents", "incident_updates")
+    lifecycle.load_incidents(landed, warehouse)
+    for rest in (2, 0, 1):
+        current = lifecycle.apply_updates(updates.where(F.col("update_id") % 3 == rest), warehouse)
+    expected = run_sql(awkward_dir, sql_for("apply_incident_updates"))
+    assert_same_rows(rows_of(current.select(*expected[0])), expected)
+
+
 def test_applying_the_feed_twice_equals_applying_it_once(spark, awkward_dir, warehouse):
     landed, updates = read_tables(spark, awkward_dir, "landed_incidents", "incident_updates")
     lifecycle.load_incidents(landed, warehouse)

@@ -7,8 +7,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql.types import StructType
 
-from lossbook.sources.filesystem import OwnedFolder
+from lossbook.sources.filesystem import OwnedFolder, SharedPath
 from lossbook.sources.scratch import materialize, release_scratch, shared_folder
+from lossbook.sources.summaries import refresh_summary
 from lossbook.sources.warehouse import Table, Warehouse
 from tests.support import Stop, frame, reopened, values_of
 
@@ -89,6 +90,40 @@ def test_a_stopped_merge_is_finished_by_the_next_one(spark, warehouse):
     assert stored(restarted) == [*ROWS, ("d", "2025-01", 5), ("e", "2025-02", 6)]
 
 
+def test_a_merge_stopped_while_moving_files_in_is_finished_without_rewriting(spark, warehouse):
+    warehouse.replace(TABLE, frame(spark, SCHEMA, ROWS))
+    upserts, moved, move_to = [("d", "2025-01", 5), ("e", None, 6)], [], SharedPath.move_to
+
+    def move_one(file: SharedPath, target: SharedPath) -> None:
+        if moved:
+            raise Stop
+        moved.append(target)
+        move_to(file, target)
+
+    with patch.object(SharedPath, "move_to", move_one), pytest.raises(Stop):
+        warehouse.merge(TABLE, "id", frame(spark, SCHEMA, upserts))
+    restarted = reopened(warehouse)
+    restarted.read_for_update(TABLE)
+    assert stored(restarted) == ROWS + upserts and moved[0].exists()
+
+
+def test_a_summary_reads_only_the_partitions_that_changed(spark, warehouse):
+    read = []
+
+    def totals(rows):
+        read.append(set(values_of(rows, "month")))
+        return rows.groupBy("month").sum("amount").toDF("month", "total")
+
+    warehouse.replace(TABLE, frame(spark, SCHEMA, [*ROWS, ("d", None, 5)]))
+    refresh_summary(warehouse, Table("totals"), TABLE, totals)
+    gone = frame(spark, "id string", [("c",)])
+    warehouse.merge(TABLE, "id", frame(spark, SCHEMA, [("a", "2025-02", 9)]), gone)
+    summary = refresh_summary(reopened(warehouse), Table("totals"), TABLE, totals)
+
+    assert dict(values_of(summary, "month", "total")) == {"2025-02": 11, "2025-03": 4, None: 5}
+    assert read[1] == {"2025-02", None}
+
+
 def test_a_rebuild_supersedes_a_stopped_merge(spark, warehouse):
     warehouse.replace(TABLE, frame(spark, SCHEMA, ROWS))
     _stop_while_swapping(spark, warehouse, [("d", "2025-01", 5)])
