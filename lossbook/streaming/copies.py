@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 _LANES = 256
 
 
-def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Let through a bounded number of copies per key, sharing the work on a hot key among tasks."""
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return in_lanes.dropDuplicates([key, "_lane"]).drop("_lane")
-
-
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Let through exactly one row per key, however late its copies come."""
-    return thin_out_copies(stream, key).dropDuplicates([key])
+    """Let through exactly one row per key, after many tasks have thinned out its copies."""
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])

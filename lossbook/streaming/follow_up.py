@@ -13,7 +13,6 @@ from lossbook.functions.triage import URGENT_REVIEW_TIME
 from lossbook.operators.dedupe import first_per_key
 from lossbook.plans.classifier.keywords import classify_by_rules
 from lossbook.sources.warehouse import Warehouse
-from lossbook.streaming.copies import thin_out_copies
 from lossbook.streaming.keyed_table import KeyedTable
 from lossbook.streaming.runner import StreamRunner, cached
 
@@ -51,30 +50,41 @@ def match_replies(
 ) -> list[StreamingQuery]:
     """Keep in ``REPLY_MATCHES`` the first answer that each report got within ten minutes.
 
-    A report counts as ``timed_out`` for as long as no such answer is known. The join key includes
-    the ten-minute slot, which spreads a much-answered report over tasks.
+    A report counts as ``timed_out`` for as long as no such answer is known. The state is one small
+    entry per report and hour, with its arrival time and the times and ids of that hour's replies.
+    The hour is part of the key, so that a much-answered report is spread over tasks.
     """
-    received_at, replied_at = F.col("received_at"), F.col("replied_at")
-    asked = thin_out_copies(reports.select("report_id", "received_at"), "report_id").withColumn(
-        "slot", F.explode(F.array(_slot(received_at), _slot(received_at) + 1))
-    )
+    received_at = F.col("received_at")
+    hours = F.sequence(_hour(received_at), _hour(received_at + REPLY_TIMEOUT))
+    asked = reports.select("report_id", F.explode(hours).alias("hour"), "received_at")
     answers = replies.where("call_error IS NULL AND reply_text IS NOT NULL").select(
-        "report_id", "reply_id", "replied_at", _slot(replied_at).alias("slot")
+        "report_id",
+        _hour(F.col("replied_at")).alias("hour"),
+        F.struct("replied_at", "reply_id").alias("reply"),
     )
-    answered = (
-        asked.join(thin_out_copies(answers, "reply_id"), ["report_id", "slot"])
-        .where(replied_at.between(received_at, received_at + REPLY_TIMEOUT))
-        .withColumn("wait_seconds", seconds_between(received_at, replied_at))
+
+    def is_in_time(reply: Column) -> Column:
+        return reply["replied_at"].between(received_at, received_at + REPLY_TIMEOUT)
+
+    outcomes = (
+        asked.unionByName(answers, allowMissingColumns=True)
+        .groupBy("report_id", "hour")
+        .agg(F.min("received_at").alias("received_at"), F.collect_set("reply").alias("replies"))
+        .where(received_at.isNotNull())
+        .withColumn("answer", F.array_min(F.filter("replies", is_in_time)))
+        .select(
+            "report_id",
+            "answer.*",
+            seconds_between(received_at, F.col("answer.replied_at")).alias("wait_seconds"),
+            F.col("answer").isNull().alias("timed_out"),
+        )
     )
-    outcomes = answered.unionByName(
-        reports.select("report_id"), allowMissingColumns=True
-    ).withColumn("timed_out", F.col("reply_id").isNull())
     store = partial(_store_best_outcomes, runner.warehouse)
-    return [runner.for_each_batch(outcomes, REPLY_MATCHES.name, "append", store)]
+    return [runner.for_each_batch(outcomes, REPLY_MATCHES.name, "update", store)]
 
 
-def _slot(moment: Column) -> Column:
-    return F.floor((moment - start_of_epoch()).cast("decimal(20, 6)") / REPLY_TIMEOUT.seconds)
+def _hour(moment: Column) -> Column:
+    return F.floor(seconds_between(start_of_epoch(), moment) / 3600)
 
 
 def _store_best_outcomes(warehouse: Warehouse, outcomes: DataFrame, batch_id: int) -> None:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossbook.functions.money import sum_or_zero
+from lossbook.operators.lookup import join_stored
 from lossbook.plans.lifecycle.changes import net_effect
 from lossbook.plans.medallion.layers import first_landings, standardize
 from lossbook.schemas import IMPACT, LANDED
+from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Table, Warehouse
 from lossbook.streaming.keyed_table import KeyedTable
 from lossbook.streaming.runner import StreamRunner, cached
@@ -32,6 +34,7 @@ INCIDENT_STATES = KeyedTable(
 )
 
 # What each incident currently adds to the monthly summary.
+_COUNTED_VALUES = ("month", "risk_category", IMPACT, "severity_score")
 _COUNTED_INCIDENTS = KeyedTable(
     "streamed_monthly_gold_incidents",
     "incident_id string, landing_seq bigint, month string, risk_category string,"
@@ -44,7 +47,6 @@ MONTHLY_GOLD = KeyedTable(
     "month string, risk_category string, incident_count bigint, stated_impact_eur double,"
     " missing_impacts bigint, severity_points bigint, avg_severity_score double",
     keys=["month", "risk_category"],
-    live_if="incident_count > 0",
     snapshot_every=1,
 )
 
@@ -79,47 +81,62 @@ def track_incident_states(updates: DataFrame, runner: StreamRunner) -> list[Stre
 def keep_monthly_gold(landed: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
     """Keep ``MONTHLY_GOLD`` current, with each id counted once by its first delivery.
 
-    A streaming aggregate cannot take back what it has counted, which a late first delivery calls
-    for. Each batch therefore subtracts what its ids added so far and adds what they add now.
-    Looking that up scans a narrow table of the counted incidents; only the batch's are rewritten.
+    Keyed state holds each id's first delivery, so new ids are added to the summary, and repeats
+    dropped, without a look at any table. Nothing is ever subtracted, which would not undo an
+    addition of doubles: when an earlier delivery displaces a counted one, the group that loses
+    the row is added up afresh from a narrow table of the counted incidents.
     """
+    # A batch's time is the same in all its rows and in any replay. One further group per batch,
+    # which has that time as its key, tells the sink which time is the current one.
+    batch_time = F.current_timestamp()
+    delivery = F.struct("landing_seq", *_COUNTED_VALUES, batch_time.alias("seen_at"))
+    firsts = (
+        standardize(landed)
+        .withColumn("batch_time", F.explode(F.array(F.lit(None), batch_time)))
+        .withColumn("incident_id", F.when(F.isnull("batch_time"), F.col("incident_id")))
+        .groupBy("incident_id", "batch_time")
+        .agg(
+            F.min(delivery).alias("first"),
+            (F.min(batch_time) < F.max(batch_time)).alias("was_counted"),
+        )
+    )
     store = partial(_restate_monthly_gold, runner.warehouse)
-    return [runner.for_each_batch(landed, MONTHLY_GOLD.name, "append", store)]
+    return [runner.for_each_batch(firsts, MONTHLY_GOLD.name, "update", store)]
 
 
-def _restate_monthly_gold(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    ids = batch.select("incident_id").distinct()
-    counted = _COUNTED_INCIDENTS.read(warehouse, before=batch_id, matching=ids)
-    winners = first_landings(counted.union(standardize(batch).select(*counted.columns)))
-    with cached(counted), cached(winners):
+def _restate_monthly_gold(warehouse: Warehouse, firsts: DataFrame, batch_id: int) -> None:
+    with cached(firsts):
+        is_from_batch = F.col("first.seen_at") == firsts.agg(F.max("batch_time")).scalar()
+        winners = firsts.where(F.isnull("batch_time") & is_from_batch).select("*", "first.*")
         _COUNTED_INCIDENTS.write(warehouse, winners, batch_id)
-        terms = (
-            MONTHLY_GOLD.read(warehouse, before=batch_id)
-            .drop("avg_severity_score")
-            .unionByName(_contributions(counted, sign=-1))
-            .unionByName(_contributions(winners, sign=1))
-        )
+        so_far = MONTHLY_GOLD.read(warehouse, before=batch_id).drop("avg_severity_score")
+        terms = so_far.unionByName(_contributions(winners))
+
+        displaced_ids = winners.where("was_counted").select("incident_id")
+        if not displaced_ids.isEmpty():
+            displaced = _COUNTED_INCIDENTS.find(warehouse, materialize(displaced_ids), batch_id)
+            losing = materialize(displaced.select(*MONTHLY_GOLD.keys).distinct())
+            afresh = _contributions(_COUNTED_INCIDENTS.find(warehouse, losing, batch_id + 1))
+            others = join_stored(terms, losing, MONTHLY_GOLD.keys, "anti", match_nulls=True)
+            terms = others.unionByName(afresh)
         MONTHLY_GOLD.write(warehouse, _add_up(terms), batch_id)
 
 
-def _contributions(incidents: DataFrame, sign: int) -> DataFrame:
+def _contributions(incidents: DataFrame) -> DataFrame:
     return incidents.select(
         *MONTHLY_GOLD.keys,
-        F.lit(sign).alias("incident_count"),
-        (sign * F.col(IMPACT)).alias("stated_impact_eur"),
-        (sign * F.col(IMPACT).isNull().cast("int")).alias("missing_impacts"),
-        (sign * F.col("severity_score")).alias("severity_points"),
+        F.lit(1).alias("incident_count"),
+        F.col(IMPACT).alias("stated_impact_eur"),
+        F.col(IMPACT).isNull().cast("int").alias("missing_impacts"),
+        F.col("severity_score").alias("severity_points"),
     )
 
 
 def _add_up(terms: DataFrame) -> DataFrame:
-    incidents, missing = F.sum("incident_count"), F.sum("missing_impacts")
-    # A group whose stated losses were all taken back is reset, lest a rounding residue remain.
-    stated = F.when(incidents > missing, sum_or_zero("stated_impact_eur")).otherwise(0.0)
     return terms.groupBy(*MONTHLY_GOLD.keys).agg(
-        incidents.alias("incident_count"),
-        stated.alias("stated_impact_eur"),
-        missing.alias("missing_impacts"),
+        F.sum("incident_count").alias("incident_count"),
+        sum_or_zero("stated_impact_eur").alias("stated_impact_eur"),
+        F.sum("missing_impacts").alias("missing_impacts"),
         F.sum("severity_points").alias("severity_points"),
-        F.try_divide(F.sum("severity_points"), incidents).alias("avg_severity_score"),
+        (F.sum("severity_points") / F.sum("incident_count")).alias("avg_severity_score"),
     )

@@ -1,12 +1,14 @@
 """A stored table with one row per key, kept current at the cost of each batch's own rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.dedupe import first_per_key
+from lossbook.operators.lookup import join_lookup, join_stored
+from lossbook.sources.filesystem import OwnedFolder
 from lossbook.sources.warehouse import Warehouse
 
 _BATCH = "_batch"
@@ -20,6 +22,7 @@ class KeyedTable:
     The winner is the row that sorts first by the ``prefer`` columns, then the newest. A winner that
     fails the SQL condition ``live_if`` deletes its key. Every ``snapshot_every``-th batch stores
     the whole table, so that readers need nothing older. A replayed batch replaces its own folder.
+    A running stream removes the folders that it has written once they are two snapshots old.
     """
 
     name: str
@@ -28,6 +31,7 @@ class KeyedTable:
     prefer: Sequence[str] = ()
     live_if: str = "true"
     snapshot_every: int = 100
+    _own_folders: dict[str, OwnedFolder] = field(default_factory=dict, init=False, compare=False)
 
     def write(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes, at most one per key. Call it for every batch, even if empty."""
@@ -36,21 +40,35 @@ class KeyedTable:
         if batch_id % self.snapshot_every == 0:
             rows = self._winners(earlier.union(rows)) if batch_id else rows.where(self.live_if)
         folder = warehouse.location / f"{self.name}/{batch_id}"
+        if not folder.exists():
+            self._own_folders[str(folder)] = OwnedFolder(warehouse.spark, str(folder))
         rows.write.parquet(str(folder), mode="overwrite")
         (folder / _COMPLETE).touch()
+        # Readers that began before the latest snapshot still need the one before it.
+        expired = warehouse.path(f"{self.name}/{batch_id - 2 * self.snapshot_every - 1}")
+        if expired in self._own_folders:
+            self._own_folders.pop(expired).remove()
 
-    def read(
-        self, warehouse: Warehouse, before: int | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The table now or ``before`` a batch; with ``matching``, only the keys of those rows."""
+    def read(self, warehouse: Warehouse, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch."""
         batches = self._batches(warehouse, before)
         entries = self._entries(warehouse, batches)
-        if matching is not None:
-            key = F.struct(*self.keys)
-            wanted = matching.select(key.alias("_wanted"))
-            entries = entries.join(wanted, key == F.col("_wanted"), "semi")
         return (self._winners(entries) if len(batches) > 1 else entries).drop(_BATCH)
 
+    def find(self, warehouse: Warehouse, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that agree with a row of the stored table ``wanted`` in all of its columns.
+
+        This scans the table, but picks winners only among the keys that ever agreed.
+        """
+        entries = self._entries(warehouse, self._batches(warehouse, before))
+
+        def agreeing(rows: DataFrame) -> DataFrame:
+            return join_stored(rows, wanted, wanted.columns, "semi", match_nulls=True)
+
+        keys = agreeing(entries).select(*self.keys).distinct()
+        histories = join_lookup(entries, keys, self.keys, "semi", match_nulls=True)
+        return agreeing(self._winners(histories)).drop(_BATCH)
+
     def _winners(self, entries: DataFrame) -> DataFrame:
         return first_per_key(entries, self.keys, [*self.prefer, F.desc(_BATCH)]).where(self.live_if)
 

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from lossbook.schemas import IMPACT
 from lossbook.sources.tables import table_path
 from lossbook.sources.warehouse import Warehouse
 from lossbook.sql_definitions import sql_for
@@ -85,6 +87,21 @@ def test_a_running_stream_restates_a_month_as_soon_as_an_earlier_delivery_lands(
         query.stop()
 
 
+def test_a_displaced_loss_leaves_no_residue_and_only_it_causes_a_scan(warehouse, tmp_path):
+    def land(part: int, *deliveries: tuple) -> list[float]:
+        columns = ("landing_seq", "incident_id", IMPACT)
+        rows = [dict(zip(columns, delivery, strict=True)) for delivery in deliveries]
+        folder = Path(table_path(str(tmp_path), "landed_incidents"))
+        write_input(folder / f"{part}.parquet", "landed_incidents", rows)
+        stored = STREAM_JOBS["monthly-gold"].run(str(tmp_path), StreamRunner(warehouse))
+        return values_of(stored, "stated_impact_eur")
+
+    with patch.object(KeyedTable, "find", side_effect=AssertionError("scanned")):
+        assert land(0, (5, "A", 1e18)) == [1e18]
+        assert land(1, (6, "B", 12.34), (5, "A", 1e18), (7, "A", 3.0)) == [1e18]
+    assert land(2, (1, "A", 10.0)) == [22.34]
+
+
 def test_very_late_reports_are_set_aside_once(awkward_dir, warehouse):
     STREAM_JOBS["severity-windows"].run(awkward_dir, StreamRunner(warehouse))
     late = """SELECT DISTINCT * FROM incident_reports
@@ -108,3 +125,14 @@ def test_a_keyed_table_is_current_after_every_batch_and_snapshot(spark, warehous
     half_written.mkdir()
     (half_written / "part.parquet").write_text("cut off")
     assert dict(values_of(table.read(warehouse), "item", "amount")) == expected
+
+
+def test_a_run_expires_its_own_superseded_folders_and_no_others(spark, warehouse):
+    earlier_run, this_run = (
+        KeyedTable("stock", "item int", keys=["item"], snapshot_every=2) for _ in range(2)
+    )
+    for batch_id in range(9):
+        table = this_run if batch_id else earlier_run
+        table.write(warehouse, frame(spark, table.schema, [(batch_id,)]), batch_id)
+    assert [folder.name for folder in (warehouse.location / "stock").children()] == [*"045678"]
+    assert sorted(values_of(this_run.read(warehouse), "item")) == list(range(9))
