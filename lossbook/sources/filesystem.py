@@ -19,7 +19,7 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return self._at(self._path.suffix(f"/{name}"))
+        return self._at(self._spark._jvm.org.apache.hadoop.fs.Path(f"{self}/{name}"))
 
     def _at(self, path: JavaObject) -> "SharedPath":
         """Another path on the same file system, which saves looking that up again."""
@@ -56,9 +56,13 @@ class SharedPath:
         """The ``path`` of every entry, hidden and empty ones too. No name leaves the JVM."""
         jvm = self._spark._jvm
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths)
+        # Py4J passes an array only to a parameter of exactly its type.
+        objects = self._spark.sparkContext._gateway.new_array(jvm.Object, len(paths))
+        jvm.System.arraycopy(paths, 0, objects, 0, len(paths))
+        texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(objects)
+        jvm.System.arraycopy(texts, 0, objects, 0, len(paths))
         rows = self._spark._jsparkSession.createDataset(
-            jvm.java.util.Arrays.asList(texts), jvm.org.apache.spark.sql.Encoders.STRING()
+            jvm.java.util.Arrays.asList(objects), jvm.org.apache.spark.sql.Encoders.STRING()
         )
         return DataFrame(rows.toDF(), self._spark).toDF("path")
 
