@@ -51,7 +51,7 @@ def join_stored(
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
     hot_keys = _hot_keys(rows, keys)
     if hot_keys.isEmpty():
-        return _join(rows, lookup, keys, how, match_nulls)
+        return _join(rows, lookup.hint("merge"), keys, how, match_nulls)
     salted_rows, salted_lookup = _salt(rows, lookup, keys, hot_keys)
     return _join(salted_rows, salted_lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
@@ -118,4 +118,4 @@ def _salt(
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .drop("_hot_key", "_salts")
     )
-    return salted_rows, salted_lookup
+    return salted_rows, salted_lookup.hint("merge")

@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.operators import graph
 from lossbook.operators.lookup import BROADCAST_LIMIT_SETTING, MAX_BROADCAST_ROWS, join_lookup
 from lossbook.operators.medians import exact_medians
 from lossbook.operators.ordered import row_number, scan_in_order
@@ -107,16 +109,35 @@ def test_phrase_rules_meet_reports_in_an_equi_join(spark, sample_dir, plan_of):
 
 def test_a_lookup_of_very_many_rows_is_not_broadcast_however_well_it_compresses(spark, plan_of):
     joined = join_lookup(spark.range(10), spark.range(MAX_BROADCAST_ROWS + 1), ["id"])
-    assert "_salt" in plan_of(joined)
+    assert "Broadcast" not in plan_of(joined)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_key_is_joined_by_many_tasks(spark):
-    rows = spark.range(400_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+@pytest.mark.parametrize(("other", "partitions"), [("id", 8), ("'equal'", 8), ("'equal'", 1)])
+def test_a_hot_key_is_joined_by_many_tasks(spark, other, partitions):
+    ids = spark.range(400_000, numPartitions=partitions)
+    rows = ids.selectExpr(other, "IF(id % 2 = 0, 0, id) AS key")
     lookup = spark.range(400_000).selectExpr("id AS key", "-id AS found")
     assert largest_task_share(join_lookup(rows, lookup, ["key"]), "found") < 0.15
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("hub", [-1, 10**9])
+def test_the_hub_of_a_star_is_relabelled_by_many_tasks(spark, hub):
+    shares, relabel = [], graph._relabel
+
+    def measuring(edges, end, leaders):
+        relabelled = relabel(edges, end, leaders)
+        if edges.count() > 5_000:
+            shares.append(largest_task_share(relabelled, end))
+        return relabelled
+
+    star = spark.range(100_000).select(F.col("id").alias("node"), F.lit(hub).alias("target"))
+    with patch.object(graph, "_relabel", measuring):
+        assert graph.connected_components(star).select("component").distinct().count() == 1
+    assert max(shares) < 0.15
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     "position",
