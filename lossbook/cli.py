@@ -60,7 +60,7 @@ def _add_register_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -
     job = add("register", commands.register)
     job.add_argument("--input", required=True, help="the export's path or table name")
     job.add_argument("--input-format", choices=["csv", "parquet", "table"], default="csv")
-    job.add_argument("--date-formats", nargs="+", default=[ISO_DATE], metavar="FORMAT")
+    _add_date_formats(job)
     job.add_argument(
         "--quarantine",
         action="store_true",
@@ -70,6 +70,11 @@ def _add_register_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -
 
     job = add("merge-files", commands.merge_files)
     job.add_argument("--input", required=True, help="a folder of delivered CSV files")
+    _add_date_formats(job)
+    _add_as_of(job)
+
+    job = add("monthly-cycle", commands.monthly_cycle)
+    job.add_argument("--data", required=True, help="the folder of input tables")
     _add_as_of(job)
 
     add("reports", commands.reports)
@@ -131,6 +136,16 @@ def _add_data_folder_jobs(add: Callable[[str, Command], argparse.ArgumentParser]
     job.add_argument("--data", required=True, help="the folder of input tables")
 
 
+def _add_date_formats(job: argparse.ArgumentParser) -> None:
+    job.add_argument(
+        "--date-formats",
+        nargs="+",
+        default=[ISO_DATE],
+        metavar="FORMAT",
+        help="tried in turn, such as dd.MM.yyyy or 'yyyy-MM-dd HH:mm:ss'",
+    )
+
+
 def _add_as_of(job: argparse.ArgumentParser) -> None:
     job.add_argument(
         "--as-of",

@@ -18,8 +18,8 @@ from lossbook.plans.lifecycle import job as lifecycle_job
 from lossbook.plans.medallion import job as medallion_job
 from lossbook.plans.medallion.layers import booked_incidents
 from lossbook.plans.quality.export_checks import REGISTER_QUARANTINE, rejected_rows
+from lossbook.plans.register import cycle, merge
 from lossbook.plans.register import job as register_job
-from lossbook.plans.register import merge
 from lossbook.plans.register import reports as register_reports
 from lossbook.plans.register.cleaning import clean_register
 from lossbook.sources.csv_files import read_export, read_raw_csv
@@ -32,7 +32,6 @@ from lossbook.streaming.runner import StreamRunner
 Results = dict[str, DataFrame]
 
 _SQL_TABLES = (
-    register_job.FACT_INCIDENTS,
     register_job.MONTHLY_SUMMARY,
     medallion_job.BRONZE,
     medallion_job.SILVER,
@@ -64,7 +63,7 @@ def register(options: Namespace, warehouse: Warehouse) -> Results:
 def merge_files(options: Namespace, warehouse: Warehouse) -> Results:
     """Upsert a folder of delivered CSV files into the published fact table."""
     files = read_delivered_files(warehouse.spark, options.input, "file_id")
-    actions = merge.merge_export_files(files, warehouse, options.as_of)
+    actions = merge.merge_export_files(files, warehouse, options.as_of, options.date_formats)
     return {
         "Merged": actions.groupBy("merge_action").count(),
         "In quarantine": warehouse.read(merge.EXPORT_QUARANTINE).groupBy("problem").count(),
@@ -72,9 +71,16 @@ def merge_files(options: Namespace, warehouse: Warehouse) -> Results:
     }
 
 
+def monthly_cycle(options: Namespace, warehouse: Warehouse) -> Results:
+    """Rebuild the register from the export, desk files and reports, and refresh the dashboard."""
+    inputs = read_tables(warehouse.spark, options.data, *cycle.INPUTS)
+    movements = cycle.run_cycle(*inputs, warehouse, options.as_of)
+    return {"Months": movements.orderBy(F.desc("month"))}
+
+
 def reports(_options: Namespace, warehouse: Warehouse) -> Results:
     """Print the five standard reports over the published fact table."""
-    fact = warehouse.read(register_job.FACT_INCIDENTS)
+    fact = warehouse.read(register_job.fact_table(warehouse))
     return {
         "Loss by category": register_reports.impact_by_category(fact),
         "High and Critical incidents by month": register_reports.high_severity_trend(fact),
@@ -86,7 +92,7 @@ def reports(_options: Namespace, warehouse: Warehouse) -> Results:
 
 def sql(options: Namespace, warehouse: Warehouse) -> Results:
     """Run SQL queries over the fact table, the layers and the tables that streams keep."""
-    for table in filter(warehouse.has, _SQL_TABLES):
+    for table in filter(warehouse.has, (register_job.fact_table(warehouse), *_SQL_TABLES)):
         warehouse.read(table)
     for keyed_table in KEYED_TABLES:
         keyed_table.read(warehouse).createOrReplaceTempView(keyed_table.name)

@@ -42,6 +42,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def elapsed_days(end: Column, start: Column) -> Column:
+    """Like ``datediff`` for zoneless timestamps, but in 24-hour days, rounded down."""
+    seconds = seconds_between(start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))
+    return F.floor(seconds / 86_400).cast("int")
+
+
 def five_business_days_after(moment: Column) -> Column:
     """The same clock time on the fifth Monday-to-Friday day after ``moment``."""
     days_past_friday = F.greatest(F.weekday(moment) - _FRIDAY, F.lit(0))

@@ -35,10 +35,9 @@ def severity_score(severity: Column, default: int | None = None) -> Column:
     return F.coalesce(translate(severity, scores), F.lit(default))
 
 
-def incident_age(as_of: Column) -> Column:
-    """The days it took to close an incident, or the days it has been open by ``as_of``."""
-    days_open = F.datediff(as_of, "date_occurred").cast("double")
-    return F.when(is_closed(), F.col("resolution_days")).otherwise(days_open)
+def incident_age(days_open: Column) -> Column:
+    """The days it took to close an incident, or else the days it has been open."""
+    return F.when(is_closed(), F.col("resolution_days")).otherwise(days_open.cast("double"))
 
 
 def aging_bucket(

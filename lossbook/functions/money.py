@@ -8,17 +8,18 @@ _NO_CENTS_FROM = 1e15
 
 
 def to_cents(amount: Column) -> Column:
-    """The amount in whole cents, halves to even.
+    """The amount in cents: a whole number, unless the amount has more than two decimal places.
 
     Doubles add whole numbers without error up to 2**53, so sums of cents do not depend on the
     order of the rows. Unlike decimals they stay fast and cannot overflow a precision.
     """
-    return F.rint(amount * 100)
+    whole = F.rint(amount * 100)
+    return F.when(whole / 100 == amount, whole).otherwise(amount * 100)
 
 
 def round_to_cents(amount: Column) -> Column:
     """The amount rounded to two places, halves to even."""
-    return F.when(F.abs(amount) < _NO_CENTS_FROM, to_cents(amount) / 100).otherwise(amount)
+    return F.when(F.abs(amount) < _NO_CENTS_FROM, F.rint(amount * 100) / 100).otherwise(amount)
 
 
 def sum_or_zero(values: Column | str) -> Column:
@@ -27,5 +28,5 @@ def sum_or_zero(values: Column | str) -> Column:
 
 
 def exact_total(amount: Column) -> Column:
-    """Aggregate: the sum of amounts already rounded to cents, or 0 where there are none."""
+    """Aggregate: the sum, exact for amounts in whole cents, or 0 where there are none."""
     return sum_or_zero(to_cents(amount)) / 100

@@ -10,8 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
+ISO_MOMENT = "yyyy-MM-dd HH:mm:ss"
 
 _DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+_TIME_FIELDS = {"HH": "(?:[01][0-9]|2[0-3])", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]"}
+_FIELDS = _DATE_FIELDS | _TIME_FIELDS
 
 # Spark's own cast also accepts "7d", "NaN" and "Infinity".
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -20,23 +23,44 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 def parse_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """The day that ``text`` names in the first format that covers it exactly, else null.
 
-    A format is any arrangement of ``yyyy``, ``MM`` and ``dd`` with literal separators.
-    Impossible days do not roll over.
+    A format is any arrangement of ``yyyy``, ``MM`` and ``dd``, and perhaps of ``HH``, ``mm`` and
+    ``ss``, with literal separators, among which the only letter is ``T``. If any format has a
+    time of day, the result is a zoneless timestamp. Impossible days and times do not roll over.
     """
-    return F.coalesce(*[_parse_date_as(text, date_format) for date_format in formats])
-
-
-def _parse_date_as(text: Column, date_format: str) -> Column:
-    if sorted(re.findall("y+|M+|d+", date_format)) != sorted(_DATE_FIELDS):
-        raise ValueError(f"A date format needs yyyy, MM and dd once each, got {date_format!r}")
-    shape = re.escape(date_format)
-    for field, digits in _DATE_FIELDS.items():
-        shape = shape.replace(field, digits)
-    iso_text = text
-    if date_format != ISO_DATE:
-        fields = [text.substr(date_format.index(field) + 1, len(field)) for field in _DATE_FIELDS]
-        iso_text = F.concat_ws("-", *fields)
-    return F.when(text.rlike(rf"\A{shape}\z"), iso_text.try_cast("date"))
+    is_timed = has_time_of_day(formats)
+    return F.coalesce(*[_parse_as(text, date_format, is_timed) for date_format in formats])
+
+
+def has_time_of_day(formats: Sequence[str]) -> bool:
+    """Whether any of the formats has one. Unsupported formats are refused."""
+    if not formats:
+        raise ValueError("At least one date format is needed")
+    for date_format in formats:
+        fields = sorted(run[0] for run in re.finditer(r"([^\W\d_T]|')\1*", _unquoted(date_format)))
+        if len(fields) < len(_DATE_FIELDS) or fields != sorted(list(_FIELDS)[: len(fields)]):
+            raise ValueError(
+                "A date format needs yyyy, MM and dd once each, and can add only HH, mm and ss;"
+                f" got {date_format!r}"
+            )
+    return any("HH" in date_format for date_format in formats)
+
+
+def _unquoted(date_format: str) -> str:
+    return date_format.replace("'T'", "T")
+
+
+def _parse_as(text: Column, date_format: str, is_timed: bool) -> Column:
+    layout = _unquoted(date_format)
+    shape = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field[0]], re.escape(layout))
+
+    def digits(field: str) -> Column:
+        return text.substr(layout.index(field) + 1, len(field)) if field in layout else F.lit("00")
+
+    iso_text = text if layout == ISO_DATE else F.concat_ws("-", *map(digits, _DATE_FIELDS))
+    if is_timed:
+        iso_text = F.concat_ws(" ", iso_text, F.concat_ws(":", *map(digits, _TIME_FIELDS)))
+    parsed = iso_text.try_cast("timestamp_ntz" if is_timed else "date")
+    return F.when(text.rlike(rf"\A{shape}\z"), parsed)
 
 
 def parse_number(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lossbook.plans.dashboard import breakdowns, measures, timeline
 from lossbook.plans.dashboard.measures import NO_SLICERS, Slicers
 from lossbook.plans.register.reports import unit_severity_counts
-from lossbook.schemas import FACT, IMPACT
+from lossbook.schemas import IMPACT, TIMED_FACT
 from lossbook.sources.csv_files import read_csv
 from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Table, Warehouse
@@ -33,8 +33,16 @@ _SHOWN_COLUMNS = (
 def refresh_dashboard(
     clean_csv: str, warehouse: Warehouse, slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
-    """Replace the dashboard's tables and return the headline figures. The CSV is parsed once."""
-    fact = materialize(read_csv(warehouse.spark, clean_csv, FACT).select(*_SHOWN_COLUMNS))
+    """Parse the clean CSV once, with or without times of day, and :func:`publish_visuals`."""
+    exported = read_csv(warehouse.spark, clean_csv, TIMED_FACT)
+    return publish_visuals(materialize(exported.select(*_SHOWN_COLUMNS)), warehouse, slicers)
+
+
+def publish_visuals(
+    fact: DataFrame, warehouse: Warehouse, slicers: Slicers = NO_SLICERS
+) -> DataFrame:
+    """Replace the dashboard's tables from stored fact rows and return the headline figures."""
+    fact = fact.withColumn("date_occurred", fact["date_occurred"].cast("date"))
     selected = fact.where(slicers.condition())
     warehouse.replace(CALENDAR, timeline.incident_calendar(fact, slicers))
     warehouse.replace(MONTHLY_TREND, timeline.monthly_trend(fact, slicers))

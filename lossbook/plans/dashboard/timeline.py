@@ -51,11 +51,14 @@ def incident_calendar(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFra
     )
 
 
-def measures_by_month(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
+def measures_by_month(
+    fact: DataFrame, slicers: Slicers = NO_SLICERS, also_spanning: DataFrame | None = None
+) -> DataFrame:
     """The headline measures and the month-over-month change for each month, empty ones included.
 
-    The months are those selected, or else all that the whole register spans. A selected
-    month is compared with the month before it even if that one is not selected.
+    The months are those selected, or else all that the whole register spans, together with the
+    ``date_occurred`` of ``also_spanning``. A selected month is compared with the month before it
+    even if that one is not selected.
     """
     month_no = month_number(F.col("date_occurred")).alias("month_no")
     in_reach = fact.where(slicers.with_previous_months().condition())
@@ -63,10 +66,12 @@ def measures_by_month(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFra
     if slicers.months:
         selected = F.lit(sorted({number_of_month(month) for month in slicers.months}))
         months = fact.sparkSession.range(1).select(F.explode(selected).alias("month_no"))
-    elif slicers.regions or slicers.statuses:
-        months = _whole_span(fact.select(month_no), "month_no")
     else:
-        months = _whole_span(parts, "month_no")
+        is_sliced = slicers.regions or slicers.statuses
+        occupied = fact.select(month_no) if is_sliced else parts.select("month_no")
+        if also_spanning is not None:
+            occupied = occupied.union(also_spanning.select(month_no))
+        months = _whole_span(occupied, "month_no")
     previous = parts.selectExpr("month_no + 1 AS month_no", "incidents AS previous")
     change = F.try_divide(100 * (F.col("total_incidents") - F.col("previous")), "previous")
     return (

@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.dates import month_of, quarter_of
+from lossbook.functions.dates import elapsed_days, month_of, quarter_of
 from lossbook.functions.incidents import aging_bucket, incident_age, severity_score
 from lossbook.functions.money import round_to_cents
 from lossbook.functions.parsing import ISO_DATE, parse_date, parse_flag, parse_number
 from lossbook.functions.text import canonicalize, null_if_missing, strip, title_case
 from lossbook.operators.dedupe import first_per_key
 from lossbook.operators.medians import exact_medians, fill_with_medians
-from lossbook.schemas import FACT, IMPACT
+from lossbook.schemas import FACT, IMPACT, MOMENT
 from lossbook.taxonomy import CATEGORIES
 
 # A missing loss is estimated from the incidents that agree in these columns.
@@ -31,6 +31,7 @@ def clean_register(
 
     Undated rows are dropped, and of the others the first in ``keep_order`` stands for its id.
     A missing loss takes the exact median of its peers among all dated rows, repeats included.
+    If a date format has a time of day, times are kept, and lag and age count elapsed 24-hour days.
     Whole rows are shuffled once, by id.
     """
     dated = dated_rows(raw, date_formats)
@@ -93,12 +94,13 @@ def tidy_fields(rows: DataFrame) -> DataFrame:
 def enrich(entries: DataFrame, as_of: date | None = None) -> DataFrame:
     """Complete typed register entries to fact rows: score, reporting lag, periods and age."""
     occurred = F.col("date_occurred")
+    days = elapsed_days if entries.schema["date_occurred"].dataType == MOMENT else F.datediff
     derived = {
         "severity_score": severity_score(F.col("severity")),
-        "reporting_lag_days": F.datediff("date_reported", occurred),
+        "reporting_lag_days": days(F.col("date_reported"), occurred),
         "month": month_of(occurred),
         "quarter": quarter_of(occurred),
-        "age_days": incident_age(F.lit(as_of) if as_of else F.current_date()),
+        "age_days": incident_age(days(F.lit(as_of) if as_of else F.current_date(), occurred)),
     }
     return (
         entries.withColumns(derived)

@@ -1,20 +1,22 @@
 """The register job: clean an export and publish it for SQL users and for the dashboard."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from lossbook import schemas
-from lossbook.functions.parsing import ISO_DATE
+from lossbook.functions.parsing import ISO_DATE, has_time_of_day
 from lossbook.plans.register import reports
 from lossbook.plans.register.cleaning import clean_register
 from lossbook.sources.csv_files import write_csv
+from lossbook.sources.scratch import cached
 from lossbook.sources.summaries import refresh_summary
 from lossbook.sources.warehouse import Table, Warehouse
 
 FACT_INCIDENTS = Table("fact_incidents", schemas.FACT, partition_by=("month",))
+TIMED_FACT_INCIDENTS = replace(FACT_INCIDENTS, schema=schemas.TIMED_FACT)
 MONTHLY_SUMMARY = Table("gold_monthly_summary")
 RUN_AUDIT = Table("register_run_audit")
 BROKEN_RECORDS = Table("quarantine_broken_records")
@@ -39,19 +41,30 @@ def run_register(
 ) -> RegisterRun:
     """Replace the fact table, its monthly summary, the clean CSV and the run's audit.
 
-    Everything is rebuilt from ``raw``, so a stopped run is repaired by running it again.
+    Everything is rebuilt from ``raw``, so a stopped run is repaired by running it again. An
+    unsupported date format is refused before anything is replaced. Whole rows are shuffled twice:
+    by id, and then by date for the table and the CSV alike.
     """
-    clean = clean_register(raw, as_of, date_formats=date_formats)
-    fact = warehouse.replace(FACT_INCIDENTS, clean)
-    write_csv(reports.chronological(fact), warehouse.path(CLEAN_CSV))
+    table = TIMED_FACT_INCIDENTS if has_time_of_day(date_formats) else FACT_INCIDENTS
+    in_order = reports.chronological(clean_register(raw, as_of, date_formats=date_formats))
+    with cached(in_order):
+        fact = warehouse.replace(replace(table, rebalance=False), in_order)
+        write_csv(in_order, warehouse.path(CLEAN_CSV))
     return RegisterRun(
         fact=fact,
-        monthly_summary=publish_monthly_summary(warehouse),
+        monthly_summary=warehouse.replace(MONTHLY_SUMMARY, reports.monthly_summary(fact)),
         audit=warehouse.replace(RUN_AUDIT, reports.run_audit(raw, fact, date_formats)),
         clean_csv=warehouse.path(CLEAN_CSV),
     )
 
 
+def fact_table(warehouse: Warehouse) -> Table:
+    """The fact table as the last run has published it: with days, or with times of day."""
+    is_timed = warehouse.stored_schema(FACT_INCIDENTS)["date_occurred"].dataType == schemas.MOMENT
+    return TIMED_FACT_INCIDENTS if is_timed else FACT_INCIDENTS
+
+
 def publish_monthly_summary(warehouse: Warehouse) -> DataFrame:
     """Bring the monthly summary in line with the months of the fact table that have changed."""
-    return refresh_summary(warehouse, MONTHLY_SUMMARY, FACT_INCIDENTS, reports.monthly_summary)
+    fact = fact_table(warehouse)
+    return refresh_summary(warehouse, MONTHLY_SUMMARY, fact, reports.monthly_summary)

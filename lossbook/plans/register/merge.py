@@ -1,14 +1,15 @@
 """Adding to the published fact table between full runs."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.parsing import parse_date
+from lossbook.functions.parsing import ISO_DATE, parse_date
 from lossbook.functions.text import title_case
 from lossbook.plans.register.cleaning import clean_register, enrich, tidy_label
-from lossbook.plans.register.job import FACT_INCIDENTS, publish_monthly_summary
+from lossbook.plans.register.job import fact_table, publish_monthly_summary
 from lossbook.schemas import EXPORT_RECORD, IMPACT
 from lossbook.sources.deliveries import export_records
 from lossbook.sources.scratch import materialize
@@ -28,28 +29,34 @@ def load_export_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def merge_export_files(
-    files: DataFrame, warehouse: Warehouse, as_of: date | None = None
+    files: DataFrame,
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    date_formats: Sequence[str] = (ISO_DATE,),
 ) -> DataFrame:
     """Clean delivered CSV files and upsert them into the fact table; the latest record wins.
 
     Broken, id-less and undated records are quarantined. Returns the merged ids, each with its
-    ``merge_action``: ``inserted`` or ``replaced``. Merging the same files again changes no table.
+    ``month`` and ``merge_action``: ``inserted`` or ``replaced``. Merging the same files again
+    changes no table.
     """
     reason = F.coalesce(
         "problem",
         F.when(F.col("incident_id").isNull(), "no_id"),
-        F.when(parse_date(F.col("date_occurred")).isNull(), "undated"),
+        F.when(parse_date(F.col("date_occurred"), date_formats).isNull(), "undated"),
     )
     records = materialize(export_records(files).withColumn("problem", reason))
     _quarantine(records, warehouse)
 
     latest_first = [F.desc("delivered_at"), F.desc("file_id"), F.desc("record_no")]
     usable = records.where(F.col("problem").isNull())
-    changes = materialize(clean_register(usable, as_of, keep_order=latest_first))
-    replaced = warehouse.merge(FACT_INCIDENTS, "incident_id", changes)
+    changes = materialize(
+        clean_register(usable, as_of, date_formats=date_formats, keep_order=latest_first)
+    )
+    replaced = warehouse.merge(fact_table(warehouse), "incident_id", changes)
     publish_monthly_summary(warehouse)
     return (
-        changes.select("incident_id")
+        changes.select("incident_id", "month")
         .join(replaced.withColumn("merge_action", F.lit("replaced")), "incident_id", "left")
         .fillna({"merge_action": "inserted"})
     )
@@ -79,7 +86,7 @@ def register_reports(
         tidy_label("reported_by_role").alias("reported_by_role"),
         F.lit(False).alias("control_failure"),
     )
-    added = warehouse.insert_missing(FACT_INCIDENTS, enrich(entries, as_of), ["incident_id"])
+    added = warehouse.insert_missing(fact_table(warehouse), enrich(entries, as_of), ["incident_id"])
     publish_monthly_summary(warehouse)
     return added
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.inputs import EXPORT_DATE, fact_rows, fact_rows_without_losses
-from lossbook.plans.register import merge, reports
+from lossbook.plans.register import cycle, merge, reports
 from lossbook.plans.register.job import FACT_INCIDENTS, MONTHLY_SUMMARY, run_register
 from lossbook.schemas import IMPACT
-from lossbook.sources.tables import read_table
+from lossbook.sources.tables import read_table, read_tables
 from lossbook.sources.warehouse import Warehouse
 
 
@@ -113,3 +113,9 @@ def merge_classified_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             "status",
         )
     )
+
+
+def monthly_reporting_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring export, corrections and reports into one register and show how each month moved."""
+    inputs = read_tables(spark, data_dir, *cycle.INPUTS)
+    return cycle.run_cycle(*inputs, Warehouse.temporary(spark), EXPORT_DATE)

@@ -58,6 +58,9 @@ FACT = _schema(
     aging_bucket=TEXT,
 )
 
+# The fact table of an export whose dates carry a time of day.
+TIMED_FACT = _schema(**{f.name: MOMENT if f.dataType == DATE else f.dataType for f in FACT})
+
 LANDED = _schema(
     landing_seq=LONG,
     landed_at=MOMENT,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossbook.functions.parsing import ISO_MOMENT
 from lossbook.functions.text import MISSING_MARKERS
 from lossbook.operators.lookup import join_lookup, join_stored
 from lossbook.schemas import EXPORT_COLUMNS
@@ -21,15 +22,20 @@ _DIALECT = {
 # No field holds this, so only an unquoted empty field is read as null and "" stays the empty text.
 _NO_NULL_TOKEN = "\0"
 
+_DAY_OR_MOMENT = "yyyy-MM-dd[ HH:mm:ss]"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV output at ``path``. The files of sorted rows are named in that order."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat=ISO_MOMENT)
+    writer.csv(path, mode="overwrite", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly what :func:`write_csv` wrote. A header or value that does not fit fails."""
-    reader = spark.read.options(**_DIALECT, lineSep="\n", nullValue=_NO_NULL_TOKEN)
+    reader = spark.read.options(
+        **_DIALECT, lineSep="\n", nullValue=_NO_NULL_TOKEN, timestampNTZFormat=_DAY_OR_MOMENT
+    )
     return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 

@@ -5,6 +5,8 @@ application creates for itself and that is removed when it ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +57,16 @@ def materialize(rows: DataFrame, partition_by: list[str] | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows, in their order, for the block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def stored_size(rows: DataFrame) -> int:
     """The bytes behind a scan of stored files, scaled down to the columns that it reads."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

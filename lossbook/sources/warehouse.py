@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -97,6 +98,15 @@ class Warehouse:
         marker = self.location / f"{table.name}/_SUCCESS"
         return marker.changed_at() if marker.exists() else None
 
+    def stored_schema(self, table: Table) -> StructType:
+        """The schema that the table was written with; without files, the declared one."""
+        if self.spark.catalog.tableExists(self.full_name(table)):
+            return self.spark.table(self.full_name(table)).schema
+        try:
+            return self.spark.read.load(self.path(table.name), self._format(table)).schema
+        except AnalysisException:
+            return table.schema
+
     def read(self, table: Table) -> DataFrame:
         """Scan the table by name, with its columns in their declared order."""
         if not self.spark.catalog.tableExists(self.full_name(table)):

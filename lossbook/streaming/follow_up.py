@@ -12,9 +12,10 @@ from lossbook.functions.incidents import is_urgent
 from lossbook.functions.triage import URGENT_REVIEW_TIME
 from lossbook.operators.dedupe import first_per_key
 from lossbook.plans.classifier.keywords import classify_by_rules
+from lossbook.sources.scratch import cached
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.keyed_table import KeyedTable
-from lossbook.streaming.runner import StreamRunner, cached
+from lossbook.streaming.runner import StreamRunner
 
 REPLY_TIMEOUT = timedelta(minutes=10)
 

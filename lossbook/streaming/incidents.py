@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lossbook.functions.money import sum_or_zero
 from lossbook.operators.lookup import join_stored
 from lossbook.plans.lifecycle.changes import net_effect
-from lossbook.plans.medallion.layers import first_landings, standardize
+from lossbook.plans.medallion.layers import standardize
 from lossbook.schemas import IMPACT, LANDED
-from lossbook.sources.scratch import materialize
+from lossbook.sources.scratch import cached, materialize
 from lossbook.sources.warehouse import Table, Warehouse
 from lossbook.streaming.keyed_table import KeyedTable
-from lossbook.streaming.runner import StreamRunner, cached
+from lossbook.streaming.runner import StreamRunner
 
 STREAMED_BRONZE = Table("streamed_bronze_incidents", LANDED)
 

@@ -83,16 +83,6 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep rows that one batch uses several times, and release them when it is done."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open, just long enough for a query to copy them."""

@@ -1,8 +1,10 @@
 """What the register and dashboard jobs store, and that running them again changes nothing."""
 
 import csv
-from datetime import date
+import re
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -11,12 +13,19 @@ from lossbook.plans.dashboard import job as dashboard
 from lossbook.plans.dashboard.measures import Slicers
 from lossbook.plans.dashboard.timeline import monthly_trend
 from lossbook.plans.inputs import EXPORT_DATE, fact_rows
-from lossbook.plans.register import merge, reports
+from lossbook.plans.register import cycle, merge, reports
 from lossbook.plans.register.cleaning import clean_register
-from lossbook.plans.register.job import FACT_INCIDENTS, MONTHLY_SUMMARY, run_register
-from lossbook.schemas import IMPACT
-from lossbook.sources.csv_files import write_csv
+from lossbook.plans.register.job import (
+    CLEAN_CSV,
+    FACT_INCIDENTS,
+    MONTHLY_SUMMARY,
+    fact_table,
+    run_register,
+)
+from lossbook.schemas import FACT, IMPACT
+from lossbook.sources.csv_files import read_csv, write_csv
 from lossbook.sources.tables import read_table, read_tables
+from lossbook.sources.warehouse import Warehouse
 from lossbook.sql_definitions import sql_for
 from tests.support import (
     assert_same_rows,
@@ -96,6 +105,65 @@ def test_a_register_run_after_a_stop_leaves_complete_outputs(spark, awkward_dir,
     assert days == sorted(day.isoformat() for day in values_of(run.fact, "date_occurred"))
 
 
+def test_the_fact_table_is_written_after_two_shuffles(spark, awkward_dir, warehouse):
+    plans, real_writer = {}, Warehouse._writer
+
+    def noting_plans(self, table, rows):
+        writer = real_writer(self, table, rows)
+        plans[table.name] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return writer
+
+    with patch.object(Warehouse, "_writer", noting_plans):
+        run_register(read_table(spark, awkward_dir, "raw_incidents"), warehouse, EXPORT_DATE)
+    steps = re.findall(r"InMemoryRelation|(?<=Exchange )[a-z]+", plans[FACT_INCIDENTS.name])
+    assert steps == ["InMemoryRelation", "rangepartitioning", "hashpartitioning"]
+
+
+def test_times_of_day_are_kept_through_every_output_and_later_merges(spark, warehouse):
+    # The session's time zone skips this hour, which must not matter.
+    times = {"date_occurred": "09.03.2025 02:30", "date_reported": "2025-03-09T02:29:59"}
+    raw = input_frame(spark, "raw_incidents", [{"incident_id": "A", **times}])
+    formats = ["dd.MM.yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss"]
+    run = run_register(raw, warehouse, date(2025, 3, 11), formats)
+    with pytest.raises(ValueError, match="hh"):
+        run_register(raw, warehouse, EXPORT_DATE, ["yyyy-MM-dd hh:mm a"])
+
+    assert values_of(run.fact, "reporting_lag_days", "age_days") == [(-1, 1.0)]
+    assert "2025-03-09 02:30:00,2025-03-09 02:29:59" in spark.read.text(run.clean_csv).tail(1)[0][0]
+    assert dashboard.refresh_dashboard(run.clean_csv, warehouse).first().total_incidents == 1
+
+    later = reopened(warehouse)
+    desk = [{"content": "incident_id,date_occurred\nB,2025-03-10"}]
+    merge.merge_export_files(input_frame(spark, "export_files", desk), later, EXPORT_DATE)
+    moments = values_of(later.read(fact_table(later)), "date_occurred")
+    assert sorted(moments) == [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 10)]
+
+
+def test_the_monthly_cycle_shows_where_each_incident_came_from(spark, warehouse):
+    raw = [
+        {"ingest_seq": 1, "incident_id": "A", "date_occurred": "2025-01-05", IMPACT: "10"},
+        {"ingest_seq": 2, "incident_id": "B", "date_occurred": "2025-04-05", IMPACT: "20"},
+    ]
+    desk = f"incident_id,date_occurred,{IMPACT}\nB,2025-03-01,25\nRPT-1,2025-03-02,1"
+    sent = [{"report_id": number, "received_at": datetime(2025, 1, 9)} for number in (1, 2)]
+    reply = {"report_id": 2, "reply_text": '{"estimated_financial_impact_eur": 0.125}'}
+    tables = zip(cycle.INPUTS, [raw, [{"content": desk}], sent, [reply]], strict=True)
+    inputs = [input_frame(spark, name, rows) for name, rows in tables]
+    with stopping_before(dashboard.MONTHLY_TREND):
+        cycle.run_cycle(*inputs, warehouse, EXPORT_DATE)
+    months = cycle.run_cycle(*inputs, warehouse, EXPORT_DATE).orderBy("month")
+
+    assert values_of(months, *months.columns[:7], "mom_change_pct") == [
+        ("2025-01", 1, 10.0, 0, 1, 2, 10.125, None),
+        ("2025-02", 0, 0.0, 0, 0, 0, 0.0, -100.0),
+        ("2025-03", 0, 0.0, 2, 0, 2, 26.0, None),
+        ("2025-04", 1, 20.0, 0, 0, 0, 0.0, -100.0),
+    ]
+    assert_summary_is_current(warehouse)
+    assert read_csv(spark, warehouse.path(CLEAN_CSV), FACT).count() == 4
+    assert sum(values_of(warehouse.read(dashboard.CALENDAR), "incident_count")) == 4
+
+
 def test_merging_files_again_after_a_stop_leaves_the_same_tables(spark, awkward_dir, warehouse):
     warehouse.replace(FACT_INCIDENTS, fact_rows(spark, awkward_dir))
     files = read_table(spark, awkward_dir, "export_files")
