@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm import language_model, mixing, neighbours, toxicity, url_filter, warc
+from lossbook.llm import language_model, mixing, neighbours, packing, toxicity, url_filter, warc
+from lossbook.llm.fingerprints import fingerprint, to_hex
 from lossbook.llm.near_duplicates import find_near_duplicates
-from lossbook.llm.packing import packing_manifest
 from lossbook.llm.token_counts import count_tokens
 from lossbook.sources.scratch import scratch_path
 from lossbook.sources.tables import table_path
@@ -45,6 +45,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each document's paragraphs, whatever their order."""
+    digits = to_hex(fingerprint(F.col("text"))).alias("fingerprint")
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", digits)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a language model on nine tenths of the documents and score them all."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -81,7 +87,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences and list where each piece goes."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    return packing.packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents and return the token ids of each sequence."""
+    pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
