@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.lookup import join_lookup, join_stored
-from lossbook.sources.scratch import materialize
+from lossbook.sources.scratch import materialize, materialize_result
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -13,6 +13,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     Returns ``node``, the ``end`` of its walk and the number of ``hops``; the last two are null if
     the walk runs into a circle. Every pass doubles the distance covered (pointer jumping).
     """
+    return materialize_result(links.sparkSession, lambda: _jump_pointers(links))
+
+
+def _jump_pointers(links: DataFrame) -> DataFrame:
     walks = materialize(
         links.selectExpr("node", "target", "CAST(1 AS BIGINT) AS hops", "false AS ended")
     )
@@ -46,6 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     those groups replaces the graph. It shrinks by a constant factor whatever its shape, so all
     passes together cost a few times the first (randomized contraction, Bögeholz et al. 2020).
     """
+    return materialize_result(links.sparkSession, lambda: _contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges = _simple_edges(links)
     contractions = []
     while not edges.isEmpty():

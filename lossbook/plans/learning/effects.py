@@ -1,7 +1,7 @@
 """Turning categorical fields into numbers by a table of smoothed label averages.
 
 The table has a row for every value of every field, however many there are. It is joined to the
-examples like any lookup, so no value is dropped and none passes through the driver.
+examples like any lookup, so no value is dropped and none is collected.
 """
 
 from collections.abc import Sequence

@@ -5,8 +5,9 @@ application creates for itself and that is removed when it ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from lossbook.sources.filesystem import OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, OwnedFolder] = {}
+_scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts until the application ends or :func:`release_scratch` is called."""
+    """An unused path that lasts as long as the enclosing :func:`scratch_scope` or application."""
     parent = shared_folder(spark)
     if parent not in _own_folders:
         folder = OwnedFolder(spark, f"{parent}/lossbook-{uuid4().hex}")
         folder.remove_on_exit()
         _own_folders[parent] = folder
-    return f"{_own_folders[parent]}/{purpose}-{uuid4().hex}"
+    return f"{_scope.get() or _own_folders[parent]}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that this thread stores inside the block as soon as the block ends."""
+    folder = OwnedFolder(spark, scratch_path(spark, "scope"))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def release_scratch() -> None:
@@ -51,10 +65,19 @@ def materialize(rows: DataFrame, partition_by: list[str] | None = None) -> DataF
     This cuts the lineage as ``checkpoint`` does. Being Parquet, the copy can also be read by
     column, and Spark knows its true size when it plans a join.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in many passes, and free what the passes have stored."""
     path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def _store(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

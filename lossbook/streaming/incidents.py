@@ -11,7 +11,7 @@ from lossbook.operators.lookup import join_stored
 from lossbook.plans.lifecycle.changes import net_effect
 from lossbook.plans.medallion.layers import standardize
 from lossbook.schemas import IMPACT, LANDED
-from lossbook.sources.scratch import cached, materialize
+from lossbook.sources.scratch import cached, materialize, scratch_scope
 from lossbook.sources.warehouse import Table, Warehouse
 from lossbook.streaming.keyed_table import KeyedTable
 from lossbook.streaming.runner import StreamRunner
@@ -105,7 +105,7 @@ def keep_monthly_gold(landed: DataFrame, runner: StreamRunner) -> list[Streaming
 
 
 def _restate_monthly_gold(warehouse: Warehouse, firsts: DataFrame, batch_id: int) -> None:
-    with cached(firsts):
+    with cached(firsts), scratch_scope(warehouse.spark):
         is_from_batch = F.col("first.seen_at") == firsts.agg(F.max("batch_time")).scalar()
         winners = firsts.where(F.isnull("batch_time") & is_from_batch).select("*", "first.*")
         _COUNTED_INCIDENTS.write(warehouse, winners, batch_id)

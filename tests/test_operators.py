@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lossbook.functions.draws import uniform
 from lossbook.operators import ordered
 from lossbook.operators.dedupe import first_per_key, without_counterpart
 from lossbook.operators.graph import connected_components, follow_links
@@ -18,6 +19,7 @@ from lossbook.operators.outliers import flag_outliers, peel_outliers
 from lossbook.plans.losses.queries import iterative_outlier_flags
 from lossbook.schemas import IMPACT
 from lossbook.sql_definitions import sql_for
+from lossbook.operators.sampling import sample_by_hash
 from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
 
 
@@ -184,3 +186,10 @@ def test_components_are_found_whatever_their_shape(spark):
     for row in rows_of(connected_components(frame(spark, "node int, target int", links))):
         components[row["component"]].add(row["node"])
     assert sorted(components.values(), key=len) == [set(pair), set(ring), set(star), set(path)]
+
+
+@pytest.mark.parametrize("size", [1, 40, 9_000])
+def test_a_thinned_sample_holds_the_rows_with_the_lowest_draws(spark, size):
+    rows = spark.range(5_000)
+    lowest = values_of(rows.orderBy(uniform("id")), "id")[:size]
+    assert values_of(sample_by_hash(rows.repartition(3), "id", size), "id") == lowest

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lossbook.sources.filesystem import OwnedFolder, SharedPath
-from lossbook.sources.scratch import materialize, release_scratch, shared_folder
+from lossbook.sources.scratch import materialize, materialize_result, release_scratch, shared_folder
 from lossbook.sources.summaries import refresh_summary
 from lossbook.sources.warehouse import Table, Warehouse
 from tests.support import Stop, frame, reopened, values_of
@@ -159,6 +159,17 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_it_is_released(spark):
     assert foreign_file.exists()
 
 
+def test_only_the_result_of_many_passes_stays_in_scratch(spark):
+    passes = []
+
+    def compute():
+        passes.append(materialize(spark.range(3)))
+        return passes[0].where("id > 0")
+
+    assert materialize_result(spark, compute).count() == 2
+    assert not any(SharedPath(spark, file).exists() for file in passes[0].inputFiles())
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     session = MagicMock()
     session.conf.get.return_value = None
