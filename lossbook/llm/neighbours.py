@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.words import offsets_of, run_positions
 from lossbook.operators.dedupe import first_per_key, top_per_group
+from lossbook.operators.sampling import sample_by_hash
 from lossbook.sources.scratch import materialize
 
 _ENTRIES_PER_CELL = 16
@@ -99,7 +100,8 @@ def build_index(
     There are at most ``max_centroids`` squared cells, which bounds all that is broadcast.
     """
     count = vectors.count()
-    sample = _matrix(_sample(vectors, sample_rows)["vector"]) if count else np.zeros((1, 2))
+    sampled = sample_by_hash(vectors, "vec_id", sample_rows).toArrow()
+    sample = _matrix(sampled["vector"]) if count else np.zeros((1, 2))
     centroids = min(math.ceil(math.sqrt(count / _ENTRIES_PER_CELL)) or 1, max_centroids)
     halves = np.hsplit(sample, [sample.shape[1] // 2])
     quantizer = Quantizer(*(_kmeans(half, centroids) for half in halves))
@@ -128,7 +130,7 @@ def calibrate(
 
     The truth is found by brute force for ``sample_queries`` of the queries.
     """
-    sample = _sample(queries, sample_queries)
+    sample = sample_by_hash(queries, "vec_id", sample_queries).toArrow()
     if not sample.num_rows:
         return 1
     query_ids, query_vectors = sample["vec_id"].to_numpy(), _matrix(sample["vector"])
@@ -245,10 +247,6 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
-def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(rows).toArrow()
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return whole.flatten().to_numpy().reshape(len(whole), -1)

@@ -20,6 +20,7 @@ from lossbook.llm.columns import boxed, unboxed, whole_text
 from lossbook.llm.logistic import LinearModel, WordSets
 from lossbook.llm.words import text_slices
 from lossbook.operators.dedupe import first_per_key
+from lossbook.operators.sampling import sample_by_hash
 from lossbook.sources.scratch import materialize
 
 _WORD = re.compile(r"\w+")
@@ -147,16 +148,15 @@ def _examples(
 ) -> pa.Table:
     """The ``labels`` and ``words`` of the sample, in an order that depends only on the texts."""
     verdicts = [F.max(F.col(name).cast("boolean")).cast("double") for name in categories]
-    chosen = (
+    labelled = materialize(
         labels.groupBy("doc_id")
         .agg(F.array(*verdicts).alias("labels"))
         .join(documents.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = sample_by_hash(labelled, "doc_id", max_examples)
     texts = (
         documents.select("doc_id", whole_text())
-        .join(F.broadcast(materialize(chosen)), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .withColumn("draw", F.xxhash64("text"))
     )
     words = F.arrow_udf(_word_hashes, "array<long>")("text").alias("words")
