@@ -37,25 +37,25 @@ def improve(bins: list[Bin], capacity: int, donors: int = 16) -> list[Bin]:
     sweep every underfull bin trades with the ``donors`` emptiest, until a sweep changes nothing.
     """
     bins = [sorted(lengths) for lengths in bins]
-    fruitless: set[tuple[int, int]] = set()
+    settled: set[int] = set()
     improved = True
     while improved:
-        improved = False
+        improved, settled_before, settled = False, settled, set()
         underfull = sorted((lengths for lengths in bins if 0 < sum(lengths) < capacity), key=sum)
         for rank, donor in enumerate(underfull[:donors]):
             for taker in underfull[rank + 1 :]:
-                state = hash(tuple(donor)), hash(tuple(taker))
-                if not donor or state in fruitless:
-                    continue
-                while _exchange(taker, donor, capacity - sum(taker)):
+                pair = hash((*donor, 0, *taker))
+                if pair in settled or pair in settled_before or not _trade(taker, donor, capacity):
+                    settled.add(pair)
+                else:
                     improved = True
-                fruitless.add((hash(tuple(donor)), hash(tuple(taker))))
     return [lengths for lengths in bins if lengths]
 
 
-def _exchange(taker: Bin, donor: Bin, room: int) -> bool:
+def _trade(taker: Bin, donor: Bin, capacity: int) -> bool:
     """Make the move, one-for-one or two-for-one swap that fills ``taker`` most, if any helps."""
-    if not room:
+    room = capacity - sum(taker)
+    if not room or not donor:
         return False
     trades = [((), _longest(donor, room))]
     for given in set(taker):

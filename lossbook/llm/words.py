@@ -12,6 +12,8 @@ import xxhash
 # Working arrays take some twenty times the room of the text that they are made from.
 SLICE_BYTES = 4 * 2**20
 
+_MOST_CHUNKS = 64
+
 # 2**64 divided by the golden ratio, the usual multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,24 +91,26 @@ class WordMemo:
     def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: list[pa.RecordBatch] = []
+        self._known = pa.table({"word": pa.array([], pa.large_string()), "value": compute([])})
 
     def __call__(self, distinct_words: pa.Array) -> pa.Array:
         """The value of each word, computed only for those not seen before."""
-        places, values = [], []
-        is_new = np.ones(len(distinct_words), bool)
-        if self._known:
-            known = pa.Table.from_batches(self._known)
-            found = pc.index_in(known["word"], distinct_words)
-            places.append(found.drop_null().to_numpy())
-            values.extend(known["value"].filter(found.is_valid()).chunks)
-            is_new[places[0]] = False
-            if known.nbytes > self._max_bytes:
-                self._known = []
-        new_words = distinct_words.filter(is_new)
-        places.append(np.flatnonzero(is_new))
-        values.append(self._compute(new_words.to_numpy(zero_copy_only=False).tolist()))
-        self._known.append(pa.record_batch({"word": new_words, "value": values[-1]}))
-        order = np.empty(len(distinct_words), np.int64)
-        order[np.concatenate(places)] = np.arange(len(order))
-        return pa.concat_arrays(values).take(order)
+        words, known = distinct_words.cast(pa.large_string()), self._known
+        found = pc.index_in(known["word"], words)
+        old_places = found.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[old_places] = False
+        new_words = words.filter(is_new)
+        new_values = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._remember(pa.table({"word": new_words, "value": new_values}))
+
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([old_places, np.flatnonzero(is_new)])] = np.arange(len(words))
+        old_values = known["value"].filter(found.is_valid())
+        return pa.concat_arrays([*old_values.chunks, new_values]).take(order)
+
+    def _remember(self, new: pa.Table) -> None:
+        is_full = self._known.nbytes > self._max_bytes
+        self._known = new if is_full else pa.concat_tables([self._known, new])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
