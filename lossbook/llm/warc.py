@@ -171,7 +171,8 @@ def capture_index(captures: DataFrame) -> DataFrame:
     """Per record: its ``page_id``, the size and digest of its full payload, and its type.
 
     A revisit takes size and digest from the response that it names, whose page is ``refers_to``;
-    if that response is absent or damaged, they are null and ``problem`` says so.
+    if that response is absent or damaged, they are null and ``problem`` says so. A record that was
+    written more than once is listed once.
     """
     size = F.octet_length("payload").cast("long").alias("size")
     index = materialize(
@@ -181,7 +182,7 @@ def capture_index(captures: DataFrame) -> DataFrame:
             "problem",
             F.struct("page_id", size, "payload_digest").alias("own"),
             _header("warc-refers-to").alias("original_id"),
-        )
+        ).distinct()
     )
     referred = index.select(F.col("original_id").alias("record_id")).dropna().distinct()
     originals = (

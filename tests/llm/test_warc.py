@@ -56,7 +56,7 @@ def test_equal_payloads_revisit_the_smallest_page(spark, tmp_path):
         (-3, 2, accent, "response", None, None),
         (4, 0, empty, "response", None, None),
         (5, 0, empty, "revisit", 4, None),
-        *[(6, 1, x, "response", None, None)] * 2,
+        (6, 1, x, "response", None, None),
         (9, 2, accent, "revisit", -3, None),
     ]
 
