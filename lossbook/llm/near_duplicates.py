@@ -24,7 +24,7 @@ from lossbook.llm.minhash import MinHash
 from lossbook.llm.words import text_slices
 from lossbook.operators.dedupe import drop_copies, first_per_key
 from lossbook.operators.lookup import join_lookup, join_stored
-from lossbook.sources.scratch import materialize
+from lossbook.sources.scratch import materialize, materialize_result
 
 BLOCK_TEXTS = 1_000
 
@@ -44,7 +44,9 @@ def find_near_duplicates(
     text alone, so repeated ids do not join them, and a null id counts as the largest.
     """
     sketches = _sketch(documents, minhash)
-    groups = _group_texts(documents, sketches, minhash, block_texts)
+    groups = materialize_result(
+        documents.sparkSession, lambda: _group_texts(documents, sketches, minhash, block_texts)
+    )
     component_id = F.coalesce("component_id", "doc_id")
     return join_stored(sketches.drop("signature"), groups, ["digest"]).select(
         "doc_id",
@@ -58,7 +60,10 @@ def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
     """One row of each group that :func:`find_near_duplicates` finds, with its columns unchanged."""
-    groups = _group_texts(documents, _sketch(documents, minhash), minhash, block_texts)
+    groups = materialize_result(
+        documents.sparkSession,
+        lambda: _group_texts(documents, _sketch(documents, minhash), minhash, block_texts),
+    )
     rows = boxed(documents, digest=_digest())
     alone = join_stored(rows, groups, ["digest"], "anti")
     firsts = join_stored(rows, groups, ["digest"], "inner").where(
@@ -96,7 +101,7 @@ def _sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
 def _group_texts(
     documents: DataFrame, sketches: DataFrame, minhash: MinHash, block_texts: int
 ) -> DataFrame:
-    """A stored table of ``digest``, ``component`` and ``component_id`` of the texts not alone."""
+    """The ``digest``, ``component`` and ``component_id`` of each text that is not alone."""
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "signature")
@@ -126,7 +131,7 @@ def _group_texts(
         .selectExpr("digest", "first_id", "coalesce(component, node) AS component")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return materialize(join_lookup(grouped.drop("first_id"), smallest, ["component"]))
+    return join_lookup(grouped.drop("first_id"), smallest, ["component"])
 
 
 def _signature_parts(parts: int, hashes_per_part: int) -> Column:
