@@ -88,16 +88,16 @@ def keep_monthly_gold(landed: DataFrame, runner: StreamRunner) -> list[Streaming
     """
     # A batch's time is the same in all its rows and in any replay. One further group per batch,
     # which has that time as its key, tells the sink which time is the current one.
-    batch_time = F.current_timestamp()
-    delivery = F.struct("landing_seq", *_COUNTED_VALUES, batch_time.alias("seen_at"))
+    delivery = F.struct("landing_seq", *_COUNTED_VALUES, "seen_at")
     firsts = (
         standardize(landed)
-        .withColumn("batch_time", F.explode(F.array(F.lit(None), batch_time)))
+        .withColumn("seen_at", F.current_timestamp())
+        .withColumn("batch_time", F.explode(F.array(F.lit(None), "seen_at")))
         .withColumn("incident_id", F.when(F.isnull("batch_time"), F.col("incident_id")))
         .groupBy("incident_id", "batch_time")
         .agg(
             F.min(delivery).alias("first"),
-            (F.min(batch_time) < F.max(batch_time)).alias("was_counted"),
+            (F.min("seen_at") < F.max("seen_at")).alias("was_counted"),
         )
     )
     store = partial(_restate_monthly_gold, runner.warehouse)
