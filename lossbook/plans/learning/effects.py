@@ -41,7 +41,8 @@ def with_effects(
     """
     excess, examples = F.col("excess"), F.col("examples")
     if are_training:
-        excess, examples = excess - (F.col("label") - F.col("mean")), examples - 1
+        of_the_others = excess - (F.col("label") - F.col("mean"))
+        excess = F.try_divide(of_the_others, examples - 1) * examples
     effect = F.coalesce(excess / (examples + _PRIOR_EXAMPLES), F.lit(0.0))
     for field, name in zip(fields, effect_columns(fields), strict=True):
         valued = rows.withColumn("value", F.col(field).cast("string"))
