@@ -87,7 +87,7 @@ def merge_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_fact(spark, data_dir)
     files = read_table(spark, data_dir, "export_files")
     actions = merge.merge_export_files(files, warehouse, EXPORT_DATE)
-    merged = warehouse.read(FACT_INCIDENTS).join(actions, "incident_id", "left")
+    merged = warehouse.read(FACT_INCIDENTS).join(actions.drop("month"), "incident_id", "left")
     return merged.fillna({"merge_action": "untouched"})
 
 
