@@ -11,7 +11,10 @@ _LEAST_EVIDENCE = 11.0
 _MOST_WORDS = 2_000
 _L1, _L2 = 0.5, 0.01
 _PULL_TO_ODDS = 1.0
+
+# Between full sweeps, a word rests once its weight has moved by less than the tolerance.
 _SWEEPS, _SWEEPS_PER_FULL_SWEEP = 40, 8
+_TOLERANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,9 @@ def _descend(
         dense_weights += change
         margins += dense @ change
 
-        is_full = sweep % _SWEEPS_PER_FULL_SWEEP == 0
-        for word in range(len(weights)) if is_full else np.flatnonzero(weights):
+        if sweep % _SWEEPS_PER_FULL_SWEEP == 0:
+            is_moving = np.ones(len(weights), bool)
+        for word in np.flatnonzero(is_moving):
             rows = holders[word]
             predicted = _sigmoid(margins[rows])
             curvature = predicted @ (1 - predicted)
@@ -89,6 +93,7 @@ def _descend(
             step = min(max(target - weights[word], -1.0), 1.0)
             weights[word] += step
             margins[rows] += step
+            is_moving[word] = abs(step) > _TOLERANCE
     return weights, dense_weights
 
 
@@ -111,7 +116,7 @@ def _telling_words(texts: WordSets, labels: np.ndarray) -> tuple[np.ndarray, lis
     ranks[codes] = np.arange(len(codes))
     hits = np.flatnonzero((ranks[texts.codes] >= 0) & ~np.isnan(labels)[texts.rows])
     by_word = texts.rows[hits][np.argsort(ranks[texts.codes[hits]], kind="stable")]
-    return codes, np.split(by_word, offsets_of(held.sum(axis=0)[codes])[1:-1])
+    return codes, np.split(by_word.astype(np.intp), offsets_of(held.sum(axis=0)[codes])[1:-1])
 
 
 def _log_likelihood(counts: np.ndarray) -> np.ndarray:
