@@ -195,13 +195,10 @@ def _seats_in_open_buckets(
     hopeful = join_lookup(labelled, _able_to_agree(involved, minhash), ["node"], "semi")
     blocks = _in_blocks(hopeful, F.xxhash64("hub", F.col("label") == F.col("hub")), block_texts)
 
-    placed = join_lookup(unsettled, blocks.select("node", "block"), ["node"], "inner")
-    present = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("label").alias("lowest"), F.max("label").alias("highest")
-    )
+    placed = join_lookup(unsettled, blocks.select("node", "kin", "block"), ["node"], "inner")
     return (
-        join_lookup(placed, present, ["bucket"], "inner")
-        .where("label != lowest OR label != highest")
+        join_lookup(placed, _rival_blocks(placed), ["bucket", "kin"], "inner")
+        .where(~F.equal_null("label", "sole_label"))
         .selectExpr(
             "struct(least(block, other) AS low, greatest(block, other) AS high) AS tile",
             "node",
@@ -212,6 +209,17 @@ def _seats_in_open_buckets(
     )
 
 
+def _rival_blocks(placed: DataFrame) -> DataFrame:
+    """Per ``bucket`` and ``kin``, each ``other`` block there that may hold another label.
+
+    Nodes that are joined already thus never meet the many blocks of their own group.
+    """
+    sole_label = F.when(F.min("label") == F.max("label"), F.min("label"))
+    kins = placed.groupBy("bucket", "kin").agg(sole_label.alias("kin_label"))
+    blocks = placed.groupBy("bucket", "block").agg(sole_label).toDF("bucket", "other", "sole_label")
+    return join_lookup(blocks, kins, ["bucket"]).where("(kin_label = sole_label) IS NOT TRUE")
+
+
 def _able_to_agree(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The nodes that share enough minima with all the others together to pass with any one.
 
