@@ -16,6 +16,9 @@ _DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 _TIME_FIELDS = {"HH": "(?:[01][0-9]|2[0-3])", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]"}
 _FIELDS = _DATE_FIELDS | _TIME_FIELDS
 
+# What cannot be a literal separator in a format: a run of one letter other than T, or of quotes.
+_LETTER_RUN = re.compile(r"([^\W\d_T]|')\1*")
+
 # Spark's own cast also accepts "7d", "NaN" and "Infinity".
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -36,7 +39,7 @@ def has_time_of_day(formats: Sequence[str]) -> bool:
     if not formats:
         raise ValueError("At least one date format is needed")
     for date_format in formats:
-        fields = sorted(run[0] for run in re.finditer(r"([^\W\d_T]|')\1*", _unquoted(date_format)))
+        fields = sorted(run[0] for run in _LETTER_RUN.finditer(_unquoted(date_format)))
         if len(fields) < len(_DATE_FIELDS) or fields != sorted(list(_FIELDS)[: len(fields)]):
             raise ValueError(
                 "A date format needs yyyy, MM and dd once each, and can add only HH, mm and ss;"

@@ -66,10 +66,19 @@ def test_date_formats_are_tried_in_order(check):
     check(lambda day: parsing.parse_date(day, ["dd/MM/yyyy", "MM/dd/yyyy"]), cases)
 
 
+def test_a_time_of_day_must_be_exact_and_real(check):
+    valid = {"0001-01-01": datetime.min, "2025-03-09 02:30:59": datetime(2025, 3, 9, 2, 30, 59)}
+    times = [" 24:00:00", " 10:00:60", " 10:00", "T10:00:00", " 1:00:00", " 10:00:00.5", " "]
+    invalid = dict.fromkeys(f"2025-03-01{time}" for time in times)
+    formats = [parsing.ISO_MOMENT, parsing.ISO_DATE]
+    check(lambda moment: parsing.parse_date(moment, formats), valid | invalid)
+
+
 @pytest.mark.usefixtures("spark")
-def test_a_date_format_with_other_fields_is_refused():
+@pytest.mark.parametrize("unsupported", ["d MMM yy", "yyyy-MM-dd mm", "yyyy-MM-dd HH:mm:ssZ", ""])
+def test_a_date_format_with_other_fields_is_refused(unsupported):
     with pytest.raises(ValueError, match="yyyy, MM and dd"):
-        parsing.parse_date(F.lit(""), ["d MMM yy"])
+        parsing.parse_date(F.lit(""), [unsupported])
 
 
 def test_a_number_must_be_plain_and_finite(check):
