@@ -50,10 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     those groups replaces the graph. It shrinks by a constant factor whatever its shape, so all
     passes together cost a few times the first (randomized contraction, Bögeholz et al. 2020).
     """
-    return materialize_result(links.sparkSession, lambda: _contract(links))
+    return materialize_result(links.sparkSession, lambda: _shrink_to_components(links))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _shrink_to_components(links: DataFrame) -> DataFrame:
     edges = _simple_edges(links)
     contractions = []
     while not edges.isEmpty():
