@@ -36,7 +36,8 @@ class Experiment:
 
     def store_statistics(self, statistics: DataFrame) -> DataFrame:
         """Replace the part of the model that is a table, and return the saved copy."""
-        return self.warehouse.replace(Table(f"{self.name}_statistics"), statistics)
+        table = Table(f"{self.name}_statistics", statistics.schema, partition_by=("field",))
+        return self.warehouse.replace(table, statistics)
 
     def store_predictions(self, predictions: DataFrame) -> DataFrame:
         """Replace the table of predictions."""
