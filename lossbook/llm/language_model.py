@@ -8,7 +8,6 @@ Only the weights, whose size is fixed, are broadcast. The word counts grow with
 stay a table; a word meets it once per block, however often it occurs there.
 """
 
-import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -172,7 +171,7 @@ def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shipped.model()
-        local = copy.deepcopy(start)
+        local = start.working_copy()
         for block in _each_block(batches):
             codes, positions, sizes = _stream(block, local.shape.history)
             is_training = np.repeat(~_array(block, "held_out"), sizes)

@@ -10,7 +10,7 @@ They start from the corpus frequencies, and the last factor is the word's share
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -38,8 +38,8 @@ class Shape:
     damping: float = 8.0
 
     def __post_init__(self) -> None:
-        if self.own_slots < 1:
-            raise ValueError(f"The width must give more than {ENDINGS} slots")
+        if self.own_slots < 1 or self.width % 2:
+            raise ValueError(f"The width must be even and give more than {ENDINGS} slots")
 
     @property
     def own_slots(self) -> int:
@@ -79,6 +79,11 @@ class MaxEnt:
         visits = np.zeros(len(weights))
         return cls(shape, words[order], np.argsort(by_mass), mass[by_mass], weights, visits)
 
+    def working_copy(self) -> "MaxEnt":
+        """A copy to train. Unpickled arrays get NumPy's own dtypes back, or updates would crawl."""
+        weights, visits = self.weights.view(np.float32), self.visits.view(np.float64)
+        return replace(self, weights=weights.copy(), visits=visits.copy())
+
     def slots_of(self, words: np.ndarray) -> np.ndarray:
         """The slot of each word key."""
         is_frequent = np.isin(words, self.frequent_words)
@@ -112,9 +117,11 @@ class MaxEnt:
         np.add.at(self.visits, rows, 1.0)
         in_batch = self.visits[rows] - earlier
         step = 1 / (self.shape.damping + 2 * earlier / width + in_batch / 2)
-        cells = (rows * width)[:, None] + np.arange(width)
         change = error * step.astype(np.float32)[:, None]
-        np.add.at(self.weights.ravel(), cells.ravel(), change.ravel())
+        # Adding two weights at a time, as one complex number, halves the scattered writes.
+        pairs = (rows * (width // 2))[:, None] + np.arange(width // 2)
+        weights, change = (array.view(np.complex64).ravel() for array in (self.weights, change))
+        np.add.at(weights, pairs.ravel(), change)
 
     def _softmaxes(
         self, slots: np.ndarray, positions: np.ndarray
