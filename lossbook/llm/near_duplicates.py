@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.columns import BOX, boxed, unboxed, whole_text
 from lossbook.llm.components import star_components
+from lossbook.llm.memory import release_memory
 from lossbook.llm.minhash import MinHash
-from lossbook.llm.words import text_slices
+from lossbook.llm.words import SLICE_BYTES, text_slices
 from lossbook.operators.dedupe import drop_copies, first_per_key
 from lossbook.operators.lookup import join_lookup, join_stored
 from lossbook.sources.scratch import materialize, materialize_result
@@ -243,7 +244,10 @@ def _confirm(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """A stored table of the links, from ``node`` to ``target``, between the labels in each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
-        return minhash.link_tile(tile)
+        links = minhash.link_tile(tile)
+        if tile.nbytes > SLICE_BYTES:
+            release_memory()
+        return links
 
     seated = join_lookup(texts, seats, ["node"], "inner")
     return materialize(seated.groupBy("tile").applyInArrow(link, "node long, target long"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
+from lossbook.llm.memory import release_memory
 from lossbook.llm.words import WordMemo, Words, offsets_of, split_words
 from lossbook.sources.filesystem import SharedPath
 
@@ -35,6 +36,7 @@ def ship_tokenizer(
     def built() -> Worker:
         if "built" not in shipped.value:
             shipped.value["built"] = build(shipped.value["file"])
+            release_memory()
         return shipped.value["built"]
 
     return built

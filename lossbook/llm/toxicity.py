@@ -110,17 +110,13 @@ def drop_toxic(
 
 def _scores(chain: ClassifierChain) -> Column:
     @F.arrow_udf("array<double>")
-    def probabilities(texts: pa.Array) -> pa.Array:
-        parts = [chain.probabilities(rows["text"]) for rows in _slices(texts)]
-        return pa.array([row for part in parts for row in part], pa.list_(pa.float64()))
+    def probabilities(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in text_slices(pa.record_batch({"text": batch}) for batch in texts):
+            yield pa.array(list(chain.probabilities(rows["text"])), pa.list_(pa.float64()))
 
     return probabilities(whole_text())
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.RecordBatch]:
-    return text_slices([pa.record_batch({"text": texts})])
-
-
 def _word_hashes(texts: pa.Array) -> pa.Array:
     """The hashes of each text's distinct words: runs of letters and digits, in lower case."""
     hashes = []

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from lossbook.llm.memory import release_memory
+
 # Working arrays take some twenty times the room of the text that they are made from.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
-_MOST_CHUNKS = 64
+_WORDS_PER_PART = 50_000
 
 # 2**64 divided by the golden ratio, the usual multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -29,11 +31,15 @@ class Words(NamedTuple):
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part has about ``slice_bytes`` of ``text``."""
+    """Cut batches between rows, so that each part has about ``slice_bytes`` of ``text``.
+
+    After the last part, the memory that working on them has taken is released.
+    """
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         for first, end in run_groups(offsets, slice_bytes):
             yield batch.slice(first, end - first)
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -102,15 +108,17 @@ class WordMemo:
         is_new[old_places] = False
         new_words = words.filter(is_new)
         new_values = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
-        self._remember(pa.table({"word": new_words, "value": new_values}))
+        self._remember(pa.record_batch({"word": new_words, "value": new_values}))
 
         order = np.empty(len(words), np.int64)
         order[np.concatenate([old_places, np.flatnonzero(is_new)])] = np.arange(len(words))
         old_values = known["value"].filter(found.is_valid())
         return pa.concat_arrays([*old_values.chunks, new_values]).take(order)
 
-    def _remember(self, new: pa.Table) -> None:
+    def _remember(self, new: pa.RecordBatch) -> None:
         is_full = self._known.nbytes > self._max_bytes
-        self._known = new if is_full else pa.concat_tables([self._known, new])
-        if self._known["word"].num_chunks > _MOST_CHUNKS:
-            self._known = self._known.combine_chunks()
+        parts = [] if is_full else self._known.to_batches()
+        # Small parts are joined, which keeps them few without ever copying the whole.
+        if parts and parts[-1].num_rows < _WORDS_PER_PART:
+            new = pa.concat_batches([parts.pop(), new])
+        self._known = pa.Table.from_batches([*parts, new])
