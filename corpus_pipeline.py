@@ -7,6 +7,7 @@ and the mix is packed. Each stage is written as Parquet and read again by the ne
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.llm import mixing, toxicity
+from lossbook.llm.memory import use_small_batches
 from lossbook.llm.near_duplicates import drop_near_duplicates
 from lossbook.llm.packing import packing_manifest
 from lossbook.llm.queries import LABEL_CHAIN, REJECTED_LABELS, read_corpus_table
@@ -15,12 +16,14 @@ from lossbook.sources.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier chain, trained on the folder's labels, does not reject."""
+    use_small_batches(spark)
     chain = toxicity.train_chain(docs, read_corpus_table(spark, sf_dir, "labels"), LABEL_CHAIN)
     return toxicity.drop_toxic(docs, chain, REJECTED_LABELS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; wordless ones stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -32,6 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every row; a document that the mix repeats is packed again."""
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 
