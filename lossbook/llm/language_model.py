@@ -118,9 +118,9 @@ def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         for block in _each_block(batches):
             codes, positions, sizes = _stream(block, maxent.shape.history)
             slots = maxent.slots_of(_array(block, "words"))
-            known = block["known"].values
             counts = np.zeros(len(slots))
-            counts[known.field("code").to_numpy()] = known.field("count").to_numpy()
+            if block["known_codes"].is_valid:
+                counts[_array(block, "known_codes")] = _array(block, "known_counts")
             tokens, starts = codes[positions], offsets_of(sizes)[:-1]
             base = np.log10((counts + SMOOTHING) / base_mass)
             log10s = np.log10((counts + SMOOTHING) / maxent.slot_mass[slots])[tokens]
@@ -137,18 +137,15 @@ def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
+    # Two lists of one aggregation stay in step, and take half the room of a list of pairs.
     known = (
         blocks.select("block", F.posexplode("words").alias("code", "word"))
         .join(model.vocabulary, "word")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("code", "count")).alias("known"))
-    )
-    return (
-        blocks.drop("occurrences")
-        .join(known, "block", "left")
-        .withColumn("known", F.coalesce("known", F.array()))
-        .mapInArrow(score_blocks, _SCORES)
+        .agg(F.collect_list("code"), F.collect_list("count"))
+        .toDF("block", "known_codes", "known_counts")
     )
+    return blocks.drop("occurrences").join(known, "block", "left").mapInArrow(score_blocks, _SCORES)
 
 
 class _Shipped:
