@@ -21,11 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lossbook.llm.columns import whole_text
 from lossbook.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Shape
 from lossbook.llm.words import hash_words, offsets_of, run_positions, split_words, text_slices
-from lossbook.sources.scratch import materialize
+from lossbook.sources.scratch import materialize, stored_size
 
 _BLOCK_BYTES = 8 * 2**20
 _ROWS_PER_SHARD = 128
 
+# A task sends a whole table of changes however little it has read, so it is given this much.
+_TRAINING_TASK_BYTES = 128 * 2**20
+
 # The token that ends every text. No word can be spelled like it.
 _END = "\n"
 
@@ -189,8 +192,10 @@ def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
             }
         )
 
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
     averaged = (
         blocks.select("held_out", "word_counts", "codes", "words")
+        .coalesce(max(cores, stored_size(blocks) // _TRAINING_TASK_BYTES))
         .mapInArrow(descend, _CHANGES)
         .repartition("shard")
         .mapInArrow(average, _CHANGES)
