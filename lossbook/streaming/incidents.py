@@ -47,6 +47,7 @@ MONTHLY_GOLD = KeyedTable(
     "month string, risk_category string, incident_count bigint, stated_impact_eur double,"
     " missing_impacts bigint, severity_points bigint, avg_severity_score double",
     keys=["month", "risk_category"],
+    live_if="incident_count > 0",
     snapshot_every=1,
 )
 
@@ -118,7 +119,9 @@ def _restate_monthly_gold(warehouse: Warehouse, firsts: DataFrame, batch_id: int
             losing = materialize(displaced.select(*MONTHLY_GOLD.keys).distinct())
             afresh = _contributions(_COUNTED_INCIDENTS.find(warehouse, losing, batch_id + 1))
             others = join_stored(terms, losing, MONTHLY_GOLD.keys, "anti", match_nulls=True)
-            terms = others.unionByName(afresh)
+            # A group that has lost its last incident must still be written, to be deleted.
+            emptied = losing.withColumn("incident_count", F.lit(0))
+            terms = others.unionByName(afresh).unionByName(emptied, allowMissingColumns=True)
         MONTHLY_GOLD.write(warehouse, _add_up(terms), batch_id)
 
 
@@ -138,5 +141,5 @@ def _add_up(terms: DataFrame) -> DataFrame:
         sum_or_zero("stated_impact_eur").alias("stated_impact_eur"),
         F.sum("missing_impacts").alias("missing_impacts"),
         F.sum("severity_points").alias("severity_points"),
-        (F.sum("severity_points") / F.sum("incident_count")).alias("avg_severity_score"),
+        F.try_divide(F.sum("severity_points"), F.sum("incident_count")).alias("avg_severity_score"),
     )
