@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from lossbook.llm.memory import use_small_batches
 from lossbook.sources.scratch import materialize
 from lossbook.sources.tables import table_path
 from tests.llm.support import ODD_TEXTS, prose, with_extras
-from tests.support import frame, rows_of, values_of
+from tests.support import frame, rows_of, settings, values_of
 
 DOCUMENTS = "doc_id long, text string, source string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -44,3 +45,9 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         frame(spark, schema, []).write.parquet(table_path(str(tmp_path), name))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_batch_size_that_the_session_has_chosen_is_left_alone(spark):
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "32m"}):
+        use_small_batches(spark)
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "32m"
