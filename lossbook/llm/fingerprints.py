@@ -4,11 +4,14 @@ Every paragraph is hashed to a wide vector, and the fingerprint is the sum of th
 lane modulo 2**32. Order therefore does not matter while repeats do, and a paragraph is inserted
 or deleted by adding or subtracting its vector, without reading the rest of the text.
 
-The first lanes are uniform and decide equality. In the others a paragraph counts plus or minus
-the root of its length, so that the cosine between two fingerprints estimates the share of text
-that lies in common paragraphs. The hash tells accidents apart; it does not resist forgery.
+The first lanes of a paragraph's vector are uniform hashes of all of it, and decide equality. In
+the others each of its sentences counts plus or minus the root of its length. The cosine between
+two fingerprints thus estimates the share of text in common sentences, even where a paragraph was
+edited. The hash tells accidents apart; it does not resist forgery.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +22,16 @@ LANES = UNIFORM_LANES + SIGNED_LANES
 _MODULUS = 2**32
 _PARAGRAPH = r"[^\r\n]+"
 
+# A sentence ends at a Latin or an East Asian stop, with its paragraph, or after 200 characters.
+_STOPS = ".!?\u3002\uff01\uff1f"
+_SENTENCE = rf"[^{_STOPS}\s][^{_STOPS}\r\n]{{0,199}}"
+
 
 def fingerprint(text: Column) -> Column:
     """The sum over the text's non-empty lines; all zeros for a null, empty or line-less text."""
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
-    zeros = F.array_repeat(F.lit(0).cast("long"), LANES)
-    sums = F.aggregate(F.transform(paragraphs, _seeds), zeros, _add_paragraph)
-    return F.transform(sums, _reduced)
+    uniform = _sum_of_vectors(text, _PARAGRAPH, _paragraph_seed, _uniform_lane, UNIFORM_LANES)
+    signed = _sum_of_vectors(text, _SENTENCE, _sentence_seed, _signed_lane, SIGNED_LANES)
+    return F.transform(F.concat(uniform, signed), _reduced)
 
 
 def insert(vector: Column, text: Column) -> Column:
@@ -66,22 +72,38 @@ def from_hex(digits: Column) -> Column:
     return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("long"))
 
 
-def _seeds(paragraph: Column) -> Column:
-    """128 bits of hash and a weight, from which all lanes follow without rereading the text."""
-    return F.struct(
-        F.xxhash64(F.lit(0), paragraph).alias("signs"),
-        F.xxhash64(F.lit(1), paragraph).alias("rest"),
-        F.ceil(F.sqrt(F.octet_length(paragraph))).alias("weight"),
-    )
+def _sum_of_vectors(
+    text: Column,
+    pattern: str,
+    seed_of: Callable[[Column], Column],
+    lane_of: Callable[[Column, Column], Column],
+    lanes: int,
+) -> Column:
+    """Each match is read once, for a seed from which all lanes of its vector follow."""
+
+    def add(sums: Column, seed: Column) -> Column:
+        return F.transform(sums, lambda held, lane: held + lane_of(seed, lane))
+
+    matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+    zeros = F.array_repeat(F.lit(0).cast("long"), lanes)
+    return F.aggregate(F.transform(matches, seed_of), zeros, add)
+
+
+def _paragraph_seed(paragraph: Column) -> Column:
+    return F.array(F.xxhash64(F.lit(0), paragraph), F.xxhash64(F.lit(1), paragraph))
+
+
+def _uniform_lane(seed: Column, lane: Column) -> Column:
+    return _reduced(F.xxhash64(lane, seed[0], seed[1]))
+
 
+def _sentence_seed(sentence: Column) -> Column:
+    weight = F.ceil(F.sqrt(F.octet_length(sentence)))
+    return F.struct(F.xxhash64(sentence).alias("signs"), weight.alias("weight"))
 
-def _add_paragraph(sums: Column, seeds: Column) -> Column:
-    def add(held: Column, lane: Column) -> Column:
-        uniform = _reduced(F.xxhash64(lane, seeds["signs"], seeds["rest"]))
-        sign = 2 * F.getbit(seeds["signs"], lane - UNIFORM_LANES) - 1
-        return held + F.when(lane < UNIFORM_LANES, uniform).otherwise(sign * seeds["weight"])
 
-    return F.transform(sums, add)
+def _signed_lane(seed: Column, lane: Column) -> Column:
+    return (2 * F.getbit(seed["signs"], lane) - 1) * seed["weight"]
 
 
 def _reduced(lane: Column) -> Column:

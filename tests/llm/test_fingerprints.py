@@ -60,6 +60,20 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark, shared):
     assert mean(likeness_of(spark, pairs)) == pytest.approx(shared / 20, abs=0.08)
 
 
+@pytest.mark.parametrize("stop", [". ", "\u3002", " "])
+def test_a_paragraph_is_half_like_itself_with_another_second_half(spark, stop):
+    rng = random.Random(3)
+    pairs = []
+    for _ in range(60):
+        sentences = [" ".join(prose(rng, 10)) for _ in range(90)]
+        pairs.append((stop.join(sentences[:60]), stop.join(sentences[:30] + sentences[60:])))
+    assert mean(likeness_of(spark, pairs)) == pytest.approx(0.5, abs=0.08)
+
+
+def test_the_order_of_sentences_in_a_paragraph_matters_for_equality(spark):
+    assert len(set(hex_of(spark, ["a. b.", "b. a.", "a.\nb.", "a! b."]))) == 4
+
+
 def test_likeness_at_the_edges(spark):
     assert likeness_of(spark, [(None, ""), ("a\nb", "b\na"), ("", "a")]) == [1.0, 1.0, 0.0]
     assert rows_of(documents(spark, []).select(fp.fingerprint(F.col("text")))) == []
