@@ -9,7 +9,7 @@ Patterns follow the convention of ad-block lists and apply to the URL from its h
 - ``|`` at the end stands for the end of the URL;
 - ``*`` stands for any characters;
 - ``^`` stands for a token boundary: one character that is no ASCII letter or digit, or either end;
-- everything else is literal.
+- everything else is literal, and so is ``|``, ``*``, ``^`` or a backslash after a backslash.
 """
 
 from collections.abc import Iterable
@@ -42,6 +42,10 @@ BLOCKED_PATTERNS = (
 
 _TOKEN = "[a-z0-9]+"
 _BOUNDARY = r"(?:[^A-Za-z0-9]|\A|\z)"
+_LABEL_START = r"\A(?:[^/?#]*\.)?"
+
+_SPECIAL = r"[\\*^|]"
+_PATTERN_PART = rf"\A\|\||\*+|\\?{_SPECIAL}|[^{_SPECIAL}]+"
 
 # A rule without a whole token is filed under this one, which every URL has.
 _ANY_URL = ""
@@ -63,20 +67,20 @@ def pattern_rules(
 
 def site_table(spark: SparkSession, sites: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of sites as the table that :func:`site_rules` takes."""
-    rows = [F.struct(*map(F.lit, site)) for site in sites]
-    return spark.tvf.inline(F.array(*rows)).toDF("action", "host", "path")
+    rows = F.array(*[F.struct(*map(F.lit, site)) for site in sites])
+    return spark.tvf.inline(rows.cast("array<struct<action string, host string, path string>>"))
 
 
 def site_rules(sites: DataFrame) -> DataFrame:
     """Rules from rows of ``action``, ``host`` and ``path``, named like ``example.com/en/``.
 
     A rule fits its host and all subdomains when the URL's path starts with its own, which is
-    ``/`` if it is null or empty. The longest rule wins.
+    ``/`` if it is null or empty. Every character is literal. The longest rule wins.
     """
     rule = F.concat(ascii_lower(F.col("host")), F.coalesce(F.nullif("path", F.lit("")), F.lit("/")))
     return sites.select(
         rule.alias("rule"),
-        F.concat(F.lit("||"), rule).alias("pattern"),
+        F.concat(F.lit("||"), F.regexp_replace(rule, _SPECIAL, r"\\$0")).alias("pattern"),
         "action",
         F.length(rule).alias("priority"),
         F.lit(True).alias("match_case"),
@@ -139,12 +143,17 @@ def _whole_tokens(pattern: Column) -> Column:
 
 
 def _regex(pattern: Column, match_case: Column) -> Column:
-    body = F.regexp_replace(pattern, r"\A\|\||\|\z", "")
-    escaped = F.regexp_replace(body, r"[\\.+?$|(){}\[\]]", r"\\$0")
-    translated = F.regexp_replace(F.replace(escaped, F.lit("^"), F.lit(_BOUNDARY)), r"\*+", ".*")
-    return F.concat(
-        F.when(match_case, "(?s)").otherwise("(?si)"),
-        F.when(pattern.startswith("||"), r"\A(?:[^/?#]*\.)?").otherwise(""),
-        translated,
-        F.when(pattern.endswith("|"), r"\z").otherwise(""),
-    )
+    parts = F.regexp_extract_all(pattern, F.lit(_PATTERN_PART), 0)
+
+    def translated(part: Column, place: Column) -> Column:
+        return (
+            F.when(part == "||", _LABEL_START)
+            .when((part == "|") & (place == F.size(parts) - 1), r"\z")
+            .when(part.startswith("*"), ".*")
+            .when(part == "^", _BOUNDARY)
+            .when(part.rlike(r"\\."), part)
+            .otherwise(F.regexp_replace(part, r"[\\.+?$|(){}\[\]]", r"\\$0"))
+        )
+
+    flags = F.when(match_case, "(?s)").otherwise("(?si)")
+    return F.concat(flags, F.array_join(F.transform(parts, translated), ""))

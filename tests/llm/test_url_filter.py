@@ -46,6 +46,17 @@ def test_the_longest_site_rule_wins_and_patterns_decide_the_rest(spark):
         assert row["address"] == row["a.b"] == "mine"
 
 
+def test_site_rules_take_wildcards_and_anchors_literally(spark):
+    paths = ["/a*b", "/c^d", "/e|", "/f\\*", "/g||h", "/i\\j"]
+    sites = url_filter.site_table(spark, [("block", "example.org", path) for path in paths])
+    others = ["/ab", "/a-b", "/c-d", "/e", "/f*", "/f\\x", "/ij"]
+    urls = [(f"http://example.org{path}",) for path in [*paths, "/e|more", *others]]
+    pages = frame(spark, "url string", urls)
+    blocked = url_filter.judge_urls(pages, url_filter.site_rules(sites)).where("verdict = 'block'")
+    assert set(values_of(blocked, "path")) == {*paths, "/e|more"}
+    assert rows_of(url_filter.site_rules(url_filter.site_table(spark, []))) == []
+
+
 def test_random_patterns_match_as_without_the_index(spark):
     rng = random.Random(4)
     tokens = ["ad", "ads", "bad", "x1", "Shop", "shop"]
