@@ -8,18 +8,20 @@ Only the weights, whose size is fixed, are broadcast. The word counts grow with
 stay a table; a word meets it once per block, however often it occurs there.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lossbook.llm.columns import whole_text
 from lossbook.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Shape
+from lossbook.llm.saved_arrays import read_arrays, write_arrays
 from lossbook.llm.words import hash_words, offsets_of, run_positions, split_words, text_slices
 from lossbook.sources.scratch import materialize, stored_size
 
@@ -151,6 +153,25 @@ def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     return blocks.drop("occurrences").join(known, "block", "left").mapInArrow(score_blocks, _SCORES)
 
 
+def save_model(model: LanguageModel, folder: str) -> None:
+    """Write the word counts and the weights into a new folder that outlives the application."""
+    model.vocabulary.write.parquet(f"{folder}/vocabulary")
+    arrays = vars(model.maxent) | {
+        "shape": json.dumps(asdict(model.maxent.shape)),
+        "totals": [model.tokens, model.distinct_tokens],
+    }
+    write_arrays(model.vocabulary.sparkSession, f"{folder}/weights", arrays)
+
+
+def load_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that :func:`save_model` wrote. Its word counts stay in the folder."""
+    arrays = read_arrays(spark, f"{folder}/weights")
+    settings, totals = json.loads(arrays.pop("shape").item()), arrays.pop("totals").tolist()
+    settings["templates"] = tuple(map(tuple, settings["templates"]))
+    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+    return LanguageModel(MaxEnt(Shape(**settings), **arrays), vocabulary, *totals)
+
+
 class _Shipped:
     """A model on its way to the tasks. Broadcasts carry plain arrays, but no classes of ours."""
 

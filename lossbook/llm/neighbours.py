@@ -17,9 +17,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.saved_arrays import read_arrays, write_arrays
 from lossbook.llm.words import offsets_of, run_positions
 from lossbook.operators.dedupe import first_per_key, top_per_group
 from lossbook.operators.sampling import sample_by_hash
@@ -123,6 +124,21 @@ def build_index(
     return MultiIndex(quantizer, cell_sizes, even_rows, sharded)
 
 
+def save_index(index: MultiIndex, folder: str) -> None:
+    """Write the entries and the cells into a new folder that outlives the application."""
+    index.entries.write.parquet(f"{folder}/entries")
+    layout = {"cell_sizes": index.cell_sizes, "shard_rows": index.shard_rows}
+    write_arrays(index.entries.sparkSession, f"{folder}/cells", vars(index.quantizer) | layout)
+
+
+def load_index(spark: SparkSession, folder: str) -> MultiIndex:
+    """The index that :func:`save_index` wrote. Its entries stay in the folder."""
+    arrays = read_arrays(spark, f"{folder}/cells")
+    quantizer = Quantizer(arrays["first"], arrays["second"])
+    entries = spark.read.parquet(f"{folder}/entries")
+    return MultiIndex(quantizer, arrays["cell_sizes"], arrays["shard_rows"].item(), entries)
+
+
 def calibrate(
     index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.96, sample_queries: int = 200
 ) -> int:

@@ -7,17 +7,18 @@ see the text in question, so that a later model trusts them only as far as they
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm import logistic
 from lossbook.llm.columns import boxed, unboxed, whole_text
 from lossbook.llm.logistic import LinearModel, WordSets
+from lossbook.llm.saved_arrays import read_arrays, write_arrays
 from lossbook.llm.words import text_slices
 from lossbook.operators.dedupe import first_per_key
 from lossbook.operators.sampling import sample_by_hash
@@ -108,6 +109,27 @@ def drop_toxic(
     return unboxed(judged.where(~F.col("is_toxic")))
 
 
+def save_chain(spark: SparkSession, chain: ClassifierChain, folder: str) -> None:
+    """Write a chain into a new folder, so that later crawls are judged by the same models."""
+    weights = {
+        f"{name} {place}": array
+        for place, model in enumerate(chain.models)
+        for name, array in vars(model).items()
+    }
+    write_arrays(spark, folder, {"categories": chain.categories, **weights})
+
+
+def load_chain(spark: SparkSession, folder: str) -> ClassifierChain:
+    """The chain that :func:`save_chain` wrote."""
+    arrays = read_arrays(spark, folder)
+    categories = tuple(arrays["categories"].tolist())
+    models = tuple(
+        LinearModel(*(arrays[f"{field.name} {place}"] for field in fields(LinearModel)))
+        for place in range(len(categories))
+    )
+    return ClassifierChain(categories, models)
+
+
 def _scores(chain: ClassifierChain) -> Column:
     @F.arrow_udf("array<double>")
     def probabilities(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lossbook.llm import language_model as lm
 from lossbook.llm import queries
 from lossbook.llm.maxent import ENDINGS, MaxEnt, Shape
+from lossbook.sources.scratch import scratch_scope
 from tests.llm.support import ODD_TEXTS, documents, table_rows, with_extras, words_of
 from tests.support import Rows, assert_same_rows, frame, rows_of, values_of
 
@@ -88,6 +89,18 @@ def test_new_texts_score_higher_when_they_follow_the_corpus_word_order(spark, di
     assert in_order > base / 2 and shuffled < base
 
 
+def test_a_saved_model_scores_as_before_once_its_training_data_is_gone(spark, tmp_path):
+    shape, folder = Shape(table_bits=10, templates=((1,), (2,))), str(tmp_path / "model")
+    new = lm.encode(documents(spark, ["a b c", "c unseen a", None]), F.lit(True))
+    with scratch_scope(spark):
+        model = lm.train(lm.encode(documents(spark, ["a b c " * 50]), F.lit(False)), shape)
+        before = rows_of(lm.score(new, model))
+        lm.save_model(model, folder)
+    loaded = lm.load_model(spark, folder)
+    assert loaded.maxent.shape == shape
+    assert_same_rows(rows_of(lm.score(new, loaded)), before)
+
+
 def test_probabilities_sum_to_one_after_any_history():
     shape = Shape()
     words, counts = np.arange(50), np.arange(50) + 1

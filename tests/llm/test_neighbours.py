@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from lossbook.llm import neighbours, queries
+from lossbook.sources.scratch import scratch_scope
 from tests.llm.support import table_rows, with_extras
 from tests.support import frame, values_of
 
@@ -70,6 +71,17 @@ def test_probing_everything_is_exact_even_with_a_crowded_cell(spark):
     assert max(values_of(index.entries.groupBy("shard").count(), "count")) < 80
 
 
+def test_a_saved_index_is_searched_without_the_vectors_it_was_built_from(spark, tmp_path):
+    points = np.random.default_rng(11).integers(1, 9, (200, 4)).astype(float)
+    vectors, folder = dict(enumerate(points.tolist())), str(tmp_path / "index")
+    with scratch_scope(spark):
+        stored = neighbours.usable_vectors(frame(spark, SCHEMA, vectors.items()))
+        neighbours.save_index(neighbours.build_index(stored, shard_rows=50), folder)
+    asking = frame(spark, "vec_id long, vector array<double>", [(0, vectors[0])])
+    found = neighbours.search(neighbours.load_index(spark, folder), asking, 5, len(vectors))
+    assert sorted(values_of(found, *found.columns)) == brute_force(vectors, [0], 5)
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (1, [-2.0, 1.0]), (2, [3.0, 0.0]), (2, [4.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]

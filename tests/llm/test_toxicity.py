@@ -38,6 +38,13 @@ def test_a_later_model_builds_on_an_earlier_category(spark, chain):
     assert [p > 0.5 for p in values_of(judged, "threat_probability")] == [False, False, True, False]
 
 
+def test_a_saved_chain_judges_as_before(spark, chain, tmp_path):
+    toxicity.save_chain(spark, chain, str(tmp_path / "chain"))
+    loaded = toxicity.load_chain(spark, str(tmp_path / "chain"))
+    texts = documents(spark, ["w1 w2", "w1 grobnik", "thwack", None])
+    assert rows_of(toxicity.classify(texts, loaded)) == rows_of(toxicity.classify(texts, chain))
+
+
 def test_odd_rows_stay_and_an_insult_at_the_very_end_is_seen(spark, chain):
     clean = [*enumerate(ODD_TEXTS), (None, "w1"), (3, "one")]
     rows = frame(spark, "doc_id long, text string", [*clean, (99, "w1 " * 100_000 + "grobnik")])
