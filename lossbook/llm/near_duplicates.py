@@ -7,7 +7,8 @@
    blocks of bounded size, and two blocks that meet in such a bucket form a tile for one task.
 4. The confirmed links are closed into components.
 
-Texts are shuffled only for the nodes that share a bucket, and a tile returns fewer links than it
+Only the texts of nodes that share a bucket are stored and sent to tiles; if those nodes are too
+many to broadcast, picking them takes one shuffle of the corpus. A tile returns fewer links than it
 has nodes. Work is quadratic only among texts that are all alike, yet not enough to be linked.
 """
 
@@ -65,11 +66,12 @@ def drop_near_duplicates(
         documents.sparkSession,
         lambda: _group_texts(documents, _sketch(documents, minhash), minhash, block_texts),
     )
-    rows = boxed(documents, digest=_digest())
-    alone = join_stored(rows, groups, ["digest"], "anti")
-    firsts = join_stored(rows, groups, ["digest"], "inner").where(
-        F.col(BOX)["doc_id"].eqNullSafe(F.col("component_id"))
-    )
+    # Both branches share one shuffle as long as Spark gives neither a filter or a join key of its
+    # own, which it would do for a plain equality of digests or of ids.
+    rows = join_stored(boxed(documents, digest=_digest()), groups, ["digest"], match_nulls=True)
+    smallest, is_alone = F.col("component_id"), F.col("component").isNull()
+    is_first = F.coalesce(F.col(BOX)["doc_id"] == smallest, smallest.isNull())
+    alone, firsts = rows.where(is_alone), rows.where(~is_alone & is_first)
     return unboxed(alone).union(unboxed(first_per_key(firsts, ["component"], ["digest"])))
 
 

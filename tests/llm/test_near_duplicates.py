@@ -9,11 +9,14 @@ import pyarrow as pa
 import pytest
 
 from lossbook.llm import near_duplicates, queries, sql
+from lossbook.llm.columns import BOX
 from lossbook.llm.components import star_components
 from lossbook.llm.minhash import MinHash
 from lossbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from lossbook.operators.lookup import BROADCAST_LIMIT_SETTING
+from lossbook.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, run_corpus_sql, with_extras, words_of
-from tests.support import assert_same_rows, frame, rows_of, values_of
+from tests.support import assert_same_rows, frame, rows_of, settings, values_of
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -118,3 +121,19 @@ def test_stars_form_from_paths_hubs_and_tangles(spark):
     expected = smallest_reachable({node for link in links for node in link}, links)
     components = values_of(star_components(edges), "node", "component")
     assert sorted(components) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("copies", [2, 5_000])
+def test_dropping_shuffles_the_corpus_once_when_its_groups_are_too_many_to_broadcast(spark, copies):
+    corpus = materialize(documents(spark, ["same"] * copies + ["other", None]))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        kept = drop_near_duplicates(corpus)
+        assert sorted(row["doc_id"] for row in kept.collect()) == [0, copies, copies + 1]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert f"ReusedExchange [{BOX}#" in plan
+
+
+def test_a_row_without_an_id_stays_only_if_its_group_has_no_other(spark):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (4, "b"), (4, "b")]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
+    assert values_of(kept.orderBy("text"), "doc_id", "text") == [(None, "a"), (4, "b")]
