@@ -4,12 +4,14 @@
 counts every word and then learns the weights in rounds: tasks run gradient descent on their own
 blocks, and their changes are averaged. :func:`score` applies the model to any blocks.
 
-Only the weights, whose size is fixed, are broadcast. The word counts grow with the corpus and
-stay a table; a word meets it once per block, however often it occurs there.
+Only the weights, whose size is fixed, and the number of words of each count are broadcast. The
+vocabulary grows with the corpus and stays a table; a word meets it once per block, however often it
+occurs there.
 """
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -23,14 +25,18 @@ from lossbook.llm.columns import whole_text
 from lossbook.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Shape
 from lossbook.llm.saved_arrays import read_arrays, write_arrays
 from lossbook.llm.words import hash_words, offsets_of, run_positions, split_words, text_slices
+from lossbook.operators.ordered import row_number, scan_in_order
 from lossbook.sources.scratch import materialize, stored_size
 
 _BLOCK_BYTES = 8 * 2**20
 _ROWS_PER_SHARD = 128
+_SHARDS_PER_BATCH = 256
 
 # A task sends a whole table of changes however little it has read, so it is given this much.
 _TRAINING_TASK_BYTES = 128 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The token that ends every text. No word can be spelled like it.
 _END = "\n"
 
@@ -53,12 +59,17 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weights, and the table of each training ``word`` (a 64-bit key) with its ``count``."""
+    """The weights, and the ``count`` and ``rank`` of each training ``word`` (a 64-bit key).
+
+    A newly trained model keeps its ``training`` blocks, as given and with their words' ranks, so
+    that scoring them needs no second join.
+    """
 
     maxent: MaxEnt
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
+    training: tuple[DataFrame, DataFrame] | None = None
 
 
 def every_tenth(doc_id: Column) -> Column:
@@ -87,25 +98,25 @@ def encode(documents: DataFrame, held_out: Column, rounds: int = 4) -> DataFrame
 
 def train(blocks: DataFrame, shape: Shape = Shape(), epochs: int = 1) -> LanguageModel:
     """Learn from every token that is not held out; without any, all endings are equally likely."""
-    vocabulary = materialize(
+    counted = materialize(
         blocks.select(F.inline(F.arrays_zip("words", "occurrences")))
         .where("occurrences > 0")
         .groupBy(F.col("words").alias("word"))
         .agg(F.sum("occurrences").alias("count"))
     )
-    by_ending = vocabulary.groupBy(F.pmod("word", F.lit(ENDINGS))).agg(F.sum("count"), F.count("*"))
-    endings, tokens, words = (column.to_numpy() for column in by_ending.toArrow().columns)
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(shape.own_slots).toArrow()
-    maxent = MaxEnt.untrained(
-        shape,
-        frequent["word"].to_numpy(),
-        frequent["count"].to_numpy(),
-        np.bincount(endings, tokens + SMOOTHING * words, ENDINGS),
-    )
+    histogram = counted.groupBy("count").agg(F.count("*")).toArrow()
+    counts, words = (column.to_numpy() for column in histogram.columns)
+    maxent = MaxEnt.untrained(shape, counts, words)
+    by_rarity = counted.withColumn("rarity", -F.col("count"))
+    placed = scan_in_order(by_rarity, [], ["rarity", "word"], place=row_number())
+    vocabulary = materialize(placed.select("word", "count", (F.col("place") - 1).alias("rank")))
     rounds = sorted(row["round"] for row in blocks.select("round").distinct().collect())
-    for round_no in rounds * epochs:
-        _train_round(blocks.where(F.col("round") == round_no), maxent)
-    return LanguageModel(maxent, vocabulary, int(tokens.sum()), int(words.sum()))
+    with _short_lived_shuffles(blocks.sparkSession):
+        ranked = materialize(_with_ranks(blocks, vocabulary), partition_by=["round"])
+        for round_no in rounds * epochs:
+            _train_round(ranked.where(F.col("round") == round_no), maxent)
+    totals = int(counts @ words), int(words.sum())
+    return LanguageModel(maxent, vocabulary, *totals, training=(blocks, ranked))
 
 
 def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,14 +133,11 @@ def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         maxent = shipped.model()
         for block in _each_block(batches):
             codes, positions, sizes = _stream(block, maxent.shape.history)
-            slots = maxent.slots_of(_array(block, "words"))
-            counts = np.zeros(len(slots))
-            if block["known_codes"].is_valid:
-                counts[_array(block, "known_codes")] = _array(block, "known_counts")
+            words, ranks = _words_and_ranks(block, maxent)
+            counts = maxent.counts_of(ranks)
             tokens, starts = codes[positions], offsets_of(sizes)[:-1]
             base = np.log10((counts + SMOOTHING) / base_mass)
-            log10s = np.log10((counts + SMOOTHING) / maxent.slot_mass[slots])[tokens]
-            log10s += maxent.log_probabilities(slots[codes], positions) / np.log(10)
+            log10s = maxent.log_probabilities(words, ranks, codes, positions) / np.log(10)
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_ids"].values,
@@ -142,15 +150,9 @@ def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    # Two lists of one aggregation stay in step, and take half the room of a list of pairs.
-    known = (
-        blocks.select("block", F.posexplode("words").alias("code", "word"))
-        .join(model.vocabulary, "word")
-        .groupBy("block")
-        .agg(F.collect_list("code"), F.collect_list("count"))
-        .toDF("block", "known_codes", "known_counts")
-    )
-    return blocks.drop("occurrences").join(known, "block", "left").mapInArrow(score_blocks, _SCORES)
+    is_ranked = model.training is not None and model.training[0] is blocks
+    ranked = model.training[1] if is_ranked else _with_ranks(blocks, model.vocabulary)
+    return ranked.mapInArrow(score_blocks, _SCORES)
 
 
 def save_model(model: LanguageModel, folder: str) -> None:
@@ -185,6 +187,38 @@ class _Shipped:
         return MaxEnt(self._shape, **self.arrays.value)
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, so that they do not pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _with_ranks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The blocks with the codes and the ranks of those of their words that are known."""
+    # Two lists of one aggregation stay in step, and take half the room of a list of pairs.
+    known = (
+        blocks.select("block", F.posexplode("words").alias("code", "word"))
+        .join(vocabulary, "word")
+        .groupBy("block")
+        .agg(F.collect_list("code"), F.collect_list("rank"))
+        .toDF("block", "known_codes", "known_ranks")
+    )
+    return blocks.drop("occurrences").join(known, "block", "left")
+
+
+def _words_and_ranks(block: pa.StructScalar, maxent: MaxEnt) -> tuple[np.ndarray, np.ndarray]:
+    words = _array(block, "words")
+    ranks = maxent.unseen_ranks(words)
+    if block["known_codes"].is_valid:
+        ranks[_array(block, "known_codes")] = _array(block, "known_ranks")
+    return words, ranks
+
+
 def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
     """Move each row of weights by the tasks' changes to it, averaged by their visits."""
     shipped = _Shipped(blocks, maxent)
@@ -196,10 +230,13 @@ def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
         for block in _each_block(batches):
             codes, positions, sizes = _stream(block, local.shape.history)
             is_training = np.repeat(~_array(block, "held_out"), sizes)
-            local.learn(local.slots_of(_array(block, "words"))[codes], positions[is_training])
-        visits, change = local.visits - start.visits, local.weights - start.weights
+            local.learn(*_words_and_ranks(block, local), codes, positions[is_training])
+        visits = local.visits - start.visits
         touched = np.unique(np.flatnonzero(visits) // _ROWS_PER_SHARD)
-        yield _pack_changes({s: (visits[_rows_of(s)], change[_rows_of(s)]) for s in touched})
+        change = np.subtract(local.weights, start.weights, out=local.weights)
+        for first in range(0, len(touched), _SHARDS_PER_BATCH):
+            shards = touched[first : first + _SHARDS_PER_BATCH]
+            yield _pack_changes({s: (visits[_rows_of(s)], change[_rows_of(s)]) for s in shards})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -215,7 +252,7 @@ def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
 
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     averaged = (
-        blocks.select("held_out", "word_counts", "codes", "words")
+        blocks.select("held_out", "word_counts", "codes", "words", "known_codes", "known_ranks")
         .coalesce(max(cores, stored_size(blocks) // _TRAINING_TASK_BYTES))
         .mapInArrow(descend, _CHANGES)
         .repartition("shard")

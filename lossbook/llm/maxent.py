@@ -1,50 +1,52 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-The model predicts *slots*: each frequent word has its own, and the others share slots by their
-ending. Slots of similar frequency form a class, and
+Every training word is a leaf in a tree of classes: frequent words lie near the root, and the tree
+gains levels as the vocabulary grows. Words never seen in training have one leaf for each ending.
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot).
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(word | ...).
 
-The first two factors are softmaxes over weights that the history's features select by hashing.
-They start from the corpus frequencies, and the last factor is the word's share of its slot.
+Each factor is a softmax that starts from the corpus frequencies and adds the weights which the
+history's features select by hashing. The features are made of whole words.
+
+Leaves are laid out by *rank*, the most frequent word first. So the tree follows from how many words
+have each count, and the model needs no list of words.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-from lossbook.llm.words import chain_hashes
+from lossbook.llm.words import chain_hashes, offsets_of
 
 # The low bits of a word's key stand for its last two bytes.
 ENDINGS = 256
 SMOOTHING = 0.1
 
 _BATCH_TOKENS = 4096
+_BATCH_CLASSES = 4096
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model, which does not depend on the corpus.
+    """The size of a model's weights, which does not depend on the corpus.
 
-    There are ``width`` classes of ``width`` slots, and ``2 ** table_bits`` rows of weights. Each
+    A class has up to ``width`` members, and there are ``2 ** table_bits`` rows of weights. Each
     template lists how far back the words of one feature lie: by default a bigram, a trigram and
-    two skip bigrams. Higher ``damping`` makes rare features learn more slowly.
+    two skip bigrams. Higher ``damping`` makes rare features learn more slowly, and so does a
+    smaller table, in which more features share a row.
     """
 
     width: int = 32
-    table_bits: int = 17
+    table_bits: int = 19
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     damping: float = 8.0
 
     def __post_init__(self) -> None:
-        if self.own_slots < 1 or self.width % 2:
-            raise ValueError(f"The width must be even and give more than {ENDINGS} slots")
-
-    @property
-    def own_slots(self) -> int:
-        """How many words get a slot to themselves."""
-        return self.width**2 - ENDINGS
+        if self.width < 2 or self.width % 2:
+            raise ValueError("The width must be even and positive")
 
     @property
     def history(self) -> int:
@@ -52,59 +54,82 @@ class Shape:
         return max(map(max, self.templates))
 
 
+class _Level(NamedTuple):
+    """Word ``i`` lies below member ``members[i]`` of ``classes[rows[i]]``; row -1 is above it."""
+
+    rows: np.ndarray
+    members: np.ndarray
+    classes: np.ndarray
+    log_priors: np.ndarray
+
+
 @dataclass
 class MaxEnt:
-    """A model's slots and weights. ``visits`` counts the updates of each row of weights."""
+    """A model's tree and weights. ``visits`` counts the updates of each row of weights.
+
+    The words from rank ``first_ranks[i]`` up to the next occur ``counts[i]`` times. The first
+    ``leaves[d]`` places of level ``d`` are words, and the others are classes.
+    """
 
     shape: Shape
-    frequent_words: np.ndarray
-    slot_numbers: np.ndarray
-    slot_mass: np.ndarray
+    counts: np.ndarray
+    first_ranks: np.ndarray
+    leaves: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(
-        cls, shape: Shape, words: np.ndarray, counts: np.ndarray, ending_mass: np.ndarray
-    ) -> "MaxEnt":
-        """The unigram model, from the frequent words and the smoothed count of every ending."""
-        order = np.argsort(words)
-        word_mass = counts[order] + SMOOTHING
-        # Each ending keeps the mass of one word that has never been seen.
-        shared = ending_mass - np.bincount(words[order] % ENDINGS, word_mass, ENDINGS) + SMOOTHING
-        unused = np.full(shape.own_slots - len(words), 1e-12)
-        mass = np.concatenate([shared, word_mass, unused])
-        by_mass = np.argsort(-mass, kind="stable")
+    def untrained(cls, shape: Shape, counts: np.ndarray, words: np.ndarray) -> "MaxEnt":
+        """The unigram model of a corpus in which ``words[i]`` words occur ``counts[i]`` times."""
+        order = np.argsort(-counts)
+        first_ranks = offsets_of(np.append(words[order], ENDINGS))
         weights = np.zeros((2**shape.table_bits, shape.width), np.float32)
         visits = np.zeros(len(weights))
-        return cls(shape, words[order], np.argsort(by_mass), mass[by_mass], weights, visits)
+        model = cls(shape, np.append(counts[order], 0), first_ranks, np.empty(0), weights, visits)
+        leaves, places = [], shape.width
+        while sum(leaves) < first_ranks[-1]:
+            leaves.append(model._leaves_among(places, sum(leaves)))
+            places = (places - leaves[-1]) * shape.width
+        return replace(model, leaves=np.array(leaves))
 
     def working_copy(self) -> "MaxEnt":
         """A copy to train. Unpickled arrays get NumPy's own dtypes back, or updates would crawl."""
         weights, visits = self.weights.view(np.float32), self.visits.view(np.float64)
         return replace(self, weights=weights.copy(), visits=visits.copy())
 
-    def slots_of(self, words: np.ndarray) -> np.ndarray:
-        """The slot of each word key."""
-        is_frequent = np.isin(words, self.frequent_words)
-        own = ENDINGS + np.searchsorted(self.frequent_words, words)
-        return self.slot_numbers[np.where(is_frequent, own, words % ENDINGS)].astype(np.int32)
+    def unseen_ranks(self, words: np.ndarray) -> np.ndarray:
+        """The rank that each word key has if it did not occur in training."""
+        return self.first_ranks[-2] + words % ENDINGS
+
+    def counts_of(self, ranks: np.ndarray) -> np.ndarray:
+        """How often the word of each rank occurred in training."""
+        return self.counts[np.searchsorted(self.first_ranks, ranks, "right") - 1]
 
-    def log_probabilities(self, slots: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The natural log of P(slot | history) at the given positions of a stream of slots."""
+    def log_probabilities(
+        self, words: np.ndarray, ranks: np.ndarray, codes: np.ndarray, positions: np.ndarray
+    ) -> np.ndarray:
+        """The natural log of P(word | history) at the given positions of a stream of ``codes``.
+
+        A code is a place in ``words``, which holds word keys, and in their ``ranks``.
+        """
+        levels = self._levels(ranks)
         result = np.zeros(len(positions))
         for start in range(0, len(positions), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for _, odds, truth in self._softmaxes(slots, positions[batch]):
-                result[batch] += np.log(odds.ravel()[truth]) - np.log(np.einsum("ij->i", odds))
+            for tokens, _, odds, truth in self._softmaxes(words, levels, codes, positions[batch]):
+                total = np.einsum("ij->i", odds)
+                result[start + tokens] += np.log(odds.ravel()[truth]) - np.log(total)
         return result
 
-    def learn(self, slots: np.ndarray, positions: np.ndarray) -> None:
+    def learn(
+        self, words: np.ndarray, ranks: np.ndarray, codes: np.ndarray, positions: np.ndarray
+    ) -> None:
         """One pass of mini-batch gradient descent over the given positions, in a fixed shuffle."""
+        levels = self._levels(ranks)
         shuffled = np.random.default_rng(0).permutation(positions)
         for start in range(0, len(shuffled), _BATCH_TOKENS):
             batch = shuffled[start : start + _BATCH_TOKENS]
-            for feature_rows, error, truth in self._softmaxes(slots, batch):
+            for _, feature_rows, error, truth in self._softmaxes(words, levels, codes, batch):
                 error /= -np.einsum("ij->i", error)[:, None]
                 error.ravel()[truth] += 1
                 for rows in feature_rows:
@@ -118,18 +143,22 @@ class MaxEnt:
         in_batch = self.visits[rows] - earlier
         step = 1 / (self.shape.damping + 2 * earlier / width + in_batch / 2)
         change = error * step.astype(np.float32)[:, None]
+        # Whole rows are written at once, except those that several tokens of the batch add to.
+        shared = np.flatnonzero(in_batch > 1.5)
+        additions = change.take(shared, axis=0).view(np.complex64).ravel()
+        change[shared] = 0
+        change += self.weights.take(rows, axis=0)
+        self.weights[rows] = change
         # Adding two weights at a time, as one complex number, halves the scattered writes.
-        pairs = (rows * (width // 2))[:, None] + np.arange(width // 2)
-        weights, change = (array.view(np.complex64).ravel() for array in (self.weights, change))
-        np.add.at(weights, pairs.ravel(), change)
+        pairs = (rows[shared] * (width // 2))[:, None] + np.arange(width // 2)
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), additions)
 
     def _softmaxes(
-        self, slots: np.ndarray, positions: np.ndarray
-    ) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For the class and then the slot: the active rows, the odds, and the true odds' places."""
-        width = self.shape.width
+        self, words: np.ndarray, levels: list[_Level], codes: np.ndarray, positions: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """Per level: the tokens that reach it, the active rows, the odds, the true odds' places."""
         history = {
-            back: slots[positions - back].astype(np.uint64)
+            back: words[codes[positions - back]].astype(np.uint64)
             for back in range(1, self.shape.history + 1)
         }
         features = []
@@ -139,18 +168,66 @@ class MaxEnt:
                 feature = chain_hashes(feature, history[back])
             features.append(feature)
 
-        classes, members = np.divmod(slots[positions], width)
-        mass = self.slot_mass.reshape(width, width)
-        class_mass = mass.sum(axis=1)
-        # Row ``c`` holds the prior of the slots in class ``c``, and the last row that of classes.
-        shares = np.vstack([mass / class_mass[:, None], class_mass / class_mass.sum()])
-        priors = np.log(shares).astype(np.float32)
+        predicted = codes[positions]
         unused_bits = np.uint64(64 - self.shape.table_bits)
-        for given, outcomes in ((np.full(len(positions), width), classes), (classes, members)):
-            condition = given.astype(np.uint64)
-            rows = [(chain_hashes(f, condition) >> unused_bits).view(np.int64) for f in features]
-            logits = priors.take(given, axis=0)
+        for level in levels:
+            given = level.rows[predicted]
+            tokens = np.flatnonzero(given >= 0)
+            condition = level.classes[given[tokens]]
+            hashes = (chain_hashes(feature[tokens], condition) for feature in features)
+            rows = [(hashed >> unused_bits).view(np.int64) for hashed in hashes]
+            logits = level.log_priors.take(given[tokens], axis=0)
             for active in rows:
                 logits += self.weights.take(active, axis=0)
             odds = np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
-            yield rows, odds, np.arange(len(positions)) * width + outcomes
+            truth = np.arange(len(tokens)) * self.shape.width + level.members[predicted[tokens]]
+            yield tokens, rows, odds, truth
+
+    def _levels(self, ranks: np.ndarray) -> list[_Level]:
+        """The part of the tree that leads to these ranks, from the root down."""
+        starts = offsets_of(self.leaves)
+        depths = np.searchsorted(starts, ranks, "right") - 1
+        places = ranks - starts[depths]
+        levels = []
+        for depth in reversed(range(len(self.leaves))):
+            places[depths > depth] += self.leaves[depth]
+            reaches = depths >= depth
+            rows, members = np.full((2, len(ranks)), -1, np.int32)
+            places[reaches], members[reaches] = np.divmod(places[reaches], self.shape.width)
+            classes, rows[reaches] = np.unique(places[reaches], return_inverse=True)
+            keys = chain_hashes(classes.astype(np.uint64), np.uint64(depth))
+            levels.append(_Level(rows, members, keys, self._log_priors(depth, classes)))
+        return levels[::-1]
+
+    def _log_priors(self, depth: int, classes: np.ndarray) -> np.ndarray:
+        """The log of each member's share of its class, for classes with members at this depth."""
+        width, starts = self.shape.width, offsets_of(self.leaves)
+        priors = np.empty((len(classes), width), np.float32)
+        for start in range(0, len(classes), _BATCH_CLASSES):
+            batch = slice(start, start + _BATCH_CLASSES)
+            edges, mass = classes[batch, None] * width + np.arange(width + 1), 1e-30
+            for first, leaves in zip(starts[depth:-1], self.leaves[depth:], strict=True):
+                mass = mass + np.diff(self._mass_before(first + np.minimum(edges, leaves)))
+                edges = np.maximum(edges - leaves, 0) * width
+            priors[batch] = np.log(mass / mass.sum(axis=1, keepdims=True))
+        return priors
+
+    def _leaves_among(self, places: int, first: int) -> int:
+        """How many places of a level go to the words from rank ``first`` on.
+
+        A word takes a place if it is nearer in mass to one of the classes left than to its members.
+        """
+        end = int(self.first_ranks[-1])
+        if end - first <= places:
+            return end - first
+
+        def is_light(place: int) -> bool:
+            own, rest = np.diff(self._mass_before(np.array([0, 1, end]) + first + place))
+            return own * self.shape.width**0.5 < rest / (places - place - 1)
+
+        return bisect_left(range(places - 1), True, key=is_light)
+
+    def _mass_before(self, ranks: np.ndarray) -> np.ndarray:
+        """The sum of the smoothed counts of all words of lower rank."""
+        masses = np.cumsum((self.counts + SMOOTHING) * np.diff(self.first_ranks))
+        return np.interp(ranks, self.first_ranks, np.append(0, masses))

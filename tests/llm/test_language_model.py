@@ -101,14 +101,30 @@ def test_a_saved_model_scores_as_before_once_its_training_data_is_gone(spark, tm
     assert_same_rows(rows_of(lm.score(new, loaded)), before)
 
 
-def test_probabilities_sum_to_one_after_any_history():
-    shape = Shape()
-    words, counts = np.arange(50), np.arange(50) + 1
-    model = MaxEnt.untrained(shape, words, counts, np.full(ENDINGS, 100.0))
-    stream = model.slots_of(np.random.default_rng(6).integers(0, 80, 20_000))
-    model.learn(stream, np.arange(shape.history, len(stream)))
-
-    every_slot = np.arange(shape.width**2)
-    continued = np.column_stack([np.tile(stream[:3], (len(every_slot), 1)), every_slot]).ravel()
+def test_rarer_words_with_one_ending_are_told_apart_as_history_and_as_outcome(spark):
+    commoner = " ".join(f"w{number}" for number in range(1_500))
+    corpus = documents(spark, [commoner] * 40 + ["nation station", "lotion potion"] * 30)
+    model = lm.train(lm.encode(corpus, F.lit(False)))
+    new = documents(spark, ["nation station", "lotion station", "nation potion"])
+    scores = lm.score(lm.encode(new, F.lit(True)), model).orderBy("doc_id")
+    seen, other_history, other_outcome = values_of(scores, "score")
+    assert seen > max(other_history, other_outcome) + 0.5
+    assert sorted(values_of(model.vocabulary, "rank")) == list(range(1_505))
+
+
+@pytest.mark.parametrize("size", [0, 50, 50_000])
+def test_probabilities_sum_to_one_after_any_history(size):
+    shape, counts = Shape(), size // np.arange(1, size + 1)
+    model = MaxEnt.untrained(shape, *np.unique(counts, return_counts=True))
+    ranks = np.arange(size + ENDINGS)
+    stream = np.random.default_rng(6).integers(0, size + 30, 20_000)
+    continued = np.column_stack([np.tile(stream[:3], (len(ranks), 1)), ranks]).ravel()
+
+    def probabilities() -> np.ndarray:
+        return np.exp(model.log_probabilities(ranks, ranks, continued, 4 * ranks + 3))
+
+    mass = np.append(counts, np.zeros(ENDINGS)) + 0.1
+    assert probabilities() == pytest.approx(mass / mass.sum(), rel=1e-4)
+    model.learn(ranks, ranks, stream, np.arange(shape.history, len(stream)))
     assert model.weights.any()
-    assert np.exp(model.log_probabilities(continued, 4 * every_slot + 3)).sum() == pytest.approx(1)
+    assert probabilities().sum() == pytest.approx(1)
