@@ -1,20 +1,66 @@
-"""Sparse logistic regression on which words a text holds, plus a few dense inputs."""
+"""Sparse logistic regression on all words of a text and their stems, plus a few dense inputs."""
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from lossbook.llm.words import offsets_of
+from lossbook.llm.words import offsets_of, run_positions
+
+# A word's key is the hash of its stem, followed by this many bits of the hash of the whole word.
+WORD_BITS = 30
 
-# A word is considered if a likelihood-ratio test ties it to the label at about p < 0.001.
-_LEAST_EVIDENCE = 11.0
-_MOST_WORDS = 2_000
 _L1, _L2 = 0.5, 0.01
 _PULL_TO_ODDS = 1.0
 
-# Between full sweeps, a word rests once its weight has moved by less than the tolerance.
-_SWEEPS, _SWEEPS_PER_FULL_SWEEP = 40, 8
-_TOLERANCE = 0.02
+# A search has converged once so many steps together lower the loss by less than this share.
+_RECENT_STEPS = 8
+_TOLERANCE = 1e-3
+
+_BATCH_PAIRS = 2**16
+
+
+@dataclass(frozen=True)
+class _Columns:
+    """Feature ``i`` occurs in the ``sizes[i]`` texts from ``rows[starts[i]]`` on, with repeats."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, features: np.ndarray) -> "_Columns":
+        """These features alone, laid end to end."""
+        sizes = self.sizes[features]
+        rows = self.rows[run_positions(self.starts[features], sizes)]
+        return _Columns(rows.astype(np.intp), offsets_of(sizes)[:-1], sizes)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of the texts' values over its occurrences."""
+        running = np.zeros(len(self.rows) + 1)
+        for start in range(0, len(self.rows), _BATCH_PAIRS):
+            batch = slice(start, start + _BATCH_PAIRS)
+            values.take(self.rows[batch], out=running[1:][batch], mode="clip")
+        np.cumsum(running, out=running)
+        return running[self.starts + self.sizes] - running[self.starts]
+
+
+class _Features:
+    """All words and then all stems, by ascending key, with the texts that hold each."""
+
+    def __init__(self, texts: "WordSets") -> None:
+        self.words, places = np.unique(texts.vocabulary, return_inverse=True)
+        self.stems, firsts = np.unique(self.words >> WORD_BITS, return_index=True)
+        pairs = places[texts.codes]
+        edges = offsets_of(np.bincount(pairs, minlength=len(self.words)))
+        # With the word in the high half and the text in the low one, pairs are sorted in place.
+        pairs <<= 32
+        pairs |= texts.rows
+        pairs.sort()
+        starts = np.concatenate([edges[:-1], edges[firsts]])
+        sizes = np.concatenate([np.diff(edges), np.diff(edges[firsts], append=len(pairs))])
+        self.columns = _Columns(pairs.astype(np.int32), starts, sizes)
 
 
 @dataclass(frozen=True)
@@ -25,103 +71,171 @@ class WordSets:
     rows: np.ndarray
     codes: np.ndarray
 
+    @cached_property
+    def features(self) -> _Features:
+        """The index that all fits to these texts share."""
+        return _Features(self)
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights of words, by their hash in ascending order, and of the dense inputs."""
+    """Weights of words and of stems, by their key in ascending order, and of the dense inputs."""
 
     words: np.ndarray
     word_weights: np.ndarray
+    stems: np.ndarray
+    stem_weights: np.ndarray
     dense_weights: np.ndarray
 
     def probabilities(self, texts: WordSets, dense: np.ndarray) -> np.ndarray:
         """The probability of the label for each text."""
-        weights = np.zeros(len(texts.vocabulary))
-        is_weighted = np.isin(texts.vocabulary, self.words)
-        places = np.searchsorted(self.words, texts.vocabulary[is_weighted])
-        weights[is_weighted] = self.word_weights[places]
-        hits = np.flatnonzero(is_weighted[texts.codes])
+        weights = _weights_of(texts.vocabulary, self.words, self.word_weights)
+        weights += _weights_of(texts.vocabulary >> WORD_BITS, self.stems, self.stem_weights)
+        hits = np.flatnonzero((weights != 0)[texts.codes])
         from_words = np.bincount(texts.rows[hits], weights[texts.codes[hits]], len(dense))
         return _sigmoid(from_words + dense @ self.dense_weights)
 
 
 def fit(texts: WordSets, dense: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Fit in two steps; texts labelled NaN take no part.
+    """Fit to all words and stems in two steps; texts labelled NaN take no part.
 
-    An L1 penalty first leaves most words without weight, so that long texts gather no noise. It
+    An L1 penalty first leaves most of them without weight, so that long texts gather no noise. It
     also starves words that come in company, so the remaining ones are fitted again, this time drawn
-    towards the odds that each would give on its own.
+    towards the odds that each would give on its own. Through its stem, a word that is too rare to
+    be learned alone shares the evidence of its relatives. The first dense input is the constant 1.
     """
-    codes, holders = _telling_words(texts, labels)
-    weights, _ = _descend(holders, dense, labels, np.zeros(len(codes)), _L1, _L2)
-    chosen = sorted(np.flatnonzero(weights), key=lambda word: texts.vocabulary[codes[word]])
-    holders = [holders[word] for word in chosen]
-    odds = np.array([_log_odds(labels[rows]) - _log_odds(labels) for rows in holders])
-    weights, dense_weights = _descend(holders, dense, labels, odds, 0.0, _PULL_TO_ODDS)
-    return LinearModel(texts.vocabulary[codes[chosen]], weights, dense_weights)
-
-
-def _descend(
-    holders: list[np.ndarray],
+    # Uncentred inputs would take on part of the base rate, and misjudge texts of unusual length.
+    means = np.append(0.0, dense[:, 1:].sum(axis=0) / max(len(dense), 1))
+    features, dense = texts.features, dense - means
+    chosen = _select(features.columns, dense, labels)
+    columns = features.columns.take(chosen)
+    holders = np.split(columns.rows, columns.starts)[1:]
+    odds = np.array([_log_odds(labels[np.unique(rows)]) for rows in holders]) - _log_odds(labels)
+    start = np.zeros(len(chosen) + dense.shape[1])
+    solution, _ = _solve(columns, dense, labels, start, odds, 0.0, _PULL_TO_ODDS)
+    weights, dense_weights = np.split(solution, [len(chosen)])
+    dense_weights[0] -= means @ dense_weights
+    is_word = chosen < len(features.words)
+    words = features.words[chosen[is_word]]
+    stems = features.stems[chosen[~is_word] - len(features.words)]
+    return LinearModel(words, weights[is_word], stems, weights[~is_word], dense_weights)
+
+
+def _select(columns: _Columns, dense: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The features that have a weight in the L1-penalised fit to all of them.
+
+    Each pass takes the slope of every feature. Those that the penalty cannot hold at zero join the
+    fit, steepest first and in growing numbers, until all have joined and the loss falls no more.
+    """
+    active, weights, dense_weights = np.empty(0, np.intp), np.empty(0), np.zeros(dense.shape[1])
+    intake, has_all, last_loss = 64, False, np.inf
+    while True:
+        working, start = columns.take(active), np.append(weights, dense_weights)
+        solution, loss = _solve(working, dense, labels, start, np.zeros(len(active)), _L1, _L2)
+        errors = np.nan_to_num(labels - _sigmoid(_margins(working, dense, solution)))
+        weights, dense_weights = np.split(solution, [len(active)])
+        active, weights = active[weights != 0], weights[weights != 0]
+        excess = np.abs(columns.sums(errors)) - _L1
+        excess[active] = 0
+        waiting = np.flatnonzero(excess > 0)
+        if not len(waiting) or (has_all and last_loss - loss <= _TOLERANCE * loss):
+            return np.sort(active)
+        steepness = excess[waiting] ** 2 / columns.sizes[waiting]
+        joining = waiting[np.argsort(-steepness, kind="stable")[:intake]]
+        active, weights = np.append(active, joining), np.append(weights, np.zeros(len(joining)))
+        intake, has_all, last_loss = 3 * intake, len(joining) == len(waiting), loss
+
+
+def _solve(
+    columns: _Columns,
     dense: np.ndarray,
     labels: np.ndarray,
+    start: np.ndarray,
     prior: np.ndarray,
     l1: float,
     l2: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Word and dense weights by coordinate descent, in Newton steps of at most 1."""
-    labelled = np.flatnonzero(~np.isnan(labels))
-    weights, dense_weights = np.zeros(len(prior)), np.zeros(dense.shape[1])
-    margins = np.zeros(len(labels))
-    for sweep in range(_SWEEPS):
-        predicted, inputs = _sigmoid(margins[labelled]), dense[labelled]
-        slope = inputs.T @ (labels[labelled] - predicted) - _L2 * dense_weights
-        hessian = (inputs.T * predicted * (1 - predicted)) @ inputs + np.eye(len(slope))
-        change = np.linalg.solve(hessian, slope)
-        change /= max(1.0, np.abs(change).max())
-        dense_weights += change
-        margins += dense @ change
-
-        if sweep % _SWEEPS_PER_FULL_SWEEP == 0:
-            is_moving = np.ones(len(weights), bool)
-        for word in np.flatnonzero(is_moving):
-            rows = holders[word]
-            predicted = _sigmoid(margins[rows])
-            curvature = predicted @ (1 - predicted)
-            pull = weights[word] * curvature + (labels[rows] - predicted).sum() + l2 * prior[word]
-            target = np.sign(pull) * max(abs(pull) - l1, 0.0) / (curvature + l2)
-            step = min(max(target - weights[word], -1.0), 1.0)
-            weights[word] += step
-            margins[rows] += step
-            is_moving[word] = abs(step) > _TOLERANCE
-    return weights, dense_weights
+) -> tuple[np.ndarray, float]:
+    """The weights of the columns, followed by those of the dense inputs, and their loss."""
+    is_labelled = ~np.isnan(labels)
+    signs = 1 - 2 * labels[is_labelled]
+    l1s, l2s = np.repeat([[l1, 0.0], [l2, _L2]], [len(prior), dense.shape[1]], axis=1)
+    centre = np.append(prior, np.zeros(dense.shape[1]))
+
+    def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins, pull = _margins(columns, dense, weights), l2s * (weights - centre)
+        errors = np.where(is_labelled, _sigmoid(margins) - labels, 0.0)
+        penalty = l1s @ np.abs(weights) + pull @ (weights - centre) / 2
+        slope = np.append(columns.sums(errors), errors @ dense) + pull
+        return np.logaddexp(0, signs * margins[is_labelled]).sum() + penalty, slope
+
+    predicted = _sigmoid(_margins(columns, dense, start))
+    variance = is_labelled * predicted * (1 - predicted)
+    curvature = np.append(columns.sums(variance), variance @ dense**2) + l2s
+    return _minimize(loss_and_slope, start, l1s, 1 / curvature)
+
+
+def _minimize(
+    loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    weights: np.ndarray,
+    l1s: np.ndarray,
+    scale: np.ndarray,
+) -> tuple[np.ndarray, float]:
+    """Orthant-wise L-BFGS. The loss includes the L1 penalty, and the slope does not."""
+    loss, slope = loss_and_slope(weights)
+    moves, losses = deque(maxlen=_RECENT_STEPS), deque([np.inf], maxlen=_RECENT_STEPS)
+    while losses[0] - loss > _TOLERANCE * loss:
+        steepest = slope + np.where(weights, l1s * np.sign(weights), -np.clip(slope, -l1s, l1s))
+        direction = -_newton_step(steepest, moves, scale)
+        sides = np.sign(np.where(weights, weights, -steepest))
+        for step in 0.5 ** np.arange(40):
+            trial = weights + step * direction
+            trial[(l1s > 0) & (trial * sides <= 0)] = 0
+            trial_loss, trial_slope = loss_and_slope(trial)
+            if trial_loss < loss + min(0.0, 1e-4 * steepest @ (trial - weights)):
+                break
+        else:
+            if not moves:
+                break
+            moves.clear()
+            continue
+        move, turn = trial - weights, trial_slope - slope
+        if move @ turn > 0:
+            moves.append((move, turn, move @ turn))
+        losses.append(loss)
+        weights, loss, slope = trial, trial_loss, trial_slope
+    return weights, loss
+
+
+def _newton_step(slope: np.ndarray, moves: deque, scale: np.ndarray) -> np.ndarray:
+    """The slope over the curvature, estimated from how recent moves have turned the slope."""
+    step, shares = slope.copy(), []
+    for move, turn, bend in reversed(moves):
+        shares.append(move @ step / bend)
+        step -= shares[-1] * turn
+    step *= scale
+    if moves:
+        _, turn, bend = moves[-1]
+        step *= bend / (turn**2 @ scale)
+    for move, turn, bend in moves:
+        step += (shares.pop() - turn @ step / bend) * move
+    return step
+
+
+def _margins(columns: _Columns, dense: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    sparse, dense_weights = np.split(weights, [len(columns.sizes)])
+    from_words = np.bincount(columns.rows, np.repeat(sparse, columns.sizes), len(dense))
+    return from_words + dense @ dense_weights
+
+
+def _weights_of(keys: np.ndarray, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    found, is_weighted = np.zeros(len(keys)), np.isin(keys, weighted)
+    found[is_weighted] = weights[np.searchsorted(weighted, keys[is_weighted])]
+    return found
 
 
 def _log_odds(labels: np.ndarray) -> float:
     return np.log(((labels == 1).sum() + 0.5) / ((labels == 0).sum() + 0.5))
 
 
-def _telling_words(texts: WordSets, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The words most tied to the label, strongest first, and the labelled texts that hold each."""
-    size = len(texts.vocabulary)
-    totals = np.array([(labels == label).sum() for label in (0, 1)])[:, None]
-    by_label = (texts.codes[(labels == label)[texts.rows]] for label in (0, 1))
-    held = np.array([np.bincount(codes, minlength=size) for codes in by_label])
-    split = _log_likelihood(held) + _log_likelihood(totals - held)
-    evidence = 2 * (split - _log_likelihood(totals))
-    codes = np.argsort(-evidence, kind="stable")[:_MOST_WORDS]
-    codes = codes[evidence[codes] >= _LEAST_EVIDENCE]
-
-    ranks = np.full(size, -1, np.int16)
-    ranks[codes] = np.arange(len(codes))
-    hits = np.flatnonzero((ranks[texts.codes] >= 0) & ~np.isnan(labels)[texts.rows])
-    by_word = texts.rows[hits][np.argsort(ranks[texts.codes[hits]], kind="stable")]
-    return codes, np.split(by_word.astype(np.intp), offsets_of(held.sum(axis=0)[codes])[1:-1])
-
-
-def _log_likelihood(counts: np.ndarray) -> np.ndarray:
-    return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

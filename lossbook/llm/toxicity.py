@@ -6,7 +6,7 @@ see the text in question, so that a later model trusts them only as far as they
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm import logistic
 from lossbook.llm.columns import boxed, unboxed, whole_text
-from lossbook.llm.logistic import LinearModel, WordSets
+from lossbook.llm.logistic import WORD_BITS, LinearModel, WordSets
 from lossbook.llm.saved_arrays import read_arrays, write_arrays
 from lossbook.llm.words import text_slices
 from lossbook.operators.dedupe import first_per_key
@@ -26,6 +26,9 @@ from lossbook.sources.scratch import materialize
 
 _WORD = re.compile(r"\w+")
 
+# A word's first letters stand for its stem, which needs no knowledge of the language.
+_STEM_LETTERS = 5
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -140,14 +143,20 @@ def _scores(chain: ClassifierChain) -> Column:
 
 
 def _word_hashes(texts: pa.Array) -> pa.Array:
-    """The hashes of each text's distinct words: runs of letters and digits, in lower case."""
+    """The keys of each text's distinct words: runs of letters and digits, in lower case."""
     hashes = []
     for text in texts:
-        words = map(str.encode, dict.fromkeys(_WORD.findall(text.as_py().lower())))
-        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64))
+        words = dict.fromkeys(_WORD.findall(text.as_py().lower()))
+        stems = _hashes([word[:_STEM_LETTERS] for word in words])
+        hashes.append(stems << WORD_BITS | _hashes(words) % 2**WORD_BITS)
     return pa.array(hashes, pa.list_(pa.int64()))
 
 
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    digests = map(xxhash.xxh3_64_intdigest, map(str.encode, words))
+    return np.fromiter(digests, np.uint64).view(np.int64)
+
+
 def _inputs(word_hashes: pa.ListArray) -> tuple[WordSets, np.ndarray]:
     """What the first model sees: the words, a constant and the log of the number of words."""
     encoded = word_hashes.flatten().dictionary_encode()

@@ -72,6 +72,27 @@ def test_out_of_fold_probabilities_ignore_the_own_fold():
     assert toxicity.out_of_fold(texts, dense, truth, fold_of)[holders].max() < 0.2
 
 
+@pytest.mark.parametrize(("words", "texts_each"), [(10, 2), (2_500, 4)])
+def test_every_telling_word_is_weighed_however_rare_or_many_they_are(words, texts_each):
+    holders = np.arange(words * texts_each)
+    truth = (np.arange(10 * len(holders)) < len(holders)).astype(float)
+    texts = logistic.WordSets(np.arange(words) << 40, holders, holders % words)
+    dense = np.ones((len(truth), 1))
+    model = logistic.fit(texts, dense, truth)
+    assert len(model.words) == words
+    assert ((model.probabilities(texts, dense) > 0.5) == truth).all()
+
+
+def test_insults_seen_once_each_are_learned_through_their_stem(spark):
+    rng = random.Random(3)
+    insults = [f"grobnik{ending}" for ending in "abcdefgh"] + [""] * 200
+    corpus = documents(spark, [" ".join([*prose(rng, 30), insult]) for insult in insults])
+    labels = frame(spark, "doc_id long, toxic boolean", enumerate(map(bool, insults)))
+    chain = toxicity.train_chain(corpus, labels, ["toxic"])
+    new = documents(spark, [" ".join([*prose(rng, 30), word]) for word in ("grobnikz", "garden")])
+    assert values_of(toxicity.classify(new, chain), "is_toxic") == [True, False]
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     corpus = queries.read_corpus_table(spark, large_sample_dir, "documents")
     labels = queries.read_corpus_table(spark, large_sample_dir, "labels")
