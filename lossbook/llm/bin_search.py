@@ -3,9 +3,14 @@
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 Bin = list[int]
 
+# So many takers are passed over at once if none of them has a use for a donor's lengths.
+_GROUP = 64
+
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Bins of lengths: each length, longest first, goes to the fullest bin with room for it."""
@@ -29,29 +34,66 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def improve(bins: list[Bin], capacity: int, donors: int = 16) -> list[Bin]:
+def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Exchange lengths between underfull bins for as long as the sum of squared fills rises.
 
     It rises whenever load goes from a bin to one that ends up fuller than the first one was. So
     free room gathers in the emptiest bins until they hold nothing, and those are left out. In each
-    sweep every underfull bin trades with the ``donors`` emptiest, until a sweep changes nothing.
+    sweep every underfull bin donates to every fuller one, until a sweep changes nothing.
     """
     bins = [sorted(lengths) for lengths in bins]
-    settled: set[int] = set()
     improved = True
     while improved:
-        improved, settled_before, settled = False, settled, set()
         underfull = sorted((lengths for lengths in bins if 0 < sum(lengths) < capacity), key=sum)
-        for rank, donor in enumerate(underfull[:donors]):
-            for taker in underfull[rank + 1 :]:
-                pair = hash((*donor, 0, *taker))
-                if pair in settled or pair in settled_before or not _trade(taker, donor, capacity):
-                    settled.add(pair)
-                else:
-                    improved = True
+        improved = _sweep(underfull, capacity)
     return [lengths for lengths in bins if lengths]
 
 
+def _sweep(bins: list[Bin], capacity: int) -> bool:
+    """Let each bin donate to all later ones. Bit sets rule out the pairs that cannot trade."""
+    wants = [_wants(lengths, capacity) for lengths in bins]
+    groups = [reduce(or_, wants[first : first + _GROUP]) for first in range(0, len(bins), _GROUP)]
+    improved = False
+    for rank, donor in enumerate(bins):
+        offers = _offers(donor, capacity)
+        for group in range(rank // _GROUP, len(groups)):
+            if not offers & groups[group]:
+                continue
+            first, end = max(group * _GROUP, rank + 1), min((group + 1) * _GROUP, len(bins))
+            for taker in range(first, end):
+                if offers & wants[taker] and _trade(bins[taker], donor, capacity):
+                    offers, wants[taker] = _offers(donor, capacity), _wants(bins[taker], capacity)
+                    improved = True
+            groups[group] = reduce(or_, wants[first:end], 0)
+    return improved
+
+
+def _offers(donor: Bin, capacity: int) -> int:
+    """A bit for each length of the bin and, above ``capacity``, for each sum of two."""
+    ones, twos = _sums(donor)
+    return ones | twos << capacity
+
+
+def _wants(taker: Bin, capacity: int) -> int:
+    """The bits of all offers that would make the bin fuller by a move or a swap."""
+    ones, twos = _sums(taker)
+    room = capacity - sum(taker)
+    wanted, reach = (1 | ones | twos | ones << capacity) << 1, 1
+    while reach < room:
+        wanted |= wanted << min(reach, room - reach)
+        reach *= 2
+    return wanted if room else 0
+
+
+def _sums(lengths: Bin) -> tuple[int, int]:
+    """The lengths and the sums of two of them, as bit sets."""
+    ones = twos = 0
+    for length in map(int, lengths):
+        twos |= ones << length
+        ones |= 1 << length
+    return ones, twos
+
+
 def _trade(taker: Bin, donor: Bin, capacity: int) -> bool:
     """Make the move, one-for-one or two-for-one swap that fills ``taker`` most, if any helps."""
     room = capacity - sum(taker)

@@ -5,13 +5,14 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from lossbook.llm import queries
-from lossbook.llm.bin_search import best_fit, improve
+from lossbook.llm.bin_search import _trade, best_fit, improve
 from lossbook.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packing_manifest
 from tests.llm.support import ODD_TEXTS, documents, table_rows, with_extras
 from tests.support import Rows, frame, rows_of, values_of
@@ -100,3 +101,19 @@ def test_the_search_keeps_every_length_and_never_needs_more_bins(low, high):
     assert sorted(length for held in bins for length in held) == sorted(lengths)
     assert max(map(sum, bins)) <= 1000
     assert len(bins) < len(start) if low == 200 else len(bins) <= len(start)
+
+
+def test_the_search_goes_on_when_the_emptiest_bins_cannot_trade():
+    lengths = [3_072] * 16 + [1_638] * 600 + [1_228] * 1_200
+    start = best_fit(lengths, 4_096)
+    bins = improve(start, 4_096)
+    assert (len(start), len(bins)) == (716, 616)
+    assert max(map(sum, bins)) <= 4_096
+    assert Counter(length for held in bins for length in held) == Counter(lengths)
+
+
+def test_the_search_ends_only_when_no_bin_can_donate_to_a_fuller_one():
+    rng = random.Random(4)
+    bins = improve(best_fit([rng.randint(200, 460) for _ in range(900)], 1_000), 1_000)
+    pairs = combinations(sorted(bins, key=sum), 2)
+    assert not any(_trade(taker, donor, 1_000) for donor, taker in pairs)
