@@ -57,6 +57,7 @@ def read_export(
     Many tasks share a large file. Each file has its own header, with the columns in any order.
     ``ingest_seq`` is the line on which a record starts, counted through the files in order of
     name. The text is parsed once and stored by column, because cleaning reads it several times.
+    From a record whose quote is never closed to the end of its file, every line is a broken record.
     """
     records = read_records(spark, path).withColumnRenamed("line_no", "ingest_seq")
     header_lines = records.groupBy("file").agg(F.min("ingest_seq").alias("ingest_seq"))
@@ -71,9 +72,13 @@ def read_export(
         raise ValueError(f"{lacking.file} lacks the columns {', '.join(absent)}")
 
     body = join_stored(records, layouts, ["file"], "inner").where("ingest_seq > header_seq")
-    if_broken = F.when(F.col("problem").isNotNull(), F.col("record")).alias("record")
+    kept = ["file", "ingest_seq", "record", "never_closed"]
+    problem = F.when(F.col("never_closed"), csv_syntax.UNCLOSED_QUOTE).otherwise(F.col("problem"))
     parsed = materialize(
-        csv_syntax.export_values(body, ["file", "ingest_seq", if_broken], missing_markers)
+        csv_syntax.export_values(body, kept, missing_markers)
+        .withColumn("problem", problem)
+        .withColumn("record", F.when(F.col("problem").isNotNull(), F.col("record")))
+        .drop("never_closed")
     )
     return (
         parsed.where("problem IS NULL").select("ingest_seq", *EXPORT_COLUMNS),

@@ -22,7 +22,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``line_no`` and text of every non-empty ``record``, which ends in LF or CRLF.
 
     Lines are counted from 1 through all files in order of name, and a record has the number of its
-    first line. Of a record whose quote is never closed, only that first line is returned.
+    first line. A record whose quote is never closed runs to the end of its file. Each of its lines,
+    even an empty one, is returned as a row of its own that is marked ``never_closed``.
     """
     lines = materialize(_lines(spark, path))
     own_start = F.when(F.col("starts_inside"), F.col("start_if_inside")).otherwise(
@@ -37,16 +38,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "unclosed_start",
     )
     is_first = F.col("line_no") == F.col("own_no")
-    is_whole = is_first & ~F.col("opens")
     is_never_closed = F.col("line_no").eqNullSafe(F.col("unclosed_start"))
+    stands_alone = (is_first & ~F.col("opens")) | is_never_closed
     parts = F.sort_array(F.collect_list(F.struct("own_no", "line")))["line"]
     return (
-        placed.where(~is_whole & (is_first | ~is_never_closed))
+        placed.where(~stands_alone)
         .groupBy("file", "line_no")
         .agg(F.array_join(parts, "\n").alias("record"))
-        .union(placed.where(is_whole).select("file", "line_no", "line"))
+        .withColumn("never_closed", F.lit(False))
+        .union(placed.where(stands_alone).select("file", "own_no", "line", is_never_closed))
         .withColumn("record", _without_carriage_return(F.col("record")))
-        .where("record != ''")
+        .where("record != '' OR never_closed")
     )
 
 

@@ -77,11 +77,22 @@ def test_broken_records_are_set_aside_or_else_refuse_the_export(spark, tmp_path)
     assert sorted(values_of(broken, "ingest_seq", "problem", "record")) == [
         (3, "extra_fields", lines[2]),
         (4, "unclosed_quote", lines[3]),
+        (5, "unclosed_quote", lines[4]),
+        (6, "unclosed_quote", lines[5]),
     ]
     with pytest.raises(ValueError, match="extra_fields in .*a.csv"):
         read_raw_csv(spark, str(tmp_path))
 
 
+def test_every_line_after_a_stray_quote_is_set_aside_whichever_task_reads_it(spark, tmp_path):
+    tail = ['B,"stray', "", *(f"C{number},,,,,,,text" for number in range(500))]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(EXPORT_COLUMNS), "A", *tail]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows, broken = read_export(spark, str(tmp_path))
+    assert values_of(rows, "incident_id") == ["A"]
+    assert sorted(values_of(broken, "ingest_seq", "record")) == list(enumerate(tail, 3))
+
+
 def test_an_export_without_a_column_is_refused(spark, tmp_path):
     write_export(tmp_path / "export.csv", [], columns=EXPORT_COLUMNS[:-1])
     with pytest.raises(ValueError, match="control_failure"):
