@@ -43,11 +43,6 @@ class SharedPath:
         names = sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return [self / name for name in names]
 
-    def glob(self, pattern: str) -> list["SharedPath"]:
-        """The paths below this folder that match a pattern."""
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return [self._at(entry.getPath()) for entry in matches]
-
     def changed_at(self) -> int:
         """The time of the last change, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._path).getModificationTime()

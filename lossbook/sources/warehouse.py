@@ -16,15 +16,12 @@ from pyspark.sql.types import StructType
 from lossbook.sources.filesystem import OwnedFolder, SharedPath
 from lossbook.sources.scratch import materialize, scratch_path
 
-# What a staged merge holds: the changed rows, the other rows of their partitions, and a list of
-# the partitions that only lose rows.
-_UPSERTS = "upserts"
-_SURVIVORS = "survivors"
-_SHRINKING = "shrinking_partitions.json"
+# What a staged merge holds: all rows of the touched partitions, and a list of those left empty.
+_ROWS = "rows"
+_EMPTIED = "emptied_partitions.json"
 
-# Its markers: everything is staged; the table's old files are gone; no further work is needed.
+# Its markers: everything is staged; no further work is needed.
 _READY = "_READY"
-_OVERWRITTEN = "_OVERWRITTEN"
 _SETTLED = "_SETTLED"
 
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
@@ -173,10 +170,10 @@ class Warehouse:
         """Insert or replace ``upserts`` by ``key`` and remove the keys in ``deletes``.
 
         Returns the keys that the table held before. Only the partitions that gain or lose a row
-        are rewritten. Their other rows are written once, aside, before the table is touched, and
-        then moved in, so a stop at any point loses nothing. The key must be unique in the table
-        and in the changes, null being a key like any other. The changes are read more than once,
-        so they should come from stored rows.
+        are rewritten. Their new content is written aside before Spark overwrites them with it, so
+        a stop at any point loses nothing. The key must be unique in the table and in the changes,
+        null being a key like any other. The changes are read more than once, so they should come
+        from stored rows.
         """
         if not table.partition_by or self._format(table) not in _FILE_FORMATS:
             raise ValueError(f"Only partitioned plain files can be merged into, not {table.name}")
@@ -196,10 +193,14 @@ class Warehouse:
             staged = OwnedFolder(self.spark, f"{self._staging_area(table)}/{uuid4().hex}")
             rewritten = stored.where(in_partitions(table, [row.partition for row in touched]))
             survivors = rewritten.join(changed, has_key, "anti")
-            self._writer(table, survivors).save(f"{staged}/{_SURVIVORS}")
-            upserts.select(*stored.columns).to(table.schema).write.parquet(f"{staged}/{_UPSERTS}")
-            shrinking = [row.partition.asDict() for row in touched if not row.gains]
-            (staged / _SHRINKING).write_text(json.dumps(shrinking, default=str))
+            content = upserts.select(*stored.columns).to(table.schema).unionByName(survivors)
+            content.to(table.schema).write.parquet(f"{staged}/{_ROWS}")
+            emptied = {row.partition for row in touched if not row.gains}
+            if emptied:
+                filled = self._staged_rows(table, staged).select(partition).distinct().collect()
+                emptied -= {row.partition for row in filled}
+            listed = json.dumps([values.asDict() for values in emptied], default=str)
+            (staged / _EMPTIED).write_text(listed)
             ready = OwnedFolder(self.spark, f"{staged}/{_READY}")
 
             self._apply_staged(table, staged)
@@ -208,24 +209,22 @@ class Warehouse:
         return found.select(key)
 
     def _apply_staged(self, table: Table, staged: SharedPath) -> None:
-        """Overwrite the partitions with the upserts, then add the survivors, or resume that."""
-        if not (staged / _OVERWRITTEN).exists():
-            upserts = self.spark.read.schema(table.schema).parquet(f"{staged}/{_UPSERTS}")
-            self.replace_partitions(table, upserts)
-            spec = ", ".join(f"{column} = :{column}" for column in table.partition_by)
-            for partition in json.loads((staged / _SHRINKING).read_text()):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({spec}) TABLE {{none}}",
-                    partition,
-                    none=upserts.drop(*table.partition_by).limit(0),
-                )
-            (staged / _OVERWRITTEN).touch()
-        survivors = staged / _SURVIVORS
-        for file in survivors.glob("*=*/" * len(table.partition_by) + "part-*"):
-            file.move_to(self.location / (table.name + str(file).removeprefix(str(survivors))))
+        """Overwrite the touched partitions with their staged content; a repeat does no harm."""
+        rows = self._staged_rows(table, staged)
+        self.replace_partitions(table, rows)
+        spec = ", ".join(f"{column} = :{column}" for column in table.partition_by)
+        for partition in json.loads((staged / _EMPTIED).read_text()):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({spec}) TABLE {{none}}",
+                partition,
+                none=rows.drop(*table.partition_by).limit(0),
+            )
         (staged / _SETTLED).touch()
         self.refresh(table)
 
+    def _staged_rows(self, table: Table, staged: SharedPath) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(f"{staged}/{_ROWS}")
+
     def _staging_area(self, table: Table) -> SharedPath:
         return self.location / f"_merges/{table.name}"
 

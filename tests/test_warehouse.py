@@ -90,21 +90,20 @@ def test_a_stopped_merge_is_finished_by_the_next_one(spark, warehouse):
     assert stored(restarted) == [*ROWS, ("d", "2025-01", 5), ("e", "2025-02", 6)]
 
 
-def test_a_merge_stopped_while_moving_files_in_is_finished_without_rewriting(spark, warehouse):
+def test_one_overwrite_commits_old_and_new_rows_and_can_be_repeated(spark, warehouse):
     warehouse.replace(TABLE, frame(spark, SCHEMA, ROWS))
-    upserts, moved, move_to = [("d", "2025-01", 5), ("e", None, 6)], [], SharedPath.move_to
+    upserts, overwrite = [("d", "2025-01", 5), ("e", None, 6)], Warehouse.replace_partitions
 
-    def move_one(file: SharedPath, target: SharedPath) -> None:
-        if moved:
-            raise Stop
-        moved.append(target)
-        move_to(file, target)
+    def stop_afterwards(*arguments) -> None:
+        overwrite(*arguments)
+        raise Stop
 
-    with patch.object(SharedPath, "move_to", move_one), pytest.raises(Stop):
+    with patch.object(Warehouse, "replace_partitions", stop_afterwards), pytest.raises(Stop):
         warehouse.merge(TABLE, "id", frame(spark, SCHEMA, upserts))
+    assert stored(warehouse) == ROWS + upserts
     restarted = reopened(warehouse)
     restarted.read_for_update(TABLE)
-    assert stored(restarted) == ROWS + upserts and moved[0].exists()
+    assert stored(restarted) == ROWS + upserts
 
 
 def test_a_summary_reads_only_the_partitions_that_changed(spark, warehouse):
