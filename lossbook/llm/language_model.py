@@ -4,7 +4,7 @@
 counts every word and then learns the weights in rounds: tasks run gradient descent on their own
 blocks, and their changes are averaged. :func:`score` applies the model to any blocks.
 
-Only the weights, whose size is fixed, and the number of words of each count are broadcast. The
+Only the weights, whose size is fixed, and the number of words of each count go to every task. The
 vocabulary grows with the corpus and stays a table; a word meets it once per block, however often it
 occurs there.
 """
@@ -23,10 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lossbook.llm.columns import whole_text
 from lossbook.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Shape
-from lossbook.llm.saved_arrays import read_arrays, write_arrays
+from lossbook.llm.saved_arrays import SharedArrays, read_arrays, write_arrays
 from lossbook.llm.words import hash_words, offsets_of, run_positions, split_words, text_slices
 from lossbook.operators.ordered import row_number, scan_in_order
-from lossbook.sources.scratch import materialize, stored_size
+from lossbook.sources.scratch import (
+    materialize,
+    materialize_result,
+    scratch_path,
+    scratch_scope,
+    stored_size,
+)
 
 _BLOCK_BYTES = 8 * 2**20
 _ROWS_PER_SHARD = 128
@@ -98,23 +104,17 @@ def encode(documents: DataFrame, held_out: Column, rounds: int = 4) -> DataFrame
 
 def train(blocks: DataFrame, shape: Shape = Shape(), epochs: int = 1) -> LanguageModel:
     """Learn from every token that is not held out; without any, all endings are equally likely."""
-    counted = materialize(
-        blocks.select(F.inline(F.arrays_zip("words", "occurrences")))
-        .where("occurrences > 0")
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("occurrences").alias("count"))
-    )
-    histogram = counted.groupBy("count").agg(F.count("*")).toArrow()
-    counts, words = (column.to_numpy() for column in histogram.columns)
-    maxent = MaxEnt.untrained(shape, counts, words)
-    by_rarity = counted.withColumn("rarity", -F.col("count"))
-    placed = scan_in_order(by_rarity, [], ["rarity", "word"], place=row_number())
-    vocabulary = materialize(placed.select("word", "count", (F.col("place") - 1).alias("rank")))
-    rounds = sorted(row["round"] for row in blocks.select("round").distinct().collect())
-    with _short_lived_shuffles(blocks.sparkSession):
+    spark = blocks.sparkSession
+    with _short_lived_shuffles(spark):
+        vocabulary = materialize_result(spark, lambda: _ranked_words(blocks))
+        histogram = vocabulary.groupBy("count").agg(F.count("*")).toArrow()
+        counts, words = (column.to_numpy() for column in histogram.columns)
+        maxent = MaxEnt.untrained(shape, counts, words)
+        rounds = sorted(row["round"] for row in blocks.select("round").distinct().collect())
         ranked = materialize(_with_ranks(blocks, vocabulary), partition_by=["round"])
         for round_no in rounds * epochs:
-            _train_round(ranked.where(F.col("round") == round_no), maxent)
+            with scratch_scope(spark):
+                _train_round(ranked.where(F.col("round") == round_no), maxent)
     totals = int(counts @ words), int(words.sum())
     return LanguageModel(maxent, vocabulary, *totals, training=(blocks, ranked))
 
@@ -125,12 +125,12 @@ def score(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` is the same under smoothed word frequencies alone. ``n_known`` of its
     ``n_tokens`` occur among the ``train_tokens``. ``doc_id`` and ``held_out`` are passed through.
     """
-    shipped = _Shipped(blocks, model.maxent)
+    shipped = _ship(blocks.sparkSession, model.maxent)
     train_tokens = model.tokens
     base_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maxent = shipped.model()
+        maxent = shipped.model().working_copy()
         for block in _each_block(batches):
             codes, positions, sizes = _stream(block, maxent.shape.history)
             words, ranks = _words_and_ranks(block, maxent)
@@ -175,16 +175,21 @@ def load_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 class _Shipped:
-    """A model on its way to the tasks. Broadcasts carry plain arrays, but no classes of ours."""
+    """A model on its way to the tasks, which must need no code from outside this package."""
 
-    def __init__(self, rows: DataFrame, maxent: MaxEnt) -> None:
-        arrays = dict(vars(maxent))
-        self._shape = arrays.pop("shape")
-        self.arrays = rows.sparkSession.sparkContext.broadcast(arrays)
+    def __init__(self, shape: Shape, arrays: SharedArrays) -> None:
+        self._shape = shape
+        self.arrays = arrays
 
     def model(self) -> MaxEnt:
-        """The model as it was sent, which all tasks of a Python worker share."""
-        return MaxEnt(self._shape, **self.arrays.value)
+        """The model as it was sent, which a task must not change."""
+        return MaxEnt(self._shape, **self.arrays.read())
+
+
+def _ship(spark: SparkSession, maxent: MaxEnt) -> _Shipped:
+    arrays = dict(vars(maxent))
+    shape = arrays.pop("shape")
+    return _Shipped(shape, SharedArrays(spark, scratch_path(spark, "weights"), arrays))
 
 
 @contextmanager
@@ -198,6 +203,19 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _ranked_words(blocks: DataFrame) -> DataFrame:
+    """Each training ``word`` with its ``count`` and its ``rank``, which is 0 for the commonest."""
+    counted = (
+        blocks.select(F.inline(F.arrays_zip("words", "occurrences")))
+        .where("occurrences > 0")
+        .groupBy(F.col("words").alias("word"))
+        .agg(F.sum("occurrences").alias("count"))
+    )
+    by_rarity = counted.withColumn("rarity", -F.col("count"))
+    placed = scan_in_order(by_rarity, [], ["rarity", "word"], place=row_number())
+    return placed.select("word", "count", (F.col("place") - 1).alias("rank"))
+
+
 def _with_ranks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The blocks with the codes and the ranks of those of their words that are known."""
     # Two lists of one aggregation stay in step, and take half the room of a list of pairs.
@@ -208,7 +226,8 @@ def _with_ranks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .agg(F.collect_list("code"), F.collect_list("rank"))
         .toDF("block", "known_codes", "known_ranks")
     )
-    return blocks.drop("occurrences").join(known, "block", "left")
+    # Storing the lists lets the shuffle of the words be freed before the blocks are shuffled.
+    return blocks.drop("occurrences").join(materialize(known), "block", "left")
 
 
 def _words_and_ranks(block: pa.StructScalar, maxent: MaxEnt) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +240,7 @@ def _words_and_ranks(block: pa.StructScalar, maxent: MaxEnt) -> tuple[np.ndarray
 
 def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
     """Move each row of weights by the tasks' changes to it, averaged by their visits."""
-    shipped = _Shipped(blocks, maxent)
+    shipped = _ship(blocks.sparkSession, maxent)
     width = maxent.shape.width
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +280,7 @@ def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
     for shard, visits, change in _unpack_changes(averaged.toArrow().to_batches(), width):
         maxent.visits[_rows_of(shard)] += visits
         maxent.weights[_rows_of(shard)] += change
-    shipped.arrays.destroy()
+    shipped.arrays.release()
 
 
 def _rows_of(shard: int) -> slice:

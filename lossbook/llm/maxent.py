@@ -27,6 +27,7 @@ SMOOTHING = 0.1
 
 _BATCH_TOKENS = 4096
 _BATCH_CLASSES = 4096
+_CACHE_LINE_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -93,9 +94,12 @@ class MaxEnt:
         return replace(model, leaves=np.array(leaves))
 
     def working_copy(self) -> "MaxEnt":
-        """A copy to train. Unpickled arrays get NumPy's own dtypes back, or updates would crawl."""
-        weights, visits = self.weights.view(np.float32), self.visits.view(np.float64)
-        return replace(self, weights=weights.copy(), visits=visits.copy())
+        """A copy that is fast to use: with NumPy's own dtypes, and rows aligned to cache lines."""
+        room = np.empty(self.weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+        padding = -room.ctypes.data % _CACHE_LINE_BYTES
+        weights = np.ndarray(self.weights.shape, np.float32, room, padding)
+        weights[:] = self.weights
+        return replace(self, weights=weights, visits=self.visits.view(np.float64).copy())
 
     def unseen_ranks(self, words: np.ndarray) -> np.ndarray:
         """The rank that each word key has if it did not occur in training."""
@@ -138,20 +142,23 @@ class MaxEnt:
     def _step(self, rows: np.ndarray, error: np.ndarray) -> None:
         """Steps shrink as a row is visited, and no batch moves a weight by more than 2."""
         width = self.shape.width
-        earlier = self.visits[rows]
+        earlier = self.visits.take(rows)
         np.add.at(self.visits, rows, 1.0)
-        in_batch = self.visits[rows] - earlier
-        step = 1 / (self.shape.damping + 2 * earlier / width + in_batch / 2)
-        change = error * step.astype(np.float32)[:, None]
+        in_batch = self.visits.take(rows) - earlier
+        step = (1 / (self.shape.damping + 2 * earlier / width + in_batch / 2)).astype(np.float32)
+        change = np.repeat(step, width).reshape(-1, width)
+        change *= error
         # Whole rows are written at once, except those that several tokens of the batch add to.
+        whole_row = np.dtype((np.void, change.itemsize * width))
         shared = np.flatnonzero(in_batch > 1.5)
         additions = change.take(shared, axis=0).view(np.complex64).ravel()
-        change[shared] = 0
+        change.view(whole_row).put(shared, np.zeros(1, whole_row))
         change += self.weights.take(rows, axis=0)
-        self.weights[rows] = change
+        self.weights.view(whole_row).put(rows, change.view(whole_row))
         # Adding two weights at a time, as one complex number, halves the scattered writes.
-        pairs = (rows[shared] * (width // 2))[:, None] + np.arange(width // 2)
-        np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), additions)
+        pairs = np.repeat((rows.take(shared) - np.arange(len(shared))) * (width // 2), width // 2)
+        pairs += np.arange(len(pairs))
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs, additions)
 
     def _softmaxes(
         self, words: np.ndarray, levels: list[_Level], codes: np.ndarray, positions: np.ndarray
@@ -168,19 +175,20 @@ class MaxEnt:
                 feature = chain_hashes(feature, history[back])
             features.append(feature)
 
-        predicted = codes[positions]
+        predicted, tokens = codes[positions].astype(np.intp), np.arange(len(positions))
         unused_bits = np.uint64(64 - self.shape.table_bits)
         for level in levels:
-            given = level.rows[predicted]
-            tokens = np.flatnonzero(given >= 0)
-            condition = level.classes[given[tokens]]
-            hashes = (chain_hashes(feature[tokens], condition) for feature in features)
+            given = level.rows.take(predicted)
+            reaching = np.flatnonzero(given >= 0)
+            given, predicted, tokens = (each.take(reaching) for each in (given, predicted, tokens))
+            condition = level.classes.take(given)
+            hashes = (chain_hashes(feature.take(tokens), condition) for feature in features)
             rows = [(hashed >> unused_bits).view(np.int64) for hashed in hashes]
-            logits = level.log_priors.take(given[tokens], axis=0)
+            logits = level.log_priors.take(given, axis=0)
             for active in rows:
                 logits += self.weights.take(active, axis=0)
             odds = np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
-            truth = np.arange(len(tokens)) * self.shape.width + level.members[predicted[tokens]]
+            truth = np.arange(len(tokens)) * self.shape.width + level.members.take(predicted)
             yield tokens, rows, odds, truth
 
     def _levels(self, ranks: np.ndarray) -> list[_Level]:

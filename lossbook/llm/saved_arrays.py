@@ -1,4 +1,4 @@
-"""A model's arrays, whose size is fixed, as a Parquet table wherever Spark can write one."""
+"""A model's arrays, whose size is fixed: saved as a Parquet table, or handed to the tasks."""
 
 import io
 from collections.abc import Mapping
@@ -9,6 +9,38 @@ from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
 
 
+class SharedArrays:
+    """A snapshot of named arrays that any task can read.
+
+    A broadcast leaves a file on every executor until its JVM happens to collect it, even once it is
+    destroyed, so successive versions of a model pile up there. If the unused scratch ``path`` lies
+    in a mounted folder, one file there serves all tasks. Otherwise, the arrays are broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray]) -> None:
+        scheme, _, self._path = path.partition(":")
+        self._names = list(arrays)
+        self._broadcast = None
+        if scheme == "file":
+            with open(self._path, "xb") as file:
+                for array in arrays.values():
+                    np.save(file, array, allow_pickle=False)
+        else:
+            self._broadcast = spark.sparkContext.broadcast(dict(arrays))
+
+    def read(self) -> dict[str, np.ndarray]:
+        """The arrays by name. They must not be changed."""
+        if self._broadcast is not None:
+            return self._broadcast.value
+        with open(self._path, "rb") as file:
+            return {name: np.load(file) for name in self._names}
+
+    def release(self) -> None:
+        """Free what the executors hold, once no task needs the arrays any more."""
+        if self._broadcast is not None:
+            self._broadcast.destroy()
+
+
 def write_arrays(spark: SparkSession, folder: str, arrays: Mapping[str, ArrayLike]) -> None:
     """Write one row per array into a new folder, in NumPy's own format and without pickling."""
     table = pa.table({"name": list(arrays), "content": list(map(_as_bytes, arrays.values()))})

@@ -4,15 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from lossbook.llm import language_model as lm
 from lossbook.llm import queries
 from lossbook.llm.maxent import ENDINGS, MaxEnt, Shape
-from lossbook.sources.scratch import scratch_scope
+from lossbook.sources.scratch import scratch_path, scratch_scope
 from tests.llm.support import ODD_TEXTS, documents, table_rows, with_extras, words_of
 from tests.support import Rows, assert_same_rows, frame, rows_of, values_of
 
@@ -101,6 +104,29 @@ def test_a_saved_model_scores_as_before_once_its_training_data_is_gone(spark, tm
     assert_same_rows(rows_of(lm.score(new, loaded)), before)
 
 
+def test_rounds_of_training_leave_no_copies_of_the_weights_behind(spark):
+    corpus, context = documents(spark, ["a b c", "b c a"] * 20), spark.sparkContext
+    weight_bytes = 4 * Shape().width * 2 ** Shape().table_bits
+    with scratch_scope(spark), patch.object(context, "broadcast", wraps=context.broadcast) as sent:
+        blocks = lm.encode(corpus, F.lit(False), rounds=1)
+        assert len(rows_of(lm.score(blocks, lm.train(blocks, epochs=3)))) == 40
+        files = Path(scratch_path(spark, "unused").removeprefix("file:")).parent.rglob("*")
+        assert sent.call_count == 0
+        assert sum(file.stat().st_size for file in files) < 1.5 * weight_bytes
+
+
+def test_scores_are_the_same_where_scratch_space_is_not_a_mounted_folder(spark):
+    corpus = documents(spark, ["a b c", "b c a"] * 20).coalesce(1)
+    with patch.object(lm, "scratch_path", return_value="hdfs://made-up/arrays"):
+        by_broadcast = rows_of(scored(corpus))
+    assert_same_rows(by_broadcast, rows_of(scored(corpus)))
+
+
+def test_a_shipped_model_needs_no_other_part_of_the_library(spark):
+    model = MaxEnt.untrained(Shape(table_bits=4), np.array([1]), np.array([1]))
+    assert b"lossbook.sources" not in cloudpickle.dumps(lm._ship(spark, model))
+
+
 def test_rarer_words_with_one_ending_are_told_apart_as_history_and_as_outcome(spark):
     commoner = " ".join(f"w{number}" for number in range(1_500))
     corpus = documents(spark, [commoner] * 40 + ["nation station", "lotion potion"] * 30)
