@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lossbook.operators.screening import screen_by_key
+
 
 def top_per_group(
     rows: DataFrame,
@@ -32,6 +34,12 @@ def first_per_key(
     return top_per_group(rows, keys, order_by, 1, "_rank").drop("_rank")
 
 
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be repeated, and the others. Only the keys are shuffled for this."""
+    counted = rows.groupBy(key).agg(F.count("*").alias("_occurrences"))
+    return screen_by_key(rows, counted.where("_occurrences > 1"), key)
+
+
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Any one row per key, for tables in which rows with the same key are copies.
 

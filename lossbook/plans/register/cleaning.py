@@ -11,7 +11,7 @@ from lossbook.functions.incidents import aging_bucket, incident_age, severity_sc
 from lossbook.functions.money import round_to_cents
 from lossbook.functions.parsing import ISO_DATE, parse_date, parse_flag, parse_number
 from lossbook.functions.text import canonicalize, null_if_missing, strip, title_case
-from lossbook.operators.dedupe import first_per_key
+from lossbook.operators.dedupe import first_per_key, split_off_repeats
 from lossbook.operators.medians import exact_medians, fill_with_medians
 from lossbook.schemas import FACT, IMPACT, MOMENT
 from lossbook.taxonomy import CATEGORIES
@@ -26,18 +26,24 @@ def clean_register(
     *,
     date_formats: Sequence[str] = (ISO_DATE,),
     keep_order: Sequence[Column | str] = ("ingest_seq",),
+    screen_ids: bool = False,
 ) -> DataFrame:
     """Turn exported text into fact rows, aged to ``as_of`` (today by default).
 
     Undated rows are dropped, and of the others the first in ``keep_order`` stands for its id.
     A missing loss takes the exact median of its peers among all dated rows, repeats included.
     If a date format has a time of day, times are kept, and lag and age count elapsed 24-hour days.
-    Whole rows are shuffled once, by id.
+    Whole rows are shuffled once, by id. With ``screen_ids``, two more scans spare the rows of
+    unrepeated ids that shuffle; the result is the same, and it pays if all columns are wanted.
     """
     dated = dated_rows(raw, date_formats)
     medians = exact_medians(tidy_fields(dated), IMPACT, IMPACT_PEERS)
-    incidents = tidy_fields(first_per_key(dated, ["incident_id"], keep_order))
-    filled = fill_with_medians(incidents, IMPACT, medians, match_nulls=True)
+    if screen_ids:
+        repeated, single = split_off_repeats(dated, "incident_id")
+        incidents = single.unionByName(first_per_key(repeated, ["incident_id"], keep_order))
+    else:
+        incidents = first_per_key(dated, ["incident_id"], keep_order)
+    filled = fill_with_medians(tidy_fields(incidents), IMPACT, medians, match_nulls=True)
     return enrich(filled.withColumn(IMPACT, round_to_cents(F.col(IMPACT))), as_of)
 
 

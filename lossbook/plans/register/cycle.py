@@ -37,7 +37,7 @@ def run_cycle(
     stopped cycle is simply run again. Returns one row per month: its figures in the export alone,
     the rows that files and reports brought, and its final measures.
     """
-    exported = warehouse.replace(FACT_INCIDENTS, clean_register(raw, as_of))
+    exported = warehouse.replace(FACT_INCIDENTS, clean_register(raw, as_of, screen_ids=True))
     before = materialize(
         exported.groupBy("month").agg(
             F.min("date_occurred").alias("date_occurred"),

@@ -4,7 +4,7 @@ import atexit
 import json
 import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossbook.operators.screening import screen_by_key
 from lossbook.sources.filesystem import OwnedFolder, SharedPath
 from lossbook.sources.scratch import materialize, scratch_path
 
@@ -20,7 +21,10 @@ from lossbook.sources.scratch import materialize, scratch_path
 _ROWS = "rows"
 _EMPTIED = "emptied_partitions.json"
 
-# Its markers: everything is staged; no further work is needed.
+# Spark gives a task fewer rows from small files, so that it can sort them without spilling.
+_STAGED_FILE_ROWS = 50_000
+
+# A staged merge's markers: everything is staged; no further work is needed.
 _READY = "_READY"
 _SETTLED = "_SETTLED"
 
@@ -173,7 +177,7 @@ class Warehouse:
         are rewritten. Their new content is written aside before Spark overwrites them with it, so
         a stop at any point loses nothing. The key must be unique in the table and in the changes,
         null being a key like any other. The changes are read more than once, so they should come
-        from stored rows.
+        from stored rows. Rows that no change concerns are copied without a shuffle.
         """
         if not table.partition_by or self._format(table) not in _FILE_FORMATS:
             raise ValueError(f"Only partitioned plain files can be merged into, not {table.name}")
@@ -192,9 +196,12 @@ class Warehouse:
         if touched:
             staged = OwnedFolder(self.spark, f"{self._staging_area(table)}/{uuid4().hex}")
             rewritten = stored.where(in_partitions(table, [row.partition for row in touched]))
-            survivors = rewritten.join(changed, has_key, "anti")
-            content = upserts.select(*stored.columns).to(table.schema).unionByName(survivors)
-            content.to(table.schema).write.parquet(f"{staged}/{_ROWS}")
+            suspects, unchanged = screen_by_key(rewritten, found, key)
+            survivors = suspects.join(changed, has_key, "anti")
+            moved = upserts.select(*stored.columns).to(table.schema).unionByName(survivors)
+            content = _gathered(table, moved).unionByName(unchanged).to(table.schema)
+            writer = content.write.option("maxRecordsPerFile", _STAGED_FILE_ROWS)
+            writer.parquet(f"{staged}/{_ROWS}")
             emptied = {row.partition for row in touched if not row.gains}
             if emptied:
                 filled = self._staged_rows(table, staged).select(partition).distinct().collect()
@@ -211,7 +218,8 @@ class Warehouse:
     def _apply_staged(self, table: Table, staged: SharedPath) -> None:
         """Overwrite the touched partitions with their staged content; a repeat does no harm."""
         rows = self._staged_rows(table, staged)
-        self.replace_partitions(table, rows)
+        # Staged rows lie together by partition already.
+        self.replace_partitions(replace(table, rebalance=False), rows)
         spec = ", ".join(f"{column} = :{column}" for column in table.partition_by)
         for partition in json.loads((staged / _EMPTIED).read_text()):
             self.spark.sql(
@@ -241,9 +249,7 @@ class Warehouse:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         if table.schema:
             rows = rows.selectExpr(*table.schema.names).to(table.schema)
-        if table.partition_by and table.rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.format(self._format(table))
+        writer = _gathered(table, rows).write.format(self._format(table))
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
     def _leave_the_catalog(self) -> None:
@@ -264,6 +270,12 @@ class Warehouse:
         self.refresh(table)
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    if table.partition_by and table.rebalance:
+        return rows.hint("rebalance", *table.partition_by)
+    return rows
+
+
 def in_partitions(table: Table, partitions: list[Row]) -> Column:
     """A filter on partition columns alone, which Spark applies before it opens any file."""
     partition_type = StructType([table.schema[column] for column in table.partition_by])

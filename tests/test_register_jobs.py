@@ -72,6 +72,15 @@ def test_the_first_dated_row_stands_for_its_id(spark):
     assert values_of(lenient, "date_occurred") == [date(2025, 2, 1)]
 
 
+def test_screening_the_ids_changes_no_clean_row(spark):
+    ids = ["once", "twice", None, "twice", "", None, "late", "late"]
+    rows = [{"incident_id": key, IMPACT: str(number)} for number, key in enumerate(ids)]
+    rows[6]["date_occurred"] = "never"
+    screened = clean(spark, *rows, screen_ids=True)
+    assert sorted(values_of(screened, IMPACT)) == [0, 1, 2, 7]
+    assert_same_rows(rows_of(screened), rows_of(clean(spark, *rows)))
+
+
 @pytest.mark.parametrize(
     ("report", "column"),
     [

@@ -64,6 +64,24 @@ def test_a_merge_moves_deletes_and_inserts_but_leaves_other_partitions_alone(spa
     assert values_of(_files(warehouse).where("id = 'b'"), "file") == untouched
 
 
+def test_a_merge_commits_few_files_without_shuffling_the_table(spark, warehouse):
+    rows = [(f"id{number}", f"2025-0{number % 3 + 1}", number) for number in range(300)]
+    warehouse.replace(TABLE, frame(spark, SCHEMA, rows))
+    upserts = [(key, "2025-02", 1_000 + amount) for key, _, amount in rows[:20]]
+    plans, real_writer = [], Warehouse._writer
+
+    def noting_plans(self, table, written):
+        writer = real_writer(self, table, written)
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return writer
+
+    with patch.object(Warehouse, "_writer", noting_plans):
+        warehouse.merge(TABLE, "id", frame(spark, SCHEMA, upserts))
+    assert stored(warehouse) == rows[20:] + upserts
+    assert ["Exchange" in plan for plan in plans] == [False]
+    assert len(warehouse.read(TABLE).inputFiles()) <= 2 * 3
+
+
 def _files(warehouse: Warehouse):
     return warehouse.read(TABLE).selectExpr("id", "input_file_name() AS file")
 
