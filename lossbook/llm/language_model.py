@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +25,8 @@ from lossbook.llm.columns import whole_text
 from lossbook.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Shape
 from lossbook.llm.saved_arrays import SharedArrays, read_arrays, write_arrays
 from lossbook.llm.words import hash_words, offsets_of, run_positions, split_words, text_slices
-from lossbook.operators.ordered import row_number, scan_in_order
+from lossbook.operators.ordered import running_total, scan_in_order
+from lossbook.session import shuffle_partitions
 from lossbook.sources.scratch import (
     materialize,
     materialize_result,
@@ -35,8 +36,9 @@ from lossbook.sources.scratch import (
 )
 
 _BLOCK_BYTES = 8 * 2**20
-_ROWS_PER_SHARD = 128
-_SHARDS_PER_BATCH = 256
+_ROWS_PER_SHARD = 1024
+_SHARDS_PER_BATCH = 32
+_BANDS_PER_TASK = 4
 
 # A task sends a whole table of changes however little it has read, so it is given this much.
 _TRAINING_TASK_BYTES = 128 * 2**20
@@ -56,7 +58,16 @@ _BLOCKS = pa.schema(
         ("occurrences", pa.list_(pa.int32())),
     ]
 )
-_CHANGES = "shard long, visits binary, change binary"
+_RANKED = pa.schema(
+    [
+        *map(_BLOCKS.field, ["doc_ids", "held_out", "word_counts", "codes"]),
+        ("distinct_words", pa.int64()),
+        ("words", pa.binary()),
+        ("ranks", pa.binary()),
+        ("round", pa.int64()),
+    ]
+)
+_CHANGES = "shard long, rows long, visits binary, change binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -204,20 +215,46 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _ranked_words(blocks: DataFrame) -> DataFrame:
-    """Each training ``word`` with its ``count`` and its ``rank``, which is 0 for the commonest."""
-    counted = (
+    """Each training ``word`` with its ``count`` and its ``rank``, which is 0 for the commonest.
+
+    Words of equal count are ranked by key. Keys are hashes, so their leading bits cut such words
+    into even bands, and only the bands' sizes have to be added up in one overall order.
+    """
+    bits = (_BANDS_PER_TASK * shuffle_partitions(blocks.sparkSession)).bit_length()
+    counted = materialize(
         blocks.select(F.inline(F.arrays_zip("words", "occurrences")))
         .where("occurrences > 0")
         .groupBy(F.col("words").alias("word"))
         .agg(F.sum("occurrences").alias("count"))
-    )
-    by_rarity = counted.withColumn("rarity", -F.col("count"))
-    placed = scan_in_order(by_rarity, [], ["rarity", "word"], place=row_number())
-    return placed.select("word", "count", (F.col("place") - 1).alias("rank"))
+    ).withColumns({"rarity": -F.col("count"), "band": F.shiftright("word", 64 - bits)})
+    band = ["rarity", "band"]
+    sizes = counted.groupBy(band).agg(F.count("*").alias("size"))
+    ends = scan_in_order(sizes, [], band, end=running_total(F.col("size")))
+    place = F.row_number().over(Window.partitionBy(band).orderBy("word"))
+    rank = F.col("end") - F.col("size") + F.col("place") - 1
+    placed = counted.withColumn("place", place).join(ends, band)
+    return placed.select("word", "count", rank.alias("rank"))
 
 
 def _with_ranks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks with the codes and the ranks of those of their words that are known."""
+    """The blocks with their words' ranks, -1 for an unknown word.
+
+    Words and ranks are packed as bytes, which Spark stores and reads far faster than long lists.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_block(batches):
+            words = _array(block, "words")
+            ranks = np.full(len(words), -1, "<i8")
+            if block["known_codes"].is_valid:
+                ranks[_array(block, "known_codes")] = _array(block, "known_ranks")
+            packed = {
+                "distinct_words": len(words),
+                "words": words.astype("<i8").tobytes(),
+                "ranks": _compress(ranks),
+            }
+            yield pa.RecordBatch.from_pylist([dict(block) | packed], _RANKED)
+
     # Two lists of one aggregation stay in step, and take half the room of a list of pairs.
     known = (
         blocks.select("block", F.posexplode("words").alias("code", "word"))
@@ -227,15 +264,14 @@ def _with_ranks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .toDF("block", "known_codes", "known_ranks")
     )
     # Storing the lists lets the shuffle of the words be freed before the blocks are shuffled.
-    return blocks.drop("occurrences").join(materialize(known), "block", "left")
+    joined = blocks.drop("occurrences").join(materialize(known), "block", "left")
+    return joined.mapInArrow(pack, from_arrow_schema(_RANKED))
 
 
 def _words_and_ranks(block: pa.StructScalar, maxent: MaxEnt) -> tuple[np.ndarray, np.ndarray]:
-    words = _array(block, "words")
-    ranks = maxent.unseen_ranks(words)
-    if block["known_codes"].is_valid:
-        ranks[_array(block, "known_codes")] = _array(block, "known_ranks")
-    return words, ranks
+    words = np.frombuffer(block["words"].as_py(), "<i8")
+    ranks = _decompress(block["ranks"].as_buffer(), "<i8", len(words))
+    return words, np.where(ranks < 0, maxent.unseen_ranks(words), ranks)
 
 
 def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
@@ -271,7 +307,7 @@ def _train_round(blocks: DataFrame, maxent: MaxEnt) -> None:
 
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     averaged = (
-        blocks.select("held_out", "word_counts", "codes", "words", "known_codes", "known_ranks")
+        blocks.drop("doc_ids", "round")
         .coalesce(max(cores, stored_size(blocks) // _TRAINING_TASK_BYTES))
         .mapInArrow(descend, _CHANGES)
         .repartition("shard")
@@ -288,11 +324,12 @@ def _rows_of(shard: int) -> slice:
 
 
 def _pack_changes(shards: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    visits = [visits.astype("<f4").tobytes() for visits, _ in shards.values()]
-    changes = [change.astype("<f2").tobytes() for _, change in shards.values()]
+    visits = [_compress(visits.astype("<f4")) for visits, _ in shards.values()]
+    changes = [_compress(change.astype("<f2")) for _, change in shards.values()]
     return pa.record_batch(
         {
             "shard": pa.array(list(shards), pa.int64()),
+            "rows": pa.array([len(change) for _, change in shards.values()], pa.int64()),
             "visits": pa.array(visits, pa.binary()),
             "change": pa.array(changes, pa.binary()),
         }
@@ -304,8 +341,20 @@ def _unpack_changes(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for row in batch.to_pylist():
-            change = np.frombuffer(row["change"], "<f2").reshape(-1, width)
-            yield row["shard"], np.frombuffer(row["visits"], "<f4").astype(float), change
+            change = _decompress(row["change"], "<f2", row["rows"] * width).reshape(-1, width)
+            yield row["shard"], _decompress(row["visits"], "<f4", row["rows"]).astype(float), change
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """Without loss. Bytes of equal significance compress far better apart from the others."""
+    planes = numbers.reshape(-1, 1).view(np.uint8).T
+    return b"".join(pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes)
+
+
+def _decompress(packed: bytes | pa.Buffer, dtype: str, count: int) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * count, "zstd"), np.uint8)
+    return np.stack(planes.reshape(size, count), axis=1).view(dtype).ravel()
 
 
 def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -320,13 +369,11 @@ def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
     is_training = ~rows["held_out"].to_numpy(zero_copy_only=False)
     occurrences = np.bincount(words.codes[np.repeat(is_training, word_counts)], minlength=len(keys))
     occurrences[-1] = is_training.sum()
-    # Bytes of equal significance side by side compress far better.
-    planes = words.codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     block = {
         "doc_ids": rows["doc_id"].to_pylist(),
         "held_out": ~is_training,
         "word_counts": word_counts,
-        "codes": pa.compress(planes, "zstd", asbytes=True),
+        "codes": _compress(words.codes.astype("<i4")),
         "words": keys.view(np.int64),
         "occurrences": occurrences.astype(np.int32),
     }
@@ -346,8 +393,7 @@ def _stream(block: pa.StructScalar, history: int) -> tuple[np.ndarray, np.ndarra
     """The block's codes with ``history`` ends around each text, the tokens' places, text sizes."""
     word_counts = _array(block, "word_counts")
     offsets = offsets_of(word_counts)
-    planes = pa.decompress(block["codes"].as_buffer(), 4 * offsets[-1], "zstd")
-    codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
-    padded = np.insert(codes, np.repeat(offsets, history), len(block["words"]) - 1)
+    codes = _decompress(block["codes"].as_buffer(), "<i4", offsets[-1])
+    padded = np.insert(codes, np.repeat(offsets, history), block["distinct_words"].as_py() - 1)
     starts = offsets[:-1] + history * np.arange(1, len(offsets))
     return padded, run_positions(starts, word_counts + 1), word_counts + 1

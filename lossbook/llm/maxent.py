@@ -55,13 +55,15 @@ class Shape:
         return max(map(max, self.templates))
 
 
-class _Level(NamedTuple):
-    """Word ``i`` lies below member ``members[i]`` of ``classes[rows[i]]``; row -1 is above it."""
+class _Tree(NamedTuple):
+    """Each of the ``levels`` has its classes' hash terms and their members' log priors.
 
-    rows: np.ndarray
-    members: np.ndarray
-    classes: np.ndarray
-    log_priors: np.ndarray
+    At level ``d``, word ``i`` lies below the member at ``paths[i, d]`` of the flattened priors, or
+    above the level if that is -1.
+    """
+
+    paths: np.ndarray
+    levels: list[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass
@@ -107,7 +109,7 @@ class MaxEnt:
 
     def counts_of(self, ranks: np.ndarray) -> np.ndarray:
         """How often the word of each rank occurred in training."""
-        return self.counts[np.searchsorted(self.first_ranks, ranks, "right") - 1]
+        return self.counts[np.searchsorted(self.first_ranks[:-1], ranks, "right") - 1]
 
     def log_probabilities(
         self, words: np.ndarray, ranks: np.ndarray, codes: np.ndarray, positions: np.ndarray
@@ -116,11 +118,11 @@ class MaxEnt:
 
         A code is a place in ``words``, which holds word keys, and in their ``ranks``.
         """
-        levels = self._levels(ranks)
+        tree = self._tree(ranks)
         result = np.zeros(len(positions))
         for start in range(0, len(positions), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for tokens, _, odds, truth in self._softmaxes(words, levels, codes, positions[batch]):
+            for tokens, _, odds, truth in self._softmaxes(words, tree, codes, positions[batch]):
                 total = np.einsum("ij->i", odds)
                 result[start + tokens] += np.log(odds.ravel()[truth]) - np.log(total)
         return result
@@ -129,11 +131,11 @@ class MaxEnt:
         self, words: np.ndarray, ranks: np.ndarray, codes: np.ndarray, positions: np.ndarray
     ) -> None:
         """One pass of mini-batch gradient descent over the given positions, in a fixed shuffle."""
-        levels = self._levels(ranks)
+        tree = self._tree(ranks)
         shuffled = np.random.default_rng(0).permutation(positions)
         for start in range(0, len(shuffled), _BATCH_TOKENS):
             batch = shuffled[start : start + _BATCH_TOKENS]
-            for _, feature_rows, error, truth in self._softmaxes(words, levels, codes, batch):
+            for _, feature_rows, error, truth in self._softmaxes(words, tree, codes, batch):
                 error /= -np.einsum("ij->i", error)[:, None]
                 error.ravel()[truth] += 1
                 for rows in feature_rows:
@@ -161,58 +163,64 @@ class MaxEnt:
         np.add.at(self.weights.view(np.complex64).ravel(), pairs, additions)
 
     def _softmaxes(
-        self, words: np.ndarray, levels: list[_Level], codes: np.ndarray, positions: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        self, words: np.ndarray, tree: _Tree, codes: np.ndarray, positions: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per level: the tokens that reach it, the active rows, the odds, the true odds' places."""
         history = {
-            back: words[codes[positions - back]].astype(np.uint64)
+            back: words.take(codes.take(positions - back)).astype(np.uint64)
             for back in range(1, self.shape.history + 1)
         }
-        features = []
-        for number, template in enumerate(self.shape.templates, 1):
-            feature = np.full(len(positions), number, np.uint64)
+        # The hash of a pair is a sum of one term for each part, so a feature's serves all levels.
+        features = np.empty((len(self.shape.templates), len(positions)), np.uint64)
+        for number, template in enumerate(self.shape.templates):
+            feature = np.full(len(positions), number + 1, np.uint64)
             for back in template:
                 feature = chain_hashes(feature, history[back])
-            features.append(feature)
-
-        predicted, tokens = codes[positions].astype(np.intp), np.arange(len(positions))
-        unused_bits = np.uint64(64 - self.shape.table_bits)
-        for level in levels:
-            given = level.rows.take(predicted)
-            reaching = np.flatnonzero(given >= 0)
-            given, predicted, tokens = (each.take(reaching) for each in (given, predicted, tokens))
-            condition = level.classes.take(given)
-            hashes = (chain_hashes(feature.take(tokens), condition) for feature in features)
-            rows = [(hashed >> unused_bits).view(np.int64) for hashed in hashes]
-            logits = level.log_priors.take(given, axis=0)
+            features[number] = chain_hashes(feature, np.uint64(0))
+
+        unused_bits, width = np.uint64(64 - self.shape.table_bits), self.shape.width
+        paths = tree.paths.take(codes.take(positions), axis=0)
+        for depth, (classes, log_priors) in enumerate(tree.levels):
+            tokens = np.flatnonzero(paths[:, depth] >= 0)
+            places = paths[:, depth].take(tokens).astype(np.intp)
+            given = places // width
+            hashes = features.take(tokens, axis=1)
+            hashes += classes.take(given)
+            hashes >>= unused_bits
+            rows = hashes.view(np.int64)
+            logits = log_priors.take(given, axis=0)
             for active in rows:
                 logits += self.weights.take(active, axis=0)
             odds = np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
-            truth = np.arange(len(tokens)) * self.shape.width + level.members.take(predicted)
-            yield tokens, rows, odds, truth
+            yield tokens, rows, odds, (np.arange(len(tokens)) - given) * width + places
 
-    def _levels(self, ranks: np.ndarray) -> list[_Level]:
+    def _tree(self, ranks: np.ndarray) -> _Tree:
         """The part of the tree that leads to these ranks, from the root down."""
-        starts = offsets_of(self.leaves)
+        starts, width = offsets_of(self.leaves), self.shape.width
         depths = np.searchsorted(starts, ranks, "right") - 1
         places = ranks - starts[depths]
-        levels = []
+        paths, levels = np.full((len(ranks), len(self.leaves)), -1, np.int32), []
         for depth in reversed(range(len(self.leaves))):
-            places[depths > depth] += self.leaves[depth]
-            reaches = depths >= depth
-            rows, members = np.full((2, len(ranks)), -1, np.int32)
-            places[reaches], members[reaches] = np.divmod(places[reaches], self.shape.width)
-            classes, rows[reaches] = np.unique(places[reaches], return_inverse=True)
+            reaching = np.flatnonzero(depths >= depth)
+            own = places[reaching] + self.leaves[depth] * (depths[reaching] > depth)
+            places[reaching] = parents = own // width
+            classes, given = np.unique(parents, return_inverse=True)
+            paths[reaching, depth] = own + (given - parents) * width
             keys = chain_hashes(classes.astype(np.uint64), np.uint64(depth))
-            levels.append(_Level(rows, members, keys, self._log_priors(depth, classes)))
-        return levels[::-1]
+            terms = chain_hashes(np.zeros_like(keys), keys)
+            levels.append((terms, self._log_priors(depth, classes)))
+        return _Tree(paths, levels[::-1])
 
     def _log_priors(self, depth: int, classes: np.ndarray) -> np.ndarray:
         """The log of each member's share of its class, for classes with members at this depth."""
         width, starts = self.shape.width, offsets_of(self.leaves)
-        priors = np.empty((len(classes), width), np.float32)
-        for start in range(0, len(classes), _BATCH_CLASSES):
-            batch = slice(start, start + _BATCH_CLASSES)
+        # Most classes consist of rare words with one count, whose shares are equal.
+        priors = np.full((len(classes), width), -np.log(width), np.float32)
+        firsts = starts[depth] + classes * width
+        is_even = self.counts_of(firsts) == self.counts_of(firsts + width - 1)
+        uneven = np.flatnonzero(~is_even | (firsts + width > starts[depth + 1]))
+        for start in range(0, len(uneven), _BATCH_CLASSES):
+            batch = uneven[start : start + _BATCH_CLASSES]
             edges, mass = classes[batch, None] * width + np.arange(width + 1), 1e-30
             for first, leaves in zip(starts[depth:-1], self.leaves[depth:], strict=True):
                 mass = mass + np.diff(self._mass_before(first + np.minimum(edges, leaves)))

@@ -138,6 +138,26 @@ def test_rarer_words_with_one_ending_are_told_apart_as_history_and_as_outcome(sp
     assert sorted(values_of(model.vocabulary, "rank")) == list(range(1_505))
 
 
+def test_words_are_ranked_exactly_without_an_ordered_scan_of_them_all(spark):
+    texts = [" ".join(f"w{number}" for number in range(size)) for size in (20_000, 3_000, 40, 1)]
+    blocks = lm.encode(documents(spark, texts), F.lit(False), rounds=1)
+    with patch.object(lm, "scan_in_order", wraps=lm.scan_in_order) as scan:
+        vocabulary = lm._ranked_words(blocks).orderBy(F.desc("count"), "word")
+    assert values_of(vocabulary, "rank") == list(range(20_001))
+    assert scan.call_args.args[0].count() < 1_000
+
+
+def test_changes_to_the_weights_travel_compressed_and_lose_no_bit():
+    rng, width = np.random.default_rng(7), Shape().width
+    visits = rng.poisson(20, 1_024).astype(np.float32)
+    change = rng.normal(0, 0.05, (len(visits), width)).astype(np.float16)
+    packed = lm._pack_changes({3: (visits, change)})
+    ((shard, sent_visits, sent_change),) = lm._unpack_changes([packed], width)
+    assert shard == 3 and sent_visits.tolist() == visits.tolist()
+    assert sent_change.tobytes() == change.tobytes()
+    assert packed.nbytes < 0.9 * (visits.nbytes + change.nbytes)
+
+
 @pytest.mark.parametrize("size", [0, 50, 50_000])
 def test_probabilities_sum_to_one_after_any_history(size):
     shape, counts = Shape(), size // np.arange(1, size + 1)
