@@ -6,7 +6,8 @@ blocks, and their changes are averaged. :func:`score` applies the model to any b
 
 Only the weights, whose size is fixed, and the number of words of each count go to every task. The
 vocabulary grows with the corpus and stays a table; a word meets it once per block, however often it
-occurs there.
+occurs there. Word keys are hashes, so their leading bits cut any set of words into even *bands*.
+Spark shuffles a block's words as one row for each band, and a task counts or looks up band by band.
 """
 
 import json
@@ -40,6 +41,9 @@ _ROWS_PER_SHARD = 1024
 _SHARDS_PER_BATCH = 32
 _BANDS_PER_TASK = 4
 
+# A task holds a band whole, so a larger corpus gets more bands of up to about this many words.
+_BAND_WORDS = 2**20
+
 # A task sends a whole table of changes however little it has read, so it is given this much.
 _TRAINING_TASK_BYTES = 128 * 2**20
 
@@ -54,19 +58,19 @@ _BLOCKS = pa.schema(
         ("held_out", pa.list_(pa.bool_())),
         ("word_counts", pa.list_(pa.int64())),
         ("codes", pa.binary()),
-        ("words", pa.list_(pa.int64())),
-        ("occurrences", pa.list_(pa.int32())),
+        ("distinct_words", pa.int64()),
+        ("words", pa.binary()),
+        ("occurrences", pa.binary()),
     ]
 )
 _RANKED = pa.schema(
     [
-        *map(_BLOCKS.field, ["doc_ids", "held_out", "word_counts", "codes"]),
-        ("distinct_words", pa.int64()),
-        ("words", pa.binary()),
+        *(field for field in _BLOCKS if field.name != "occurrences"),
         ("ranks", pa.binary()),
         ("round", pa.int64()),
     ]
 )
+_BANDED = "block long, band long, codes binary, words binary, occurrences binary"
 _CHANGES = "shard long, rows long, visits binary, change binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -217,15 +221,20 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 def _ranked_words(blocks: DataFrame) -> DataFrame:
     """Each training ``word`` with its ``count`` and its ``rank``, which is 0 for the commonest.
 
-    Words of equal count are ranked by key. Keys are hashes, so their leading bits cut such words
-    into even bands, and only the bands' sizes have to be added up in one overall order.
+    Words of equal count are ranked by key, and so by band. Only the bands' sizes have to be added
+    up in one overall order.
     """
-    bits = (_BANDS_PER_TASK * shuffle_partitions(blocks.sparkSession)).bit_length()
+
+    def count(band: pa.Table) -> pa.Table:
+        words = pa.array(_unpack_runs(band["words"], "<i8")).dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), _unpack_runs(band["occurrences"], "<i4"))
+        counted = pa.table({"word": words.dictionary, "count": counts.astype(np.int64)})
+        return counted.filter(counts > 0)
+
+    bits = _band_bits(blocks)
+    banded = _banded(blocks, bits).select("band", "words", "occurrences")
     counted = materialize(
-        blocks.select(F.inline(F.arrays_zip("words", "occurrences")))
-        .where("occurrences > 0")
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("occurrences").alias("count"))
+        banded.groupBy("band").applyInArrow(count, "word long, count long")
     ).withColumns({"rarity": -F.col("count"), "band": F.shiftright("word", 64 - bits)})
     band = ["rarity", "band"]
     sizes = counted.groupBy(band).agg(F.count("*").alias("size"))
@@ -237,37 +246,82 @@ def _ranked_words(blocks: DataFrame) -> DataFrame:
 
 
 def _with_ranks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks with their words' ranks, -1 for an unknown word.
+    """The blocks with their words' ranks, -1 for an unknown word."""
 
-    Words and ranks are packed as bytes, which Spark stores and reads far faster than long lists.
-    """
+    def look_up(band: pa.Table, known: pa.Table) -> pa.Table:
+        places = pc.index_in(_unpack_runs(band["words"], "<i8"), known["word"])
+        ranks = known["rank"].take(places).fill_null(-1).to_numpy().astype("<i8")
+        offsets = offsets_of(pc.binary_length(band["words"]).to_numpy() // ranks.itemsize)
+        return band.select(["block", "codes"]).append_column("ranks", _pack_runs(ranks, offsets))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            words = _array(block, "words")
-            ranks = np.full(len(words), -1, "<i8")
-            if block["known_codes"].is_valid:
-                ranks[_array(block, "known_codes")] = _array(block, "known_ranks")
-            packed = {
-                "distinct_words": len(words),
-                "words": words.astype("<i8").tobytes(),
-                "ranks": _compress(ranks),
-            }
-            yield pa.RecordBatch.from_pylist([dict(block) | packed], _RANKED)
-
-    # Two lists of one aggregation stay in step, and take half the room of a list of pairs.
-    known = (
-        blocks.select("block", F.posexplode("words").alias("code", "word"))
-        .join(vocabulary, "word")
+            ranks = np.full(block["distinct_words"].as_py(), -1, "<i8")
+            codes = _unpack_runs(block["band_codes"].values, "<i4")
+            ranks[codes] = _unpack_runs(block["band_ranks"].values, "<i8")
+            yield pa.RecordBatch.from_pylist([dict(block) | {"ranks": _compress(ranks)}], _RANKED)
+
+    bits = _band_bits(blocks, vocabulary.count())
+    known = vocabulary.select(F.shiftright("word", 64 - bits).alias("band"), "word", "rank")
+    # Two lists of one aggregation stay in step.
+    found = (
+        _banded(blocks, bits)
+        .drop("occurrences")
+        .groupBy("band")
+        .cogroup(known.groupBy("band"))
+        .applyInArrow(look_up, "block long, codes binary, ranks binary")
         .groupBy("block")
-        .agg(F.collect_list("code"), F.collect_list("rank"))
-        .toDF("block", "known_codes", "known_ranks")
+        .agg(F.collect_list("codes"), F.collect_list("ranks"))
+        .toDF("block", "band_codes", "band_ranks")
     )
     # Storing the lists lets the shuffle of the words be freed before the blocks are shuffled.
-    joined = blocks.drop("occurrences").join(materialize(known), "block", "left")
+    joined = blocks.drop("occurrences").join(materialize(found), "block", "left")
     return joined.mapInArrow(pack, from_arrow_schema(_RANKED))
 
 
+def _band_bits(blocks: DataFrame, other_words: int = 0) -> int:
+    """How many leading bits give every task several bands, none of them too large to hold."""
+    words = (blocks.agg(F.sum("distinct_words")).first()[0] or 0) + other_words
+    least = _BANDS_PER_TASK * shuffle_partitions(blocks.sparkSession)
+    return max(least, words // _BAND_WORDS).bit_length()
+
+
+def _banded(blocks: DataFrame, bits: int) -> DataFrame:
+    """For each ``block`` and ``band``, its ``words`` with their ``codes`` and ``occurrences``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_block(batches):
+            words = np.frombuffer(block["words"].as_py(), "<i8")
+            occurrences = _decompress(block["occurrences"].as_buffer(), "<i4", len(words))
+            # NumPy sorts narrow integers in linear time.
+            bands = (words >> (64 - bits)).astype(np.min_scalar_type(-(2**bits)))
+            codes = np.argsort(bands, kind="stable")
+            bands, firsts = np.unique(bands[codes], return_index=True)
+            offsets = np.append(firsts, len(codes))
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block["block"], len(bands)),
+                    "band": bands.astype(np.int64),
+                    "codes": _pack_runs(codes.astype("<i4"), offsets),
+                    "words": _pack_runs(words[codes], offsets),
+                    "occurrences": _pack_runs(occurrences[codes], offsets),
+                }
+            )
+
+    return blocks.select("block", "words", "occurrences").mapInArrow(cut, _BANDED)
+
+
+def _pack_runs(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of numbers as bytes, which Spark moves and stores far faster than lists or rows."""
+    bounds = pa.array(offsets * numbers.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, bounds, pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpack_runs(runs: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), dtype)
+
+
 def _words_and_ranks(block: pa.StructScalar, maxent: MaxEnt) -> tuple[np.ndarray, np.ndarray]:
     words = np.frombuffer(block["words"].as_py(), "<i8")
     ranks = _decompress(block["ranks"].as_buffer(), "<i8", len(words))
@@ -374,8 +428,9 @@ def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
         "held_out": ~is_training,
         "word_counts": word_counts,
         "codes": _compress(words.codes.astype("<i4")),
-        "words": keys.view(np.int64),
-        "occurrences": occurrences.astype(np.int32),
+        "distinct_words": len(keys),
+        "words": keys.astype("<u8").tobytes(),
+        "occurrences": _compress(occurrences.astype("<i4")),
     }
     return pa.RecordBatch.from_pylist([block], _BLOCKS)
 

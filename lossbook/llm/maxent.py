@@ -12,8 +12,9 @@ Leaves are laid out by *rank*, the most frequent word first. So the tree follows
 have each count, and the model needs no list of words.
 """
 
+import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -97,9 +98,7 @@ class MaxEnt:
 
     def working_copy(self) -> "MaxEnt":
         """A copy that is fast to use: with NumPy's own dtypes, and rows aligned to cache lines."""
-        room = np.empty(self.weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
-        padding = -room.ctypes.data % _CACHE_LINE_BYTES
-        weights = np.ndarray(self.weights.shape, np.float32, room, padding)
+        weights = _aligned(*self.weights.shape)
         weights[:] = self.weights
         return replace(self, weights=weights, visits=self.visits.view(np.float64).copy())
 
@@ -120,11 +119,13 @@ class MaxEnt:
         """
         tree = self._tree(ranks)
         result = np.zeros(len(positions))
+        # Nothing needs the rows once they are added up, so all templates share one room.
+        fetched = [_aligned(_BATCH_TOKENS, self.shape.width)] * len(self.shape.templates)
         for start in range(0, len(positions), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for tokens, _, odds, truth in self._softmaxes(words, tree, codes, positions[batch]):
+            batch = positions[start : start + _BATCH_TOKENS]
+            for tokens, _, odds, truth in self._softmaxes(words, tree, codes, batch, fetched):
                 total = np.einsum("ij->i", odds)
-                result[start + tokens] += np.log(odds.ravel()[truth]) - np.log(total)
+                result[start + tokens] += np.log(odds.take(truth)) - np.log(total)
         return result
 
     def learn(
@@ -133,39 +134,64 @@ class MaxEnt:
         """One pass of mini-batch gradient descent over the given positions, in a fixed shuffle."""
         tree = self._tree(ranks)
         shuffled = np.random.default_rng(0).permutation(positions)
+        fetched = _aligned(len(self.shape.templates), _BATCH_TOKENS, self.shape.width)
         for start in range(0, len(shuffled), _BATCH_TOKENS):
             batch = shuffled[start : start + _BATCH_TOKENS]
-            for _, feature_rows, error, truth in self._softmaxes(words, tree, codes, batch):
+            for _, rows, error, truth in self._softmaxes(words, tree, codes, batch, fetched):
                 error /= -np.einsum("ij->i", error)[:, None]
                 error.ravel()[truth] += 1
-                for rows in feature_rows:
-                    self._step(rows, error)
-
-    def _step(self, rows: np.ndarray, error: np.ndarray) -> None:
-        """Steps shrink as a row is visited, and no batch moves a weight by more than 2."""
-        width = self.shape.width
-        earlier = self.visits.take(rows)
-        np.add.at(self.visits, rows, 1.0)
-        in_batch = self.visits.take(rows) - earlier
-        step = (1 / (self.shape.damping + 2 * earlier / width + in_batch / 2)).astype(np.float32)
-        change = np.repeat(step, width).reshape(-1, width)
-        change *= error
-        # Whole rows are written at once, except those that several tokens of the batch add to.
-        whole_row = np.dtype((np.void, change.itemsize * width))
-        shared = np.flatnonzero(in_batch > 1.5)
-        additions = change.take(shared, axis=0).view(np.complex64).ravel()
-        change.view(whole_row).put(shared, np.zeros(1, whole_row))
-        change += self.weights.take(rows, axis=0)
-        self.weights.view(whole_row).put(rows, change.view(whole_row))
+                self._step(rows, fetched[:, : len(error)], error)
+
+    def _step(self, rows: np.ndarray, fetched: np.ndarray, error: np.ndarray) -> None:
+        """Move each template's ``rows``, whose weights have been ``fetched``, by the tokens' error.
+
+        Rows are written back whole, except those that the batch adds to more than once.
+        """
+        width, half = self.shape.width, self.shape.width // 2
+        steps, is_shared = self._visit(rows)
+        whole_rows = self.weights.view(f"V{self.weights.itemsize * width}")
+        for own, step, weights in zip(rows, steps * ~is_shared, fetched, strict=True):
+            moved = step.repeat(width).reshape(-1, width)
+            moved *= error
+            moved += weights
+            whole_rows.put(own, moved.view(whole_rows.dtype))
+
+        # The tokens recur for each template, so a place among all rows wraps around to its token.
+        shared = np.flatnonzero(is_shared)
+        change = error.take(shared, axis=0, mode="wrap").ravel()
+        change *= steps.take(shared).repeat(width)
         # Adding two weights at a time, as one complex number, halves the scattered writes.
-        pairs = np.repeat((rows.take(shared) - np.arange(len(shared))) * (width // 2), width // 2)
+        pairs = np.repeat((rows.take(shared) - np.arange(len(shared))) * half, half)
         pairs += np.arange(len(pairs))
-        np.add.at(self.weights.view(np.complex64).ravel(), pairs, additions)
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs, change.view(np.complex64))
+
+    def _visit(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count each template's visits; return their step sizes and whether their rows recur.
+
+        Steps shrink as a row is visited, and no template moves a weight by more than 2 at once.
+        """
+        before = self.visits.take(rows)
+        earlier, later = np.empty((2, *rows.shape))
+        for number, own in enumerate(rows):
+            earlier[number] = self.visits.take(own)
+            np.add.at(self.visits, own, 1.0)
+            later[number] = self.visits.take(own)
+        is_shared = self.visits.take(rows) - before > 1.5
+        steps = 1 / (self.shape.damping + 2 * earlier / self.shape.width + (later - earlier) / 2)
+        return steps.astype(np.float32), is_shared
 
     def _softmaxes(
-        self, words: np.ndarray, tree: _Tree, codes: np.ndarray, positions: np.ndarray
+        self,
+        words: np.ndarray,
+        tree: _Tree,
+        codes: np.ndarray,
+        positions: np.ndarray,
+        fetched: Iterable[np.ndarray],
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: the tokens that reach it, the active rows, the odds, the true odds' places."""
+        """Per level: the tokens that reach it, the active rows, the odds, the true odds' places.
+
+        The weights of the active rows are left at the start of each template's room in ``fetched``.
+        """
         history = {
             back: words.take(codes.take(positions - back)).astype(np.uint64)
             for back in range(1, self.shape.history + 1)
@@ -189,27 +215,36 @@ class MaxEnt:
             hashes >>= unused_bits
             rows = hashes.view(np.int64)
             logits = log_priors.take(given, axis=0)
-            for active in rows:
-                logits += self.weights.take(active, axis=0)
-            odds = np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
+            for active, room in zip(rows, fetched, strict=True):
+                # No row is out of range, but NumPy's default mode would copy them all once more.
+                logits += self.weights.take(active, axis=0, out=room[: len(active)], mode="clip")
+            odds = np.exp(logits.clip(-80, 80, out=logits), out=logits)
             yield tokens, rows, odds, (np.arange(len(tokens)) - given) * width + places
 
     def _tree(self, ranks: np.ndarray) -> _Tree:
-        """The part of the tree that leads to these ranks, from the root down."""
+        """The part of the tree that leads to these ranks, from the root down.
+
+        In order of rank, the words that reach a level come last, and those of a class are adjacent.
+        """
         starts, width = offsets_of(self.leaves), self.shape.width
-        depths = np.searchsorted(starts, ranks, "right") - 1
-        places = ranks - starts[depths]
+        order = np.argsort(ranks)
+        ranks = ranks[order]
+        firsts = np.searchsorted(ranks, starts)
         paths, levels = np.full((len(ranks), len(self.leaves)), -1, np.int32), []
+        parents = np.empty(0, np.int64)
         for depth in reversed(range(len(self.leaves))):
-            reaching = np.flatnonzero(depths >= depth)
-            own = places[reaching] + self.leaves[depth] * (depths[reaching] > depth)
-            places[reaching] = parents = own // width
-            classes, given = np.unique(parents, return_inverse=True)
-            paths[reaching, depth] = own + (given - parents) * width
+            leaves = ranks[firsts[depth] : firsts[depth + 1]] - starts[depth]
+            places = np.append(leaves, parents + self.leaves[depth])
+            parents = places // width
+            is_first = np.diff(parents, prepend=-1) > 0
+            classes, given = parents[is_first], np.cumsum(is_first) - 1
+            paths[firsts[depth] :, depth] = places + (given - parents) * width
             keys = chain_hashes(classes.astype(np.uint64), np.uint64(depth))
             terms = chain_hashes(np.zeros_like(keys), keys)
             levels.append((terms, self._log_priors(depth, classes)))
-        return _Tree(paths, levels[::-1])
+        sorted_place = np.empty_like(order)
+        sorted_place[order] = np.arange(len(order))
+        return _Tree(paths.take(sorted_place, axis=0), levels[::-1])
 
     def _log_priors(self, depth: int, classes: np.ndarray) -> np.ndarray:
         """The log of each member's share of its class, for classes with members at this depth."""
@@ -247,3 +282,9 @@ class MaxEnt:
         """The sum of the smoothed counts of all words of lower rank."""
         masses = np.cumsum((self.counts + SMOOTHING) * np.diff(self.first_ranks))
         return np.interp(ranks, self.first_ranks, np.append(0, masses))
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """Room for weights that starts at a cache line."""
+    room = np.empty(4 * math.prod(shape) + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, np.float32, room, -room.ctypes.data % _CACHE_LINE_BYTES)

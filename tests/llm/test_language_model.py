@@ -147,6 +147,64 @@ def test_words_are_ranked_exactly_without_an_ordered_scan_of_them_all(spark):
     assert scan.call_args.args[0].count() < 1_000
 
 
+def test_words_meet_the_vocabulary_in_bands_and_get_their_own_ranks(spark):
+    texts = [" ".join(f"w{number}" for number in range(0, 30_000, step)) for step in (1, 2, 3)]
+    blocks = lm.encode(documents(spark, texts), F.col("text").startswith("w0 w1 "))
+    with patch.object(lm, "_BAND_WORDS", 500):
+        banded = lm._banded(blocks, lm._band_bits(blocks))
+        vocabulary = lm._ranked_words(blocks)
+        ranked = rows_of(lm._with_ranks(blocks, vocabulary))
+    bands = banded.groupBy("band").agg(F.sum(F.length("words") / 8).alias("words"))
+    assert banded.count() < 1_000 and max(values_of(bands, "words")) < 2 * 500
+
+    rank_of = dict(values_of(vocabulary, "word", "rank"))
+    assert Counter(values_of(vocabulary, "count")) == {1: 15_000, 2: 5_001}
+    assert sum(sum(block["word_counts"]) for block in ranked) == 55_000
+    for block in ranked:
+        words = np.frombuffer(block["words"], "<i8").tolist()
+        ranks = lm._decompress(block["ranks"], "<i8", len(words)).tolist()
+        assert ranks == [rank_of.get(word, -1) for word in words]
+
+
+def test_learning_fetches_no_more_weights_than_scoring():
+    fetched = []
+
+    class Watched(np.ndarray):
+        def take(self, rows, **options):
+            fetched.append(rows.size)
+            return np.asarray(self).take(rows, **options)
+
+    model = MaxEnt.untrained(Shape(table_bits=12), np.array([1]), np.array([2_000]))
+    model.weights = model.weights.view(Watched)
+    ranks, stream = np.arange(2_000), np.random.default_rng(8).integers(0, 2_000, 10_000)
+    text = ranks, ranks, stream, np.arange(model.shape.history, len(stream))
+    model.log_probabilities(*text)
+    for_scoring = sum(fetched)
+    model.learn(*text)
+    assert sum(fetched) == 2 * for_scoring > 0
+
+
+@pytest.mark.parametrize("table_bits", [4, 14])
+def test_a_step_equals_adding_every_change_one_by_one(table_bits):
+    class Plain(MaxEnt):
+        def _step(self, rows, fetched, error):
+            for own in rows:
+                earlier = self.visits[own]
+                np.add.at(self.visits, own, 1)
+                in_batch = self.visits[own] - earlier
+                step = 1 / (self.shape.damping + 2 * earlier / self.shape.width + in_batch / 2)
+                np.add.at(self.weights, own, step.astype(np.float32)[:, None] * error)
+
+    shape, ranks = Shape(table_bits=table_bits), np.arange(5_000)
+    histogram = np.unique(len(ranks) // (ranks + 1), return_counts=True)
+    stream = np.random.default_rng(9).zipf(1.2, 10_000) % len(ranks)
+    fast, plain = MaxEnt.untrained(shape, *histogram), Plain.untrained(shape, *histogram)
+    for model in (fast, plain):
+        model.learn(ranks, ranks, stream, np.arange(shape.history, len(stream)))
+    assert fast.weights.any() and np.array_equal(fast.weights, plain.weights)
+    assert np.array_equal(fast.visits, plain.visits)
+
+
 def test_changes_to_the_weights_travel_compressed_and_lose_no_bit():
     rng, width = np.random.default_rng(7), Shape().width
     visits = rng.poisson(20, 1_024).astype(np.float32)
