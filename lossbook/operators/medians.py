@@ -14,28 +14,32 @@ _BANDS_PER_LOG_UNIT = 256
 _SKETCH_SIZE = 16_000
 
 
-def exact_medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, column: str, keys: Sequence[str], *, count_rows: bool = False
+) -> DataFrame:
     """The ``median`` of each group that has a value; of an even count, the mean of the middle two.
 
     Spark's own ``median`` holds all values of a group in one task's memory. Here equal values are
     counted first, a histogram over narrow logarithmic bands finds the band in which the middle
     lies, and only the distinct values of that band are put in order. Null keys form groups.
+    ``count_rows`` adds each group's ``row_count``, and lists the groups without a value as well.
     """
     # Taking the value from an aggregate keeps the filters that Spark infers from the join above
     # this shuffle, so that both of its readers share it and the input is scanned once.
     values = (
         rows.groupBy(*keys, F.col(column).alias("_equal"))
-        .agg(F.max(column).alias("value"), F.count("*").alias("weight"))
-        .where(F.col("value").isNotNull())
-        .select(F.struct(*keys).alias("group"), _band(F.col("value")), "value", "weight")
+        .agg(F.max(column).alias("value"), F.count("*").alias("rows"))
+        .select(F.struct(*keys).alias("group"), _band(F.zeroifnull("value")), "value", "rows")
+        .withColumn("weight", F.when(F.col("value").isNull(), 0).otherwise(F.col("rows")))
     )
 
     group = Window.partitionBy("group")
     middle_bands = (
         values.groupBy("group", "band")
-        .agg(F.sum("weight").alias("band_weight"))
+        .agg(F.sum("weight").alias("band_weight"), F.sum("rows").alias("band_rows"))
         .withColumns(
             {
+                "row_count": F.sum("band_rows").over(group),
                 "size": F.sum("band_weight").over(group),
                 "below": F.sum("band_weight").over(group.orderBy("band")) - F.col("band_weight"),
             }
@@ -44,14 +48,18 @@ def exact_medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFram
     )
 
     reached = F.min("below").over(group) + F.sum("weight").over(group.orderBy("value"))
-    return (
+    medians = (
         values.join(middle_bands, ["group", "band"])
         .withColumn("below", reached - F.col("weight"))
         .where(_holds_middle(F.col("below"), F.col("weight")))
         .groupBy("group")
-        .agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
-        .select("group.*", "median")
+        .agg(
+            (F.min("value") / 2 + F.max("value") / 2).alias("median"),
+            F.max("row_count").alias("row_count"),
+        )
+        .select("group.*", "median", "row_count")
     )
+    return medians if count_rows else medians.where("median IS NOT NULL").drop("row_count")
 
 
 def _band(value: Column) -> Column:

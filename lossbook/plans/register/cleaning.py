@@ -27,6 +27,7 @@ def clean_register(
     date_formats: Sequence[str] = (ISO_DATE,),
     keep_order: Sequence[Column | str] = ("ingest_seq",),
     screen_ids: bool = False,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Turn exported text into fact rows, aged to ``as_of`` (today by default).
 
@@ -35,9 +36,13 @@ def clean_register(
     If a date format has a time of day, times are kept, and lag and age count elapsed 24-hour days.
     Whole rows are shuffled once, by id. With ``screen_ids``, two more scans spare the rows of
     unrepeated ids that shuffle; the result is the same, and it pays if all columns are wanted.
+    ``groups``, the stored :func:`peer_groups` of ``raw``, spares the pass for the medians.
     """
     dated = dated_rows(raw, date_formats)
-    medians = exact_medians(tidy_fields(dated), IMPACT, IMPACT_PEERS)
+    if groups is None:
+        medians = exact_medians(tidy_fields(dated), IMPACT, IMPACT_PEERS)
+    else:
+        medians = groups.where("median IS NOT NULL").select(*IMPACT_PEERS, "median")
     if screen_ids:
         repeated, single = split_off_repeats(dated, "incident_id")
         incidents = single.unionByName(first_per_key(repeated, ["incident_id"], keep_order))
@@ -53,6 +58,18 @@ def clean_without_losses(raw: DataFrame, as_of: date | None = None) -> DataFrame
     return enrich(tidy_fields(incidents), as_of).drop(IMPACT)
 
 
+def peer_groups(raw: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
+    """The ``median`` loss and the ``row_count`` of each group of peers, from one pass.
+
+    Undated rows are counted in groups of their own, which have ``is_dated`` false and no median.
+    """
+    is_dated = F.col("date_occurred").isNotNull()
+    rows = tidy_fields(identify_rows(raw, date_formats)).withColumns(
+        {"is_dated": is_dated, IMPACT: F.when(is_dated, F.col(IMPACT))}
+    )
+    return exact_medians(rows, IMPACT, ["is_dated", *IMPACT_PEERS], count_rows=True)
+
+
 def identify_rows(raw: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """Parse what decides a row's fate: its id, which is otherwise left as it is, and its dates."""
     return raw.withColumns(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from lossbook import schemas
 from lossbook.functions.parsing import ISO_DATE, has_time_of_day
 from lossbook.plans.register import reports
-from lossbook.plans.register.cleaning import clean_register
+from lossbook.plans.register.cleaning import clean_register, peer_groups
 from lossbook.sources.csv_files import write_csv
-from lossbook.sources.scratch import cached
+from lossbook.sources.scratch import cached, materialize
 from lossbook.sources.summaries import refresh_summary
 from lossbook.sources.warehouse import Table, Warehouse
 
@@ -43,17 +43,20 @@ def run_register(
 
     Everything is rebuilt from ``raw``, so a stopped run is repaired by running it again. An
     unsupported date format is refused before anything is replaced. Whole rows are shuffled twice:
-    by id, and then by date for the table and the CSV alike.
+    by id, and then by date for the table and the CSV alike. ``raw`` is read once in full, and once
+    in four columns for the medians and the audit's counts.
     """
     table = TIMED_FACT_INCIDENTS if has_time_of_day(date_formats) else FACT_INCIDENTS
-    in_order = reports.chronological(clean_register(raw, as_of, date_formats=date_formats))
+    groups = materialize(peer_groups(raw, date_formats))
+    clean = clean_register(raw, as_of, date_formats=date_formats, groups=groups)
+    in_order = reports.chronological(clean)
     with cached(in_order):
         fact = warehouse.replace(replace(table, rebalance=False), in_order)
         write_csv(in_order, warehouse.path(CLEAN_CSV))
     return RegisterRun(
         fact=fact,
         monthly_summary=warehouse.replace(MONTHLY_SUMMARY, reports.monthly_summary(fact)),
-        audit=warehouse.replace(RUN_AUDIT, reports.run_audit(raw, fact, date_formats)),
+        audit=warehouse.replace(RUN_AUDIT, reports.run_audit(raw, fact, groups=groups)),
         clean_csv=warehouse.path(CLEAN_CSV),
     )
 

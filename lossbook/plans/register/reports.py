@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.incidents import is_closed, is_urgent, needs_attention
-from lossbook.functions.money import exact_total, to_cents
+from lossbook.functions.money import exact_total, sum_or_zero, to_cents
 from lossbook.functions.parsing import ISO_DATE, parse_date
 from lossbook.operators.figures import in_one_row
 from lossbook.operators.lookup import join_lookup
@@ -35,12 +35,22 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
 
 
 def run_audit(
-    raw: DataFrame, fact: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)
+    raw: DataFrame,
+    fact: DataFrame,
+    date_formats: Sequence[str] = (ISO_DATE,),
+    *,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """One row that accounts for every exported row: dropped and why, or kept."""
-    exported = raw.agg(
-        F.count("*").alias("rows_loaded"),
-        F.count(parse_date(F.col("date_occurred"), date_formats)).alias("rows_dated"),
+    """One row that accounts for every exported row: dropped and why, or kept.
+
+    ``groups``, the rows of ``raw`` counted as ``row_count`` by ``is_dated``, spares reading it.
+    """
+    if groups is None:
+        is_dated = parse_date(F.col("date_occurred"), date_formats).isNotNull()
+        groups = raw.select(is_dated.alias("is_dated"), F.lit(1).alias("row_count"))
+    exported = groups.agg(
+        sum_or_zero("row_count").alias("rows_loaded"),
+        sum_or_zero(F.when(F.col("is_dated"), F.col("row_count"))).alias("rows_dated"),
     )
     kept = fact.agg(
         F.count("*").alias("rows_kept"),

@@ -70,6 +70,20 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, str(warehouse.location), namespace, warehouse.table_format)
 
 
+@contextmanager
+def noting_reads(spark: SparkSession) -> Iterator[list[str]]:
+    """For each write inside the block, the paths of the files that it scans, as one text."""
+    frame_type = type(spark.range(0))
+    reads, real_write = [], frame_type.write
+
+    def write(rows: DataFrame):
+        reads.append(" ".join(rows.inputFiles()))
+        return real_write.fget(rows)
+
+    with patch.object(frame_type, "write", property(write)):
+        yield reads
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""

@@ -74,6 +74,16 @@ def test_a_time_of_day_must_be_exact_and_real(check):
     check(lambda moment: parsing.parse_date(moment, formats), valid | invalid)
 
 
+def test_the_day_of_a_moment_must_be_exact_and_real(check):
+    valid = {
+        "1582-10-10": datetime(1582, 10, 10),
+        "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
+    }
+    invalid = ["2025-02-29", "2025-02-29 10:00:00", "0000-01-01", " 2025-01-01", "2025", "", None]
+    formats = [parsing.ISO_MOMENT, parsing.ISO_DATE]
+    check(lambda moment: parsing.parse_date(moment, formats), valid | dict.fromkeys(invalid))
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("unsupported", ["d MMM yy", "yyyy-MM-dd mm", "yyyy-MM-dd HH:mm:ssZ", ""])
 def test_a_date_format_with_other_fields_is_refused(unsupported):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.parsing import ISO_DATE, ISO_MOMENT
 from lossbook.operators import graph
 from lossbook.operators.lookup import BROADCAST_LIMIT_SETTING, MAX_BROADCAST_ROWS, join_lookup
 from lossbook.operators.medians import exact_medians
@@ -17,6 +18,7 @@ from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard.measures import Slicers
 from lossbook.plans.inputs import fact_rows
 from lossbook.plans.medallion import layers
+from lossbook.plans.register.cleaning import dated_rows, peer_groups
 from lossbook.plans.register.job import FACT_INCIDENTS
 from lossbook.schemas import IMPACT
 from lossbook.sources.deliveries import export_records
@@ -68,6 +70,18 @@ def test_exact_medians_scan_their_input_once(spark, sample_dir, plan_of):
     assert plan_of(exact_medians(landed, IMPACT, ["severity"])).count("FileScan") == 1
 
 
+def test_peer_groups_scan_the_export_once(spark, sample_dir, plan_of):
+    plan = plan_of(peer_groups(read_table(spark, sample_dir, "raw_incidents")))
+    assert plan.count("FileScan") == 1 and "description" not in plan
+
+
+def test_the_date_filter_computes_iso_text_at_most_twice_per_format(spark, sample_dir, plan_of):
+    raw = read_table(spark, sample_dir, "raw_incidents")
+    trimmed = raw.withColumn("date_occurred", F.rtrim("date_occurred"))
+    plan = plan_of(dated_rows(trimmed, [ISO_MOMENT, ISO_DATE]).select("ingest_seq"))
+    assert 0 < re.search(r"Filter .*", plan)[0].count("rtrim(") <= 4
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(fact_rows(spark, sample_dir).select("region"))
     assert "description" not in plan and "business_unit" not in plan

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from lossbook.functions.parsing import ISO_DATE, ISO_MOMENT
 from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard import job as dashboard
 from lossbook.plans.dashboard.measures import Slicers
@@ -30,6 +31,7 @@ from lossbook.sql_definitions import sql_for
 from tests.support import (
     assert_same_rows,
     input_frame,
+    noting_reads,
     reopened,
     rows_of,
     run_sql,
@@ -128,6 +130,39 @@ def test_the_fact_table_is_written_after_two_shuffles(spark, awkward_dir, wareho
     assert steps == ["InMemoryRelation", "rangepartitioning", "hashpartitioning"]
 
 
+def test_one_pass_over_the_export_serves_the_medians_and_the_audit(spark, awkward_dir, warehouse):
+    with noting_reads(spark) as reads:
+        run_register(read_table(spark, awkward_dir, "raw_incidents"), warehouse, EXPORT_DATE)
+    assert sum("raw_incidents" in files for files in reads) == 1
+
+
+@pytest.mark.parametrize(
+    ("rows", "audit"),
+    [
+        ([], (0, 0, 0, 0, 0.0)),
+        ([("A", "never", "5"), (None, None, None)], (2, 2, 0, 0, 0.0)),
+        ([(None, "2025-01-01", None), ("NA", "2025-01-02", "many")], (2, 0, 1, 1, 0.0)),
+        (
+            [
+                ("A", "2025-02-30 10:00:00", "100"),
+                ("A", "2025-01-01 10:00:00", None),
+                ("A", "2025-01-01", "5"),
+                (None, "2025-01-02", "-1"),
+            ],
+            (4, 1, 1, 2, 1.0),
+        ),
+    ],
+)
+def test_the_audit_counts_rows_without_a_date_a_loss_or_an_id(spark, warehouse, rows, audit):
+    export = [
+        {"ingest_seq": seq, "incident_id": key, "date_occurred": day, IMPACT: loss}
+        for seq, (key, day, loss) in enumerate(rows)
+    ]
+    raw = input_frame(spark, "raw_incidents", export)
+    run = run_register(raw, warehouse, EXPORT_DATE, [ISO_MOMENT, ISO_DATE])
+    assert values_of(run.audit, *run.audit.columns) == [audit]
+
+
 def test_times_of_day_are_kept_through_every_output_and_later_merges(spark, warehouse):
     # The session's time zone skips this hour, which must not matter.
     times = {"date_occurred": "09.03.2025 02:30", "date_reported": "2025-03-09T02:29:59"}
