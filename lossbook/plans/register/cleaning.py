@@ -1,6 +1,6 @@
 """Cleaning the register export into one typed and enriched row per incident."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from lossbook.functions.parsing import ISO_DATE, parse_date, parse_flag, parse_n
 from lossbook.functions.text import canonicalize, null_if_missing, strip, title_case
 from lossbook.operators.dedupe import first_per_key, split_off_repeats
 from lossbook.operators.medians import exact_medians, fill_with_medians
-from lossbook.schemas import FACT, IMPACT, MOMENT
+from lossbook.schemas import EXPORT_COLUMNS, FACT, IMPACT, MOMENT
 from lossbook.taxonomy import CATEGORIES
 
 # A missing loss is estimated from the incidents that agree in these columns.
@@ -28,6 +28,7 @@ def clean_register(
     keep_order: Sequence[Column | str] = ("ingest_seq",),
     screen_ids: bool = False,
     groups: DataFrame | None = None,
+    sort: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Turn exported text into fact rows, aged to ``as_of`` (today by default).
 
@@ -37,6 +38,7 @@ def clean_register(
     Whole rows are shuffled once, by id. With ``screen_ids``, two more scans spare the rows of
     unrepeated ids that shuffle; the result is the same, and it pays if all columns are wanted.
     ``groups``, the stored :func:`peer_groups` of ``raw``, spares the pass for the medians.
+    ``sort`` orders the rows by their dates or ids, at less cost than sorting the result.
     """
     dated = dated_rows(raw, date_formats)
     if groups is None:
@@ -48,10 +50,27 @@ def clean_register(
         incidents = single.unionByName(first_per_key(repeated, ["incident_id"], keep_order))
     else:
         incidents = first_per_key(dated, ["incident_id"], keep_order)
-    filled = fill_with_medians(tidy_fields(incidents), IMPACT, medians, match_nulls=True)
+    if sort:
+        filled = _fill_sort_and_tidy(incidents, medians, sort)
+    else:
+        filled = fill_with_medians(tidy_fields(incidents), IMPACT, medians, match_nulls=True)
     return enrich(filled.withColumn(IMPACT, round_to_cents(F.col(IMPACT))), as_of)
 
 
+def _fill_sort_and_tidy(
+    incidents: DataFrame, medians: DataFrame, sort: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Tidy the fields after the sort, which computes its input twice: first only to sample it.
+
+    The losses are filled beforehand all the same, because a join does not keep the order.
+    """
+    exported = {f"_exported_{name}": F.col(name) for name in EXPORT_COLUMNS}
+    tidied = tidy_fields(incidents.withColumns(exported))
+    filled = fill_with_medians(tidied, IMPACT, medians, match_nulls=True)
+    in_order = sort(filled.select(*exported, IMPACT).toDF(*EXPORT_COLUMNS, "_loss"))
+    return tidy_fields(in_order).withColumn(IMPACT, F.col("_loss"))
+
+
 def clean_without_losses(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """The rows of :func:`clean_register` less their loss, which saves the pass for the medians."""
     incidents = first_per_key(dated_rows(raw), ["incident_id"], ["ingest_seq"])

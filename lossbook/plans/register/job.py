@@ -44,21 +44,22 @@ def run_register(
     Everything is rebuilt from ``raw``, so a stopped run is repaired by running it again. An
     unsupported date format is refused before anything is replaced. Whole rows are shuffled twice:
     by id, and then by date for the table and the CSV alike. ``raw`` is read once in full, and once
-    in four columns for the medians and the audit's counts.
+    in four columns for the medians and the audit's counts. All outputs share the clean rows.
     """
     table = TIMED_FACT_INCIDENTS if has_time_of_day(date_formats) else FACT_INCIDENTS
     groups = materialize(peer_groups(raw, date_formats))
-    clean = clean_register(raw, as_of, date_formats=date_formats, groups=groups)
-    in_order = reports.chronological(clean)
+    in_order = clean_register(
+        raw, as_of, date_formats=date_formats, groups=groups, sort=reports.chronological
+    )
     with cached(in_order):
         fact = warehouse.replace(replace(table, rebalance=False), in_order)
         write_csv(in_order, warehouse.path(CLEAN_CSV))
-    return RegisterRun(
-        fact=fact,
-        monthly_summary=warehouse.replace(MONTHLY_SUMMARY, reports.monthly_summary(fact)),
-        audit=warehouse.replace(RUN_AUDIT, reports.run_audit(raw, fact, groups=groups)),
-        clean_csv=warehouse.path(CLEAN_CSV),
-    )
+        return RegisterRun(
+            fact=fact,
+            monthly_summary=warehouse.replace(MONTHLY_SUMMARY, reports.monthly_summary(in_order)),
+            audit=warehouse.replace(RUN_AUDIT, reports.run_audit(raw, in_order, groups=groups)),
+            clean_csv=warehouse.path(CLEAN_CSV),
+        )
 
 
 def fact_table(warehouse: Warehouse) -> Table:

@@ -16,10 +16,11 @@ from lossbook.operators.ordered import row_number, scan_in_order
 from lossbook.plans.classifier import queries as classifier
 from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard.measures import Slicers
-from lossbook.plans.inputs import fact_rows
+from lossbook.plans.inputs import EXPORT_DATE, fact_rows
 from lossbook.plans.medallion import layers
-from lossbook.plans.register.cleaning import dated_rows, peer_groups
+from lossbook.plans.register.cleaning import clean_register, dated_rows, peer_groups
 from lossbook.plans.register.job import FACT_INCIDENTS
+from lossbook.plans.register.reports import chronological
 from lossbook.schemas import IMPACT
 from lossbook.sources.deliveries import export_records
 from lossbook.sources.tables import read_table, read_tables
@@ -82,6 +83,14 @@ def test_the_date_filter_computes_iso_text_at_most_twice_per_format(spark, sampl
     assert 0 < re.search(r"Filter .*", plan)[0].count("rtrim(") <= 4
 
 
+def test_sorted_rows_are_tidied_only_after_the_sort_has_sampled_them(spark, sample_dir, plan_of):
+    raw = read_table(spark, sample_dir, "raw_incidents")
+    plan = plan_of(clean_register(raw, EXPORT_DATE, sort=chronological))
+    above, below = plan.split("Exchange rangepartitioning")
+    for step in ("initcap", "aging_bucket"):
+        assert step in above and step not in below
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(fact_rows(spark, sample_dir).select("region"))
     assert "description" not in plan and "business_unit" not in plan

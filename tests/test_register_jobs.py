@@ -83,6 +83,15 @@ def test_screening_the_ids_changes_no_clean_row(spark):
     assert_same_rows(rows_of(screened), rows_of(clean(spark, *rows)))
 
 
+@pytest.mark.usefixtures("either_join")
+def test_sorting_before_tidying_changes_no_clean_row(spark, awkward_dir):
+    raw = read_table(spark, awkward_dir, "raw_incidents")
+    rows = rows_of(clean_register(raw, EXPORT_DATE, sort=reports.chronological))
+    assert_same_rows(rows, run_sql(awkward_dir, sql_for("register_etl")))
+    places = [(row["date_occurred"], not row["incident_id"], row["incident_id"]) for row in rows]
+    assert places == sorted(places)
+
+
 @pytest.mark.parametrize(
     ("report", "column"),
     [
@@ -136,6 +145,12 @@ def test_one_pass_over_the_export_serves_the_medians_and_the_audit(spark, awkwar
     assert sum("raw_incidents" in files for files in reads) == 1
 
 
+def test_a_register_run_does_not_read_its_fact_table_back(spark, awkward_dir, warehouse):
+    with noting_reads(spark) as reads:
+        run_register(read_table(spark, awkward_dir, "raw_incidents"), warehouse, EXPORT_DATE)
+    assert reads and not any(FACT_INCIDENTS.name in files for files in reads)
+
+
 @pytest.mark.parametrize(
     ("rows", "audit"),
     [
