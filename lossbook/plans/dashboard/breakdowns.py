@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.incidents import is_closed
 from lossbook.functions.money import exact_total
-from lossbook.plans.dashboard.measures import additive_parts, measures
+from lossbook.plans.dashboard.measures import additive_parts, count_incidents, measures, total_loss
 from lossbook.schemas import IMPACT
 from lossbook.taxonomy import SEVERITIES
 
@@ -30,8 +30,8 @@ def category_severity_matrix(fact: DataFrame) -> DataFrame:
     columns["total"] = F.lit(True)
     cells = []
     for name, belongs in columns.items():
-        cells.append(F.count_if(belongs).alias(f"{name}_count"))
-        cells.append(exact_total(F.when(belongs, F.col(IMPACT))).alias(f"{name}_impact_eur"))
+        cells.append(count_incidents(fact, belongs).alias(f"{name}_count"))
+        cells.append(total_loss(fact, belongs).alias(f"{name}_impact_eur"))
     return fact.groupBy("risk_category").agg(*cells)
 
 

@@ -39,13 +39,23 @@ def refresh_dashboard(
 
 
 def publish_visuals(
-    fact: DataFrame, warehouse: Warehouse, slicers: Slicers = NO_SLICERS
+    fact: DataFrame,
+    warehouse: Warehouse,
+    slicers: Slicers = NO_SLICERS,
+    *,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the dashboard's tables from stored fact rows and return the headline figures."""
-    fact = fact.withColumn("date_occurred", fact["date_occurred"].cast("date"))
-    selected = fact.where(slicers.condition())
-    warehouse.replace(CALENDAR, timeline.incident_calendar(fact, slicers))
-    warehouse.replace(MONTHLY_TREND, timeline.monthly_trend(fact, slicers))
+    """Replace the dashboard's tables from stored fact rows and return the headline figures.
+
+    The rows are summed once by day and once by label, and all visuals share those sums. A caller
+    that has the :func:`timeline.daily_parts` for these slicers already passes them as ``daily``.
+    """
+    if daily is None:
+        daily = timeline.daily_parts(fact, slicers)
+    labels = ["business_unit", "risk_category", "severity"]
+    selected = materialize(measures.additive_parts(fact.where(slicers.condition()), labels))
+    warehouse.replace(CALENDAR, timeline.incident_calendar(daily, slicers))
+    warehouse.replace(MONTHLY_TREND, timeline.monthly_trend(daily, slicers))
     warehouse.replace(UNIT_SEVERITY, unit_severity_counts(selected))
     warehouse.replace(CATEGORY_SEVERITY, breakdowns.category_severity_matrix(selected))
     return warehouse.replace(HEADLINE, measures.evaluate(selected))

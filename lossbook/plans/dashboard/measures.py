@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.dates import label_of_month, number_of_month
 from lossbook.functions.incidents import is_closed, is_urgent
-from lossbook.functions.money import sum_or_zero, to_cents
+from lossbook.functions.money import exact_total, sum_or_zero, to_cents
 from lossbook.schemas import IMPACT
 
 
@@ -32,6 +32,11 @@ class Slicers:
             & _selected("month", self.months)
         )
 
+    def columns(self) -> list[str]:
+        """The columns that :meth:`condition` looks at."""
+        selections = {"region": self.regions, "status": self.statuses, "month": self.months}
+        return [column for column, values in selections.items() if values]
+
     def with_previous_months(self) -> "Slicers":
         """The same selection, widened by the month before each selected month."""
         previous = {label_of_month(number_of_month(month) - 1) for month in self.months}
@@ -46,16 +51,40 @@ def _selected(column: str, values: Sequence[str]) -> Column:
 
 
 def additive_parts(fact: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """The sums and counts from which :func:`measures` follow, per group."""
+    """The sums and counts from which :func:`measures` follow, per group.
+
+    ``fact`` holds single incidents, or the additive parts of a finer grain.
+    """
     days_to_close = F.when(is_closed(), F.col("resolution_days"))
-    return fact.groupBy(*by).agg(
-        F.count("*").alias("incidents"),
-        F.sum(to_cents(F.col(IMPACT))).alias("impact_cents"),
-        F.count_if(is_urgent()).alias("urgent"),
-        F.count_if("control_failure").alias("control_failures"),
-        F.sum(days_to_close).alias("days_to_close"),
-        F.count(days_to_close).alias("timed_closures"),
-    )
+    parts = {
+        "incidents": F.count("*"),
+        "impact_cents": F.sum(to_cents(F.col(IMPACT))),
+        "urgent": F.count_if(is_urgent()),
+        "control_failures": F.count_if("control_failure"),
+        "days_to_close": F.sum(days_to_close),
+        "timed_closures": F.count(days_to_close),
+    }
+    if _holds_parts(fact):
+        parts = {name: F.sum(name) for name in parts}
+    return fact.groupBy(*by).agg(*[part.alias(name) for name, part in parts.items()])
+
+
+def count_incidents(fact: DataFrame, where: Column) -> Column:
+    """Aggregate: the incidents that meet a condition, over fact rows or their additive parts."""
+    if _holds_parts(fact):
+        return sum_or_zero(F.when(where, F.col("incidents")))
+    return F.count_if(where)
+
+
+def total_loss(fact: DataFrame, where: Column) -> Column:
+    """Aggregate: the loss of the incidents that :func:`count_incidents` counts."""
+    if _holds_parts(fact):
+        return sum_or_zero(F.when(where, F.col("impact_cents"))) / 100
+    return exact_total(F.when(where, F.col(IMPACT)))
+
+
+def _holds_parts(rows: DataFrame) -> bool:
+    return {"incidents", "impact_cents"} <= set(rows.columns)
 
 
 def measures() -> list[Column]:

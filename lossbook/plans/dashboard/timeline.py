@@ -15,15 +15,29 @@ from lossbook.functions.dates import (
     quarter_of,
 )
 from lossbook.functions.incidents import is_closed
-from lossbook.functions.money import exact_total
-from lossbook.plans.dashboard.measures import NO_SLICERS, Slicers, additive_parts, measures
-from lossbook.schemas import IMPACT
+from lossbook.plans.dashboard.measures import (
+    NO_SLICERS,
+    Slicers,
+    additive_parts,
+    count_incidents,
+    measures,
+    total_loss,
+)
 from lossbook.sources.scratch import materialize
 
 # Ten thousand years: any longer resolution time ends beyond every calendar just the same.
 _LONGEST_RESOLUTION_DAYS = 3_660_000
 
 
+def daily_parts(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
+    """The stored additive parts of each day, split further only by the slicers in use.
+
+    Under these slicers they can stand in for ``fact`` in the calendar and the monthly measures.
+    """
+    day = F.col("date_occurred").cast("date").alias("date_occurred")
+    return materialize(additive_parts(fact, [day, *slicers.columns()]))
+
+
 def incident_calendar(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Every day from the first incident to the last, with the count and loss of that day.
 
@@ -32,8 +46,8 @@ def incident_calendar(fact: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFra
     selected = slicers.condition()
     daily = materialize(
         fact.groupBy(F.unix_date("date_occurred").alias("day")).agg(
-            F.count_if(selected).alias("incident_count"),
-            exact_total(F.when(selected, F.col(IMPACT))).alias("total_financial_impact_eur"),
+            count_incidents(fact, selected).alias("incident_count"),
+            total_loss(fact, selected).alias("total_financial_impact_eur"),
         )
     )
     day = F.date_from_unix_date("day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.money import exact_total
 from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard.job import publish_visuals
-from lossbook.plans.dashboard.timeline import measures_by_month
+from lossbook.plans.dashboard.timeline import daily_parts, measures_by_month
 from lossbook.plans.register import merge
 from lossbook.plans.register.cleaning import clean_register
 from lossbook.plans.register.job import CLEAN_CSV, FACT_INCIDENTS
@@ -45,15 +45,17 @@ def run_cycle(
             exact_total(F.col(IMPACT)).alias("impact_before_eur"),
         )
     )
-    from_files = merge.merge_export_files(files, warehouse, as_of)
+    # Registering the reports brings the monthly summary up to date for both steps.
+    from_files = merge.merge_export_files(files, warehouse, as_of, summarize=False)
     classified = classify_with_fallback(reports.where("incident_id IS NULL"), replies)
     from_reports = merge.register_reports(classified, warehouse, as_of)
 
     fact = warehouse.read(FACT_INCIDENTS)
     write_csv(chronological(fact), warehouse.path(CLEAN_CSV))
-    publish_visuals(fact, warehouse)
+    daily = daily_parts(fact)
+    publish_visuals(fact, warehouse, daily=daily)
 
-    final = measures_by_month(fact, also_spanning=before)
+    final = measures_by_month(daily, also_spanning=before)
     origins = ["count_before", "impact_before_eur", "from_files", "from_reports"]
     movements = (
         final.join(before, "month", "left")

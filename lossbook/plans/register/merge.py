@@ -33,12 +33,14 @@ def merge_export_files(
     warehouse: Warehouse,
     as_of: date | None = None,
     date_formats: Sequence[str] = (ISO_DATE,),
+    *,
+    summarize: bool = True,
 ) -> DataFrame:
     """Clean delivered CSV files and upsert them into the fact table; the latest record wins.
 
     Broken, id-less and undated records are quarantined. Returns the merged ids, each with its
     ``month`` and ``merge_action``: ``inserted`` or ``replaced``. Merging the same files again
-    changes no table.
+    changes no table. Without ``summarize``, the monthly summary is left for a later step.
     """
     reason = F.coalesce(
         "problem",
@@ -54,7 +56,8 @@ def merge_export_files(
         clean_register(usable, as_of, date_formats=date_formats, keep_order=latest_first)
     )
     replaced = warehouse.merge(fact_table(warehouse), "incident_id", changes)
-    publish_monthly_summary(warehouse)
+    if summarize:
+        publish_monthly_summary(warehouse)
     return (
         changes.select("incident_id", "month")
         .join(replaced.withColumn("merge_action", F.lit("replaced")), "incident_id", "left")
@@ -86,7 +89,12 @@ def register_reports(
         tidy_label("reported_by_role").alias("reported_by_role"),
         F.lit(False).alias("control_failure"),
     )
-    added = warehouse.insert_missing(fact_table(warehouse), enrich(entries, as_of), ["incident_id"])
+    added = warehouse.insert_missing(
+        fact_table(warehouse),
+        enrich(entries, as_of),
+        ["incident_id"],
+        among=F.col("incident_id").startswith(REPORT_ID_PREFIX),
+    )
     publish_monthly_summary(warehouse)
     return added
 

@@ -10,6 +10,7 @@ from lossbook.functions.money import exact_total, sum_or_zero, to_cents
 from lossbook.functions.parsing import ISO_DATE, parse_date
 from lossbook.operators.figures import in_one_row
 from lossbook.operators.lookup import join_lookup
+from lossbook.plans.dashboard.measures import count_incidents
 from lossbook.schemas import IMPACT
 from lossbook.sources.scratch import materialize
 
@@ -87,9 +88,10 @@ def high_severity_trend(fact: DataFrame) -> DataFrame:
 
 
 def unit_severity_counts(fact: DataFrame) -> DataFrame:
-    """The number of incidents per business unit and severity."""
+    """The number of incidents per business unit and severity, from fact rows or additive parts."""
     keys = ["business_unit", "severity"]
-    return fact.groupBy(*keys).agg(F.count("*").alias("incident_count")).orderBy(*keys)
+    incidents = count_incidents(fact, F.lit(True))
+    return fact.groupBy(*keys).agg(incidents.alias("incident_count")).orderBy(*keys)
 
 
 def aging_backlog(fact: DataFrame, count: int = 25) -> DataFrame:

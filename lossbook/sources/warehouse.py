@@ -148,10 +148,18 @@ class Warehouse:
         writer.save(self.path(table.name), mode="append")
         return self.refresh(table)
 
-    def insert_missing(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append and return the rows whose non-null keys are new, so a repeat adds nothing."""
+    def insert_missing(
+        self, table: Table, rows: DataFrame, keys: Sequence[str], *, among: Column | None = None
+    ) -> DataFrame:
+        """Append and return the rows whose non-null keys are new, so a repeat adds nothing.
+
+        ``among`` is a condition that all those keys meet, so that other stored rows can be skipped.
+        """
         if self.has(table):
-            rows = rows.join(self.read_for_update(table), list(keys), "anti").select(rows.columns)
+            stored = self.read_for_update(table)
+            if among is not None:
+                stored = stored.where(among)
+            rows = rows.join(stored, list(keys), "anti").select(rows.columns)
         added = materialize(rows)
         self.append(table, added)
         return added

@@ -11,8 +11,9 @@ import pytest
 from lossbook.functions.parsing import ISO_DATE, ISO_MOMENT
 from lossbook.plans.classifier.records import classify_with_fallback
 from lossbook.plans.dashboard import job as dashboard
-from lossbook.plans.dashboard.measures import Slicers
-from lossbook.plans.dashboard.timeline import monthly_trend
+from lossbook.plans.dashboard.breakdowns import category_severity_matrix
+from lossbook.plans.dashboard.measures import NO_SLICERS, Slicers, evaluate
+from lossbook.plans.dashboard.timeline import incident_calendar, monthly_trend
 from lossbook.plans.inputs import EXPORT_DATE, fact_rows
 from lossbook.plans.register import cycle, merge, reports
 from lossbook.plans.register.cleaning import clean_register
@@ -25,6 +26,7 @@ from lossbook.plans.register.job import (
 )
 from lossbook.schemas import FACT, IMPACT
 from lossbook.sources.csv_files import read_csv, write_csv
+from lossbook.sources.scratch import materialize
 from lossbook.sources.tables import read_table, read_tables
 from lossbook.sources.warehouse import Warehouse
 from lossbook.sql_definitions import sql_for
@@ -223,6 +225,48 @@ def test_the_monthly_cycle_shows_where_each_incident_came_from(spark, warehouse)
     assert sum(values_of(warehouse.read(dashboard.CALENDAR), "incident_count")) == 4
 
 
+def test_the_monthly_cycle_shares_its_passes_over_the_fact_table(spark, awkward_dir, warehouse):
+    inputs = read_tables(spark, awkward_dir, *cycle.INPUTS)
+    with noting_reads(spark) as reads:
+        months = cycle.run_cycle(*inputs, warehouse, EXPORT_DATE)
+    # Starting figures, two for the merge, known reports, summary, CSV, and sums by day and label.
+    assert sum(f"/{FACT_INCIDENTS.name}/month=" in files for files in reads) == 8
+    assert_same_rows(rows_of(months), run_sql(awkward_dir, sql_for("monthly_reporting_cycle")))
+    assert_summary_is_current(warehouse)
+
+
+@pytest.mark.parametrize(
+    ("data", "slicers"),
+    [
+        ("awkward_dir", NO_SLICERS),
+        ("awkward_dir", Slicers(regions=["QP"], statuses=["Closed"])),
+        ("empty_dir", NO_SLICERS),
+    ],
+)
+def test_shared_sums_give_the_visuals_of_single_incidents(request, spark, warehouse, data, slicers):
+    fact = materialize(fact_rows(spark, request.getfixturevalue(data)))
+    dashboard.publish_visuals(fact, warehouse, slicers)
+    selected = fact.where(slicers.condition())
+    visuals = {
+        dashboard.CALENDAR: incident_calendar(fact, slicers),
+        dashboard.MONTHLY_TREND: monthly_trend(fact, slicers),
+        dashboard.UNIT_SEVERITY: reports.unit_severity_counts(selected),
+        dashboard.CATEGORY_SEVERITY: category_severity_matrix(selected),
+        dashboard.HEADLINE: evaluate(selected),
+    }
+    for table, expected in visuals.items():
+        assert_same_rows(rows_of(warehouse.read(table)), rows_of(expected))
+
+
+def test_reports_are_looked_up_only_among_the_ids_of_reports(spark, awkward_dir, warehouse):
+    warehouse.replace(FACT_INCIDENTS, clean(spark, {}))
+    tables = read_tables(spark, awkward_dir, "incident_reports", "model_replies")
+    with patch("lossbook.sources.warehouse.materialize", wraps=materialize) as stored:
+        merge.register_reports(classify_with_fallback(*tables), warehouse, EXPORT_DATE)
+    plan = stored.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"StartsWith\(incident_id#\d+, RPT-\)", plan)
+
+
 def test_merging_files_again_after_a_stop_leaves_the_same_tables(spark, awkward_dir, warehouse):
     warehouse.replace(FACT_INCIDENTS, fact_rows(spark, awkward_dir))
     files = read_table(spark, awkward_dir, "export_files")
